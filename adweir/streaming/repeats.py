@@ -52,7 +52,7 @@ class DistinctMessageCounts(WindowCounts):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(tag_messages(stream))
+        return first_deliveries(tag_messages(stream)).select("SiteTag", "publish_time")
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
         with cached(batch):
