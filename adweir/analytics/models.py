@@ -111,7 +111,9 @@ def traffic_segments(history: DataFrame, segments: int = 4, least_rows: int = 20
         )
     )
     profiles = checkpointed(VectorAssembler(inputCols=hours, outputCol="features").transform(profiles).drop(*hours))
-    if profiles.isEmpty():
+    # K-means fails unless it has at least two different points.
+    shape = F.xxhash64("features")
+    if not profiles.agg(F.min(shape) < F.max(shape)).first()[0]:
         return profiles.withColumn("segment", F.lit(0)).drop("features")
     k_means = KMeans(k=segments, predictionCol="segment", initSteps=3, maxIter=100, tol=1e-5, seed=7)
     return k_means.fit(profiles).transform(profiles).drop("features")

@@ -52,13 +52,13 @@ def unseal(sealed: Column, text: Column) -> Column:
 
 def value_kind(value: Column) -> Column:
     """One of string, number, boolean, null, array and object."""
-    first = F.substring(F.to_json(value), 1, 1)
+    type_name = F.schema_of_variant(value)
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(F.schema_of_variant(value) == "STRING", "string")
+        F.when(type_name == "STRING", "string")
+        .when(type_name == "BOOLEAN", "boolean")
+        .when(type_name == "VOID", "null")
+        .when(type_name.startswith("ARRAY"), "array")
+        .when(type_name.startswith("OBJECT"), "object")
         .otherwise("number")
     )
 

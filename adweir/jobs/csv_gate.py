@@ -11,6 +11,7 @@ from adweir.operators.deidentify import Deidentifier
 from adweir.operators.lookup import join_lookup
 from adweir.schema import FieldList
 from adweir.session import cached
+from adweir.sources.pieces import records_before
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 
@@ -62,5 +63,6 @@ def _file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "bad_value").alias("bad_number"),
         F.every(is_stored()).alias("passed"),
     )
-    listed = files.select("file_id", "file_name", "arrived_at").join(tallies, "file_id", "left")
-    return listed.fillna({"record_count": 0, "wrong_width": 0, "bad_number": 0, "passed": True})
+    listed = files.where(records_before(files) == 0).select("file_id", "file_name", "arrived_at")
+    no_records = {"record_count": 0, "wrong_width": 0, "bad_number": 0, "passed": True}
+    return listed.join(tallies, "file_id", "left").fillna(no_records)

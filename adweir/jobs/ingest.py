@@ -28,10 +28,10 @@ from adweir.operators.deidentify import Deidentifier
 from adweir.schema import FieldList
 from adweir.session import cached, run_together
 from adweir.sources.base import Source, StreamSource
-from adweir.sources.files import DEFAULT_CHARSET, decompress
+from adweir.sources.files import DEFAULT_CHARSET
 from adweir.storage.location import Location
 from adweir.storage.tables import AppendTable, LoadId
-from adweir.streaming.base import await_all, start_batches
+from adweir.streaming.base import run_streams, start_batches
 
 SNAPSHOT_FEEDS = ("api", "database")
 FEEDS = (*SNAPSHOT_FEEDS, "messages", "csv")
@@ -50,7 +50,6 @@ class IngestOptions:
         raw_fields: The field list that records are conformed to.
         clock: A fixed load time in place of the wall clock.
         lateness_seconds: How long after its window a message is still counted; None for always.
-        decompress_csv: Whether CSV files named .gz or .bz2 are unpacked.
         fail_on_fault: Stop at a faulty record instead of quarantining it.
     """
 
@@ -74,7 +73,6 @@ class IngestOptions:
     message_poll_seconds: float = 1
     csv_poll_seconds: float = 600
     csv_charset: str = DEFAULT_CHARSET
-    decompress_csv: bool = True
     fail_on_fault: bool = False
 
     def __post_init__(self) -> None:
@@ -136,7 +134,7 @@ class IngestJob:
 
     def catch_up(self) -> IngestJob:
         """Load whatever has not been loaded yet, then stop."""
-        await_all(self.start(keep_polling=False))
+        run_streams(self.spark, partial(self.start, keep_polling=False))
         return self
 
     def backfill(self, load_name: str) -> IngestJob:
@@ -159,8 +157,7 @@ class IngestJob:
         if feed == "database":
             label = options.database_label
             return decode.decode_database_rows(inputs, fields, label, clock=options.clock)
-        files = decompress(inputs) if options.decompress_csv else inputs
-        return decode.decode_csv(files, fields, charset=options.csv_charset)
+        return decode.decode_csv(inputs, fields, charset=options.csv_charset)
 
     def _judged(self, feed: str, inputs: DataFrame, lateness_seconds: int | None) -> DataFrame:
         return judge(

@@ -36,13 +36,14 @@ def compact(table: AppendTable, time_column: str, rows_per_file: int = 2_000_000
     )
 
     def deal_out(rows: DataFrame) -> DataFrame:
-        tasks = files_per_day.agg(F.sum("_files")).first()[0] or 1
-        sized = join_lookup(rows.select("*", day_key), files_per_day, ["_day"], "left")
-        placed = sized.withColumn("_file", F.floor(F.rand(seed=0) * F.col("_files")))
-        return placed.repartition(tasks, "_day", "_file")
+        # Where a row is stored differs between copies, and stays the same if a task is repeated.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+        sized = join_lookup(rows.select("*", day_key, place), files_per_day, ["_day"], "left")
+        return sized.repartition(files, "_day", F.pmod("_place", "_files"))
 
     with cached(files_per_day):
-        table.rewrite(deal_out, partition_by={"load_day": load_day}, verify=require_same_rows)
+        if files := files_per_day.agg(F.sum("_files")).first()[0]:
+            table.rewrite(deal_out, partition_by={"load_day": load_day}, verify=require_same_rows)
 
 
 def tokenize_history(table: AppendTable, key: str, columns: Sequence[str] = SELLER_COLUMNS) -> None:
@@ -77,7 +78,8 @@ def first_copies(history: DataFrame) -> DataFrame:
     """
     load = ("last_updated_time", "insert_id")
     content = [name for name in history.columns if name not in load]
-    kept = history.groupBy(*content).agg(
+    # This aggregation sorts by its keys, which is far quicker when the first one tells rows apart.
+    kept = history.groupBy(F.xxhash64(*content), *content).agg(
         F.min(F.struct(*load)).alias("first"), F.count("*").alias("copies")
     )
     return kept.select("*", "first.*").select(*history.columns, "copies")
@@ -89,8 +91,12 @@ def write_clean_copy(history: DataFrame, clean: AppendTable) -> None:
 
 
 def require_same_rows(before: DataFrame, after: DataFrame, ignoring: Sequence[str] = ()) -> None:
-    """Raise unless both sides have the same row count and order-free checksum."""
-    checksum = F.xxhash64(*(name for name in before.columns if name not in ignoring))
+    """Raise unless both sides have the same row count and order-free checksum.
+
+    Of the text columns in `ignoring`, it only checks that null stays null and empty stays empty.
+    """
+    checked = (F.col(name) == "" if name in ignoring else F.col(name) for name in before.columns)
+    checksum = F.xxhash64(*checked)
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
     rows, content = signed.agg(
         F.sum("_sign"), F.sum(checksum.cast("decimal(20,0)") * F.col("_sign"))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adweir.functions.times import epoch_micros, from_epoch_micros
 from adweir.session import checkpointed
@@ -27,57 +26,35 @@ COMPARED_COLUMNS = (
 )
 
 
-def mirror_schema(source: DataFrame) -> T.StructType:
-    """The source's columns, then the numbers of the refreshes that first and last wrote a row."""
-    refreshes = T.StructType.fromDDL("first_refresh bigint, last_refresh bigint")
-    return T.StructType([*source.schema, *refreshes])
-
-
 def refresh_mirror(
     mirror: UpsertTable,
     source: DataFrame,
     key: str = "row_id",
     stamp: str = "last_updated_time",
-) -> None:
+) -> DataFrame:
     """Upsert the source rows stamped at or after the mirror's mark, or not stamped at all.
 
     Without a mark, all rows are pulled. The filter is pushed down to the source, which is read
     once. The new mark is saved in the same step as the merged rows, so it is never ahead of them.
     Deletions and unstamped edits are not seen; `snapshot_diff` finds those.
+
+    Returns each pulled key with its `outcome`: inserted or replaced.
     """
-    mark, refresh = mirror.marks.get("stamp"), mirror.version + 1
+    mark, before = mirror.marks.get("stamp"), mirror.read()
     if mark is not None:
         is_fresh = F.col(stamp).isNull() | (F.col(stamp) >= from_epoch_micros(F.lit(mark)))
         source = source.where(is_fresh)
     pulled = checkpointed(source)
     newest = pulled.agg(epoch_micros(F.max(stamp))).first()[0]
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        written = changes.join(stored.select(key, "first_refresh"), key, "left").withColumns(
-            {
-                "first_refresh": F.coalesce("first_refresh", F.lit(refresh)),
-                "last_refresh": F.lit(refresh),
-            }
-        )
-        return stored.join(changes, key, "left_anti").unionByName(written)
-
     mirror.upsert(
         pulled,
-        LoadId("refresh", refresh),
+        LoadId("refresh", mirror.version + 1),
         partition=_key_range(F.col(key)),
-        merge=merge,
+        merge=lambda stored, changes: stored.join(changes, key, "left_anti").unionByName(changes),
         marks={"stamp": mark if newest is None else newest},
     )
-
-
-def latest_outcomes(mirror: UpsertTable) -> DataFrame:
-    """The mirror with each row's `outcome` in the latest refresh: inserted, replaced or kept."""
-    outcome = (
-        F.when(F.col("first_refresh") == mirror.version, "inserted")
-        .when(F.col("last_refresh") == mirror.version, "replaced")
-        .otherwise("kept")
-    )
-    return mirror.read().withColumn("outcome", outcome).drop("first_refresh", "last_refresh")
+    replaced = before.select(key, F.lit("replaced").alias("outcome"))
+    return pulled.select(key).join(replaced, key, "left").fillna({"outcome": "inserted"})
 
 
 def snapshot_diff(

@@ -11,6 +11,7 @@ from adweir.errors import ConfigError, ImbalanceError
 from adweir.jobs.ingest import IngestJob, written_by
 from adweir.jobs.loader import LATE, is_stored
 from adweir.session import checkpointed
+from adweir.sources.pieces import records_before
 
 _FIGURES = (
     "inputs",
@@ -56,7 +57,7 @@ def _tallies(job: IngestJob, feed: str) -> list[DataFrame]:
     # Responses and files hold many records, and can also fail as a whole.
     is_record = F.col("position").isNotNull() if feed in ("api", "csv") else F.lit(True)
     return [
-        inputs.agg(F.count("*").alias("inputs")),
+        inputs.agg(F.count_if(records_before(inputs) == 0).alias("inputs")),
         job.decode(feed, inputs).agg(F.count_if(is_record).alias("record_count")),
         written_by(feed, job.quarantine).agg(
             F.count_if(~is_record).alias("failed_inputs"),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.operators.decode import lines_to_messages
-from adweir.sources.files import DEFAULT_CHARSET, WatchedFolder
+from adweir.sources.files import DEFAULT_CHARSET, LineFolder
 from adweir.sources.topics import Topic
 from adweir.streaming.base import start_batches
 
@@ -26,7 +26,7 @@ def start_relay(
     Files are never decompressed and lines never validated; judging them is the consumer's work.
     With `poll_seconds=None` the relay stops once it has caught up.
     """
-    files = WatchedFolder(file_pattern).stream(spark, batch_size)
+    files = LineFolder(file_pattern).stream(spark, batch_size)
     return start_batches(
         lines_to_messages(files, charset),
         topic.publish,

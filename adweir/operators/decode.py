@@ -26,6 +26,7 @@ from adweir.operators.json_records import (
 )
 from adweir.schema import COLUMN_OF_FIELD, FieldList
 from adweir.sources.files import DEFAULT_CHARSET
+from adweir.sources.pieces import records_before
 from adweir.sources.topics import ATTRS_TYPE
 
 # The SourceSystem label that loading gives each feed. CSV records name their own sender.
@@ -118,18 +119,22 @@ def decode_responses(responses: DataFrame, fields: FieldList, label: str = API_L
     )
 
 
+def file_records(charset: str = DEFAULT_CHARSET) -> Column:
+    """The CSV records in `file_bytes`, whose first line is dropped unread."""
+    return csv_records(after_first_line(F.decode("file_bytes", charset)))
+
+
 def split_csv(files: DataFrame, charset: str = DEFAULT_CHARSET) -> DataFrame:
-    """One row with `position`, `record` and `cells` per record after each file's first line.
+    """One row with `position`, `record` and `cells` per record of each file or piece.
 
-    A file whose bytes are null, as `decompress` leaves a damaged one, gives one row of nulls.
+    A file whose bytes are null, as `cut_pieces` leaves a damaged one, gives one row of nulls.
     """
-    records = csv_records(after_first_line(F.decode("file_bytes", charset)))
     return (
         files.withColumn("_damaged", F.col("file_bytes").isNull())
-        .select("*", F.posexplode_outer(records).alias("position", "record"))
+        .select("*", F.posexplode_outer(file_records(charset)).alias("position", "record"))
         .where(F.col("_damaged") | F.col("position").isNotNull())
         .drop("file_bytes", "_damaged")
-        .withColumn("position", F.col("position").cast("bigint") + 1)
+        .withColumn("position", records_before(files) + F.col("position") + 1)
         .transform(evaluate_once, "cells", csv_cells(F.col("record")))
     )
 
@@ -140,11 +145,13 @@ def decode_csv(
     layout: Sequence[str] = CSV_LAYOUT,
     charset: str = DEFAULT_CHARSET,
 ) -> DataFrame:
-    """One record per CSV record, its cells bound to `layout` by position whatever the header says."""
-    texts = {name: F.get("cells", index) for index, name in enumerate(layout)}
+    """One record per CSV record, its cells bound to `layout` whatever the header says."""
+    # Cells of the wrong width are left unbound, or a name could land in a column no template covers.
+    fits = F.size("cells") == len(layout)
+    texts = {name: F.when(fits, F.get("cells", index)) for index, name in enumerate(layout)}
     reason = (
         F.when(F.col("position").isNull(), "damaged_file")
-        .when(F.size("cells") != len(layout), "wrong_width")
+        .when(~fits, "wrong_width")
         .when(F.col("bad_field").isNotNull(), "bad_value")
     )
     return _as_records(
@@ -180,9 +187,9 @@ def decode_database_rows(
 def lines_to_messages(files: DataFrame, charset: str = DEFAULT_CHARSET) -> DataFrame:
     """One message without attributes per line, valid JSON or not, with the line in UTF-8."""
     lines = text_lines(F.decode("file_bytes", charset))
-    return files.select("file_id", "arrived_at", F.posexplode(lines).alias("index", "line")).select(
+    return files.select("*", F.posexplode(lines).alias("index", "line")).select(
         "file_id",
-        (F.col("index").cast("bigint") + 1).alias("line_no"),
+        (records_before(files) + F.col("index") + 1).alias("line_no"),
         F.col("arrived_at").alias("publish_time"),
         F.array().cast(ATTRS_TYPE).alias("attrs"),
         F.col("line").cast("binary").alias("payload"),

@@ -6,7 +6,7 @@ Templates are JSON files found by name. They refer to keys by name too, so they
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from importlib import resources
 from pathlib import Path
@@ -60,7 +60,7 @@ class InspectionTemplate:
 
 @dataclass(frozen=True)
 class Template:
-    """A `Deidentifier` that applies one rule to each listed column, in a single projection."""
+    """A `Deidentifier` that applies one rule to each listed column."""
 
     name: str
     rules: Mapping[str, Rule] = field(repr=False)
@@ -84,6 +84,11 @@ class Template:
                 rules[column] = _rule(spec, keys)
         return cls(name, rules, inspections)
 
+    def inspecting(self, columns: Sequence[str], inspection: InspectionTemplate) -> Template:
+        """This template, with `inspection` for those of `columns` that it has no rule for."""
+        others = dict.fromkeys((name for name in columns if name not in self.rules), inspection)
+        return replace(self, inspections=others | dict(self.inspections))
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes)
         unknown = [name for name in (*self.rules, *self.inspections) if types.get(name) != "string"]

@@ -84,7 +84,7 @@ def conform_texts(
             typed[field.name] = F.when(text.isNotNull(), F.when(~unusable[field.name], text))
         is_null = F.col(f"`{field.name}`").isNull()
         violations.append(F.when(is_null if field.required else is_null & (text != ""), field.name))
-    return rows.withColumns(typed).withColumn("bad_field", F.coalesce(*violations))
+    return evaluate_once(rows.withColumns(typed), "bad_field", F.coalesce(*violations))
 
 
 def tag_messages(messages: DataFrame) -> DataFrame:

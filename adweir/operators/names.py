@@ -18,7 +18,7 @@ _PARTICLES = ("bin", "da", "de", "del", "der", "di", "dos", "la", "le", "van", "
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
 # A whole word that does not begin in lower case, and is not part of a label or a mail address.
 _PROPER_WORD = r"(?<![\p{L}\p{M}_])[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}]*+(?![_@])"
-_CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+_CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 _LABEL = r"\[PERSON_NAME\]"
 _TITLED_NAME = rf"(?<!\p{{L}})((?:{_TITLES})\.? )(?:\p{{Lu}}\. ?)*+{_CAPITALIZED}(?: {_CAPITALIZED})?"
 _MENTION = r"(?<![^\s(])@\p{L}[\p{L}\p{M}\d_]*+(?:\.\p{L}[\p{L}\p{M}\d_]*+)*+"

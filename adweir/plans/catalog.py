@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweir.plans import live, loading, privacy, quality, reporting, upkeep
+from adweir.plans import live, loading, privacy, quality, reporting, steps, upkeep
 
 
 def runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the modules in this package, in the order they are written."""
     return {
         name: function
-        for module in (loading, quality, privacy, live, upkeep, reporting)
+        for module in (loading, quality, privacy, live, upkeep, reporting, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from adweir.functions.times import run_clock
 from adweir.jobs.ingest import IngestJob
 from adweir.jobs.relay import start_relay
+from adweir.jobs.repair import LateRepair
 from adweir.operators.counts import sum_deltas
 from adweir.operators.decode import DATABASE_LABEL, lines_to_messages
 from adweir.plans.run import RUN_CLOCK, Run
 from adweir.sources.base import ParquetSource
-from adweir.sources.files import WatchedFolder
+from adweir.sources.files import CsvFolder
 from adweir.sources.topics import FolderTopic
 from adweir.storage.tables import LoadId
-from adweir.streaming.base import await_all
+from adweir.streaming.base import run_streams
 from adweir.streaming.repeats import LEDGER_SCHEMA, ResentFileFilter
 
 
@@ -36,6 +37,15 @@ def multi_source_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_deltas(job.catch_up().counts.read())
 
 
+def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's message counts once those that it found late have been added after all."""
+    run = Run(spark, data_dir)
+    job = IngestJob(spark, run.ingest_options("window_counts", messages=run.source("bus_messages")))
+    quarantined = ParquetSource.of_appends(job.catch_up().quarantine).stream(spark)
+    LateRepair(job.counts, run.path("repair"), clock=RUN_CLOCK).catch_up(quarantined)
+    return sum_deltas(job.counts.read())
+
+
 def multi_source_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-column count table after one bounded backfill of all feeds."""
     run = Run(spark, data_dir)
@@ -60,7 +70,7 @@ def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_watch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading a watched folder of CSV files, with sellers tokenized."""
     run = Run(spark, data_dir)
-    options = run.ingest_options(csv=WatchedFolder(run.unpack("csv_files")), decompress_csv=False)
+    options = run.ingest_options(csv=CsvFolder(run.unpack("csv_files"), decompress=False))
     return IngestJob(spark, options).catch_up().raw.read()
 
 
@@ -74,7 +84,7 @@ def database_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def compressed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading a folder of plain, gzip and bzip2 files, damaged ones aside."""
     run = Run(spark, data_dir)
-    options = run.ingest_options(csv=WatchedFolder(run.unpack("csv_archives")))
+    options = run.ingest_options(csv=CsvFolder(run.unpack("csv_archives")))
     return IngestJob(spark, options).catch_up().raw.read()
 
 
@@ -87,7 +97,7 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         "csv": (run.spread("csv_files"), F.col("arrived_at") < run_clock(midway)),
     }
     inboxes = {feed: run.append_table(feed, rows.schema) for feed, (rows, _) in logs.items()}
-    streams = {feed: ParquetSource(box.loads.path, box.schema) for feed, box in inboxes.items()}
+    streams = {feed: ParquetSource.of_appends(box) for feed, box in inboxes.items()}
     options = run.ingest_options("window_counts", **run.four_sources() | streams)
 
     for feed, (rows, is_early) in logs.items():
@@ -165,6 +175,6 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _relayed(run: Run) -> FolderTopic:
     topic = FolderTopic(run.path("topic")).create(run.spark)
-    pattern = run.unpack("relay_files")
-    await_all([start_relay(run.spark, pattern, topic, run.path("relay"), poll_seconds=None)])
+    spark, folder, progress = run.spark, run.unpack("relay_files"), run.path("relay")
+    run_streams(spark, lambda: [start_relay(spark, folder, topic, progress, poll_seconds=None)])
     return topic

@@ -58,9 +58,9 @@ class Run:
         return replay_in_order(self.source(table), time_column, self.scratch / f"{table}_replay")
 
     def unpack(self, table: str) -> str:
-        """Write a table of files out as real files, and return the pattern that matches them."""
+        """Write a table of files out as real files, and return their folder."""
         drop_files(self.spread(table), self.scratch / table)
-        return f"{self.path(table)}/*"
+        return self.path(table)
 
     def append_table(self, name: str, schema: T.StructType | str) -> AppendTable:
         return AppendTable.create(self.spark, self.path(name), schema)
@@ -86,14 +86,13 @@ class Run:
             **{"clock": RUN_CLOCK, "templates": {"csv": seller_tokens()}, **settings},
         )
 
-    def four_sources(self) -> dict[str, object]:
-        """Settings that read all four feeds from their tables, whose CSV bytes are uncompressed."""
+    def four_sources(self) -> dict[str, ParquetSource]:
+        """Settings that read all four feeds from their tables."""
         return {
             "api": self.source("api_responses"),
             "database": self.source("partner_rows"),
             "messages": self.source("bus_messages"),
             "csv": self.source("csv_files"),
-            "decompress_csv": False,
         }
 
 

@@ -44,12 +44,13 @@ def database_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """Last week's mirror of the partner table after pulling only the rows stamped since."""
     run = Run(spark, data_dir)
     prior = run.read("partner_rows_prior")
-    table = run.upsert_table("mirror", mirror.mirror_schema(prior))
+    table = run.upsert_table("mirror", prior.schema)
     mirror.refresh_mirror(table, prior)
-    mirror.refresh_mirror(table, run.read("partner_rows"))
-    return mirror.latest_outcomes(table).select(
-        "row_id", "site_tag", "salesperson", "impressions", "revenue", "last_updated_time", "outcome"
+    outcomes = mirror.refresh_mirror(table, run.read("partner_rows"))
+    rows = table.read().select(
+        "row_id", "site_tag", "salesperson", "impressions", "revenue", "last_updated_time"
     )
+    return rows.join(outcomes, "row_id", "left").fillna({"outcome": "kept"})
 
 
 def database_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

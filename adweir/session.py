@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweir.errors import ConfigError
 
+_MERGE_BEFORE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(app_name: str = "adweir", master: str | None = None, **conf: str) -> SparkSession:
     """Return a UTC session without the web page. Anything else comes from spark-submit."""
@@ -47,7 +49,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # Let small shuffle partitions be merged first, or each would later be written as a tiny file.
+    with default_settings(rows.sparkSession, {_MERGE_BEFORE_CACHING: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

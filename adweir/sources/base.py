@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adweir.storage.location import Location
+from adweir.storage.tables import AppendTable
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 _SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
@@ -44,6 +45,11 @@ class ParquetSource:
     schema: T.StructType | str | None = None
     spread: bool = False
 
+    @classmethod
+    def of_appends(cls, table: AppendTable) -> ParquetSource:
+        """The rows appended to a table. Its rewrites do not show up as new rows."""
+        return cls(table.loads.path, table.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(self.schema) if self.schema else spark.read
         return self._spread(reader.parquet(self.path, recursiveFileLookup=True))

@@ -1,87 +1,100 @@
-"""Files as rows of `file_id`, `file_name`, `arrived_at` and `file_bytes`."""
+"""Watched folders, read as rows of `file_id`, `file_name`, `arrived_at` and `file_bytes`."""
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import epoch_micros, from_epoch_micros
 from adweir.sources.base import file_batch_limit
+from adweir.sources.pieces import CSV_RECORDS, LINES, Boundaries, cut_pieces
 
-FILE_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, file_bytes binary"
 DEFAULT_CHARSET = "ISO-8859-1"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMP = r"/id(-?[0-9]+)\.at(-?[0-9]+)\.[^/]*\z"
-_NAME_TAIL = r"(?s).{0,160}\z"
-_CODECS = {".gz": gzip.decompress, ".bz2": bz2.decompress}
+_NAME_CHARACTERS = 160
+_PIECE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class WatchedFolder:
-    """The files matching `pattern`. As a stream, each new file is read once, by an executor.
+    """The files matching `pattern`, each whole in one row. A stream reads each new file once.
 
     A file's id is the hash of its path and its arrival is its modification time, unless its name
-    carries a `stamped_name` stamp.
+    carries a `stamped_name` stamp. Spark skips empty files and names that begin with `.` or `_`.
     """
 
     pattern: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_file_rows(spark.read.format("binaryFile").load(self.pattern))
+        return self._rows(spark.read.format("binaryFile").load(self.pattern))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        return _as_file_rows(reader.load(self.pattern, **file_batch_limit(spark, batch_size)))
+        return self._rows(reader.load(self.pattern, **file_batch_limit(spark, batch_size)))
 
+    def _rows(self, listing: DataFrame) -> DataFrame:
+        return _file_rows(listing, F.col("content"))
 
-def stamped_name() -> Column:
-    """A safe, unique file name that keeps id and arrival time, which copying a file would lose."""
-    safe = F.regexp_replace(F.regexp_extract("file_name", _NAME_TAIL, 0), "[^A-Za-z0-9. -]", "_")
-    return F.format_string("id%d.at%d.%s", "file_id", epoch_micros(F.col("arrived_at")), safe)
 
+@dataclass(frozen=True)
+class CsvFolder(WatchedFolder):
+    """CSV files of any size. One over `piece_bytes` comes as several rows; see `cut_pieces`.
 
-def decompress(files: DataFrame) -> DataFrame:
-    """Unpack files named .gz or .bz2, in any case. A damaged file's bytes become null.
-
-    Spark's own codecs either fail the job on such a file or keep the rows before the damage.
+    With `decompress`, files named .gz or .bz2 in any case are unpacked.
     """
-    return files.select("file_id", "file_name", "arrived_at", "file_bytes").mapInArrow(
-        _decompress_batches, FILE_SCHEMA
-    )
 
+    decompress: bool = True
+    piece_bytes: int = _PIECE_BYTES
 
-def _as_file_rows(listing: DataFrame) -> DataFrame:
-    stamped_id, stamped_at = (F.regexp_extract("path", _STAMP, n).try_cast("bigint") for n in (1, 2))
-    arrival = F.coalesce(stamped_at, F.unix_micros("modificationTime"))
-    return listing.select(
-        F.coalesce(stamped_id, F.xxhash64("path")).alias("file_id"),
-        F.col("path").alias("file_name"),
-        from_epoch_micros(arrival).alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    def _rows(self, listing: DataFrame) -> DataFrame:
+        return _in_pieces(listing, CSV_RECORDS, self.piece_bytes, self.decompress)
 
 
-def _decompress_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield one file at a time, so that only one is ever held unpacked."""
-    for batch in batches:
-        for row, name in enumerate(batch["file_name"].to_pylist()):
-            content = pa.array([_unpack(name, batch["file_bytes"][row].as_py())], batch[3].type)
-            yield batch.slice(row, 1).set_column(3, "file_bytes", content)
+@dataclass(frozen=True)
+class LineFolder(WatchedFolder):
+    """Line files of any size, never decompressed. One over `piece_bytes` comes as several rows."""
+
+    piece_bytes: int = _PIECE_BYTES
 
+    def _rows(self, listing: DataFrame) -> DataFrame:
+        return _in_pieces(listing, LINES, self.piece_bytes, decompress=False)
 
-def _unpack(name: str, stored: bytes) -> bytes | None:
-    for suffix, codec in _CODECS.items():
-        if name.lower().endswith(suffix):
-            try:
-                return codec(stored) if stored else None
-            except (OSError, EOFError, ValueError, zlib.error):
-                return None
-    return stored
+
+def stamped_name() -> Column:
+    """A safe, unique file name that keeps id and arrival time, which copying a file would lose."""
+    safe = F.regexp_replace(F.right("file_name", F.lit(_NAME_CHARACTERS)), "[^A-Za-z0-9. -]", "_")
+    return F.format_string("id%d.at%d.%s", "file_id", epoch_micros(F.col("arrived_at")), safe)
+
+
+def _file_rows(listing: DataFrame, content: Column) -> DataFrame:
+    def stamped(part: int) -> Column:
+        return F.regexp_extract("path", _STAMP, part).try_cast("bigint")
+
+    arrival = F.coalesce(stamped(2), F.unix_micros("modificationTime"))
+    files = listing.select(
+        F.coalesce(stamped(1), F.xxhash64("path")).alias("file_id"),
+        F.col("path").alias("file_name"),
+        from_epoch_micros(arrival).alias("arrived_at"),
+        content.alias("file_bytes"),
+    )
+    # A micro-batch is sized to the cores; many small files would otherwise mean many small outputs.
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(cores) if files.isStreaming else files
+
+
+def _in_pieces(
+    listing: DataFrame, boundaries: Boundaries, piece_bytes: int, decompress: bool
+) -> DataFrame:
+    """Small files are read by Spark and stay where they are; only large ones are dealt out."""
+    small = _file_rows(listing.where(F.col("length") <= piece_bytes), F.col("content"))
+    large = _file_rows(listing.where(F.col("length") > piece_bytes), F.lit(None).cast("binary"))
+    if decompress:
+        small = cut_pieces(small, boundaries, piece_bytes, decompress)
+    else:
+        small = small.withColumn("records_before", F.lit(0).cast("bigint"))
+    pieces = cut_pieces(large, boundaries, piece_bytes, decompress)
+    return small.union(pieces.repartition("file_id", "records_before"))

@@ -65,8 +65,8 @@ class FolderTopic:
         return _unpacked(AppendTable(spark, self.path).read())
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        table = AppendTable(spark, self.path)
-        return _unpacked(ParquetSource(table.loads.path, table.schema).stream(spark, batch_size))
+        requests = ParquetSource.of_appends(AppendTable(spark, self.path))
+        return _unpacked(requests.stream(spark, batch_size))
 
 
 @dataclass(frozen=True)

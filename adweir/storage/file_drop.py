@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.sources.files import stamped_name
-from adweir.storage.location import Location
+from adweir.storage.location import Location, task_filesystem
 
 
 def drop_files(files: DataFrame, folder: Location) -> bool:
@@ -27,12 +26,12 @@ def drop_files(files: DataFrame, folder: Location) -> bool:
 
 def write_blobs(blobs: DataFrame, folder: Location) -> None:
     """Write each (`name`, `content`) row as one file. A retried task rewrites the same bytes."""
-    write = partial(_write_batches, folder.make_folder().uri)
+    write = partial(_write_batches, folder.make_folder().qualified)
     blobs.mapInArrow(write, "written bigint").write.format("noop").mode("append").save()
 
 
-def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
+def _write_batches(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = task_filesystem(path)
     for batch in batches:
         for name, content in zip(batch["name"].to_pylist(), batch["content"]):
             with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as out:

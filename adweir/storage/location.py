@@ -6,10 +6,17 @@ import json
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_filesystem(qualified_path: str) -> tuple[FileSystem, str]:
+    """Reach a path from Python code on an executor, which cannot call into the JVM."""
+    return FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Location:
     """A file or folder. Only names and small JSON notes pass through it, never table rows."""
 
@@ -32,9 +39,9 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The absolute address with its scheme, which means the same on every executor."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
+        return self._fs.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)

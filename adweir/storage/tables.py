@@ -260,6 +260,9 @@ class UpsertTable(_Table):
 
         def write(draft: Location) -> None:
             placed = self._conform(rows).withColumn("partition_no", _partition_no(partition))
+            if partition is not None:
+                # Without this, every task would write a small file into every partition.
+                placed = placed.hint("rebalance", "partition_no")
             placed.write.parquet(draft.path, partitionBy="partition_no")
             written = {name.removeprefix("partition_no="): version for name in draft.names()}
             if written.keys() & kept.keys():
@@ -296,5 +299,11 @@ class UpsertTable(_Table):
         return self._manifest
 
 
+def open_table(spark: SparkSession, path: object) -> AppendTable | UpsertTable:
+    """Open a table of either kind."""
+    has_versions = (Location(spark, path) / "versions").exists()
+    return (UpsertTable if has_versions else AppendTable)(spark, path)
+
+
 def _partition_no(partition: Column | None) -> Column:
     return F.lit(0) if partition is None else F.coalesce(partition.cast("bigint"), F.lit(0))

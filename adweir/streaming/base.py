@@ -8,9 +8,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adweir.session import default_settings
 from adweir.storage.location import Location
 from adweir.storage.tables import LoadId, UpsertTable
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_batches(
     stream: DataFrame,
@@ -38,15 +41,17 @@ def start_batches(
     return writer.start(checkpointLocation=str(checkpoint))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
+def run_streams(spark: SparkSession, start: Callable[[], Sequence[StreamingQuery]]) -> None:
+    """Start queries and wait for them to end. If one fails, stop the others and raise its error."""
+    # By default a file stream spends one task on each file of a batch just to look it up.
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        running = start()
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
 
 
 class StreamJob(ABC):
@@ -80,7 +85,7 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what the stream holds now, then stop."""
-        await_all([self.start(stream)])
+        run_streams(self.spark, lambda: [self.start(stream)])
 
     def follow(self, replay: Iterable[DataFrame]) -> None:
         """Catch up after each release of a `replay_in_order`."""

@@ -199,14 +199,15 @@ class CurrentVersions(Rollup):
         "last_updated_time timestamp_ntz, insert_id bigint, salesperson string, impressions bigint, "
         "click_count bigint, revenue decimal(38,9), first_loaded timestamp_ntz"
     )
+    # The aggregation sorts by these, which is quickest with the most telling one first.
     keys = (
+        "event_time",
         "source_system",
         "site_tag",
         "ad_type",
         "products",
         "salesperson_id",
         "report_date",
-        "event_time",
     )
     # The first two decide which version is the latest; the rest travel with them.
     version = ("last_updated_time", "insert_id", "salesperson", "impressions", "click_count", "revenue")

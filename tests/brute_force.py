@@ -9,7 +9,7 @@ import io
 import json
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 CLOCK = datetime(2024, 2, 1)
@@ -36,6 +36,16 @@ class Numeral(str):
     """A JSON number as it was written."""
 
 
+KINDS = {
+    Numeral: "number",
+    str: "string",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -131,10 +141,18 @@ def message_record(delivery, lenient=False):
     return json_record(parse_json(delivery["payload"], lenient), "ADAX_EVENTS", delivery["publish_time"])
 
 
+def response_failure(response):
+    status, body = response["status_code"], parse_json(response["body"])
+    if status not in range(200, 300):
+        return "no_answer" if status is None else "http_error"
+    if not isinstance(body, list):
+        return "malformed_json" if body is MALFORMED else "not_array"
+    return None
+
+
 def response_elements(response):
     """The elements of a usable response, else None."""
-    body = parse_json(response["body"])
-    return body if 200 <= (response["status_code"] or 0) <= 299 and isinstance(body, list) else None
+    return None if response_failure(response) else parse_json(response["body"])
 
 
 def csv_records(file):
@@ -150,9 +168,9 @@ def csv_records(file):
 def unpacked(file):
     codec = {"gz": gzip.decompress, "bz2": bz2.decompress}.get(file["file_name"].lower().split(".")[-1], bytes)
     try:
-        return file | {"file_bytes": codec(file["file_bytes"])}
+        return file | {"file_bytes": codec(file["file_bytes"]), "damaged": False}
     except (OSError, EOFError, ValueError, zlib.error):
-        return file | {"file_bytes": b""}
+        return file | {"file_bytes": b"", "damaged": True}
 
 
 def database_record(row):
@@ -183,6 +201,15 @@ def raw_rows(tables):
     return [row for records in feed_records(tables).values() for row in accepted(records)]
 
 
+def window_counts(rows, time_column="event_time", **more):
+    counts = Counter((row["SiteTag"], floor_time(row[time_column])) for row in rows)
+    return [
+        {"SiteTag": tag, "window_start": start, "window_end": start + WINDOW, "TagCount": n, **more}
+        for (tag, start), n in counts.items()
+        if tag is not None
+    ]
+
+
 def is_late(delivery):
     return delivery["delivered_at"] >= floor_time(delivery["publish_time"]) + WINDOW
 

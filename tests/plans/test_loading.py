@@ -7,26 +7,24 @@ from tests import brute_force as slow
 from tests.support import assert_same_rows, rows_of
 
 
-def window_counts(rows):
-    keys = ((row["SiteTag"], slow.floor_time(row["event_time"])) for row in rows)
-    counts = Counter(key for key in keys if key[0] is not None)
-    return [{"SiteTag": tag, "window_start": start, "TagCount": n} for (tag, start), n in counts.items()]
-
-
 def test_multi_source_ingest(spark, tables):
     assert_same_rows(loading.multi_source_ingest(spark, tables.folder), slow.raw_rows(tables))
 
 
 def test_multi_source_tag_counts(spark, tables):
-    records = slow.feed_records(tables)
-    records["messages"] = [slow.message_record(m) for m in tables["bus_messages"] if not slow.is_late(m)]
-    expected = [
-        row | {"window_end": row["window_start"] + slow.WINDOW, "LastUpdatedTimestamp": slow.CLOCK}
-        for row in window_counts(slow.accepted(sum(records.values(), [])))
-    ]
+    in_time = [slow.message_record(m) for m in tables["bus_messages"] if not slow.is_late(m)]
+    records = slow.feed_records(tables) | {"messages": in_time}
+    rows = [row for feed in records.values() for row in slow.accepted(feed)]
+    expected = slow.window_counts(rows, LastUpdatedTimestamp=slow.CLOCK)
     assert_same_rows(loading.multi_source_tag_counts(spark, tables.folder), expected)
 
 
+def test_late_window_repair(spark, tables):
+    rows = slow.accepted(map(slow.message_record, tables["bus_messages"]))
+    expected = slow.window_counts(rows, LastUpdatedTimestamp=slow.CLOCK)
+    assert_same_rows(loading.late_window_repair(spark, tables.folder), expected)
+
+
 def test_multi_source_batch_load(spark, tables):
     counts = Counter(row["SiteTag"] for row in slow.raw_rows(tables) if row["SiteTag"] is not None)
     expected = [
@@ -88,8 +86,10 @@ def test_file_to_topic_relay(spark, tables):
 
 
 def test_relay_ingest_counts(spark, tables):
-    rows = slow.accepted(map(slow.message_record, slow.relayed(tables)))
-    assert_same_rows(loading.relay_ingest_counts(spark, tables.folder), window_counts(rows))
+    expected = slow.window_counts(slow.accepted(map(slow.message_record, slow.relayed(tables))))
+    for row in expected:
+        del row["window_end"]
+    assert_same_rows(loading.relay_ingest_counts(spark, tables.folder), expected)
 
 
 def test_publish_batches(spark, tables):

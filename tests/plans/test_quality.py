@@ -8,7 +8,6 @@ from adweir.plans import quality
 from tests import brute_force as slow
 from tests.support import assert_same_rows, rows_of
 
-KINDS = {slow.Numeral: "number", str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 SERVED_ADS = {
     "SiteTag": "STRING",
     "Currency": "STRING",
@@ -109,7 +108,7 @@ def test_json_schema_drift(spark, tables):
     for response in tables["api_responses"]:
         objects += [("api", response["fetched_at"], e) for e in slow.response_elements(response) or []]
     members = [
-        (feed, name, KINDS[type(member)], time)
+        (feed, name, slow.KINDS[type(member)], time)
         for feed, time, value in objects
         if isinstance(value, dict)
         for name, member in value.items()

@@ -2,13 +2,17 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 START = datetime(2024, 1, 31, 22)
 CSV_HEADER = (
@@ -96,9 +100,13 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[name]))
 
 
+def from_arrow(spark, table):
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def frame(spark, name, rows):
     """A DataFrame shaped like the named input table; columns that the rows lack are null."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return from_arrow(spark, arrow_table(name, rows))
 
 
 def message(message_id, payload, published=0, delivered=None, producer=None):
@@ -134,6 +142,16 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).parquet(str(self.folder))
 
 
+@contextmanager
+def crash_before(target, method):
+    """Within the block, calling this method stands for the job being killed at that point."""
+    with (
+        mock.patch.object(target, method, side_effect=RuntimeError("killed for the test")),
+        pytest.raises(Exception, match="killed for the test"),
+    ):
+        yield
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
