@@ -1,15 +1,16 @@
-"""Small models over the raw history. Each learns from before a cutoff day and is applied after it."""
+"""Small models over the raw history. Those that predict learn only from before a cutoff day."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.analytics.table_quality import daily_tag_counts, folded_tag
+from adweir.functions.rates import per_impression
 from adweir.operators.lookup import join_lookup
 from adweir.session import checkpointed
 
@@ -48,7 +49,8 @@ def estimated_revenues(history: DataFrame, cutoff: date) -> DataFrame:
     """
     rows = _distinct_rows(history, cutoff, "revenue")
     priced = rows.where(F.col("is_past") & (F.col("revenue") > 0))
-    training = priced.withColumn("target", F.log(F.col("revenue").cast("double") / F.col("impressions")))
+    price = per_impression(F.col("revenue"), F.col("impressions"))
+    training = priced.withColumn("target", F.log(price))
     scored, _ = _with_evidence(rows.where(F.col("revenue").isNull() | ~F.col("is_past")), training)
     premium = F.zeroifnull((F.col("observed") - F.col("expected")) / (F.col("rows") + _PRIOR_ROWS))
     estimate = F.col("impressions") * F.exp(F.col("base") + premium)
@@ -62,7 +64,8 @@ def forecast_tag_volume(history: DataFrame, cutoff: date) -> DataFrame:
     carry over, times its own weekday pattern as far as its volume bears one out. It is given as
     the median of a Poisson count with that mean, which has the least absolute error.
     """
-    daily = checkpointed(daily_tag_counts(history).withColumn("day", F.datediff("event_day", F.lit(cutoff))))
+    since_cutoff = F.datediff("event_day", F.lit(cutoff))
+    daily = checkpointed(daily_tag_counts(history).withColumn("day", since_cutoff))
     day, count = F.col("day"), F.col("tag_count")
     past_days = range(min(daily.agg(F.min(day)).first()[0] or -1, -1), 0)
 
@@ -76,7 +79,8 @@ def forecast_tag_volume(history: DataFrame, cutoff: date) -> DataFrame:
     def outlook(ahead: int) -> Column:
         level = F.sum("capped") / len(past_days)
         like_days = sum(past % _WEEK_DAYS == ahead for past in past_days)
-        on_like_days = F.zeroifnull(F.sum(F.when(F.pmod(day, _WEEK_DAYS) == ahead, F.col("capped"))))
+        is_like_day = F.pmod(day, _WEEK_DAYS) == ahead
+        on_like_days = F.zeroifnull(F.sum(F.when(is_like_day, F.col("capped"))))
         mean = level * (on_like_days + _PRIOR_EVENTS) / (level * like_days + _PRIOR_EVENTS)
         return F.struct(
             F.date_add(F.lit(cutoff), ahead).alias("event_day"),
@@ -95,30 +99,30 @@ def forecast_tag_volume(history: DataFrame, cutoff: date) -> DataFrame:
 
 def traffic_segments(history: DataFrame, segments: int = 4, least_rows: int = 20) -> DataFrame:
     """Group tags by k-means on the shares of their rows in each hour of the day."""
-    hours = [str(hour) for hour in range(_DAY_HOURS)]
-    hourly = F.array(*hours)
-    profiles = (
-        history.where(F.col("site_tag").isNotNull() & F.col("event_time").isNotNull())
-        .select("site_tag", F.hour("event_time").alias("hour"))
-        .groupBy("site_tag")
-        .agg(F.count("*").alias("row_count"), *(F.count_if(F.col("hour") == int(h)).alias(h) for h in hours))
-        .where(F.col("row_count") >= least_rows)
-        .select(
-            "site_tag",
-            "row_count",
-            (F.array_position(hourly, F.array_max(hourly)) - 1).cast("int").alias("peak_hour"),
-            *((F.col(hour) / F.col("row_count")).alias(hour) for hour in hours),
-        )
-    )
-    profiles = checkpointed(VectorAssembler(inputCols=hours, outputCol="features").transform(profiles).drop(*hours))
+    profiles = checkpointed(_hourly_profiles(history).where(F.col("row_count") >= least_rows))
     # K-means fails unless it has at least two different points.
     shape = F.xxhash64("features")
     if not profiles.agg(F.min(shape) < F.max(shape)).first()[0]:
         return profiles.withColumn("segment", F.lit(0)).drop("features")
-    k_means = KMeans(k=segments, predictionCol="segment", initSteps=3, maxIter=100, tol=1e-5, seed=7)
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-5, seed=7)
     return k_means.fit(profiles).transform(profiles).drop("features")
 
 
+def _hourly_profiles(history: DataFrame) -> DataFrame:
+    """Per tag: its `row_count`, its `peak_hour`, and its 24 hourly shares as `features`."""
+    per_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_DAY_HOURS)))
+    peak = F.array_position("per_hour", F.array_max("per_hour")) - 1
+    shares = F.transform("per_hour", lambda count: count / F.col("row_count"))
+    return (
+        history.where(F.col("site_tag").isNotNull() & F.col("event_time").isNotNull())
+        .select("site_tag", F.hour("event_time").alias("hour"))
+        .groupBy("site_tag")
+        .agg(F.count("*").alias("row_count"), per_hour.alias("per_hour"))
+        .withColumns({"peak_hour": peak.cast("int"), "features": array_to_vector(shares)})
+        .drop("per_hour")
+    )
+
+
 def _distinct_rows(history: DataFrame, cutoff: date, measure: str) -> DataFrame:
     """Timed rows with impressions, once per `insert_id`, with hashed and never-null group keys."""
     usable = history.where(F.col("event_time").isNotNull() & (F.col("impressions") > 0))
@@ -126,7 +130,7 @@ def _distinct_rows(history: DataFrame, cutoff: date, measure: str) -> DataFrame:
         "insert_id",
         "impressions",
         measure,
-        F.xxhash64(F.lower("ad_type"), F.lit(0), "source_system").alias("format"),
+        F.xxhash64(F.lower("ad_type"), "source_system").alias("format"),
         F.xxhash64(folded_tag()).alias("tag"),
         (F.col("event_time").cast("date") < F.lit(cutoff)).alias("is_past"),
     ).distinct()
@@ -139,7 +143,9 @@ def _with_evidence(scored: DataFrame, training: DataFrame) -> tuple[DataFrame, f
     is the total over `rows` training rows and `expected` the total of their bases, null if unseen.
     """
     cells = checkpointed(
-        training.groupBy("format", "tag").agg(F.count("*").alias("rows"), F.sum("target").alias("total"))
+        training.groupBy("format", "tag").agg(
+            F.count("*").alias("rows"), F.sum("target").alias("total")
+        )
     )
     overall = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
     base = (F.sum("total") + _PRIOR_ROWS * overall) / (F.sum("rows") + _PRIOR_ROWS)

@@ -39,7 +39,9 @@ def scan_columns(
     )
 
 
-def anonymity_profile(history: DataFrame, clear_columns: Sequence[str] = CLEAR_COLUMNS) -> DataFrame:
+def anonymity_profile(
+    history: DataFrame, clear_columns: Sequence[str] = CLEAR_COLUMNS
+) -> DataFrame:
     """Per source, how many rows hide among `k` sellers when only `clear_columns` are known."""
     classes = (
         history.where(F.col("salesperson_id") != "")
@@ -71,9 +73,10 @@ def seller_clusters(sellers: DataFrame) -> DataFrame:
     roots = connected_components(join_lookup(named, anchors, ["name"]).select("node", "anchor"))
 
     # A name belongs to one cluster, so counting it at its anchor counts it once.
-    tallies = pairs.select("node", F.lit(0).alias("names")).union(anchors.select("anchor", F.lit(1)))
     members = checkpointed(
-        tallies.groupBy("node")
+        pairs.select("node", F.lit(0).alias("names"))
+        .union(anchors.select("anchor", F.lit(1)))
+        .groupBy("node")
         .agg(F.sum("names").alias("names"))
         .join(roots, "node", "left")
         .select("node", F.coalesce("root", "node").alias("cluster_id"), "names")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,15 +51,15 @@ def delivery_cube(history: DataFrame) -> DataFrame:
 
 def yield_ranking(history: DataFrame) -> DataFrame:
     """Each tag's sources in order of revenue per thousand impressions."""
-    priced = history.where(
-        "site_tag IS NOT NULL AND source_system IS NOT NULL AND revenue IS NOT NULL AND impressions > 0"
-    )
+    known = history.where("site_tag IS NOT NULL AND source_system IS NOT NULL")
+    priced = known.where("revenue IS NOT NULL AND impressions > 0")
+    rate = rounded_per_thousand(F.col("revenue"), F.col("impressions"))
     of_tag = Window.partitionBy("site_tag")
     by_yield = of_tag.orderBy(F.desc("revenue_per_thousand"), "source_system")
     return (
         priced.groupBy("site_tag", "source_system")
         .agg(*_sums("impressions", "revenue"))
-        .withColumn("revenue_per_thousand", rounded_per_thousand(F.col("revenue"), F.col("impressions")))
+        .withColumn("revenue_per_thousand", rate)
         .withColumn("place", F.row_number().over(by_yield))
         .withColumn("impression_share", F.col("impressions") / F.sum("impressions").over(of_tag))
     )
@@ -82,6 +85,23 @@ def product_revenue(history: DataFrame) -> DataFrame:
     )
 
 
+def seller_totals(feeds: Sequence[DataFrame]) -> DataFrame:
+    """Per seller id in the raw rows of several feeds: its feeds, names, rows and revenue."""
+    marked = (rows.withColumn("feeds", F.lit(1 << bit)) for bit, rows in enumerate(feeds))
+    per_name = (
+        reduce(DataFrame.unionByName, marked)
+        .where(F.col("SalespersonId") != "")
+        .groupBy("SalespersonId", "Salesperson")
+        .agg(F.bit_or("feeds").alias("feeds"), F.count("*").alias("rows"), *_sums("Revenue"))
+    )
+    return per_name.groupBy("SalespersonId").agg(
+        F.bit_count(F.bit_or("feeds")).alias("feed_count"),
+        F.count_if(F.col("Salesperson") != "").alias("name_count"),
+        F.sum("rows").alias("row_count"),
+        F.sum("Revenue").alias("revenue"),
+    )
+
+
 def hourly_totals(count_log: DataFrame) -> DataFrame:
     """The count table's deltas per tag and hour of firing, with each tag's running total."""
     hour_start = floor_time(F.col("last_updated_timestamp"), HOUR_SECONDS).alias("hour_start")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweir.session import checkpointed
+
 # Sketches have 2 ** 14 slots, for a standard error of about 0.8%.
 _LOG_SLOTS = 14
 
@@ -34,21 +36,22 @@ def source_overlap(history: DataFrame) -> DataFrame:
     The table is reduced to one theta sketch per source. Only those sketches are paired up, one
     pair per row of the answer.
     """
-    known = history.where("source_system IS NOT NULL AND site_tag IS NOT NULL AND event_time IS NOT NULL")
+    dated = history.where("site_tag IS NOT NULL AND event_time IS NOT NULL")
     tag_day = F.xxhash64("site_tag", F.col("event_time").cast("date"))
-    sources = (
-        known.groupBy("source_system")
-        .agg(F.theta_sketch_agg(tag_day, _LOG_SLOTS).alias("sketch"))
-        .withColumn("rank", F.row_number().over(Window.orderBy("source_system")))
+    sources = checkpointed(
+        dated.where("source_system IS NOT NULL")
+        .groupBy("source_system")
+        .agg(F.theta_sketch_agg(tag_day, _LOG_SLOTS))
     )
-    earlier = sources.toDF("source_a", "a", "rank")
-    later = sources.where("rank > 1").select(
-        F.col("source_system").alias("source_b"),
-        F.col("sketch").alias("b"),
-        F.explode(F.sequence(F.lit(1), F.col("rank") - 1)).alias("rank"),
+    pairs = (
+        sources.toDF("source_a", "a")
+        .withColumn("names", sources.agg(F.collect_list("source_system")).scalar())
+        .select("source_a", "a", F.explode("names").alias("source_b"))
+        .where("source_a < source_b")
+        .join(sources.toDF("source_b", "b"), "source_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_SLOTS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return later.join(earlier, "rank").select(
-        "source_a", "source_b", either.alias("approx_union"), F.least(both, either).alias("approx_shared")
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
+    return pairs.select(
+        "source_a", "source_b", either.alias("approx_union"), both.alias("approx_shared")
     )

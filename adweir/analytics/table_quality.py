@@ -49,7 +49,8 @@ def freshness_gaps(history: DataFrame, least_hours: int = 3) -> DataFrame:
     """Runs of clock hours in which a source loaded nothing, within the whole table's time span."""
     hour = span_number(F.col("last_updated_time"), HOUR_SECONDS).alias("hour")
     active = checkpointed(history.select("source_system", hour).distinct())
-    first, last = (F.lit(bound).cast("bigint") for bound in active.agg(F.min("hour"), F.max("hour")).first())
+    bounds = active.agg(F.min("hour"), F.max("hour")).first()
+    first, last = (F.lit(bound).cast("bigint") for bound in bounds)
     # An active hour just outside either end makes the runs at the ends look like all the others.
     fenced = active.where(F.col("source_system") != "").select(
         "source_system", F.explode(F.array("hour", first - 1, last + 1)).alias("hour")

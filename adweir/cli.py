@@ -137,6 +137,7 @@ def ingest_options(args: Namespace) -> IngestOptions:
         raw_fields=_raw_fields(args),
         lateness_seconds=args.lateness_seconds,
         csv_poll_seconds=args.csv_poll_seconds,
+        lenient_json=args.lenient_json,
         fail_on_fault=args.fail_on_fault,
     )
 
@@ -248,10 +249,11 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--raw-fields", help="JSON field list of the raw table")
     parser.add_argument("--batch-size", type=int, help="most files or offsets per micro-batch")
     parser.add_argument("--lateness-seconds", type=int, default=0)
+    parser.add_argument("--lenient-json", action="store_true", help="forgive quoting and repeats")
     parser.add_argument("--fail-on-fault", action="store_true", help="stop at a faulty record")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--once", action="store_true", help="stop when caught up")
-    mode.add_argument("--backfill", metavar="NAME", help="one bounded load, counted without windows")
+    mode.add_argument("--backfill", metavar="NAME", help="one bounded load, without windows")
 
     sources = parser.add_argument_group("sources (at least one)")
     sources.add_argument("--api-url", action="append", help="may be repeated")

@@ -31,7 +31,8 @@ def csv_records(text: Column) -> Column:
 def csv_cells(record: Column) -> Column:
     """The cells of one record, unquoted and untrimmed."""
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(cells, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:

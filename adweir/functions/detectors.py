@@ -15,7 +15,7 @@ def replace_matches(text: Column, pattern: str, replacement: Callable[[Column],
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     pieces = F.zip_with(
         F.split(text, pattern),
-        F.transform(matches, lambda match: replacement(match)),
+        F.transform(matches, replacement),
         lambda before, replaced: F.concat_ws("", before, replaced),
     )
     return F.array_join(pieces, "")
@@ -32,11 +32,11 @@ class Detector:
     def redact(self, text: Column) -> Column:
         """Replace each finding by the detector's name in square brackets."""
         label = f"[{self.name}]"
-        if self.luhn:
-            return replace_matches(
-                text, self.pattern, lambda match: F.when(_passes_luhn(match), label).otherwise(match)
-            )
-        return F.regexp_replace(text, self.pattern, re.sub(r"[\\$]", r"\\\g<0>", label))
+        if not self.luhn:
+            return F.regexp_replace(text, self.pattern, re.sub(r"[\\$]", r"\\\g<0>", label))
+        return replace_matches(
+            text, self.pattern, lambda match: F.when(_passes_luhn(match), label).otherwise(match)
+        )
 
     def count(self, text: Column) -> Column:
         """The number of findings."""

@@ -59,7 +59,7 @@ def value_kind(value: Column) -> Column:
         .when(type_name == "VOID", "null")
         .when(type_name.startswith("ARRAY"), "array")
         .when(type_name.startswith("OBJECT"), "object")
-        .otherwise("number")
+        .when(value.isNotNull(), "number")
     )
 
 
@@ -100,4 +100,5 @@ def _string_body(token: Column) -> Column:
     inner = token.substr(F.lit(2), F.length(token) - 2)
     unescaped = F.regexp_replace(inner, r"\G((?:[^\\]++|\\[^'])*+)\\'", "$1'")
     requoted = F.regexp_replace(unescaped, r'\G((?:[^"\\]++|\\.)*+)"', r'$1\\"')
-    return F.when(token.startswith("'"), requoted).when(token.startswith('"'), inner).otherwise(token)
+    quoted = F.when(token.startswith("'"), requoted).when(token.startswith('"'), inner)
+    return quoted.otherwise(token)

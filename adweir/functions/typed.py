@@ -45,9 +45,8 @@ def as_report_day(text: Column) -> Column:
 
 def as_type(text: Column, type_name: str) -> Column:
     """Read `text` as one of the field list types."""
-    if type_name == "STRING":
-        return text
-    return {"INTEGER": as_integer, "NUMERIC": as_numeric, "TIMESTAMP": as_timestamp}[type_name](text)
+    readers = {"INTEGER": as_integer, "NUMERIC": as_numeric, "TIMESTAMP": as_timestamp}
+    return text if type_name == "STRING" else readers[type_name](text)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -17,7 +17,8 @@ from adweir.storage.tables import AppendTable
 
 def recovered_schema(fields: FieldList) -> T.StructType:
     """The schema of the table in which `replay_dead_letters` records what it recovered."""
-    return T.StructType([*T.StructType.fromDDL("entry_id string, message_id bigint"), *fields.struct])
+    entry = T.StructType.fromDDL("entry_id string, message_id bigint")
+    return T.StructType([*entry, *fields.struct])
 
 
 def replay_dead_letters(

@@ -12,7 +12,7 @@ can be added or left out between runs, and a slow one never holds up another.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -50,6 +50,7 @@ class IngestOptions:
         raw_fields: The field list that records are conformed to.
         clock: A fixed load time in place of the wall clock.
         lateness_seconds: How long after its window a message is still counted; None for always.
+        lenient_json: Accept bare keys, single quotes and repeated keys, of which the last wins.
         fail_on_fault: Stop at a faulty record instead of quarantining it.
     """
 
@@ -73,6 +74,7 @@ class IngestOptions:
     message_poll_seconds: float = 1
     csv_poll_seconds: float = 600
     csv_charset: str = DEFAULT_CHARSET
+    lenient_json: bool = False
     fail_on_fault: bool = False
 
     def __post_init__(self) -> None:
@@ -139,21 +141,19 @@ class IngestJob:
 
     def backfill(self, load_name: str) -> IngestJob:
         """Load everything the sources hold as one bounded load, and count it without windows."""
-        feeds = [
-            self._judged(feed, source.read(self.spark), lateness_seconds=None)
-            for feed, source in self.options.feeds.items()
-        ]
-        records, _ = self._stage(f"backfill-{load_name}", lambda: reduce(DataFrame.unionByName, feeds))
-        replace(self._loader, window_seconds=None).load(records, LoadId(f"backfill-{load_name}"))
+        load = LoadId(f"backfill-{load_name}")
+        records, _ = self._stage(load.writer, list(self.options.feeds))
+        replace(self._loader, window_seconds=None).load(records, load)
         return self
 
     def decode(self, feed: str, inputs: DataFrame) -> DataFrame:
         """The records of a batch or stream of one feed's inputs, not yet de-identified."""
-        options, fields = self.options, self.options.raw_fields
+        options = self.options
+        fields, lenient = options.raw_fields, options.lenient_json
         if feed == "api":
-            return decode.decode_responses(inputs, fields, options.api_label)
+            return decode.decode_responses(inputs, fields, options.api_label, lenient=lenient)
         if feed == "messages":
-            return decode.decode_messages(inputs, fields, options.message_label)
+            return decode.decode_messages(inputs, fields, options.message_label, lenient=lenient)
         if feed == "database":
             label = options.database_label
             return decode.decode_database_rows(inputs, fields, label, clock=options.clock)
@@ -185,12 +185,11 @@ class IngestJob:
             self._loader.load(records, load)
 
     def _load_snapshot(self, feed: str) -> None:
-        source = self.options.feeds[feed]
-        records, launch = self._stage(feed, lambda: self._judged(feed, source.read(self.spark), None))
+        records, launch = self._stage(feed, [feed])
         self._loader.load(records, LoadId(f"{feed}-{launch}"))
 
-    def _stage(self, name: str, read: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
-        """Keep de-identified records in the checkpoint, and return them with an id of their own.
+    def _stage(self, name: str, feeds: list[str]) -> tuple[DataFrame, str]:
+        """Copy what `feeds` hold into the checkpoint, once; return it with an id of its own.
 
         An API or a database may answer differently the second time. Loading from this copy means
         that all tables get the same rows however often the launch is retried.
@@ -198,7 +197,9 @@ class IngestJob:
         folder = self.checkpoint / name
 
         def write(draft: Location) -> None:
-            read().write.parquet(draft.path)
+            inputs = {feed: self.options.feeds[feed].read(self.spark) for feed in feeds}
+            records = (self._judged(feed, inputs[feed], lateness_seconds=None) for feed in feeds)
+            reduce(DataFrame.unionByName, records).write.parquet(draft.path)
             (draft / "_launch.json").write_json(uuid.uuid4().hex)
 
         if not folder.exists():

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-It needs a number of steps logarithmic in the size of a component, not linear in its longest chain,
-and never has more edges than it started with.
+Its number of steps is polylogarithmic in the size of a component, not linear in its longest chain,
+and it never has more edges than it started with.
 """
 
 from __future__ import annotations
@@ -27,13 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.withColumnRenamed("other", "root")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("other", "node"))
-
-
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    both_ways = links.union(links.select("other", "node"))
+    nodes = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
 
 

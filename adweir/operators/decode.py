@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adweir.functions.delimited import after_first_line, csv_cells, csv_records, text_lines
-from adweir.functions.json_text import utf8_text
+from adweir.functions.json_text import lenient_to_strict, utf8_text
 from adweir.functions.times import run_clock
 from adweir.operators.json_records import (
     conform_objects,
     conform_texts,
     evaluate_once,
+    keep_last_members,
     parse_lenient,
     parse_strict,
 )
@@ -63,7 +64,10 @@ def decode_messages(
     """One record per delivery, whose payload must be one JSON object in UTF-8."""
     members = fields.without("SourceSystem", *_SET_BY_LOADING)
     text = utf8_text(F.col("payload"))
-    parsed = parse_lenient(messages, text, members.names) if lenient else parse_strict(messages, text)
+    if lenient:
+        parsed = parse_lenient(messages, text, members.names)
+    else:
+        parsed = parse_strict(messages, text)
     return _as_records(
         conform_objects(parsed, members),
         fields,
@@ -75,16 +79,19 @@ def decode_messages(
     )
 
 
-def explode_responses(responses: DataFrame, *, numbers_as_written: bool = True) -> DataFrame:
+def explode_responses(
+    responses: DataFrame, text: Column | None = None, *, numbers_as_written: bool = True
+) -> DataFrame:
     """One row with `position` and `value` per element of each usable response.
 
-    A response is usable if its status is 2xx and its body one strict JSON array. Any other gives a
-    single row whose `failure` says why; only that row still has the `body`.
+    A response is usable if its status is 2xx and its `text`, by default its body, is one strict
+    JSON array. Any other gives a single row whose `failure` says why; only that row keeps `body`.
     """
+    text = utf8_text(F.col("body")) if text is None else text
     status = F.col("status_code")
     is_ok = status.between(200, 299)
     parsed = parse_strict(
-        responses, F.when(is_ok, utf8_text(F.col("body"))), numbers_as_written=numbers_as_written
+        responses, F.when(is_ok, text), numbers_as_written=numbers_as_written
     ).withColumn("_elements", F.col("value").try_cast("array<variant>"))
     failure = (
         F.when(status.isNull(), "no_answer")
@@ -103,12 +110,19 @@ def explode_responses(responses: DataFrame, *, numbers_as_written: bool = True)
     )
 
 
-def decode_responses(responses: DataFrame, fields: FieldList, label: str = API_LABEL) -> DataFrame:
+def decode_responses(
+    responses: DataFrame, fields: FieldList, label: str = API_LABEL, *, lenient: bool = False
+) -> DataFrame:
     """One record per array element, and one rejected record per unusable response."""
     members = fields.without("SourceSystem", *_SET_BY_LOADING)
+    if lenient:
+        text = lenient_to_strict(utf8_text(F.col("body")))
+        elements = keep_last_members(explode_responses(responses, text), members.names)
+    else:
+        elements = explode_responses(responses)
     reason = F.coalesce("failure", _json_reason())
     return _as_records(
-        conform_objects(explode_responses(responses), members),
+        conform_objects(elements, members),
         fields,
         SourceSystem=F.lit(label),
         event_time=F.col("fetched_at"),
@@ -146,7 +160,7 @@ def decode_csv(
     charset: str = DEFAULT_CHARSET,
 ) -> DataFrame:
     """One record per CSV record, its cells bound to `layout` whatever the header says."""
-    # Cells of the wrong width are left unbound, or a name could land in a column no template covers.
+    # Shifted cells are left unbound, or a name could land in a column that no template covers.
     fits = F.size("cells") == len(layout)
     texts = {name: F.when(fits, F.get("cells", index)) for index, name in enumerate(layout)}
     reason = (

@@ -45,7 +45,7 @@ class InspectionTemplate:
         return rows
 
     def count_findings(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace `column` by a row with `detector` and `findings` for each detector that has any."""
+        """Replace `column` by a row of `detector` and `findings` per detector that has any."""
         counts = {f"_findings_{index}": detector for index, detector in enumerate(self.detectors)}
         text = F.col(column)
         for count, detector in counts.items():

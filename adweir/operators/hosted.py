@@ -55,9 +55,8 @@ class _Client:
             "headers": names,
             "rows": list(zip(*table.to_pydict().values())),
         }
-        response = service.transport(
-            Request(service.url, service.headers, body=json.dumps(body, ensure_ascii=False).encode())
-        )
+        content = json.dumps(body, ensure_ascii=False).encode()
+        response = service.transport(Request(service.url, service.headers, body=content))
         if not 200 <= response.status <= 299:
             raise ServiceError(f"the service answered with status {response.status}")
         rows = json.loads(response.body)["rows"]

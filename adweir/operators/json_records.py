@@ -42,8 +42,13 @@ def parse_lenient(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFr
 
     Of an object, only the last member with each of `names` is kept.
     """
-    parsed = parse_strict(rows, json_text.lenient_to_strict(text)).withColumnRenamed("value", "_all")
-    return evaluate_once(parsed, "value", json_text.last_members(F.col("_all"), names)).drop("_all")
+    return keep_last_members(parse_strict(rows, json_text.lenient_to_strict(text)), names)
+
+
+def keep_last_members(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Finish a lenient reading: where `value` is an object, the last member of each name wins."""
+    last = json_text.last_members(F.col("_all"), names)
+    return evaluate_once(parsed.withColumnRenamed("value", "_all"), "value", last).drop("_all")
 
 
 def conform_objects(parsed: DataFrame, fields: FieldList) -> DataFrame:

@@ -19,11 +19,13 @@ _WORD = r"\p{L}[\p{L}\p{M}]*+"
 # A whole word that does not begin in lower case, and is not part of a label or a mail address.
 _PROPER_WORD = r"(?<![\p{L}\p{M}_])[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}]*+(?![_@])"
 _CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
-_LABEL = r"\[PERSON_NAME\]"
-_TITLED_NAME = rf"(?<!\p{{L}})((?:{_TITLES})\.? )(?:\p{{Lu}}\. ?)*+{_CAPITALIZED}(?: {_CAPITALIZED})?"
+_INITIAL = r"(?:\p{Lu}\. ?|[dDO]['’])"
+_TITLED_NAME = rf"(?<!\p{{L}})((?:{_TITLES})\.? ){_INITIAL}*+{_CAPITALIZED}(?: {_CAPITALIZED})?"
 _MENTION = r"(?<![^\s(])@\p{L}[\p{L}\p{M}\d_]*+(?:\.\p{L}[\p{L}\p{M}\d_]*+)*+"
-_PREFIX = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(_PARTICLES)}) |[dDO]['’])"
-_FULL_NAME = rf"(?<!\p{{L}})(?:\p{{Lu}}\. ?|[dDO]['’]){{0,3}}{_LABEL}(?:[ -]{_PREFIX}{{0,3}}{_LABEL})*+"
+# Labels in a row, with the initials and particles between them, stand for one name.
+_NAME_PART = rf"{_INITIAL}{{0,3}}\Q{NAME_LABEL}\E"
+_PARTICLE = f"(?:(?:{'|'.join(_PARTICLES)}) )"
+_FULL_NAME = rf"(?<!\p{{L}}){_NAME_PART}(?:[ -]{_PARTICLE}{{0,2}}{_NAME_PART})*+"
 _NOT_PART_OF_NAME = r'<[^<>]*+>|"[^"]*+"|\([^()]*+\)|(?<!\S)[^\s@]*+@\S*+'
 
 
@@ -41,8 +43,8 @@ def redact_names(rows: DataFrame, key: str, column: str, directory: DataFrame) -
     and particles. A directory word in lower case is left alone, so that "Mark" goes and "mark"
     stays. The directory is joined on, word by word, so it may be of any size.
     """
-    candidates = F.transform(F.array_distinct(_words(F.col(column), _PROPER_WORD)), lambda w: F.lower(w))
-    words = rows.select(key, F.explode(candidates).alias("word"))
+    candidates = F.explode(F.array_distinct(_words(F.col(column), _PROPER_WORD)))
+    words = rows.select(key, candidates.alias("word")).withColumn("word", F.lower("word"))
     # The list is of one text's own words, and so is never longer than that text.
     hits = (
         join_lookup(words, checkpointed(directory), ["word"], "left_semi")

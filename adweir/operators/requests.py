@@ -1,4 +1,4 @@
-"""Cutting rows into requests bounded by row count and bytes, inside each task and without a shuffle."""
+"""Cutting rows into requests bounded by count and bytes, inside each task, with no shuffle."""
 
 from __future__ import annotations
 
@@ -57,8 +57,8 @@ def transform_in_requests(
     Each task opens one connection and makes one call per request. The other columns never leave
     Spark. A retried task calls again, and so does every action on the result.
     """
-    size = reduce(add, (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in columns))
-    sized = rows.withColumn("row_bytes", size)
+    cell_bytes = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in columns)
+    sized = rows.withColumn("row_bytes", reduce(add, cell_bytes))
     schema = T.StructType([*sized.schema.toNullable(), T.StructField("request_id", T.StringType())])
     return sized.mapInArrow(partial(_call_service, list(columns), connect, caps), schema)
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adweir.analytics import privacy
+from adweir.analytics import privacy, reports
 from adweir.jobs.ingest import FEEDS, IngestJob, written_by
 from adweir.jobs.maintenance import SELLER_COLUMNS, tokenize_history
 from adweir.operators.deidentify import InspectionTemplate, Template
@@ -39,21 +36,9 @@ def person_name_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def deidentify_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per seller token, after loading with one template on all four feeds."""
     run = Run(spark, data_dir)
-    options = run.ingest_options(templates=dict.fromkeys(FEEDS, seller_tokens()), **run.four_sources())
-    raw = IngestJob(spark, options).catch_up().raw
-    feeds = (written_by(feed, raw).withColumn("feed_bit", F.lit(1 << n)) for n, feed in enumerate(FEEDS))
-    per_name = (
-        reduce(DataFrame.union, feeds)
-        .where(F.col("SalespersonId") != "")
-        .groupBy("SalespersonId", "Salesperson")
-        .agg(F.bit_or("feed_bit").alias("feeds"), F.count("*").alias("rows"), F.sum("Revenue").alias("revenue"))
-    )
-    return per_name.groupBy("SalespersonId").agg(
-        F.bit_count(F.bit_or("feeds")).alias("feed_count"),
-        F.count_if(F.col("Salesperson") != "").alias("name_count"),
-        F.sum("rows").alias("row_count"),
-        F.sum("revenue").alias("revenue"),
-    )
+    templates = dict.fromkeys(FEEDS, seller_tokens())
+    job = IngestJob(spark, run.ingest_options(templates=templates, **run.four_sources())).catch_up()
+    return reports.seller_totals([written_by(feed, job.raw) for feed in FEEDS])
 
 
 def history_tokenize_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

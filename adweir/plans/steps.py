@@ -63,8 +63,8 @@ def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each element of each API answer, or why the answer as a whole is unusable."""
     responses = Run(spark, data_dir).spread("api_responses")
     elements = decode.explode_responses(responses, numbers_as_written=False)
-    kind = F.when(F.col("failure").isNull(), value_kind(F.col("value")))
-    return elements.select("response_id", "position", kind.alias("value_kind"), "failure")
+    kind = value_kind(F.col("value")).alias("value_kind")
+    return elements.select("response_id", "position", kind, "failure")
 
 
 def json_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweir.errors import ConfigError
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _MERGE_BEFORE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -20,8 +26,7 @@ def build_session(app_name: str = "adweir", master: str | None = None, **conf: s
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **conf}
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map=_SESSION_SETTINGS | conf).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

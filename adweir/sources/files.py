@@ -34,6 +34,8 @@ class WatchedFolder:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+        # By default, a new file that kept a week-old modification time would never be read.
+        reader = reader.option("maxFileAge", "100000d")
         return self._rows(reader.load(self.pattern, **file_batch_limit(spark, batch_size)))
 
     def _rows(self, listing: DataFrame) -> DataFrame:

@@ -92,9 +92,10 @@ def outcomes(answers: DataFrame) -> DataFrame:
     status = F.col("status_code")
     is_ok = status.between(200, 299)
     body = F.when(is_ok, F.col("body"))
+    outcome = F.when(is_ok, "ok").when(status.isNull(), "no_answer").otherwise("http_error")
     return answers.select(
         "response_id",
-        F.when(is_ok, "ok").when(status.isNull(), "no_answer").otherwise("http_error").alias("outcome"),
+        outcome.alias("outcome"),
         status,
         F.octet_length(body).cast("bigint").alias("body_bytes"),
         F.sha2(body, 256).alias("body_sha256"),

@@ -16,7 +16,7 @@ _SLICE_BYTES_PER_CORE = 128 << 20
 
 
 def replay_in_order(
-    log: ParquetSource, time_column: str, scratch: Location, least_slices: int = 3
+    log: ParquetSource, time_column: str, scratch: Location, least_slices: int = 2
 ) -> Iterator[DataFrame]:
     """Yield the same stream again and again, each time with the next slice of time released.
 

@@ -42,6 +42,16 @@ def attribute(name: str) -> Column:
     return F.get(named, 0)["attr_value"]
 
 
+def with_heartbeat(messages: DataFrame) -> DataFrame:
+    """Add an empty message to a live stream every second, so that time passes on an idle topic.
+
+    For jobs that use `delivered_at` as their clock and ignore messages without tag or producer.
+    """
+    ticks = messages.sparkSession.readStream.load(format="rate", numPartitions=1)
+    beats = ticks.select(_batch_time().alias("delivered_at"), F.lit(b"").alias("payload"))
+    return messages.unionByName(beats, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as a table with one row per publish request. A retried load is not repeated.
@@ -103,7 +113,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
         from_epoch_micros(F.unix_micros("timestamp")).alias("publish_time"),
-        from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("delivered_at"),
+        _batch_time().alias("delivered_at"),
         F.col("headers").cast(ATTRS_TYPE).alias("attrs"),
         F.coalesce("value", F.lit(b"")).alias("payload"),
     )
@@ -116,6 +126,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _batch_time() -> Column:
+    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
+
+
 def _unpacked(requests: DataFrame) -> DataFrame:
     return requests.select(F.col("request_id").alias("batch_id"), F.inline("rows")).withColumns(
         {"message_id": F.xxhash64("file_id", "line_no"), "delivered_at": F.col("publish_time")}

@@ -51,7 +51,7 @@ class Location:
         return self
 
     def make_scratch_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one that goes away when the application ends."""
+        """Make a uniquely named folder in this one, which goes away when the application ends."""
         scratch = (self / f"{prefix}-{uuid.uuid4().hex}").make_folder()
         self._fs.deleteOnExit(scratch._hadoop_path)
         return scratch

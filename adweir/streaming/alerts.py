@@ -49,7 +49,8 @@ class ProducerSilence(StreamJob):
     """Appends an event when a producer has been quiet for too long, and one when it comes back.
 
     The clock is the newest `delivered_at` of any message, so an alert does not wait for the silent
-    producer. The state is each producer's last delivery time.
+    producer; `with_heartbeat` keeps it going when all are silent. The state is each producer's last
+    delivery time.
     """
 
     def __init__(self, events: AppendTable, checkpoint: object, quiet_seconds: int = 120) -> None:
@@ -65,7 +66,8 @@ class ProducerSilence(StreamJob):
         if self.last_seen.has_load(load):
             return
         # No silence fits inside a span as long as the limit, so its first and last time will do.
-        spans = batch.groupBy("producer", span_number(F.col("delivered_at"), self.quiet_seconds)).agg(
+        span = span_number(F.col("delivered_at"), self.quiet_seconds)
+        spans = batch.groupBy("producer", span).agg(
             F.min("delivered_at").alias("first_at"), F.max("delivered_at").alias("last_at")
         )
         remembered = self.last_seen.read().withColumn("first_at", F.col("last_at"))

@@ -47,11 +47,11 @@ class HeavyHitters(StreamJob):
             self.summary.replace(kept, load, marks=marks)
 
     def report(self, share: float = 0.01) -> DataFrame:
-        """Every tag with at least `share` of all deliveries, and none short of it by over the error."""
+        """Every tag with `share` of all deliveries, and none short of that by over the error."""
         if share * (self.counters + 1) <= 1:
             raise ConfigError(f"{self.counters} counters cannot vouch for a share of {share}")
         marks = self.summary.marks
         total = F.lit(marks.get("total", 0)).cast("bigint")
         at_most = F.col("TagCount") + marks.get("error", 0)
         heavy = self.summary.read().where(at_most / total >= share)
-        return heavy.select("SiteTag", F.col("TagCount").alias("approx_count"), total.alias("total_count"))
+        return heavy.withColumnRenamed("TagCount", "approx_count").withColumn("total_count", total)

@@ -28,7 +28,9 @@ PANE_SCHEMA = (
 )
 
 # Times are epoch microseconds. A pane without a timing is still open; `due` is when it fires.
-_PANE = "SiteTag string, end bigint, pane_index bigint, pane_timing string, TagCount bigint, due bigint"
+_PANE = (
+    "SiteTag string, end bigint, pane_index bigint, pane_timing string, TagCount bigint, due bigint"
+)
 _PANE_ARROW = pa.schema(
     {
         "SiteTag": pa.string(),
@@ -47,7 +49,7 @@ class DeltaPanes(StreamJob):
 
     The earliest unfired delivery sets a firing `delay_seconds` later. Deliveries at or after their
     window's end are dropped. The state is one open pane per open window, and the panes do not
-    depend on how an ordered stream is cut into batches.
+    depend on how an ordered stream is cut into batches. On a live topic, use `with_heartbeat`.
     """
 
     def __init__(
@@ -114,7 +116,7 @@ class DeltaPanes(StreamJob):
 def _cut_batches(
     clock: int, delay: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Walk a sorted partition once. Each firing depends on the last, which no window frame can say."""
+    """Walk a sorted partition once, as each firing depends on the one before it."""
     steps = (step for batch in batches for step in zip(*batch.to_pydict().values()))
     panes = (
         (tag, end, *pane)

@@ -92,7 +92,8 @@ class ResentFileFilter(StreamJob):
             F.sha2("file_bytes", 256).alias("sha256"),
             F.octet_length("file_bytes").alias("size_bytes"),
         )
-        candidates = self.ledger.read().where("passed").unionByName(arrivals, allowMissingColumns=True)
+        passed = self.ledger.read().where("passed")
+        candidates = passed.unionByName(arrivals, allowMissingColumns=True)
         # A file that has been passed on stays the original, even if an older copy turns up later.
         seniority = F.struct(F.col("passed").isNull(), "arrived_at", "file_id")
         originals = (

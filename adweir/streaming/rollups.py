@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.functions.rates import per_thousand
-from adweir.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time, seconds, span_number
+from adweir.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time, span_number
 from adweir.operators.counts import WINDOW_SECONDS, count_by_window
 from adweir.operators.json_records import tagged_deliveries
 from adweir.storage.tables import LoadId, UpsertTable
@@ -89,18 +89,20 @@ class SlidingCounts(WindowCounts):
         self.steps = steps
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """Count per slide first, so that counts rather than deliveries are copied to each window."""
+        """Count per slide first, so that counts and not deliveries are copied to each window."""
         slide = self.window_seconds
         window = F.window("window_start", f"{slide * self.steps} seconds", f"{slide} seconds")
-        spread = super().summarize(batch).select("SiteTag", window, "TagCount")
-        return self.combine(spread.select("SiteTag", "window.*", "TagCount").toDF(*self.keys, "TagCount"))
+        copies = super().summarize(batch).select("SiteTag", window, "TagCount")
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        return self.combine(copies.withColumns(bounds))
 
 
 class TopTags(WindowCounts):
     """Keeps `leaders` at the busiest tags of each window, revising the hours a batch touches."""
 
     leader_schema = (
-        "window_start timestamp_ntz, place int, SiteTag string, TagCount bigint, window_share double"
+        "window_start timestamp_ntz, place int, SiteTag string, TagCount bigint, "
+        "window_share double"
     )
 
     def __init__(
@@ -155,7 +157,8 @@ class TagTotals(Rollup):
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*self.keys).agg(
-            F.sum("TagCount").alias("TagCount"), F.max("last_publish_time").alias("last_publish_time")
+            F.sum("TagCount").alias("TagCount"),
+            F.max("last_publish_time").alias("last_publish_time"),
         )
 
     def partition(self) -> Column:
@@ -182,7 +185,8 @@ class WindowRevenue(Rollup):
         return self.combine(batch)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.measures))
+        sums = (F.sum(name).alias(name) for name in self.measures)
+        return summaries.groupBy(*self.keys).agg(*sums)
 
     def metrics(self) -> DataFrame:
         """The stored sums with their `revenue_per_thousand`."""
@@ -191,13 +195,13 @@ class WindowRevenue(Rollup):
 
 
 class CurrentVersions(Rollup):
-    """The latest version of each report line in the raw history, whatever order versions come in."""
+    """The latest version of each report line in the raw history, in whatever order they come."""
 
     schema = (
         "source_system string, site_tag string, ad_type string, products string, "
         "salesperson_id string, report_date string, event_time timestamp_ntz, "
-        "last_updated_time timestamp_ntz, insert_id bigint, salesperson string, impressions bigint, "
-        "click_count bigint, revenue decimal(38,9), first_loaded timestamp_ntz"
+        "last_updated_time timestamp_ntz, insert_id bigint, salesperson string, "
+        "impressions bigint, click_count bigint, revenue decimal(38,9), first_loaded timestamp_ntz"
     )
     # The aggregation sorts by these, which is quickest with the most telling one first.
     keys = (
@@ -210,14 +214,22 @@ class CurrentVersions(Rollup):
         "report_date",
     )
     # The first two decide which version is the latest; the rest travel with them.
-    version = ("last_updated_time", "insert_id", "salesperson", "impressions", "click_count", "revenue")
+    version = (
+        "last_updated_time",
+        "insert_id",
+        "salesperson",
+        "impressions",
+        "click_count",
+        "revenue",
+    )
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return self.combine(batch.withColumn("first_loaded", F.col("last_updated_time")))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         lines = summaries.groupBy(*self.keys).agg(
-            F.max(F.struct(*self.version)).alias("latest"), F.min("first_loaded").alias("first_loaded")
+            F.max(F.struct(*self.version)).alias("latest"),
+            F.min("first_loaded").alias("first_loaded"),
         )
         return lines.select(*self.keys, "latest.*", "first_loaded")
 

@@ -1,7 +1,7 @@
 """Window counts under a watermark, with allowed lateness and a side table for what is dropped.
 
 Spark's `withWatermark` moves once per micro-batch, so what it drops depends on batch size, and it
-cannot hand over the dropped rows. This watermark moves once per round of delivery time instead,
+cannot hand over the dropped rows. This watermark moves once per period of delivery time instead,
 which makes a replay give the same counts as the live run.
 """
 
@@ -31,30 +31,31 @@ DROPPED_SCHEMA = (
 )
 
 _PANE_KEY = ("SiteTag", "window_start", "window_end", "pane_timing")
+_WATERMARK_ARROW = pa.schema({"period": pa.int64(), "micros": pa.int64()})
 
 
 class Progress(NamedTuple):
-    """The current round, its watermark, and the newest publish time so far, in epoch microseconds."""
+    """The current period, with its watermark and the newest publish time in epoch microseconds."""
 
-    round: int | None = None
+    period: int | None = None
     watermark: int | None = None
     newest: int | None = None
 
-    def after(self, round_number: int, newest: int) -> Progress:
-        """Progress once deliveries of this round are seen. An earlier round joins the current one."""
-        if self.round is None:
-            return Progress(round_number, None, newest)
-        watermark = self.newest if round_number > self.round else self.watermark
-        return Progress(max(self.round, round_number), watermark, max(self.newest, newest))
+    def after(self, period_number: int, newest: int) -> Progress:
+        """Progress once a period's deliveries are seen. An earlier one joins the current one."""
+        if self.period is None:
+            return Progress(period_number, None, newest)
+        watermark = self.newest if period_number > self.period else self.watermark
+        return Progress(max(self.period, period_number), watermark, max(self.newest, newest))
 
 
 class WatermarkCounts(StreamJob):
     """Appends one ON_TIME total per tag and window when the watermark passes the window's end.
 
-    A round is an epoch-aligned span of `delivered_at`, and its watermark is the newest publish time
-    of tagged messages in earlier rounds. For `lateness_seconds` past a window's end its deliveries
-    are appended as LATE deltas. After that they are not counted, and go to `dropped` if given.
-    Only windows that the watermark has not passed are remembered.
+    A period is an epoch-aligned span of `delivered_at`, and its watermark is the newest publish
+    time of tagged messages in earlier periods. For `lateness_seconds` past a window's end its
+    deliveries are appended as LATE deltas. After that they are not counted, and go to `dropped` if
+    given. Only windows that the watermark has not passed are remembered.
     """
 
     def __init__(
@@ -65,21 +66,21 @@ class WatermarkCounts(StreamJob):
         dropped: AppendTable | None = None,
         lateness_seconds: int = 0,
         window_seconds: int = WINDOW_SECONDS,
-        round_seconds: int = 600,
+        period_seconds: int = 600,
     ) -> None:
         super().__init__(counts.spark, checkpoint)
         self.counts = counts
         self.dropped = dropped
         self.lateness_seconds = lateness_seconds
         self.window_seconds = window_seconds
-        self.round_seconds = round_seconds
+        self.period_seconds = period_seconds
         self.open_windows = self._state_table(TIMED_COUNT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = floor_time(F.col("publish_time"), self.window_seconds)
         return tagged_deliveries(stream).withColumns(
             {
-                "round": span_number(F.col("delivered_at"), self.round_seconds),
+                "period": span_number(F.col("delivered_at"), self.period_seconds),
                 "window_start": start,
                 "window_end": start + seconds(self.window_seconds),
             }
@@ -89,8 +90,9 @@ class WatermarkCounts(StreamJob):
         if self.open_windows.has_load(load):
             return
         with cached(batch):
-            watermarks, progress = self._round_watermarks(batch)
-            timed = join_lookup(batch, watermarks, ["round"]).withColumn("pane_timing", self._timing())
+            watermarks, progress = self._period_watermarks(batch)
+            marked = join_lookup(batch, watermarks, ["period"])
+            timed = marked.withColumn("pane_timing", self._timing())
             if self.dropped:
                 self.dropped.append(timed.where(F.col("pane_timing").isNull()), load)
             counted = timed.where(F.col("pane_timing").isNotNull())
@@ -104,7 +106,7 @@ class WatermarkCounts(StreamJob):
                 self._close_windows(panes, progress, load)
 
     def drain(self) -> None:
-        """End the current round, closing every window up to the newest publish time seen."""
+        """End the current period, closing every window up to the newest publish time seen."""
         progress = Progress(**self.open_windows.marks)
         self._close_windows(
             self.open_windows.read(),
@@ -125,17 +127,17 @@ class WatermarkCounts(StreamJob):
             F.sum("TagCount").alias("TagCount"),
         )
 
-    def _round_watermarks(self, batch: DataFrame) -> tuple[DataFrame, Progress]:
-        """The batch's rounds with their watermarks: one row per span of time, whatever the traffic."""
-        newest = batch.groupBy("round").agg(epoch_micros(F.max("publish_time")))
+    def _period_watermarks(self, batch: DataFrame) -> tuple[DataFrame, Progress]:
+        """The batch's watermarks: one row per period of time, whatever the traffic."""
+        newest = batch.groupBy("period").agg(epoch_micros(F.max("publish_time")))
         progress = Progress(**self.open_windows.marks)
         watermarks = []
-        for round_number, newest_in_round in sorted(newest.collect()):
-            progress = progress.after(round_number, newest_in_round)
-            watermarks.append({"round": round_number, "micros": progress.watermark})
-        table = pa.Table.from_pylist(watermarks, pa.schema({"round": pa.int64(), "micros": pa.int64()}))
+        for period_number, newest_in_period in sorted(newest.collect()):
+            progress = progress.after(period_number, newest_in_period)
+            watermarks.append({"period": period_number, "micros": progress.watermark})
+        table = pa.Table.from_pylist(watermarks, _WATERMARK_ARROW)
         watermark_time = from_epoch_micros(F.col("micros")).alias("watermark_time")
-        return self.spark.createDataFrame(table).select("round", watermark_time), progress
+        return self.spark.createDataFrame(table).select("period", watermark_time), progress
 
     def _timing(self) -> Column:
         """ON_TIME, LATE, or null for a delivery that is dropped."""

@@ -17,7 +17,8 @@ PAYLOADS = [
     '{"SiteTag":"a","Type":"","Products":null,"Impressions":1,"Clicks":"2","Revenue":0.5}',
     ' \t\r\n{ "SiteTag" : 7 , "SalespersonId" : 7, "Salesperson": "Zoë" }\n',
     '{"SiteTag":"7","SalespersonId":"007","SourceSystem":["stale"],"LastUpdatedTime":{"x":1}}',
-    '{"SiteTag":1.50,"Type":1E3,"Products":-0,"Date":-0.0,"Salesperson":true,"SalespersonId":false}',
+    '{"SiteTag":1.50,"Type":1E3,"Products":-0,"Date":-0.0,'
+    '"Salesperson":true,"SalespersonId":false}',
     '{"SiteTag":0.00000001,"Type":123456789012345678901234567890123456789012345}',
     '{"SiteTag":"{not an object}","Type":"[1]","Products":":1.50,","Date":"x\\":1.50}"}',
     '{"SiteTag":"","Impressions":"","Clicks":"","Revenue":""}',
@@ -87,7 +88,7 @@ CSV_RECORDS = [
     b"east,old,2024-01-01,a,Zo\xeb Example,7,120,3,1.25,view",
     b'east,old,2024-01-01,7,"Example, Sam",007,80,1,0.50,"click"',
     b'CPAX_API,old,n/a, a ,"Al ""Q"" Example",,10,0,1e2,',
-    b',,,,,,,,,',
+    b",,,,,,,,,",
     b'"","","","","","","","","",""',
     b'east,old,d,"two\nlines","and\r\nmore",back\\,"1","+2","0.0000000005","x\\"',
     b'#east,old,d,5" banner,\x85next\x00,\\N,-1,,,null',
@@ -158,6 +159,10 @@ REMARKS = [
     "555.010.0199@example.com é555-010-0199",
     "w" * 3000 + " " + "long text " * 60_000 + "sam@example.com",
 ]
+REPORT_DATES = [
+    *(None, "", "2024-02-29", "02/29/2024", "20240229", "2023-02-29", "2024-2-9", "0000-01-01"),
+    *("2024-02-29 ", "2024-02-29\n", "13/01/2024", "2024", "1582-10-10"),
+]
 TAGS = ["hot"] * 6 + ["Hot", " hot ", "hot\t", "", " ", None, "7", "Été", "été", "天気", "😀", "ｚ"]
 
 
@@ -167,9 +172,15 @@ def write(folder):
     tables = {
         "api_responses": _responses(),
         "bus_messages": _deliveries(chance),
-        "csv_files": [file_row(50 - n, body, arrived=n // 2 * 800.000001) for n, body in enumerate(CSV_FILES)],
-        "csv_archives": [file_row(-n, body, name) for n, (name, body) in enumerate(ARCHIVES.items())],
-        "relay_files": [file_row(n, body, "lines.gz", 29.999999 * n) for n, body in enumerate(LINE_FILES)],
+        "csv_files": [
+            file_row(50 - n, body, arrived=n // 2 * 800.000001) for n, body in enumerate(CSV_FILES)
+        ],
+        "csv_archives": [
+            file_row(-n, body, name) for n, (name, body) in enumerate(ARCHIVES.items())
+        ],
+        "relay_files": [
+            file_row(n, body, "lines.gz", 29.999999 * n) for n, body in enumerate(LINE_FILES)
+        ],
         "partner_rows_prior": prior,
         "partner_rows": _edited(chance, prior),
         "ad_history": _history(chance),
@@ -204,15 +215,24 @@ def _responses():
 
 
 def _deliveries(chance):
-    rows = [message(number, payload, number * 0.25, producer="steady") for number, payload in enumerate(PAYLOADS)]
+    rows = [
+        message(number, payload, number * 0.25, producer="steady")
+        for number, payload in enumerate(PAYLOADS)
+    ]
     for number in range(1000, 1900):
         published = chance.choice([0, 570, 1170, 1500, 3590, 5400]) + chance.randrange(240) / 4
         delay = chance.choice([0, 0, 0, 0.000001, 0.25, 1, 29, 30, 120, 300, 600, 3600, -45])
         producer = chance.choice(["steady", "steady", "Steady", "", None, f"rare-{number % 9}"])
-        rows.append(message(number, {"SiteTag": chance.choice(TAGS)}, published, published + delay, producer))
+        payload = {"SiteTag": chance.choice(TAGS)}
+        rows.append(message(number, payload, published, published + delay, producer))
     for row in rows[::17]:
         row["attrs"] = chance.choice(
-            [None, [], [None, *row["attrs"]], [{"attr_name": "producer", "attr_value": None}, *row["attrs"]]]
+            [
+                None,
+                [],
+                [None, *row["attrs"]],
+                [{"attr_name": "producer", "attr_value": None}, *row["attrs"]],
+            ]
         )
     later = timedelta(minutes=70)
     redelivered = [
@@ -233,13 +253,12 @@ def _record(chance):
         "source_system": chance.choice(["east", "east", "East", "é", "", None]),
         "impressions": chance.choice([None, 0, -3, 7, 2000, 2**40]),
         "revenue": chance.choice([None, Decimal(0), Decimal("-0.0001"), Decimal("12.3457")]),
-        "salesperson": chance.choice([None, "", " Zoë ", "Sam <sam@example.com>", "f" * 64, "F" * 64]),
+        "salesperson": chance.choice(
+            [None, "", " Zoë ", "Sam <sam@example.com>", "f" * 64, "F" * 64]
+        ),
         "salesperson_id": chance.choice([None, "", "7", "007", " é ", "f" * 64 + "\n"]),
         "click_count": chance.choice([None, 0, -1, 3]),
-        "report_date": chance.choice(
-            [None, "", "2024-02-29", "02/29/2024", "20240229", "2023-02-29", "2024-2-9", "0000-01-01"]
-            + ["2024-02-29 ", "2024-02-29\n", "13/01/2024", "2024", "1582-10-10"]
-        ),
+        "report_date": chance.choice(REPORT_DATES),
     }
 
 
@@ -277,7 +296,11 @@ def _history(chance):
     hour = timedelta(hours=1)
     relaunched = [row | {"insert_id": -1 - row["insert_id"]} for row in rows[::19]]
     restated = [
-        row | {"insert_id": row["insert_id"] + 5000, "revenue": None, "last_updated_time": row["last_updated_time"] + hour}
+        row | {
+            "insert_id": row["insert_id"] + 5000,
+            "revenue": None,
+            "last_updated_time": row["last_updated_time"] + hour,
+        }
         for row in rows[::23]
     ]
     return rows + rows[::11] + relaunched + restated

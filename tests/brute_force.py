@@ -1,4 +1,4 @@
-"""The loading and counting rules in plain Python, one row at a time, to check Spark's results by."""
+"""The loading and counting rules in plain Python, a row at a time, to check Spark's results."""
 
 import bz2
 import csv
@@ -12,6 +12,8 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+from tests.support import CSV_HEADER
+
 CLOCK = datetime(2024, 2, 1)
 WINDOW = timedelta(seconds=30)
 TEXT_FIELDS = ["SiteTag", "Type", "Products", "Salesperson", "SalespersonId", "Date"]
@@ -20,9 +22,7 @@ FIELD_TYPES = dict.fromkeys(TEXT_FIELDS, "STRING") | {
     "Clicks": "INTEGER",
     "Revenue": "NUMERIC",
 }
-CSV_FIELDS = (
-    "SourceSystem LastUpdatedTime Date SiteTag Salesperson SalespersonId Impressions Clicks Revenue Type"
-).split()
+CSV_FIELDS = CSV_HEADER.decode().strip().split(",")
 DETECTORS = {
     "EMAIL": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
     "CARD": r"(?<![A-Za-z0-9])[0-9]{4}([ -]?[0-9]{4}){3}(?![A-Za-z0-9])",
@@ -114,7 +114,8 @@ def typed(value, type_name):
         return text and str(text)
     if text == "":
         return None
-    if type_name == "INTEGER" and re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+    is_whole = re.fullmatch("[+-]?[0-9]+", text)
+    if type_name == "INTEGER" and is_whole and -(2**63) <= int(text) < 2**63:
         return int(text)
     if type_name == "NUMERIC" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text):
         context = decimal.Context(prec=38, rounding=decimal.ROUND_HALF_UP, traps=[])
@@ -138,7 +139,9 @@ def json_record(value, label, event_time):
 
 
 def message_record(delivery, lenient=False):
-    return json_record(parse_json(delivery["payload"], lenient), "ADAX_EVENTS", delivery["publish_time"])
+    return json_record(
+        parse_json(delivery["payload"], lenient), "ADAX_EVENTS", delivery["publish_time"]
+    )
 
 
 def response_failure(response):
@@ -166,7 +169,8 @@ def csv_records(file):
 
 
 def unpacked(file):
-    codec = {"gz": gzip.decompress, "bz2": bz2.decompress}.get(file["file_name"].lower().split(".")[-1], bytes)
+    suffix = file["file_name"].lower().split(".")[-1]
+    codec = {"gz": gzip.decompress, "bz2": bz2.decompress}.get(suffix, bytes)
     try:
         return file | {"file_bytes": codec(file["file_bytes"]), "damaged": False}
     except (OSError, EOFError, ValueError, zlib.error):
@@ -174,9 +178,10 @@ def unpacked(file):
 
 
 def database_record(row):
-    columns = "site_tag ad_type products salesperson salesperson_id report_date impressions click_count revenue"
+    columns = ["site_tag", "ad_type", "products", "salesperson", "salesperson_id", "report_date"]
+    columns += ["impressions", "click_count", "revenue"]
     stamps = {"SourceSystem": "CloudSQL-DistrictM", "LastUpdatedTime": CLOCK, "event_time": CLOCK}
-    return {field: row[column] for field, column in zip(FIELD_TYPES, columns.split())} | stamps
+    return {field: row[column] for field, column in zip(FIELD_TYPES, columns)} | stamps
 
 
 def feed_records(tables):
@@ -234,15 +239,19 @@ def tagged(deliveries):
         value = parse_json(delivery["payload"])
         if isinstance(value, dict) and isinstance(value.get("SiteTag"), str | bool):
             tag = typed(value["SiteTag"], "STRING")
-            found.append(delivery | {"SiteTag": tag, "window_start": floor_time(delivery["publish_time"])})
+            found.append(
+                delivery | {"SiteTag": tag, "window_start": floor_time(delivery["publish_time"])}
+            )
     return found
 
 
 def with_watermarks(deliveries):
-    """Tagged deliveries with their round's watermark, and how far that is past their window."""
+    """Tagged deliveries with their period's watermark, and how far that is past their window."""
     newest, marked = None, []
-    rounds = grouped(tagged(deliveries), lambda row: floor_time(row["delivered_at"], timedelta(minutes=10)))
-    for rows in rounds.values():
+    periods = grouped(
+        tagged(deliveries), lambda row: floor_time(row["delivered_at"], timedelta(minutes=10))
+    )
+    for rows in periods.values():
         for row in rows:
             overdue = newest - row["window_start"] - WINDOW if newest else timedelta.min
             marked.append(row | {"watermark_time": newest, "overdue": overdue.total_seconds()})
@@ -251,7 +260,8 @@ def with_watermarks(deliveries):
 
 
 def panes(deliveries):
-    for (tag, start), rows in grouped(tagged(deliveries), lambda row: (row["SiteTag"], row["window_start"])).items():
+    windows = grouped(tagged(deliveries), lambda row: (row["SiteTag"], row["window_start"]))
+    for (tag, start), rows in windows.items():
         unfired = [row["delivered_at"] for row in rows if not is_late(row)]
         firings, end = [], start + WINDOW
         if not unfired:
@@ -259,7 +269,8 @@ def panes(deliveries):
         while unfired and (due := unfired[0] + timedelta(seconds=1)) < end:
             firings.append(("EARLY", sum(time < due for time in unfired), due))
             unfired = [time for time in unfired if time >= due]
-        for index, (timing, count, fired_at) in enumerate([*firings, ("ON_TIME", len(unfired), end)]):
+        firings.append(("ON_TIME", len(unfired), end))
+        for index, (timing, count, fired_at) in enumerate(firings):
             yield {
                 "SiteTag": tag,
                 "window_start": start,

@@ -7,7 +7,8 @@ from adweir.plans import reporting
 from tests.support import assert_same_rows, rows_of, values
 
 USABLE = "(SELECT DISTINCT * FROM ad_history WHERE event_time IS NOT NULL AND impressions > 0)"
-CLICKED = f"(SELECT *, click_count / impressions AS rate FROM {USABLE} WHERE click_count BETWEEN 0 AND impressions)"
+CLICKED = f"(SELECT *, click_count / impressions AS rate FROM {USABLE} WHERE rate BETWEEN 0 AND 1)"
+HELD_OUT = "event_time >= '2024-01-24'"
 TIMED = "(SELECT * FROM ad_history WHERE site_tag IS NOT NULL AND event_time IS NOT NULL)"
 
 
@@ -28,7 +29,9 @@ def test_approx_distinct_tags(spark, tables):
 def test_approx_source_overlap(spark, tables):
     sets = {}
     for row in tables.sql(f"SELECT * FROM {TIMED} WHERE source_system IS NOT NULL"):
-        sets.setdefault(row["source_system"], set()).add((row["site_tag"], row["event_time"].date()))
+        sets.setdefault(row["source_system"], set()).add(
+            (row["site_tag"], row["event_time"].date())
+        )
     result = reporting.approx_source_overlap(spark, tables.folder)
     found = values(result, *result.columns)
     assert [row[:2] for row in found] == sorted((a, b) for a in sets for b in sets if a < b)
@@ -40,21 +43,21 @@ def test_approx_source_overlap(spark, tables):
 
 def test_click_rates_cover_every_later_row(spark, tables):
     result = reporting.click_rate_model(spark, tables.folder)
-    scored = f"SELECT insert_id, rate AS observed_rate FROM {CLICKED} WHERE event_time >= '2024-01-24'"
+    scored = f"SELECT insert_id, rate AS observed_rate FROM {CLICKED} WHERE {HELD_OUT}"
     assert_same_rows(result.drop("predicted_rate"), tables.sql(scored))
     assert all(0 <= rate <= 1 for rate in values(result, "predicted_rate"))
 
 
 def test_click_rates_beat_the_mean_on_held_out_rows(spark, sample):
     rates = reporting.click_rate_model(spark, sample.folder).toPandas()
-    [trained] = sample.sql(f"SELECT avg(rate) AS mean FROM {CLICKED} WHERE event_time < '2024-01-24'")
+    [trained] = sample.sql(f"SELECT avg(rate) AS mean FROM {CLICKED} WHERE NOT {HELD_OUT}")
     error = (rates.predicted_rate - rates.observed_rate).abs().mean()
     assert error <= 0.65 * (trained["mean"] - rates.observed_rate).abs().mean()
 
 
 def test_revenue_estimates_cover_every_later_or_unpriced_row(spark, tables):
     result = reporting.missing_revenue_model(spark, tables.folder)
-    scored = f"SELECT insert_id, revenue FROM {USABLE} WHERE revenue IS NULL OR event_time >= '2024-01-24'"
+    scored = f"SELECT insert_id, revenue FROM {USABLE} WHERE revenue IS NULL OR {HELD_OUT}"
     assert_same_rows(result.drop("estimated_revenue"), tables.sql(scored))
     assert all(0 < estimate < math.inf for estimate in values(result, "estimated_revenue"))
 
@@ -62,13 +65,15 @@ def test_revenue_estimates_cover_every_later_or_unpriced_row(spark, tables):
 def test_revenue_estimates_beat_one_price_on_held_out_rows(spark, sample):
     [trained] = sample.sql(
         f"SELECT geomean(revenue / impressions) AS price FROM {USABLE} "
-        "WHERE revenue > 0 AND event_time < '2024-01-24'"
+        f"WHERE revenue > 0 AND NOT {HELD_OUT}"
     )
     impressions = {row["insert_id"]: row["impressions"] for row in sample["ad_history"]}
     model = baseline = 0
     for row in rows_of(reporting.missing_revenue_model(spark, sample.folder).where("revenue > 0")):
         model += abs(math.log(row["estimated_revenue"] / float(row["revenue"])))
-        baseline += abs(math.log(impressions[row["insert_id"]] * trained["price"] / float(row["revenue"])))
+        baseline += abs(
+            math.log(impressions[row["insert_id"]] * trained["price"] / float(row["revenue"]))
+        )
     assert 0 < model <= 0.4 * baseline
 
 
@@ -77,8 +82,9 @@ def test_forecast_covers_a_week_for_every_known_tag(spark, tables):
     expected = tables.sql(
         f"""SELECT known.site_tag, event_day, count(event_time) AS actual_count
             FROM (SELECT DISTINCT site_tag, DATE '2024-01-24' + unnest(range(7))::INT AS event_day
-                  FROM {TIMED} WHERE event_time < '2024-01-24') known
-            LEFT JOIN {TIMED} seen ON seen.site_tag = known.site_tag AND event_time::DATE = event_day
+                  FROM {TIMED} WHERE NOT {HELD_OUT}) known
+            LEFT JOIN {TIMED} seen
+                ON seen.site_tag = known.site_tag AND event_time::DATE = event_day
             GROUP BY ALL"""
     )
     assert_same_rows(result.drop("forecast_count"), expected)
@@ -86,8 +92,8 @@ def test_forecast_covers_a_week_for_every_known_tag(spark, tables):
 
 
 def test_forecast_beats_repeating_last_week(spark, sample):
-    shifted = f"SELECT site_tag, event_time::DATE + 7 AS event_day, count(*) AS n FROM {TIMED} GROUP BY ALL"
-    last_week = {(row["site_tag"], row["event_day"]): row["n"] for row in sample.sql(shifted)}
+    shifted = f"SELECT site_tag, event_time::DATE + 7, count(*) FROM {TIMED} GROUP BY ALL"
+    last_week = {(tag, day): n for tag, day, n in map(dict.values, sample.sql(shifted))}
     model = baseline = 0
     for row in rows_of(reporting.tag_volume_forecast(spark, sample.folder)):
         model += abs(row["forecast_count"] - row["actual_count"])
@@ -113,7 +119,9 @@ def test_segments_cover_every_busy_tag(spark, tables):
 
 
 def test_segments_are_tight_and_settled(spark, sample):
-    tags, segments = zip(*values(reporting.site_traffic_segments(spark, sample.folder), "site_tag", "segment"))
+    tags, segments = zip(
+        *values(reporting.site_traffic_segments(spark, sample.folder), "site_tag", "segment")
+    )
     counts, segments = hourly_counts(sample), np.array(segments)
     profiles = np.array([counts[tag] / counts[tag].sum() for tag in tags])
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(4)])

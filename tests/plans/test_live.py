@@ -9,7 +9,9 @@ tag_and_window = itemgetter("SiteTag", "window_start")
 
 
 def test_early_delta_panes(spark, tables):
-    assert_same_rows(live.early_delta_panes(spark, tables.folder), slow.panes(tables["bus_messages"]))
+    assert_same_rows(
+        live.early_delta_panes(spark, tables.folder), slow.panes(tables["bus_messages"])
+    )
 
 
 def test_watermark_on_time_count(spark, tables):
@@ -50,7 +52,9 @@ def test_redelivery_dedup_counts(spark, tables):
     messages = slow.grouped(tables["bus_messages"], itemgetter("message_id")).values()
     firsts = [min(deliveries, key=itemgetter("delivered_at")) for deliveries in messages]
     counts = Counter(map(tag_and_window, slow.tagged(firsts)))
-    expected = [{"SiteTag": tag, "window_start": start, "TagCount": n} for (tag, start), n in counts.items()]
+    expected = [
+        {"SiteTag": tag, "window_start": start, "TagCount": n} for (tag, start), n in counts.items()
+    ]
     assert_same_rows(live.redelivery_dedup_counts(spark, tables.folder), expected)
 
 
@@ -61,7 +65,12 @@ def test_sliding_window_tag_counts(spark, tables):
         for back in range(10)
     )
     expected = [
-        {"SiteTag": tag, "window_start": start, "window_end": start + 10 * slow.WINDOW, "TagCount": n}
+        {
+            "SiteTag": tag,
+            "window_start": start,
+            "window_end": start + 10 * slow.WINDOW,
+            "TagCount": n,
+        }
         for (tag, start), n in counts.items()
     ]
     assert_same_rows(live.sliding_window_tag_counts(spark, tables.folder), expected)
@@ -94,12 +103,19 @@ def test_running_tag_totals_upsert(spark, tables):
 
 def test_top_tags_per_window(spark, tables):
     expected = []
-    for start, rows in slow.grouped(slow.tagged(tables["bus_messages"]), itemgetter("window_start")).items():
+    windows = slow.grouped(slow.tagged(tables["bus_messages"]), itemgetter("window_start"))
+    for start, rows in windows.items():
         counts = Counter(row["SiteTag"] for row in rows)
         for place, tag in enumerate(sorted(sorted(counts), key=counts.get, reverse=True)[:5], 1):
             share = counts[tag] / len(rows)
             expected.append(
-                {"window_start": start, "place": place, "SiteTag": tag, "TagCount": counts[tag], "window_share": share}
+                {
+                    "window_start": start,
+                    "place": place,
+                    "SiteTag": tag,
+                    "TagCount": counts[tag],
+                    "window_share": share,
+                }
             )
     assert_same_rows(live.top_tags_per_window(spark, tables.folder), expected)
 
@@ -107,21 +123,32 @@ def test_top_tags_per_window(spark, tables):
 def test_window_revenue_metrics(spark, tables):
     feeds = slow.feed_records(tables)
     rows = slow.accepted(feeds["messages"] + feeds["csv"])
-    groups = slow.grouped(rows, lambda row: (row["SourceSystem"], slow.floor_time(row["event_time"])))
+    groups = slow.grouped(
+        rows, lambda row: (row["SourceSystem"], slow.floor_time(row["event_time"]))
+    )
     expected = []
     for (source, start), group in groups.items():
         row = {name: slow.total(group, name) for name in ("Impressions", "Clicks", "Revenue")}
         has_rate = row["Revenue"] is not None and (row["Impressions"] or 0) > 0
-        row["revenue_per_thousand"] = float(1000 * row["Revenue"] / row["Impressions"]) if has_rate else None
-        expected.append(row | {"SourceSystem": source, "window_start": start, "row_count": len(group)})
+        row["revenue_per_thousand"] = (
+            float(1000 * row["Revenue"] / row["Impressions"]) if has_rate else None
+        )
+        expected.append(
+            row | {"SourceSystem": source, "window_start": start, "row_count": len(group)}
+        )
     assert_same_rows(live.window_revenue_metrics(spark, tables.folder), expected)
 
 
 def test_new_tag_alerts(spark, tables):
+    by_tag = slow.grouped(slow.tagged(tables["bus_messages"]), itemgetter("SiteTag"))
     known = {row["site_tag"] for row in tables["ad_history"]}
     expected = [
-        {"SiteTag": tag, "first_delivered_at": rows[0]["delivered_at"], "message_id": rows[0]["message_id"]}
-        for tag, rows in slow.grouped(slow.tagged(tables["bus_messages"]), itemgetter("SiteTag")).items()
+        {
+            "SiteTag": tag,
+            "first_delivered_at": rows[0]["delivered_at"],
+            "message_id": rows[0]["message_id"],
+        }
+        for tag, rows in by_tag.items()
         if tag not in known
     ]
     assert_same_rows(live.new_tag_alerts(spark, tables.folder), expected)
@@ -131,7 +158,9 @@ def test_stream_heavy_hitters(spark, tables):
     counts = Counter(row["SiteTag"] for row in slow.tagged(tables["bus_messages"]))
     total = counts.total()
     reported = rows_of(live.stream_heavy_hitters(spark, tables.folder))
-    assert {row["SiteTag"] for row in reported} >= {tag for tag, n in counts.items() if 100 * n >= total}
+    assert {row["SiteTag"] for row in reported} >= {
+        tag for tag, n in counts.items() if 100 * n >= total
+    }
     for row in reported:
         assert row["total_count"] == total
         assert counts[row["SiteTag"]] >= 0.008 * total

@@ -28,7 +28,8 @@ def test_late_window_repair(spark, tables):
 def test_multi_source_batch_load(spark, tables):
     counts = Counter(row["SiteTag"] for row in slow.raw_rows(tables) if row["SiteTag"] is not None)
     expected = [
-        {"SiteTag": tag, "TagCount": n, "LastUpdatedTimestamp": slow.CLOCK} for tag, n in counts.items()
+        {"SiteTag": tag, "TagCount": n, "LastUpdatedTimestamp": slow.CLOCK}
+        for tag, n in counts.items()
     ]
     assert_same_rows(loading.multi_source_batch_load(spark, tables.folder), expected)
 
@@ -50,7 +51,9 @@ def test_csv_watch_ingest(spark, tables):
 
 def test_compressed_archive_backfill(spark, tables):
     records = [r for file in tables["csv_archives"] for r in slow.csv_records(slow.unpacked(file))]
-    assert_same_rows(loading.compressed_archive_backfill(spark, tables.folder), slow.accepted(records))
+    assert_same_rows(
+        loading.compressed_archive_backfill(spark, tables.folder), slow.accepted(records)
+    )
 
 
 def test_ingest_restart_recovery(spark, tables):
@@ -58,7 +61,9 @@ def test_ingest_restart_recovery(spark, tables):
     feeds = slow.feed_records(tables)
     loaded = [(row, True) for row in feeds["api"] + feeds["database"]]
     loaded += [(slow.message_record(m), m["delivered_at"] < midway) for m in tables["bus_messages"]]
-    loaded += [(r, f["arrived_at"] < midway) for f in tables["csv_files"] for r in slow.csv_records(f)]
+    loaded += [
+        (r, f["arrived_at"] < midway) for f in tables["csv_files"] for r in slow.csv_records(f)
+    ]
     rows = [
         row | {"LastUpdatedTime": midway if is_early else slow.CLOCK}
         for row, is_early in loaded
@@ -72,14 +77,20 @@ def test_ingest_restart_recovery(spark, tables):
             "tagged_rows": sum(row["SiteTag"] is not None for row in group),
             "revenue": slow.total(group, "Revenue"),
         }
-        for (source, clock), group in slow.grouped(rows, itemgetter("SourceSystem", "LastUpdatedTime")).items()
+        for (source, clock), group in slow.grouped(
+            rows, itemgetter("SourceSystem", "LastUpdatedTime")
+        ).items()
     ]
     assert_same_rows(loading.ingest_restart_recovery(spark, tables.folder), expected)
 
 
 def test_file_to_topic_relay(spark, tables):
     expected = [
-        {"payload_text": line["payload"].decode(), "payload_bytes": len(line["payload"]), "attribute_count": 0}
+        {
+            "payload_text": line["payload"].decode(),
+            "payload_bytes": len(line["payload"]),
+            "attribute_count": 0,
+        }
         for line in slow.relayed(tables)
     ]
     assert_same_rows(loading.file_to_topic_relay(spark, tables.folder), expected)
@@ -95,7 +106,11 @@ def test_relay_ingest_counts(spark, tables):
 def test_publish_batches(spark, tables):
     result = loading.publish_batches(spark, tables.folder)
     lines = [
-        {"file_id": line["file_id"], "line_no": line["line_no"], "payload_bytes": len(line["payload"])}
+        {
+            "file_id": line["file_id"],
+            "line_no": line["line_no"],
+            "payload_bytes": len(line["payload"]),
+        }
         for line in slow.relayed(tables)
     ]
     assert_same_rows(result.drop("batch_id"), lines)

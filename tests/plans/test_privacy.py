@@ -30,7 +30,8 @@ def test_deidentify_columns(spark, tables):
     ]
     clear = decrypt(F.col("salesperson_id"), SAMPLE_KEYS["cipher"])
     assert_same_rows(result.withColumn("salesperson_id", clear), expected)
-    ciphers, ids = set(values(result, "salesperson_id")), {row["salesperson_id"] for row in expected}
+    ciphers = set(values(result, "salesperson_id"))
+    ids = {row["salesperson_id"] for row in expected}
     assert len(ciphers) == len(ids) and ciphers & ids <= {None, ""}
 
 
@@ -81,7 +82,11 @@ def test_sensitive_column_scan(spark, tables):
             findings.update(keys)
             cells.update(set(keys))
     expected = [
-        dict(zip(("source_system", "column_name", "detector"), key), cell_count=n, finding_count=findings[key])
+        dict(
+            zip(("source_system", "column_name", "detector"), key),
+            cell_count=n,
+            finding_count=findings[key],
+        )
         for key, n in cells.items()
     ]
     assert_same_rows(privacy.sensitive_column_scan(spark, tables.folder), expected)

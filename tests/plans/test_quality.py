@@ -30,7 +30,9 @@ def test_schema_file_conform(spark, tables):
             except ValueError:
                 row[name] = None
                 violated.append(name)
-        expected.append(row | {"message_id": delivery["message_id"], "bad_field": next(iter(violated), None)})
+        expected.append(
+            row | {"message_id": delivery["message_id"], "bad_field": next(iter(violated), None)}
+        )
     assert_same_rows(quality.schema_file_conform(spark, tables.folder), expected)
 
 
@@ -79,9 +81,16 @@ def test_csv_file_gate(spark, tables):
 
 
 def test_ingest_reconciliation(spark, tables):
-    inputs = {"api": "api_responses", "messages": "bus_messages", "csv": "csv_files", "database": "partner_rows"}
+    inputs = {
+        "api": "api_responses",
+        "messages": "bus_messages",
+        "csv": "csv_files",
+        "database": "partner_rows",
+    }
     failed = sum(slow.response_elements(response) is None for response in tables["api_responses"])
-    overdue = slow.accepted(slow.message_record(m) for m in tables["bus_messages"] if slow.is_late(m))
+    overdue = slow.accepted(
+        slow.message_record(m) for m in tables["bus_messages"] if slow.is_late(m)
+    )
     expected = []
     for feed, records in slow.feed_records(tables).items():
         stored = slow.accepted(records)
@@ -103,18 +112,28 @@ def test_ingest_reconciliation(spark, tables):
     assert_same_rows(quality.ingest_reconciliation(spark, tables.folder), expected)
 
 
+def standing(name):
+    known = {*slow.CSV_FIELDS, "Products"}
+    if name.encode().lower() not in {each.encode().lower() for each in known}:
+        return "unknown"
+    return "known" if name in known else "wrong_case"
+
+
 def test_json_schema_drift(spark, tables):
-    objects = [("messages", m["publish_time"], slow.parse_json(m["payload"])) for m in tables["bus_messages"]]
+    objects = [
+        ("messages", m["publish_time"], slow.parse_json(m["payload"]))
+        for m in tables["bus_messages"]
+    ]
     for response in tables["api_responses"]:
-        objects += [("api", response["fetched_at"], e) for e in slow.response_elements(response) or []]
+        objects += [
+            ("api", response["fetched_at"], e) for e in slow.response_elements(response) or []
+        ]
     members = [
         (feed, name, slow.KINDS[type(member)], time)
         for feed, time, value in objects
         if isinstance(value, dict)
         for name, member in value.items()
     ]
-    known = {*slow.CSV_FIELDS, "Products"}
-    folded = {name.encode().lower() for name in known}
     expected = [
         {
             "feed": feed,
@@ -123,7 +142,7 @@ def test_json_schema_drift(spark, tables):
             "record_count": len(group),
             "first_seen": min(group)[3],
             "last_seen": max(group)[3],
-            "standing": "known" if name in known else "wrong_case" if name.encode().lower() in folded else "unknown",
+            "standing": standing(name),
         }
         for (feed, name, kind), group in slow.grouped(members, itemgetter(0, 1, 2)).items()
     ]
@@ -138,7 +157,8 @@ def test_csv_header_audit(spark, tables):
         header = re.split(b"[\r\n]", content)[0]
         names = [name.strip(b' "').lower() for name in header.split(b",")]
         wrong = [n for n, (a, b) in enumerate(zip_longest(names, wanted), 1) if a != b and header]
-        verdict = "ok" if not wrong else "reordered" if sorted(names) == sorted(wanted) else "different"
+        fault = "reordered" if sorted(names) == sorted(wanted) else "different"
+        verdict = fault if wrong else "ok"
         expected.append(
             {
                 "file_id": file["file_id"],
@@ -160,9 +180,12 @@ def test_delivery_delay_quantiles(spark, tables):
     assert len(result) == len(groups)
     for row in result:
         group = groups[row["producer"]]
-        delays = sorted((m["delivered_at"] - m["publish_time"]) // timedelta.resolution for m in group)
+        delays = sorted(
+            (m["delivered_at"] - m["publish_time"]) // timedelta.resolution for m in group
+        )
         n = len(delays)
         assert (row["deliveries"], row["max_delay"]) == (n, delays[-1])
         for name, share in {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99}.items():
-            low, high = max(math.floor((share - 0.002) * n), 1), min(math.ceil((share + 0.002) * n) + 1, n)
+            low = max(math.floor((share - 0.002) * n), 1)
+            high = min(math.ceil((share + 0.002) * n) + 1, n)
             assert delays[low - 1] <= row[name] <= delays[high - 1]

@@ -21,7 +21,12 @@ CSV_HEADER = (
 )
 
 _TIME = pa.timestamp("us")
-_FILES = {"file_id": pa.int64(), "file_name": pa.string(), "arrived_at": _TIME, "file_bytes": pa.binary()}
+_FILES = {
+    "file_id": pa.int64(),
+    "file_name": pa.string(),
+    "arrived_at": _TIME,
+    "file_bytes": pa.binary(),
+}
 
 
 def _record_columns(revenue, clicks):
@@ -70,7 +75,11 @@ SCHEMAS = {
         **_record_columns(pa.decimal128(38, 9), pa.int64()),
         "event_time": _TIME,
     },
-    "tag_count_log": {"site_tag": pa.string(), "tag_count": pa.int64(), "last_updated_timestamp": _TIME},
+    "tag_count_log": {
+        "site_tag": pa.string(),
+        "tag_count": pa.int64(),
+        "last_updated_timestamp": _TIME,
+    },
 }
 
 
@@ -168,7 +177,9 @@ def assert_same_rows(result, expected):
     if expected:
         assert sorted(result.columns) == sorted(expected[0])
     found = sorted((tuple(row.values()) for row in rows_of(result)), key=_sort_key)
-    wanted = sorted((tuple(row[name] for name in result.columns) for row in expected), key=_sort_key)
+    wanted = sorted(
+        (tuple(row[name] for name in result.columns) for row in expected), key=_sort_key
+    )
     for got, want in zip(found, wanted):
         assert all(map(_same_value, got, want)), f"got {got}, expected {want}"
     assert len(found) == len(wanted)

@@ -72,7 +72,12 @@ def test_top_tags_are_cut_to_size_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["lateness_tolerance_audit", "resent_file_skip", "seller_identity_clusters", "site_tag_variants"],
+    [
+        "lateness_tolerance_audit",
+        "resent_file_skip",
+        "seller_identity_clusters",
+        "site_tag_variants",
+    ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, tmp_path, no_broadcasts, name):
     awkward_tables.write(tmp_path)

@@ -36,13 +36,14 @@ def test_relay_ingest_replay_and_compact(spark, tmp_path, adweir, capsys):
     adweir("superseded --table ~/raw")
 
     assert len(capsys.readouterr().out.splitlines()) == 4
-    assert values(AppendTable(spark, tmp_path / "raw").read(), "SiteTag", "Salesperson", "Type") == [
+    raw, counts = (AppendTable(spark, tmp_path / name).read() for name in ("raw", "counts"))
+    assert values(raw, "SiteTag", "Salesperson", "Type") == [
         ("7", None, None),
         ("csv", slow.token("Sam"), "[EMAIL]"),
         ("loose", None, None),
         ("météo", None, None),
     ]
-    assert values(AppendTable(spark, tmp_path / "counts").read(), "SiteTag") == ["7", "csv", "météo"]
+    assert values(counts, "SiteTag") == ["7", "csv", "météo"]
 
 
 @pytest.mark.parametrize(

@@ -89,20 +89,25 @@ def test_csv_round_trip(spark, records, ending):
 
 def test_a_huge_quoted_cell_does_not_overflow_the_stack(spark):
     cell = 'a""b,\n' * 200_000
-    found = apply(spark, lambda t: delimited.csv_cells(delimited.csv_records(t)[0]), [f'x,"{cell}"'])
+    found = apply(
+        spark, lambda t: delimited.csv_cells(delimited.csv_records(t)[0]), [f'x,"{cell}"']
+    )
     assert found == [["x", cell.replace('""', '"')]]
 
 
 def test_lines_end_only_at_lf_cr_and_crlf(spark):
     texts = random_texts("a\r\n\x85\x0b\x0c", 7, count=500)
-    expected = [[line.decode("latin-1") for line in t.encode("latin-1").splitlines()] for t in texts]
+    expected = [
+        [line.decode("latin-1") for line in t.encode("latin-1").splitlines()] for t in texts
+    ]
     assert apply(spark, delimited.text_lines, texts) == expected
 
 
 @pytest.mark.parametrize("key", ["k", "é" * 32, "long" * 40])
 def test_tokens_are_standard_hmacs(spark, key):
     texts = [None, "", " Zoë ", "天気👍"]
-    assert apply(spark, lambda t: crypto.token(t, key), texts) == [slow.token(t, key) for t in texts]
+    expected = [slow.token(text, key) for text in texts]
+    assert apply(spark, lambda text: crypto.token(text, key), texts) == expected
 
 
 def test_encryption_is_repeatable_and_reversible(spark):
@@ -137,7 +142,7 @@ def test_the_mail_detector_takes_linear_time_on_one_long_word(spark):
     assert time.monotonic() - started < 30
 
 
-def test_a_detector_name_is_not_read_as_a_group_reference(spark):
+def test_a_detector_name_is_inserted_literally(spark):
     assert apply(spark, Detector("$1\\", "(x)").redact, ["axa"]) == ["a[$1\\]a"]
 
 
@@ -146,7 +151,9 @@ def test_revenue_per_thousand_is_rounded_exactly_once(spark):
     cases = [(149_999_999_999, 10**9), (150, 1), (-150, 1), (50, 1), (49, 1), (10**37 + 50, 1)]
     for _ in range(1000):
         size = 10 ** chance.randrange(1, 38)
-        cases.append((chance.randrange(-size, size), chance.randrange(1, 2 ** chance.randrange(1, 64))))
+        cases.append(
+            (chance.randrange(-size, size), chance.randrange(1, 2 ** chance.randrange(1, 64)))
+        )
     rows = spark.createDataFrame(
         [(Decimal(f"{billionths}e-9"), impressions) for billionths, impressions in cases],
         "revenue decimal(38,9), impressions bigint",

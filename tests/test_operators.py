@@ -151,7 +151,9 @@ def test_a_bad_template_fails_before_any_row_is_read(spark, tmp_path, columns, c
 def test_an_inspection_template_may_add_patterns_that_run_in_order(spark, tmp_path):
     detectors = [{"name": "DESK", "pattern": "desk-[0-9]+"}, "EMAIL"]
     (tmp_path / "own.json").write_text(json.dumps({"detectors": detectors}))
-    (tmp_path / "notes.json").write_text('{"columns": {"note": {"rule": "inspect", "template": "own"}}}')
+    (tmp_path / "notes.json").write_text(
+        '{"columns": {"note": {"rule": "inspect", "template": "own"}}}'
+    )
     rows = spark.createDataFrame([("desk-4@example.com or sam@example.com",)], "note string")
     assert values(Template.load("notes", {}, str(tmp_path))(rows), "note") == [
         "[DESK]@example.com or [EMAIL]"

@@ -2,19 +2,37 @@
 
 import random
 from collections import Counter
+from functools import partial
 from operator import itemgetter
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
 from adweir.operators.counts import count_by_window
 from adweir.operators.json_records import tagged_deliveries
+from adweir.plans import sql
+from adweir.session import run_together
+from adweir.sources.base import ParquetSource
 from adweir.sources.files import WatchedFolder
+from adweir.sources.replay import replay_in_order
+from adweir.sources.topics import with_heartbeat
+from adweir.storage.location import Location
 from adweir.storage.tables import AppendTable, UpsertTable
 from adweir.streaming import alerts, panes, repeats, rollups, sessions, watermark
 from adweir.streaming.heavy_hitters import HeavyHitters
+from tests import awkward_tables
 from tests import brute_force as slow
-from tests.support import Inbox, assert_same_rows, at, crash_before, file_row, message, values
+from tests.support import (
+    Inbox,
+    Tables,
+    assert_same_rows,
+    at,
+    crash_before,
+    file_row,
+    message,
+    values,
+)
 
 
 @pytest.fixture
@@ -68,6 +86,40 @@ def test_panes_of_a_hot_window_span_many_arrow_batches(inbox, saved, new_table):
     assert_same_rows(job.panes.read(), slow.panes(deliveries))
 
 
+def test_a_heartbeat_fires_panes_on_an_idle_topic(inbox, saved, new_table):
+    job = panes.DeltaPanes(new_table(AppendTable, panes.PANE_SCHEMA), saved)
+    query = job.start(with_heartbeat(inbox.add(tag("a"))), poll_seconds=1)
+    try:
+        deadline = monotonic() + 60
+        while job.panes.read().isEmpty() and monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert values(job.panes.read(), "pane_timing", "TagCount") == [("EARLY", 1), ("ON_TIME", 0)]
+
+
+def test_many_small_batches_give_what_one_pass_gives(spark, tmp_path, new_table):
+    awkward_tables.write(tmp_path)
+    log = Tables(tmp_path)
+    fired = panes.DeltaPanes(new_table(AppendTable, panes.PANE_SCHEMA), tmp_path / "panes")
+    quiet = alerts.ProducerSilence(
+        new_table(AppendTable, alerts.SILENCE_SCHEMA), tmp_path / "quiet"
+    )
+    counts = new_table(AppendTable, watermark.TIMED_COUNT_SCHEMA)
+    counted = watermark.WatermarkCounts(counts, tmp_path / "counts")
+    source = ParquetSource(f"{log.folder}/bus_messages.parquet")
+    for stream in replay_in_order(source, "delivered_at", Location(spark, tmp_path / "replay"), 7):
+        run_together(spark, (partial(job.catch_up, stream) for job in (fired, quiet, counted)))
+    fired.drain()
+
+    assert_same_rows(fired.panes.read(), slow.panes(log["bus_messages"]))
+    assert_same_rows(quiet.silences(), log.sql(sql.statements()["producer_silence_alerts"]))
+    in_time = [row for row in slow.with_watermarks(log["bus_messages"]) if row["overdue"] < 0]
+    expected = Counter((row["SiteTag"], row["window_start"]) for row in in_time)
+    totals = values(counted.totals(), "SiteTag", "window_start", "TagCount")
+    assert {(name, start): count for name, start, count in totals} == expected
+
+
 def test_the_watermark_closes_corrects_drops_and_forgets(inbox, saved, new_table):
     counts = new_table(AppendTable, watermark.TIMED_COUNT_SCHEMA)
     dropped = new_table(AppendTable, watermark.DROPPED_SCHEMA)
@@ -166,7 +218,11 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, saved, new
     history = Inbox(spark, tmp_path / "history", "ad_history")
     current = new_table(UpsertTable, rollups.CurrentVersions.schema)
     for insert_id, loaded, impressions in [(2, 20, 7), (3, 20, None), (9, 10, 5)]:
-        version = {"insert_id": insert_id, "last_updated_time": at(loaded), "impressions": impressions}
+        version = {
+            "insert_id": insert_id,
+            "last_updated_time": at(loaded),
+            "impressions": impressions,
+        }
         rollups.CurrentVersions(current, saved).catch_up(history.add(version))
     assert values(current.read(), "insert_id", "impressions", "first_loaded") == [(3, None, at(10))]
 
@@ -174,7 +230,10 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, saved, new
 def test_a_new_tag_alerts_once(spark, inbox, saved, new_table):
     table = new_table(AppendTable, alerts.NEW_TAG_SCHEMA)
     history = spark.createDataFrame([("known",), (None,)], "site_tag string")
-    for batch in ([tag("known"), tag("new", message_id=5), tag("new", message_id=4)], [tag("new", 9)]):
+    for batch in (
+        [tag("known"), tag("new", message_id=5), tag("new", message_id=4)],
+        [tag("new", 9)],
+    ):
         alerts.NewTagAlerts(table, history, saved).catch_up(inbox.add(*batch))
     assert values(table.read(), "SiteTag", "message_id") == [("new", 4)]
 
