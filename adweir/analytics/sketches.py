@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.session import checkpointed
+from adweir.session import checkpointed, in_few_tasks
 
 # Sketches have 2 ** 14 slots, for a standard error of about 0.8%.
 _LOG_SLOTS = 14
@@ -13,7 +13,7 @@ _LOG_SLOTS = 14
 
 def daily_tag_sketches(history: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of tags per source and load day, at most 16 KB each."""
-    known = history.where(F.col("site_tag").isNotNull() & F.col("source_system").isNotNull())
+    known = in_few_tasks(history).where("site_tag IS NOT NULL AND source_system IS NOT NULL")
     load_day = F.col("last_updated_time").cast("date").alias("load_day")
     # The sketch skips empty text, which is a tag too, so it is fed hashes.
     return known.groupBy("source_system", load_day).agg(
@@ -36,7 +36,7 @@ def source_overlap(history: DataFrame) -> DataFrame:
     The table is reduced to one theta sketch per source. Only those sketches are paired up, one
     pair per row of the answer.
     """
-    dated = history.where("site_tag IS NOT NULL AND event_time IS NOT NULL")
+    dated = in_few_tasks(history).where("site_tag IS NOT NULL AND event_time IS NOT NULL")
     tag_day = F.xxhash64("site_tag", F.col("event_time").cast("date"))
     sources = checkpointed(
         dated.where("source_system IS NOT NULL")

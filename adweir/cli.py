@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def create(args: Namespace) -> None:
-    """Create empty tables and a topic folder. No job ever creates them by itself."""
+    """Create empty tables and a topic folder. Loading never creates them by itself."""
     schemas = {
         args.raw_table: _raw_fields(args).struct,
         args.count_table: _fields(args.count_fields, "window_counts").struct,

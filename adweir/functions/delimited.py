@@ -6,9 +6,13 @@ first line unread, and its text reader strips byte-order marks. The feeds' rules
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adweir.functions.typed import ascii_lower
+
 # A quote is special only at the start of a cell, and a CR only before an LF.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf'((?>[^"\r\n]*)|{_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)'
@@ -23,6 +27,21 @@ def after_first_line(text: Column) -> Column:
     return F.get(F.split(text, "\n", 2), 1)
 
 
+def has_byte_order_mark(content: Column) -> Column:
+    return F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    rest = F.substr(content, F.lit(len(BOM_UTF8) + 1))
+    return F.when(has_byte_order_mark(content), rest).otherwise(content)
+
+
+def header_names(text: Column) -> Column:
+    """The pieces between all commas of the first line, in lower case, without spaces or quotes."""
+    cells = F.split(ascii_lower(F.regexp_extract(text, r"\A[^\r\n]*", 0)), ",")
+    return F.transform(cells, lambda cell: F.btrim(cell, F.lit(' "')))
+
+
 def csv_records(text: Column) -> Column:
     """The non-empty records of `text`, each with its quoted line breaks but not its ending."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")

@@ -50,6 +50,7 @@ class IngestOptions:
         raw_fields: The field list that records are conformed to.
         clock: A fixed load time in place of the wall clock.
         lateness_seconds: How long after its window a message is still counted; None for always.
+        csv_by_header: Heed each file's header and byte-order mark; see `decode_csv_by_header`.
         lenient_json: Accept bare keys, single quotes and repeated keys, of which the last wins.
         fail_on_fault: Stop at a faulty record instead of quarantining it.
     """
@@ -74,6 +75,7 @@ class IngestOptions:
     message_poll_seconds: float = 1
     csv_poll_seconds: float = 600
     csv_charset: str = DEFAULT_CHARSET
+    csv_by_header: bool = False
     lenient_json: bool = False
     fail_on_fault: bool = False
 
@@ -157,7 +159,8 @@ class IngestJob:
         if feed == "database":
             label = options.database_label
             return decode.decode_database_rows(inputs, fields, label, clock=options.clock)
-        return decode.decode_csv(inputs, fields, charset=options.csv_charset)
+        decode_csv = decode.decode_csv_by_header if options.csv_by_header else decode.decode_csv
+        return decode_csv(inputs, fields, charset=options.csv_charset)
 
     def _judged(self, feed: str, inputs: DataFrame, lateness_seconds: int | None) -> DataFrame:
         return judge(

@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adweir.functions.delimited import after_first_line, csv_cells, csv_records, text_lines
+from adweir.errors import ConfigError
+from adweir.functions.delimited import (
+    after_first_line,
+    csv_cells,
+    csv_records,
+    has_byte_order_mark,
+    header_names,
+    text_lines,
+    without_byte_order_mark,
+)
 from adweir.functions.json_text import lenient_to_strict, utf8_text
 from adweir.functions.times import run_clock
 from adweir.operators.json_records import (
@@ -158,11 +167,16 @@ def decode_csv(
     fields: FieldList,
     layout: Sequence[str] = CSV_LAYOUT,
     charset: str = DEFAULT_CHARSET,
+    cell_of_field: Column | None = None,
 ) -> DataFrame:
-    """One record per CSV record, its cells bound to `layout` whatever the header says."""
+    """One record per CSV record, its cells bound to `layout` whatever the header says.
+
+    `cell_of_field` may give another order for each file, as an array of cell numbers from 0.
+    """
+    cell_numbers = range(len(layout)) if cell_of_field is None else cell_of_field
     # Shifted cells are left unbound, or a name could land in a column that no template covers.
     fits = F.size("cells") == len(layout)
-    texts = {name: F.when(fits, F.get("cells", index)) for index, name in enumerate(layout)}
+    texts = {name: F.when(fits, F.get("cells", cell_numbers[n])) for n, name in enumerate(layout)}
     reason = (
         F.when(F.col("position").isNull(), "damaged_file")
         .when(~fits, "wrong_width")
@@ -179,6 +193,36 @@ def decode_csv(
     )
 
 
+def decode_csv_by_header(
+    files: DataFrame,
+    fields: FieldList,
+    layout: Sequence[str] = CSV_LAYOUT,
+    charset: str = DEFAULT_CHARSET,
+) -> DataFrame:
+    """Like `decode_csv`, but right about three kinds of file that it loads wrongly without error.
+
+    A header with the same names in another order is followed. A first line that names no field is
+    read as a record. A file that begins with a byte-order mark is read as UTF-8.
+    """
+    if "records_before" in files.columns:
+        raise ConfigError("reading by header needs whole files, as a WatchedFolder gives them")
+    content = F.col("file_bytes")
+    as_utf8 = F.when(has_byte_order_mark(content), utf8_text(without_byte_order_mark(content)))
+    texts = files.withColumn("_text", F.coalesce(as_utf8, F.decode(content, charset)))
+
+    text, names = F.col("_text"), F.col("_names")
+    expected = F.lit([name.lower() for name in layout])
+    order = F.when(F.sort_array(names) == F.sort_array(expected), names).otherwise(expected)
+    headed = F.when(F.arrays_overlap(names, expected), text).otherwise(F.concat(F.lit("\n"), text))
+    mended = texts.withColumn("_names", header_names(text)).withColumns(
+        {
+            "file_bytes": headed.cast("binary"),
+            "_order": F.transform(expected, lambda name: F.array_position(order, name) - 1),
+        }
+    )
+    return decode_csv(mended, fields, layout, "UTF-8", F.col("_order"))
+
+
 def decode_database_rows(
     rows: DataFrame,
     fields: FieldList,

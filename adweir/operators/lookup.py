@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adweir.session import in_few_tasks
+
 BROADCAST_LIMIT_SETTING = "spark.adweir.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -52,7 +54,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(max(partitions, 2), _MOST_SALTS)
     key_hash = F.xxhash64(*keys)
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
+    hot = in_few_tasks(rows).select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
     copies = F.when(key_hash.isin(hot), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -78,11 +78,24 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.member_drift(responses, messages, list(COLUMN_OF_FIELD))
 
 
+def field_list_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type to give each member that loading drops, and what adding it would reject."""
+    messages = Run(spark, data_dir).spread("bus_messages")
+    return feed_quality.propose_fields(messages, list(COLUMN_OF_FIELD))
+
+
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file's header agrees with the order in which its cells are loaded."""
     return feed_quality.audit_headers(Run(spark, data_dir).read("csv_files"))
 
 
+def csv_header_rebind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table when CSV files with swapped or missing headers, or in UTF-8, are read right."""
+    run = Run(spark, data_dir)
+    options = run.ingest_options(csv=run.source("csv_files"), csv_by_header=True)
+    return IngestJob(spark, options).catch_up().raw.read()
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and oddities in the raw table, per source and column."""
     return table_quality.profile_columns(Run(spark, data_dir).spread("ad_history"))

@@ -15,6 +15,7 @@ from adweir.errors import ConfigError
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +30,21 @@ def build_session(app_name: str = "adweir", master: str | None = None, **conf: s
     return builder.config(map=_SESSION_SETTINGS | conf).getOrCreate()
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for. Under dynamic allocation, the cores present now may be few."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Prepare rows for an aggregation whose partial result is a sizeable sketch.
+
+    One task must merge a group's sketches from all tasks before it, so their number is tied to the
+    size of the cluster and not to that of the data. Nothing is shuffled.
+    """
+    return rows.coalesce(2 * task_slots(rows.sparkSession))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -8,10 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from adweir.session import task_slots
 from adweir.storage.location import Location
 from adweir.storage.tables import AppendTable
 
-_BATCH_BYTES_PER_CORE = 128 << 20
+BATCH_BYTES_PER_TASK = 64 << 20
+
 _SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
@@ -30,7 +32,7 @@ def file_batch_limit(spark: SparkSession, batch_size: int | None) -> dict[str, i
     """File stream options that cut any backlog into micro-batches the cluster can cache."""
     if batch_size:
         return {"maxFilesPerTrigger": batch_size}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+    return {"maxBytesPerTrigger": task_slots(spark) * BATCH_BYTES_PER_TASK}
 
 
 @dataclass(frozen=True)

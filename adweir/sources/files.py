@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import epoch_micros, from_epoch_micros
+from adweir.session import task_slots
 from adweir.sources.base import file_batch_limit
 from adweir.sources.pieces import CSV_RECORDS, LINES, Boundaries, cut_pieces
 
@@ -83,9 +84,8 @@ def _file_rows(listing: DataFrame, content: Column) -> DataFrame:
         from_epoch_micros(arrival).alias("arrived_at"),
         content.alias("file_bytes"),
     )
-    # A micro-batch is sized to the cores; many small files would otherwise mean many small outputs.
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(cores) if files.isStreaming else files
+    # A micro-batch is sized to these tasks; many small files would otherwise give as many outputs.
+    return files.coalesce(task_slots(files.sparkSession)) if files.isStreaming else files
 
 
 def _in_pieces(

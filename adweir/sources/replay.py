@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.times import epoch_micros
-from adweir.sources.base import ParquetSource
+from adweir.session import in_few_tasks, task_slots
+from adweir.sources.base import BATCH_BYTES_PER_TASK, ParquetSource
 from adweir.storage.location import Location
 
-_SLICE_BYTES_PER_CORE = 128 << 20
-
 
 def replay_in_order(
     log: ParquetSource, time_column: str, scratch: Location, least_slices: int = 2
@@ -25,14 +24,14 @@ def replay_in_order(
     """
     spark = scratch.spark
     rows = log.read(spark)
-    slice_bytes = spark.sparkContext.defaultParallelism * _SLICE_BYTES_PER_CORE
+    slice_bytes = task_slots(spark) * BATCH_BYTES_PER_TASK
     count = max(least_slices, math.ceil(Location(spark, log.path).size() / slice_bytes))
     time = epoch_micros(F.col(time_column))
     shares = [step / count for step in range(1, count + 1)]
-    quantiles = rows.agg(F.percentile_approx(time, shares, 100 * count)).first()[0] or []
+    ends = in_few_tasks(rows).agg(F.percentile_approx(time, shares, 20 * count)).first()[0] or []
 
     waiting, released = scratch / "waiting", (scratch / "released").make_folder()
-    sliced = rows.withColumn("slice", _slice_number(time, sorted(set(quantiles[:-1]))))
+    sliced = rows.withColumn("slice", _slice_number(time, sorted(set(ends[:-1]))))
     sliced.write.parquet(waiting.path, partitionBy="slice")
 
     stream = spark.readStream.schema(rows.schema).parquet(released.path, recursiveFileLookup=True)

@@ -132,9 +132,9 @@ class AppendTable(_Table):
 
         def write(draft: Location) -> None:
             after = self._conform(transform(before)).withColumns(layout)
-            after.write.parquet(draft.path, partitionBy=list(layout))
+            after.write.parquet((draft / "rows").path, partitionBy=list(layout))
             if verify:
-                verify(before, self._scan([draft]))
+                verify(before, self._scan([draft / "rows"]))
             (draft / "_covers.json").write_json(loads)
 
         if not self._base(number + 1).publish(write):

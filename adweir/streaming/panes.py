@@ -1,7 +1,7 @@
 """Counts that fire early and often as deltas, and once more when their window ends.
 
-The terms are those of Akidau et al., "The Dataflow Model" (PVLDB 2015): a pane is one firing of a
-window, and holds only the rows since the firing before it.
+The terms are those of Akidau et al., PVLDB 8(12), 2015: a pane is one firing of a window, and holds
+only the rows since the firing before it.
 """
 
 from __future__ import annotations

@@ -61,6 +61,7 @@ class DistinctMessageCounts(WindowCounts):
             super().process(batch, load)
 
     def start(self, stream: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
+        # Unless the session says how many, the first start fixes one state store per core.
         stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, _STATE_ON_DISK | stores):
             return super().start(stream, poll_seconds)

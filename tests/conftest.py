@@ -8,6 +8,8 @@ from adweir.session import build_session, default_settings
 from tests import awkward_tables
 from tests.support import Tables
 
+# Tiny inputs never repay the optimizing compiler's work.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 BUILT_DATASETS = {"awkward": awkward_tables.write, "empty": awkward_tables.write_empty}
 
 
@@ -33,6 +35,7 @@ def spark(tmp_path_factory):
         "local[4]",
         **{
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

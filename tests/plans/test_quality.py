@@ -1,5 +1,9 @@
+import csv
+import io
 import math
 import re
+from codecs import BOM_UTF8
+from collections import defaultdict
 from datetime import timedelta
 from itertools import zip_longest
 from operator import itemgetter
@@ -149,11 +153,53 @@ def test_json_schema_drift(spark, tables):
     assert_same_rows(quality.json_schema_drift(spark, tables.folder), expected)
 
 
+def misfits(members, type_name):
+    count = 0
+    for member in members:
+        try:
+            slow.typed(member, type_name)
+        except ValueError:
+            count += 1
+    return count
+
+
+def test_field_list_proposal(spark, tables):
+    unknown = defaultdict(list)
+    for value in slow.accepted(slow.parse_json(m["payload"]) for m in tables["bus_messages"]):
+        for name, member in value.items():
+            if standing(name) == "unknown" and member not in (None, ""):
+                unknown[name].append(member)
+    expected = []
+    for name, members in unknown.items():
+        narrow = ("INTEGER", "NUMERIC", "TIMESTAMP")
+        kind = next((t for t in narrow if 10 * misfits(members, t) <= len(members)), "STRING")
+        counts = {"value_count": len(members), "would_reject": misfits(members, kind)}
+        expected.append({"name": name, "type": kind} | counts)
+    assert_same_rows(quality.field_list_proposal(spark, tables.folder), expected)
+
+
+def test_csv_header_rebind(spark, tables):
+    fields = {name.lower(): name for name in slow.CSV_FIELDS}
+    records = []
+    for file in tables["csv_files"]:
+        content = file["file_bytes"]
+        text = content.decode("utf-8-sig" if content.startswith(BOM_UTF8) else "latin-1", "replace")
+        header, _, body = text.partition("\n")
+        names = [name.strip(' "\r').lower() for name in header.split(",")]
+        order = names if sorted(names) == sorted(fields) else list(fields)
+        for cells in csv.reader(io.StringIO(body if fields.keys() & names else text, newline="")):
+            if len(cells) == len(order):
+                value = {fields[name]: cell for name, cell in zip(order, cells)}
+                records.append(slow.json_record(value, value["SourceSystem"], file["arrived_at"]))
+    expected = map(slow.with_tokens, slow.accepted(records))
+    assert_same_rows(quality.csv_header_rebind(spark, tables.folder), expected)
+
+
 def test_csv_header_audit(spark, tables):
     wanted = [name.encode().lower() for name in slow.CSV_FIELDS]
     expected = []
     for file in tables["csv_files"]:
-        content = file["file_bytes"].removeprefix(b"\xef\xbb\xbf")
+        content = file["file_bytes"].removeprefix(BOM_UTF8)
         header = re.split(b"[\r\n]", content)[0]
         names = [name.strip(b' "').lower() for name in header.split(b",")]
         wrong = [n for n, (a, b) in enumerate(zip_longest(names, wanted), 1) if a != b and header]
