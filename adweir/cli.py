@@ -100,9 +100,9 @@ def compact_table(args: Namespace) -> None:
 
 
 def superseded(args: Namespace) -> None:
-    """List the folders of a table that new readers no longer need. Nothing is deleted."""
-    for folder in open_table(build_session(), args.table).superseded():
-        print(folder)
+    """List the paths in a table that new readers no longer need. Nothing is deleted."""
+    for path in open_table(build_session(), args.table).superseded():
+        print(path)
 
 
 def list_runs(args: Namespace) -> None:

@@ -12,6 +12,7 @@ from adweir.operators.lookup import join_lookup
 from adweir.schema import FieldList
 from adweir.session import cached
 from adweir.sources.pieces import records_before
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 
@@ -32,7 +33,7 @@ class CsvGate(StreamJob):
         loader: Loader,
         verdicts: AppendTable,
         deidentify: Deidentifier,
-        checkpoint: object,
+        checkpoint: AnyPath,
         fields: FieldList | None = None,
     ) -> None:
         super().__init__(verdicts.spark, checkpoint)

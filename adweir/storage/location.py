@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Callable
 from functools import cached_property
+from pathlib import PurePath
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -20,7 +21,7 @@ def task_filesystem(qualified_path: str) -> tuple[FileSystem, str]:
 class Location:
     """A file or folder. Only names and small JSON notes pass through it, never table rows."""
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -101,3 +102,6 @@ class Location:
             return not draft.exists()
         finally:
             self._fs.delete(draft._hadoop_path, True)
+
+
+AnyPath = str | PurePath | Location

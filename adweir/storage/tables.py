@@ -19,17 +19,17 @@ from pyspark.sql import types as T
 
 from adweir.errors import ConfigError, MissingTableError, WriteConflictError
 from adweir.session import cached
-from adweir.storage.location import Location
+from adweir.storage.location import AnyPath, Location
 
 
 class LoadId(NamedTuple):
-    """Names one write: who makes it, and the how-manieth of theirs it is."""
+    """Names one write by its writer and a number that rises with each of that writer's writes."""
 
     writer: str
     number: int = 0
 
     def __str__(self) -> str:
-        return f"{self.writer}-{self.number:08d}"
+        return f"{self.writer}.n{self.number:010d}"
 
 
 class _Table:
@@ -37,7 +37,7 @@ class _Table:
 
     _subfolders: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self.root = Location(spark, path)
         if not (self.root / "_schema.json").exists():
@@ -45,7 +45,7 @@ class _Table:
         self.schema = T.StructType.fromJson((self.root / "_schema.json").read_json())
 
     @classmethod
-    def create(cls, spark: SparkSession, path: object, schema: T.StructType | str) -> Self:
+    def create(cls, spark: SparkSession, path: AnyPath, schema: T.StructType | str) -> Self:
         """Create an empty table. Fails rather than touch anything that is already there."""
         struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -59,7 +59,7 @@ class _Table:
         return cls(spark, path)
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, path: object, schema: T.StructType | str) -> Self:
+    def open_or_create(cls, spark: SparkSession, path: AnyPath, schema: T.StructType | str) -> Self:
         exists = Location(spark, path).exists()
         return cls(spark, path) if exists else cls.create(spark, path, schema)
 
@@ -141,13 +141,19 @@ class AppendTable(_Table):
             raise WriteConflictError(f"another job rewrote {self.path} first")
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs. Keep loads for as long as they might be retried."""
-        number = self._base_number()
-        covered = self._covered(number)
-        bases = [int(name) for name in (self.root / "bases").names()]
-        folders = [self._base(old) for old in bases if old < number]
-        folders += [self.loads / name for name in self.loads.names() if name in covered]
-        return [folder.path for folder in folders]
+        """Paths that may go once running readers and following streams are past them.
+
+        Only a writer's latest load can still be retried. Of that one, the files are listed but not
+        the folder, which stays behind as the receipt.
+        """
+        number, loads = self._base_number(), self.loads.names()
+        latest = set({re.sub(r"\.n[0-9]{10}\Z", ".n", name): name for name in loads}.values())
+        bases = map(int, (self.root / "bases").names())
+        stale = [self._base(old) for old in bases if old < number]
+        for name in sorted(self._covered(number).intersection(loads)):
+            load = self.loads / name
+            stale += [load / file for file in load.names()] if name in latest else [load]
+        return [location.path for location in stale]
 
     def _base(self, number: int) -> Location:
         return self.root / "bases" / f"{number:08d}"
@@ -174,11 +180,11 @@ class UpsertTable(_Table):
 
     _subfolders = ("versions",)
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         super().__init__(spark, path)
         self._version = 0
         self._manifest = {"partitions": {}, "writers": {}, "marks": {}}
-        self._advance(max(map(int, (self.root / "versions").names()), default=0))
+        self._has_written = False
 
     @property
     def version(self) -> int:
@@ -276,6 +282,7 @@ class UpsertTable(_Table):
 
         if not self._folder(version).publish(write):
             raise WriteConflictError(f"another job changed {self.path} first")
+        self._has_written = True
 
     def superseded(self) -> list[str]:
         """Version folders that no new reader needs."""
@@ -286,20 +293,20 @@ class UpsertTable(_Table):
     def _folder(self, version: int) -> Location:
         return self.root / "versions" / f"{version:08d}"
 
-    def _advance(self, version: int) -> None:
-        if version > self._version:
-            self._manifest = (self._folder(version) / "_manifest.json").read_json()
-            self._version = version
-
     def _current(self) -> dict:
+        """The latest manifest. The writer knows where it left off, and so need not list them."""
         version = self._version
+        if not self._has_written:
+            version = max(map(int, (self.root / "versions").names()), default=0)
         while self._folder(version + 1).exists():
             version += 1
-        self._advance(version)
+        if version > self._version:
+            self._manifest = (self._folder(version) / "_manifest.json").read_json()
+            self._version = version
         return self._manifest
 
 
-def open_table(spark: SparkSession, path: object) -> AppendTable | UpsertTable:
+def open_table(spark: SparkSession, path: AnyPath) -> AppendTable | UpsertTable:
     """Open a table of either kind."""
     has_versions = (Location(spark, path) / "versions").exists()
     return (UpsertTable if has_versions else AppendTable)(spark, path)

@@ -9,6 +9,7 @@ from adweir.functions.times import epoch_micros, from_epoch_micros, seconds, spa
 from adweir.operators.json_records import tagged_deliveries
 from adweir.session import cached
 from adweir.sources.topics import attribute
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 
@@ -24,7 +25,7 @@ class NewTagAlerts(StreamJob):
     The history's distinct tags are saved at the first launch, so no batch has to scan it.
     """
 
-    def __init__(self, alerts: AppendTable, history: DataFrame, checkpoint: object) -> None:
+    def __init__(self, alerts: AppendTable, history: DataFrame, checkpoint: AnyPath) -> None:
         super().__init__(alerts.spark, checkpoint)
         self.alerts = alerts
         self.known_tags = self._state_table("SiteTag string")
@@ -53,7 +54,7 @@ class ProducerSilence(StreamJob):
     delivery time.
     """
 
-    def __init__(self, events: AppendTable, checkpoint: object, quiet_seconds: int = 120) -> None:
+    def __init__(self, events: AppendTable, checkpoint: AnyPath, quiet_seconds: int = 120) -> None:
         super().__init__(events.spark, checkpoint)
         self.events = events
         self.quiet_seconds = quiet_seconds

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.session import default_settings
-from adweir.storage.location import Location
+from adweir.storage.location import AnyPath, Location
 from adweir.storage.tables import LoadId, UpsertTable
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -20,7 +20,7 @@ def start_batches(
     handle: Callable[[DataFrame, LoadId], None],
     *,
     name: str,
-    checkpoint: object,
+    checkpoint: AnyPath,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Call `handle` for each micro-batch: every `poll_seconds`, or else until caught up.
@@ -62,7 +62,7 @@ class StreamJob(ABC):
     its outputs first and its state last, so a repeated batch starts from the same state.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: object) -> None:
+    def __init__(self, spark: SparkSession, checkpoint: AnyPath) -> None:
         self.spark = spark
         self.checkpoint = Location(spark, checkpoint)
 

@@ -13,6 +13,7 @@ from adweir.errors import ConfigError
 from adweir.operators.counts import count_by_tag
 from adweir.operators.json_records import tagged_deliveries
 from adweir.session import cached
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import LoadId
 from adweir.streaming.base import StreamJob
 
@@ -20,7 +21,7 @@ from adweir.streaming.base import StreamJob
 class HeavyHitters(StreamJob):
     """Keeps at most `counters` tags, the exact total, and how much any count may be low by."""
 
-    def __init__(self, spark: SparkSession, checkpoint: object, counters: int = 1000) -> None:
+    def __init__(self, spark: SparkSession, checkpoint: AnyPath, counters: int = 1000) -> None:
         super().__init__(spark, checkpoint)
         self.counters = counters
         self.summary = self._state_table("SiteTag string, TagCount bigint")

@@ -19,6 +19,7 @@ from adweir.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_m
 from adweir.operators.counts import WINDOW_SECONDS, window_end
 from adweir.operators.json_records import tag_messages
 from adweir.session import cached
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 
@@ -55,7 +56,7 @@ class DeltaPanes(StreamJob):
     def __init__(
         self,
         panes: AppendTable,
-        checkpoint: object,
+        checkpoint: AnyPath,
         *,
         window_seconds: int = WINDOW_SECONDS,
         delay_seconds: float = 1,

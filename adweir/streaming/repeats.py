@@ -10,7 +10,7 @@ from adweir.operators.json_records import tag_messages
 from adweir.operators.lookup import join_lookup
 from adweir.session import cached, default_settings
 from adweir.storage.file_drop import drop_files
-from adweir.storage.location import Location
+from adweir.storage.location import AnyPath, Location
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 from adweir.streaming.rollups import WindowCounts
@@ -74,7 +74,7 @@ class ResentFileFilter(StreamJob):
     lowest id. Only digests are shuffled, never contents, unless a batch has millions of resends.
     """
 
-    def __init__(self, ledger: AppendTable, load_folder: object, checkpoint: object) -> None:
+    def __init__(self, ledger: AppendTable, load_folder: AnyPath, checkpoint: AnyPath) -> None:
         super().__init__(ledger.spark, checkpoint)
         self.ledger = ledger
         self.load_folder = Location(self.spark, load_folder)

@@ -15,6 +15,7 @@ from adweir.functions.rates import per_thousand
 from adweir.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_time, span_number
 from adweir.operators.counts import WINDOW_SECONDS, count_by_window
 from adweir.operators.json_records import tagged_deliveries
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import LoadId, UpsertTable
 from adweir.streaming.base import StreamJob
 
@@ -25,7 +26,7 @@ class Rollup(StreamJob):
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, table: UpsertTable, checkpoint: object) -> None:
+    def __init__(self, table: UpsertTable, checkpoint: AnyPath) -> None:
         super().__init__(table.spark, checkpoint)
         self.table = table
 
@@ -60,7 +61,7 @@ class WindowCounts(Rollup):
     keys = ("SiteTag", "window_start", "window_end")
 
     def __init__(
-        self, table: UpsertTable, checkpoint: object, window_seconds: int = WINDOW_SECONDS
+        self, table: UpsertTable, checkpoint: AnyPath, window_seconds: int = WINDOW_SECONDS
     ) -> None:
         super().__init__(table, checkpoint)
         self.window_seconds = window_seconds
@@ -81,7 +82,7 @@ class SlidingCounts(WindowCounts):
     def __init__(
         self,
         table: UpsertTable,
-        checkpoint: object,
+        checkpoint: AnyPath,
         slide_seconds: int = WINDOW_SECONDS,
         steps: int = 10,
     ) -> None:
@@ -106,7 +107,7 @@ class TopTags(WindowCounts):
     )
 
     def __init__(
-        self, counts: UpsertTable, leaders: UpsertTable, checkpoint: object, places: int = 5
+        self, counts: UpsertTable, leaders: UpsertTable, checkpoint: AnyPath, places: int = 5
     ) -> None:
         super().__init__(counts, checkpoint)
         self.leaders = leaders

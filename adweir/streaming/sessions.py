@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adweir.functions.times import HOUR_SECONDS, seconds, span_number
 from adweir.operators.json_records import tagged_deliveries
 from adweir.session import cached
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import LoadId, UpsertTable
 from adweir.streaming.base import StreamJob
 
@@ -23,7 +24,7 @@ class TagSessions(StreamJob):
     more than one gap before its oldest message, so all earlier hours are left alone.
     """
 
-    def __init__(self, sessions: UpsertTable, checkpoint: object, gap_seconds: int = 30) -> None:
+    def __init__(self, sessions: UpsertTable, checkpoint: AnyPath, gap_seconds: int = 30) -> None:
         super().__init__(sessions.spark, checkpoint)
         self.sessions = sessions
         self.gap_seconds = gap_seconds

@@ -18,6 +18,7 @@ from adweir.operators.counts import WINDOW_SECONDS
 from adweir.operators.json_records import tagged_deliveries
 from adweir.operators.lookup import join_lookup
 from adweir.session import cached
+from adweir.storage.location import AnyPath
 from adweir.storage.tables import AppendTable, LoadId
 from adweir.streaming.base import StreamJob
 
@@ -61,7 +62,7 @@ class WatermarkCounts(StreamJob):
     def __init__(
         self,
         counts: AppendTable,
-        checkpoint: object,
+        checkpoint: AnyPath,
         *,
         dropped: AppendTable | None = None,
         lateness_seconds: int = 0,

@@ -35,7 +35,8 @@ def test_relay_ingest_replay_and_compact(spark, tmp_path, adweir, capsys):
     adweir("compact --table ~/raw")
     adweir("superseded --table ~/raw")
 
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    appended = map(str, (tmp_path / "raw" / "loads").glob("*/*.parquet"))
+    assert capsys.readouterr().out.splitlines() == sorted(appended)
     raw, counts = (AppendTable(spark, tmp_path / name).read() for name in ("raw", "counts"))
     assert values(raw, "SiteTag", "Salesperson", "Type") == [
         ("7", None, None),

@@ -1,4 +1,6 @@
+import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,17 +112,21 @@ def test_of_two_rewrites_at_once_the_second_fails(spark, table):
     assert values(table.read(), "id") == [0, 1]
 
 
-def test_superseded_folders_are_not_needed(spark, table, totals):
+def test_removing_what_is_superseded_harms_neither_readers_nor_retries(spark, table, totals):
+    idle_reader = UpsertTable(spark, totals.path)
     for number in range(2):
         table.append(spark.range(2), LoadId("job", number))
         table.rewrite(lambda rows: rows)
         add_ones(totals, spark.range(2), LoadId("job", number))
     stale = table.superseded() + totals.superseded()
-    assert len(stale) == 4
-    for folder in stale:
-        shutil.rmtree(folder)
+    assert sum(map(os.path.isdir, stale)) == 3
+    for path in stale:
+        (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
+    assert not list(Path(table.loads.path).rglob("*.parquet"))
+    assert not table.append(spark.range(2), LoadId("job", 1))
     assert values(open_table(spark, table.path).read(), "id") == [0, 0, 1, 1]
     assert values(open_table(spark, totals.path).read(), "n") == [2, 2]
+    assert values(idle_reader.read(), "n") == [2, 2]
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, totals):
