@@ -89,6 +89,8 @@ class IngestOptions:
             raise ConfigError("CSV files need a de-identification template")
         if unknown := set(self.templates) - set(FEEDS):
             raise ConfigError(f"templates given for unknown feeds {sorted(unknown)}")
+        if "SiteTag" not in self.raw_fields.names:
+            raise ConfigError("the raw field list needs SiteTag, by which rows are counted")
         if self.window_seconds < 1 or (self.batch_size is not None and self.batch_size < 1):
             raise ConfigError("window_seconds and batch_size must be positive")
 

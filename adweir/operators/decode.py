@@ -64,6 +64,7 @@ ORIGIN_COLUMNS = (
     f"attrs {ATTRS_TYPE}, content binary"
 )
 
+_ADDED_COLUMNS = f"event_time timestamp_ntz, {ORIGIN_COLUMNS}, bad_field string, reason string"
 _SET_BY_LOADING = ("LastUpdatedTime", "event_time")
 
 
@@ -91,7 +92,7 @@ def decode_messages(
 def explode_responses(
     responses: DataFrame, text: Column | None = None, *, numbers_as_written: bool = True
 ) -> DataFrame:
-    """One row with `position` and `value` per element of each usable response.
+    """One row with `position` and `parsed` per element of each usable response.
 
     A response is usable if its status is 2xx and its `text`, by default its body, is one strict
     JSON array. Any other gives a single row whose `failure` says why; only that row keeps `body`.
@@ -101,18 +102,18 @@ def explode_responses(
     is_ok = status.between(200, 299)
     parsed = parse_strict(
         responses, F.when(is_ok, text), numbers_as_written=numbers_as_written
-    ).withColumn("_elements", F.col("value").try_cast("array<variant>"))
+    ).withColumn("_elements", F.col("parsed").try_cast("array<variant>"))
     failure = (
         F.when(status.isNull(), "no_answer")
         .when(~is_ok, "http_error")
-        .when(F.col("value").isNull(), "malformed_json")
+        .when(F.col("parsed").isNull(), "malformed_json")
         .when(F.col("_elements").isNull(), "not_array")
     )
     judged = parsed.withColumns(
         {"failure": failure, "body": F.when(failure.isNotNull(), F.col("body").cast("string"))}
-    ).drop("value")
+    ).drop("parsed")
     return (
-        judged.select("*", F.posexplode_outer("_elements").alias("position", "value"))
+        judged.select("*", F.posexplode_outer("_elements").alias("position", "parsed"))
         .drop("_elements")
         .where(F.col("failure").isNotNull() | F.col("position").isNotNull())
         .withColumn("position", F.col("position").cast("bigint") + 1)
@@ -137,7 +138,7 @@ def decode_responses(
         event_time=F.col("fetched_at"),
         input_id=F.col("response_id"),
         input_name=F.col("request_url"),
-        content=F.when(reason.isNotNull(), F.coalesce("body", F.to_json("value"))).cast("binary"),
+        content=F.when(reason.isNotNull(), F.coalesce("body", F.to_json("parsed"))).cast("binary"),
         reason=reason,
     )
 
@@ -256,13 +257,13 @@ def lines_to_messages(files: DataFrame, charset: str = DEFAULT_CHARSET) -> DataF
 
 def _json_reason() -> Column:
     return (
-        F.when(F.col("value").isNull(), "malformed_json")
+        F.when(F.col("parsed").isNull(), "malformed_json")
         .when(~F.col("is_object"), "not_object")
         .when(F.col("bad_field").isNotNull(), "bad_value")
     )
 
 
 def _as_records(rows: DataFrame, fields: FieldList, **columns: Column) -> DataFrame:
-    extra = f"event_time timestamp_ntz, {ORIGIN_COLUMNS}, bad_field string, reason string"
-    shape = [*fields.without("event_time").struct.toNullable(), *T.StructType.fromDDL(extra)]
-    return rows.withColumns(columns).to(T.StructType(shape))
+    own, added = fields.without("event_time"), T.StructType.fromDDL(_ADDED_COLUMNS)
+    own.require_unlike([*added.names, "feed"])
+    return rows.withColumns(columns).to(T.StructType([*own.struct.toNullable(), *added]))

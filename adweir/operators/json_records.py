@@ -25,7 +25,7 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def parse_strict(rows: DataFrame, text: Column, *, numbers_as_written: bool = True) -> DataFrame:
-    """Add `value`: the one strict JSON value in `text`, or null if it is anything else.
+    """Add `parsed`: the one strict JSON value in `text`, or null if it is anything else.
 
     With `numbers_as_written`, a number may come out as a string of its digits.
     """
@@ -34,7 +34,7 @@ def parse_strict(rows: DataFrame, text: Column, *, numbers_as_written: bool = Tr
         rows = rows.withColumn("_text", json_text.keep_numbers_as_written(F.col("_text")))
     rows = rows.withColumn("_sealed", json_text.parse_sealed(F.col("_text")))
     value = json_text.unseal(F.col("_sealed"), F.col("_text"))
-    return evaluate_once(rows, "value", value).drop("_text", "_sealed")
+    return evaluate_once(rows, "parsed", value).drop("_text", "_sealed")
 
 
 def parse_lenient(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
@@ -46,20 +46,20 @@ def parse_lenient(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFr
 
 
 def keep_last_members(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Finish a lenient reading: where `value` is an object, the last member of each name wins."""
+    """Finish a lenient reading: where `parsed` is an object, the last member of each name wins."""
     last = json_text.last_members(F.col("_all"), names)
-    return evaluate_once(parsed.withColumnRenamed("value", "_all"), "value", last).drop("_all")
+    return evaluate_once(parsed.withColumnRenamed("parsed", "_all"), "parsed", last).drop("_all")
 
 
 def conform_objects(parsed: DataFrame, fields: FieldList) -> DataFrame:
-    """Add a typed column per field from the top-level members of `value`, matched by exact name.
+    """Add a typed column per field from the top-level members of `parsed`, matched by exact name.
 
     Also adds `is_object`, and `bad_field` as in `conform_texts`.
     """
     as_texts = T.StructType([T.StructField(name, T.StringType()) for name in fields.names])
-    rows = evaluate_once(parsed, "_members", F.col("value").try_cast(as_texts))
+    rows = evaluate_once(parsed, "_members", F.col("parsed").try_cast(as_texts))
     texts = {name: F.col("_members").getField(name) for name in fields.names}
-    members = F.col("value").try_cast("map<string,variant>")
+    members = F.col("parsed").try_cast("map<string,variant>")
     # An array or object also casts to text, so ask for the kind when the text begins like one.
     nested = {
         name: (text.startswith("{") | text.startswith("["))
@@ -81,6 +81,7 @@ def conform_texts(
     A value that does not fit its type becomes null and is a violation, as is a null in a required
     field. Empty text is null for every type but STRING. A field without a text is null.
     """
+    fields.require_unlike([*rows.columns, "bad_field"])
     typed, violations = {}, []
     for field in fields:
         text = texts.get(field.name, F.lit(None).cast("string"))

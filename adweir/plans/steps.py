@@ -63,7 +63,7 @@ def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each element of each API answer, or why the answer as a whole is unusable."""
     responses = Run(spark, data_dir).spread("api_responses")
     elements = decode.explode_responses(responses, numbers_as_written=False)
-    kind = value_kind(F.col("value")).alias("value_kind")
+    kind = value_kind(F.col("parsed")).alias("value_kind")
     return elements.select("response_id", "position", kind, "failure")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -83,6 +83,11 @@ class FieldList:
     def without(self, *names: str) -> FieldList:
         return FieldList(tuple(field for field in self if field.name not in names))
 
+    def require_unlike(self, columns: Iterable[str]) -> None:
+        """Fail if a field would overwrite one of `columns`. Spark ignores case in column names."""
+        if clashes := {name.lower() for name in self.names} & {name.lower() for name in columns}:
+            raise ConfigError(f"the field names {sorted(clashes)} are taken by the job's columns")
+
 
 def read_json_config(path: str | Traversable, what: str) -> object:
     """Read a JSON configuration file from the launching machine."""

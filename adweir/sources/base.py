@@ -14,7 +14,7 @@ from adweir.storage.tables import AppendTable
 
 BATCH_BYTES_PER_TASK = 64 << 20
 
-_SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
+_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 

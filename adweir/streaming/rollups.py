@@ -21,10 +21,16 @@ from adweir.streaming.base import StreamJob
 
 
 class Rollup(StreamJob):
-    """Folds a stream into `table`, which must have been created with this class's `schema`."""
+    """Folds a stream into `table`, which must have been created with this class's `schema`.
+
+    A touched partition is rewritten whole, so a busier stream wants a shorter `partition_seconds`.
+    It must stay the same for the life of a table.
+    """
 
     schema: str
     keys: tuple[str, ...]
+    time_key = "window_start"
+    partition_seconds = HOUR_SECONDS
 
     def __init__(self, table: UpsertTable, checkpoint: AnyPath) -> None:
         super().__init__(table.spark, checkpoint)
@@ -40,7 +46,7 @@ class Rollup(StreamJob):
 
     def partition(self) -> Column:
         """Which part of the table holds a key."""
-        return span_number(F.col("window_start"), HOUR_SECONDS)
+        return span_number(F.col(self.time_key), self.partition_seconds)
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
         self._upsert(self.summarize(batch), load)
@@ -214,6 +220,8 @@ class CurrentVersions(Rollup):
         "salesperson_id",
         "report_date",
     )
+    time_key = "event_time"
+    partition_seconds = DAY_SECONDS
     # The first two decide which version is the latest; the rest travel with them.
     version = (
         "last_updated_time",
@@ -233,6 +241,3 @@ class CurrentVersions(Rollup):
             F.min("first_loaded").alias("first_loaded"),
         )
         return lines.select(*self.keys, "latest.*", "first_loaded")
-
-    def partition(self) -> Column:
-        return span_number(F.col("event_time"), DAY_SECONDS)

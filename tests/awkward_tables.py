@@ -166,8 +166,8 @@ REPORT_DATES = [
 TAGS = ["hot"] * 6 + ["Hot", " hot ", "hot\t", "", " ", None, "7", "Été", "été", "天気", "😀", "ｚ"]
 
 
-def write(folder):
-    chance = random.Random(11)
+def write(folder, seed=11):
+    chance = random.Random(seed)
     prior = [_partner_row(chance, row_id) for row_id in [-5, *range(60), 10**15]]
     tables = {
         "api_responses": _responses(),

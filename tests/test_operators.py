@@ -20,7 +20,7 @@ from adweir.operators.json_records import tagged_deliveries
 from adweir.operators.lookup import join_lookup
 from adweir.operators.names import name_directory, redact_names
 from adweir.operators.requests import RequestCaps, cut_requests, transform_in_requests
-from adweir.schema import FieldList
+from adweir.schema import Field, FieldList
 from adweir.session import default_settings
 from adweir.sources.http import Response
 from tests import brute_force as slow
@@ -58,6 +58,16 @@ def test_a_payload_is_parsed_once_however_often_it_is_filtered_on(spark):
         assert plan.count("parseJson") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_fields_may_have_any_name_but_those_of_the_jobs_own_columns(spark):
+    messages = frame(spark, "bus_messages", [message(1, {"Value": 1, "a.b c": "2", "a": {"b": 3}})])
+    fields = FieldList((Field("Value", "STRING"), Field("a.b c", "INTEGER", required=True)))
+    [row] = rows_of(decode_messages(messages, fields))
+    assert (row["Value"], row["a.b c"], row["reason"]) == ("1", 2, None)
+    for name in ("Payload", "reason"):
+        with pytest.raises(ConfigError, match="taken"):
+            decode_messages(messages, FieldList((Field(name, "STRING"),)))
+
+
 def request_sizes(sizes, caps, batch_rows=7):
     table = pa.table({"row_bytes": pa.array(sizes, pa.int32())})
     requests = cut_requests(iter(table.to_batches(batch_rows)), caps)
