@@ -34,6 +34,7 @@ def replay_dead_letters(
 
     `recovered` is written first and the other two tables follow from it, so a replay that was cut
     short is finished by the next one, and no entry is ever loaded twice. Run one at a time.
+    Messages of a de-identified feed stay where they are, as their payloads were never kept.
     """
     waiting = (
         dead_letters.read()

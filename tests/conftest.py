@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,20 @@ def sample():
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def new_database(spark):
+    """Put rows into the table `partner` of a new in-process database, and return its address."""
+    silent = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", silent)
+
+    def create(rows):
+        url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+        rows.write.jdbc(f"{url};create=true", "partner")
+        return url
+
+    return create
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every lookup count as too large to broadcast."""
