@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,17 +31,27 @@ def join_lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the flat rows take less than `spark.adweir.broadcastLimitBytes` in memory."""
+    """Whether the rows take less than `spark.adweir.broadcastLimitBytes` in memory."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    varying = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, T.StringType | T.BinaryType)
-    ]
-    row_bytes = reduce(add, varying, F.lit(_FIXED_CELL_BYTES * len(rows.columns)).cast("bigint"))
+    row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) < limit
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """A generous estimate of the memory that one value takes."""
+    if isinstance(kind, T.MapType):
+        keys = _bytes_of(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), T.ArrayType(kind.valueType))
+    nothing = content = F.lit(0).cast("bigint")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    return F.coalesce(content, nothing) + _FIXED_CELL_BYTES
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out over all partitions.
 
