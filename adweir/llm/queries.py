@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.llm import byte_bpe
+from adweir.llm.cross_entropy import score_documents
+from adweir.llm.embeddings import near_duplicate_vectors
 from adweir.llm.language import fit_languages, identify_languages
 from adweir.llm.packing import pack_documents
 from adweir.llm.simhash import near_duplicate_groups
+from adweir.llm.staging import broadcast_if_small, stored
 from adweir.llm.substrings import remove_repeated_passages
 from adweir.llm.texts import text_of
 from adweir.llm.token_counts import count_tokens
 from adweir.llm.token_ids import id_count
+from adweir.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from adweir.llm.vocabulary import Pieces, read_ranks, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,6 +24,16 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEPARATOR_ID = 1
 
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# Words that mark a host name as one of advertising, gambling, pornography or pill selling.
+BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -33,11 +47,30 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "words.*", digest)
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good and not toxic; lower is more so."""
+    labels = read_table(spark, data_dir, "labels")
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
+    target = broadcast_if_small(stored(good.withColumn("is_good", F.lit(True))))
+    docs = read_table(spark, data_dir).select("doc_id", "text").join(target, "doc_id", "left")
+    return score_documents(docs, F.col("is_good"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near copies at a cosine of 0.95, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and unigram tokens of each document."""
     return count_tokens(read_table(spark, data_dir), Pieces.read(tokenizer_file(PIECE_MODEL)))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by rule or else by its host's place among the links."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = read_ranks(tokenizer_file(BYTE_RANKS))
