@@ -1,13 +1,11 @@
-import os
 import uuid
-from pathlib import Path
 
 import pytest
 
 from adweir.operators.lookup import BROADCAST_LIMIT_SETTING
 from adweir.session import build_session, default_settings
 from tests import awkward_tables
-from tests.support import Tables
+from tests.support import Tables, data_folder
 
 # Tiny inputs never repay the optimizing compiler's work.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -53,13 +51,13 @@ def tables(request, tmp_path_factory):
         folder = tmp_path_factory.mktemp(request.param)
         BUILT_DATASETS[request.param](folder)
         return Tables(folder)
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Tables(data_folder(request.param))
 
 
 @pytest.fixture(scope="session")
 def sample():
     """Tables with realistic patterns, for the checks on accuracy."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
