@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError
-from adweir.llm.staging import broadcast_if_small, stored
+from adweir.llm.staging import stored
 from adweir.llm.texts import expand_texts, ids_and_texts, text_of, unused_name, word_hashes
 from adweir.operators.lookup import join_lookup
 
@@ -139,8 +139,7 @@ def _verified_repeats(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
 def _per_document(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather the two columns beside `keys` into one array, `spans`, in which they alternate."""
     pair = F.array(*(name for name in spans.columns if name not in keys))
-    gathered = spans.groupBy(*keys).agg(F.flatten(F.collect_list(pair)).alias("spans"))
-    return broadcast_if_small(gathered, measured=spans)
+    return spans.groupBy(*keys).agg(F.flatten(F.collect_list(pair)).alias("spans"))
 
 
 def _cut_out(docs: DataFrame, repeats: DataFrame, report: str) -> DataFrame:
