@@ -185,10 +185,10 @@ class _ChunkEncoder:
         self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def __call__(self, chunks: list[str]) -> pa.Array:
-        calls = map(self._ids, batched(chunks, _CHUNKS_PER_CALL))
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        calls = map(self._ids, batched(chunks.to_pylist(), _CHUNKS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
-        _, offsets = bytes_and_offsets(pa.array(chunks, pa.large_string()))
+        _, offsets = bytes_and_offsets(chunks)
         id_offsets = self._id_bytes[ids].cumsum().searchsorted(offsets, "right")
         return binary_array(ids, id_offsets * ID_BYTES)
 

@@ -32,7 +32,7 @@ def id_count(token_ids: Column | str) -> Column:
     return (F.octet_length(token_ids) / ID_BYTES).cast("bigint")
 
 
-def encode_by_chunks(encode: Callable[[list[str]], pa.Array], texts: pa.Array) -> pa.Array:
+def encode_by_chunks(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """The packed ids of each text, given a function that packs those of distinct chunks.
 
     A chunk starts at the last white space before a word. `SPLIT_PATTERN` always splits there, and
@@ -40,11 +40,12 @@ def encode_by_chunks(encode: Callable[[list[str]], pa.Array], texts: pa.Array) -
     """
     data, offsets = bytes_and_offsets(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_NO_SPACE[data[1:]]
+    blanks = np.flatnonzero(data[:-1] <= max(_ASCII_SPACES))
+    is_cut[blanks] = _IS_SPACE[data[blanks]] & _STARTS_NO_SPACE[data[1:][blanks]]
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_array(data, cuts).dictionary_encode()
-    encoded = encode(chunks.dictionary.cast(pa.large_string()).to_pylist())
+    encoded = encode(chunks.dictionary.cast(pa.large_string()))
     ids, id_offsets = bytes_and_offsets(encoded.take(chunks.indices))
     return binary_array(ids, id_offsets[cuts.searchsorted(offsets)]).cast(pa.binary())

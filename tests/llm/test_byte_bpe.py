@@ -37,16 +37,23 @@ def test_odd_rows_match_the_library_and_decode_to_themselves(spark, ranks, libra
 @given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000a1'sé.の—", max_size=12), max_size=4))
 def test_chunks_never_change_the_ids(library_ids, texts):
     def encode(chunks):
-        return pa.array(map(library_ids, chunks), pa.large_binary())
+        return pa.array(map(library_ids, chunks.to_pylist()), pa.large_binary())
 
     encoded = encode_by_chunks(encode, pa.array(["skipped ", *texts])[1:])
     assert encoded.to_pylist() == [library_ids(text) for text in texts]
 
 
+def test_pre_tokens_of_every_length_match_the_library(ranks, library_ids):
+    letters = prose(2, 400).replace(" ", "")
+    texts = [letters[at : at + size] for size in range(1, 140) for at in range(0, 400, 13)]
+    texts += [letter * size for letter in "a=\n語" for size in range(1, 140)]
+    assert byte_bpe.Encoder(ranks)(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3}
-    assert byte_bpe.merge_bytes(b"aaab", ranks) == [2, 3]
-    assert byte_bpe.merge_bytes(b"aaaaa", ranks) == [2, 2, 0]
+    assert byte_bpe.merge_bytes(b"aaab", ranks) == [2, -1, 3, -1]
+    assert byte_bpe.merge_bytes(b"aaaaa", ranks) == [2, -1, 2, -1, 0]
 
 
 def test_an_empty_table_and_incomplete_ranks(spark, ranks):
