@@ -11,26 +11,26 @@ pieces that each come close to the top of their class.
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched, chain
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from adweir.errors import ConfigError
-from adweir.llm.texts import binary_array, bytes_and_offsets, ids_and_texts, sliced
-from adweir.llm.token_ids import ID_BYTES, ID_TYPE, encode_by_chunks
+from adweir.llm.byte_bpe import Encoder
+from adweir.llm.texts import binary_array, ids_and_texts, sliced
+from adweir.llm.token_ids import ID_BYTES, ID_TYPE, SPLIT_PATTERN, encode_by_chunks
 
 CAPACITY = 2048
 
@@ -44,7 +44,10 @@ _PLACED = pa.schema(
     ]
 )
 _SEQUENCES_PER_BATCH = 512
-_CHUNKS_PER_CALL = 256
+# No chunk holds the marker, as it would have been cut at its second space.
+_MARKER, _MARKER_ID = " \x00 \x01", 1 << 30
+# The library's pattern matching overflows on very long runs; `Encoder` gives the same ids slowly.
+_LONGEST_LIBRARY_CHUNK = 100_000
 
 
 class Piece(NamedTuple):
@@ -57,7 +60,7 @@ class Piece(NamedTuple):
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_path: Path | str,
+    ranks: Mapping[bytes, int],
     *,
     separator_id: int,
     capacity: int = CAPACITY,
@@ -65,7 +68,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with the `sequence_id` and `offset` where it lies.
 
-    A document is its ids under a byte-level `tokenizers` file, then `separator_id`: `doc_tokens` in
+    A document is its ids under the byte-level BPE `ranks`, then `separator_id`: `doc_tokens` in
     all. A piece holds `length` of them from `start`, packed in `token_ids`. At most the share
     `slack` of a sequence is padding, but for the last few of each task.
 
@@ -76,7 +79,7 @@ def pack_documents(
         raise ConfigError("capacity must be positive, and slack between 0 and 1")
     classes = math.ceil(1 / slack)
     cuts = first_cuts(capacity, classes)
-    cut = partial(_cut_documents, _read_byte_level(tokenizer_path), separator_id, cuts)
+    cut = partial(_cut_documents, dict(ranks), separator_id, cuts)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _number_sequences(fill_bins(cut(batches), capacity, classes))
@@ -160,9 +163,11 @@ def _number_sequences(bins: Iterable[list[Piece]]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_documents(
-    definition: str, separator_id: int, cuts: list[int], batches: Iterator[pa.RecordBatch]
+    ranks: dict[bytes, int], separator_id: int, cuts: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Piece]:
-    encode, capacity = _ChunkEncoder(definition), len(cuts) - 1
+    markers = {_MARKER: _MARKER_ID}
+    library = Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
+    encode, capacity = partial(_encode_chunks, library, ranks), len(cuts) - 1
     for batch in sliced(batches):
         encoded = encode_by_chunks(encode, batch["text"])
         for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
@@ -175,41 +180,15 @@ def _cut_documents(
                 start = end
 
 
-class _ChunkEncoder:
-    """Encodes many chunks per library call, and tells them apart by the bytes that ids cover."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        # A byte-level vocabulary spells each byte as one character.
-        vocabulary = self._tokenizer.get_vocab()
-        self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def __call__(self, chunks: pa.Array) -> pa.Array:
-        calls = map(self._ids, batched(chunks.to_pylist(), _CHUNKS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
-        _, offsets = bytes_and_offsets(chunks)
-        id_offsets = self._id_bytes[ids].cumsum().searchsorted(offsets, "right")
-        return binary_array(ids, id_offsets * ID_BYTES)
-
-    def _ids(self, chunks: tuple[str, ...]) -> list[int]:
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return self._tokenizer.encode_batch_fast([list(chunks)], **options)[0].ids
-
-
-def _read_byte_level(path: Path | str) -> str:
-    """The tokenizer's definition, set to read special tokens as text and never to cut or pad."""
-    definition = json.loads(Path(path).read_text("utf-8"))
-    splitter = definition["pre_tokenizer"] or {}
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or definition["normalizer"]
-        or not all(token["special"] for token in definition["added_tokens"])
-    ):
-        raise ConfigError(f"{path} is not a plain byte-level tokenizer")
-    return json.dumps(definition | {"added_tokens": [], "truncation": None, "padding": None})
+def _encode_chunks(library: Encoding, ranks: Mapping[bytes, int], chunks: pa.Array) -> pa.Array:
+    """Encode all chunks in one call to the library, with a marker after each."""
+    if (pc.max(pc.binary_length(chunks)).as_py() or 0) > _LONGEST_LIBRARY_CHUNK:
+        return Encoder(ranks)(chunks)
+    marked = _MARKER.join([*chunks.to_numpy(zero_copy_only=False), ""])
+    ids = library.encode_to_numpy(marked, allowed_special="all")
+    ends = np.flatnonzero(ids == _MARKER_ID)
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return binary_array(np.delete(ids, ends).astype(ID_TYPE), offsets * ID_BYTES)
 
 
 def _packed(token_id: int) -> bytes:

@@ -103,8 +103,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
-    docs, tokenizer = read_table(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
-    pieces = pack_documents(docs, tokenizer, separator_id=SEPARATOR_ID)
+    ranks = read_ranks(tokenizer_file(PACKING_TOKENIZER))
+    pieces = pack_documents(read_table(spark, data_dir), ranks, separator_id=SEPARATOR_ID)
     digest = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -22,11 +23,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def read_ranks(path: Path | str) -> dict[bytes, int]:
-    """The tokens of a `.tiktoken` file with their ranks, which are also their ids."""
-    lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+    """The ordinary tokens of a byte-level BPE with their ranks, which are also their ids.
+
+    The file is one of `tiktoken`, or if its name ends in .json, one of `tokenizers`.
+    """
+    content = Path(path).read_bytes()
+    if Path(path).suffix == ".json":
+        return _ranks_of_definition(json.loads(content))
+    lines = filter(None, map(bytes.split, content.splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _ranks_of_definition(definition: dict) -> dict[bytes, int]:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if (
+        splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or definition["normalizer"]
+        or not all(token["special"] for token in definition["added_tokens"])
+    ):
+        raise ConfigError("the tokenizer is not a plain byte-level one")
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if merged != sorted(merged, key=model["vocab"].get):
+        raise ConfigError("the tokenizer's ids are not in the order of its merges")
+    # A visible Latin-1 byte is spelt as itself, and the others in turn from U+0100 on.
+    visible = [byte for byte in range(ord("!"), 256) if chr(byte).isprintable()]
+    others = sorted(set(range(256)).difference(visible))
+    spelling = dict(enumerate(others, 256)) | dict(zip(visible, visible))
+    tokens = [*map(chr, spelling), *merged]
+    return {token.translate(spelling).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 class Pieces(NamedTuple):
     """Word pieces as bytes, with a space for the start of a word, and their log-probabilities.
 
