@@ -15,7 +15,7 @@ from adweir.llm.simhash import drop_near_duplicates
 from adweir.llm.staging import stored
 from adweir.llm.substrings import remove_repeated_passages
 from adweir.llm.texts import unused_name
-from adweir.llm.vocabulary import Pieces, tokenizer_file
+from adweir.llm.vocabulary import Pieces, read_ranks, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), separator_id=SEPARATOR_ID)
+    ranks = read_ranks(tokenizer_file(PACKING_TOKENIZER))
+    pieces = pack_documents(docs, ranks, separator_id=SEPARATOR_ID)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
