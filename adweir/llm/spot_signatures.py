@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError
+from adweir.functions.binding import bind
 from adweir.llm.links import with_components
 from adweir.llm.staging import broadcast_if_small, stored
 from adweir.llm.texts import text_of
@@ -52,7 +53,7 @@ def fingerprint(
 
     def of_words(words: Column) -> Column:
         places = F.transform(words, lambda word, at: F.when(is_anchor(word), at))
-        return _let(places, lambda places: of_places(words, places))
+        return bind(places, lambda places: of_places(words, places))
 
     def of_places(words: Column, places: Column) -> Column:
         def chains(content: Column) -> Column:
@@ -65,10 +66,10 @@ def fingerprint(
         content = F.filter(words, lambda _, at: F.get(places, at).isNull())
         unanchored = F.transform(words, lambda word, at: _hash_run(words, at + 1, chain_words, word))
         has_anchor = F.exists(places, lambda at: at.isNotNull())
-        return F.when(has_anchor, _let(content, chains)).otherwise(unanchored)
+        return F.when(has_anchor, bind(content, chains)).otherwise(unanchored)
 
     words = F.regexp_extract_all(F.lower(text_of(text)), F.lit(_WORD), 0)
-    return F.sort_array(F.array_distinct(_let(words, of_words)))
+    return F.sort_array(F.array_distinct(bind(words, of_words)))
 
 
 def fingerprint_text(signatures: Column | str) -> Column:
@@ -84,7 +85,7 @@ def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
     sizes = F.size(left), F.size(right)
     best_possible = F.coalesce(F.try_divide(F.least(*sizes), F.greatest(*sizes)), F.lit(1.0))
     common = F.size(F.array_intersect(left, right))
-    jaccard = _let(common, lambda n: F.coalesce(F.try_divide(n, sum(sizes) - n), F.lit(1.0)))
+    jaccard = bind(common, lambda n: F.coalesce(F.try_divide(n, sum(sizes) - n), F.lit(1.0)))
     return F.when(best_possible >= at_least, jaccard)
 
 
@@ -186,8 +187,3 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _hash_run(words: Column, start: Column, length: int, anchor: Column) -> Column:
     return F.xxhash64(anchor, *(F.get(words, start + step) for step in range(length)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `body`. Named in a lambda, it would be computed for each element."""
-    return F.transform(F.array(value), body)[0]

@@ -69,7 +69,8 @@ def judge_urls(
 
     The longest fitting rule decides, and `block` among equally long ones. Otherwise the host's
     `trust` and `distrust` do, which follow as columns. A host starts with the shares of its pages
-    that rules allow and block, or fully distrusted if a part of its name is in `blocked_words`.
+    that rules allow and block. If a part of its name is in `blocked_words`, it starts fully
+    distrusted, and no trust that reaches it lifts its block.
 
     A URL that is null or has no `://` has an empty host and path, takes no part in the graph and is
     allowed. A null page has no links. Rows with null or repeated ids are judged like any other.
@@ -79,11 +80,11 @@ def judge_urls(
         "page_id", ascii_lower(parts[0]).alias("host"), parts[1].alias("path"), "html"
     )
     ruled = parsed.withColumn("fit", _longest_fit(rules)).select("page_id", "host", "path", "fit.*")
-    seeds = _seeds(ruled, blocked_words)
-    scores = stored(spread_scores(host_links(parsed), seeds, propagation))
+    is_named = _names_any(blocked_words)
+    scores = stored(spread_scores(host_links(parsed), _seeds(ruled, is_named), propagation))
 
     judged = join_lookup(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    is_suspect = F.col("distrust") - F.col("trust") >= propagation.margin
+    is_suspect = is_named | (F.col("distrust") - F.col("trust") >= propagation.margin)
     verdict = F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
@@ -133,14 +134,15 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _seeds(ruled: DataFrame, blocked_words: Collection[str]) -> DataFrame:
+def _names_any(words: Collection[str]) -> Column:
+    pattern = f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])"
+    return F.col("host").rlike(pattern) if words else F.lit(False)
+
+
+def _seeds(ruled: DataFrame, is_named: Column) -> DataFrame:
     def share(verdict: str) -> Column:
         return F.count_if(F.col("verdict") == verdict) / F.count("*")
 
-    is_named = F.lit(False)
-    if blocked_words:
-        words = "|".join(map(re.escape, blocked_words))
-        is_named = F.col("host").rlike(f"(?<![a-z])(?:{words})(?![a-z])")
     return (
         ruled.where("host != ''")
         .groupBy("host")
