@@ -13,27 +13,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.errors import ImbalanceError
+from adweir.errors import ConfigError, ImbalanceError
 from adweir.operators.counts import count_by_window, stamp_counts
 from adweir.operators.deidentify import reencrypt, tokenize_clear_values
 from adweir.operators.lookup import join_lookup
+from adweir.schema import FieldList
 from adweir.session import cached
+from adweir.storage.catalog import LOAD_DAY, CatalogTable, Sink
 from adweir.storage.tables import AppendTable
 
 SELLER_COLUMNS = ("salesperson", "salesperson_id")
 
 
-def compact(table: AppendTable, time_column: str, rows_per_file: int = 2_000_000) -> None:
+def compact(table: Sink, time_column: str | None = None, rows_per_file: int = 2_000_000) -> None:
     """Rewrite the many small files of streaming appends into as few as each day needs.
 
-    A big day is dealt out over as many tasks as it gets files. The new files take over only after
-    their row count and checksum are found equal to those of the old ones.
+    Of a catalog table, which knows its `time_column`, only the days with new loads are read. A big
+    day is dealt out over as many tasks as it gets files. The new files take over only after their
+    row count and checksum are found equal to those of the old ones.
     """
-    load_day = F.col(time_column).cast("date")
+    load_day = F.col(time_column or table.time_column).cast("date")
+    if isinstance(table, CatalogTable):
+        days = table.days_with_new_loads()
+        stale, scope = table.read(days), {"days": days}
+    else:
+        stale, scope = table.read(), {"partition_by": {LOAD_DAY: load_day}}
     day_key = F.xxhash64(load_day).alias("_day")
-    files_per_day = table.read().groupBy(day_key).agg(
-        F.ceil(F.count("*") / rows_per_file).alias("_files")
-    )
+    files_per_day = stale.groupBy(day_key).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
 
     def deal_out(rows: DataFrame) -> DataFrame:
         # Where a row is stored differs between copies, and stays the same if a task is repeated.
@@ -43,10 +49,23 @@ def compact(table: AppendTable, time_column: str, rows_per_file: int = 2_000_000
 
     with cached(files_per_day):
         if files := files_per_day.agg(F.sum("_files")).first()[0]:
-            table.rewrite(deal_out, partition_by={"load_day": load_day}, verify=require_same_rows)
+            table.rewrite(deal_out, verify=require_same_rows, **scope)
+
+
+def widen(table: CatalogTable, fields: FieldList) -> None:
+    """Give the table the new, optional fields of `fields`. Any other difference is refused."""
+    stored = {column.name: column.dataType for column in table.schema}
+    listed = {column.name: column.dataType for column in fields.struct}
+    if changed := [name for name in stored if listed.get(name) != stored[name]]:
+        raise ConfigError(f"the field list drops or retypes {changed}")
+    added = fields.without(*stored)
+    if required := [field.name for field in added if field.required]:
+        raise ConfigError(f"earlier rows have no value for the required fields {required}")
+    if added.names:
+        table.add_columns(added.struct)
 
 
-def tokenize_history(table: AppendTable, key: str, columns: Sequence[str] = SELLER_COLUMNS) -> None:
+def tokenize_history(table: Sink, key: str, columns: Sequence[str] = SELLER_COLUMNS) -> None:
     """Tokenize the sellers that earlier loads stored in clear. Safe to stop and to run again.
 
     The clear values remain on disk until the table's `superseded()` folders are removed.
@@ -57,7 +76,7 @@ def tokenize_history(table: AppendTable, key: str, columns: Sequence[str] = SELL
     )
 
 
-def rotate_key(table: AppendTable, columns: Sequence[str], old_key: str, new_key: str) -> None:
+def rotate_key(table: Sink, columns: Sequence[str], old_key: str, new_key: str) -> None:
     """Re-encrypt `columns`. A wrong key or altered value fails and leaves the table as it was."""
     table.rewrite(
         partial(reencrypt, columns=columns, old_key=old_key, new_key=new_key),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import PurePath
 from urllib.parse import quote
@@ -24,6 +24,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own = False
 
     def __str__(self) -> str:
         return self.path
@@ -39,6 +40,10 @@ class Location:
     def _fs(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def qualified(self) -> str:
         """The absolute address with its scheme, which means the same on every executor."""
@@ -55,6 +60,7 @@ class Location:
         """Make a uniquely named folder in this one, which goes away when the application ends."""
         scratch = (self / f"{prefix}-{uuid.uuid4().hex}").make_folder()
         self._fs.deleteOnExit(scratch._hadoop_path)
+        scratch._is_own = True
         return scratch
 
     def names(self) -> list[str]:
@@ -62,6 +68,30 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def children(self) -> list[Location]:
+        """The visible entries, which are none if the folder does not exist."""
+        return [self / name for name in self.names()] if self.exists() else []
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The visible files of no bytes that this pattern matches, or that are in folders it does.
+
+        Each comes as its address and its modification time in epoch milliseconds.
+        """
+        for match in self._fs.globStatus(self._hadoop_path) or []:
+            for status in self._fs.listStatus(match.getPath()) if match.isDirectory() else [match]:
+                if not status.getLen() and status.isFile():
+                    if not status.getPath().getName().startswith(("_", ".")):
+                        yield status.getPath().toString(), status.getModificationTime()
+
+    def parquet_rows(self) -> int:
+        """The number of rows that the footer of this Parquet file gives."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._fs.getConf(), self._hadoop_path)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def size(self) -> int:
         """Bytes stored at or below this location."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
@@ -83,25 +113,32 @@ class Location:
     def move_to(self, target: Location) -> bool:
         return self._fs.rename(self._hadoop_path, target._hadoop_path)
 
-    def publish(self, write: Callable[[Location], object]) -> bool:
+    def publish(self, write: Callable[[Location], object], drafts: Location | None = None) -> bool:
         """Make this folder appear whole or not at all.
 
-        `write` fills a hidden draft folder beside it, which one rename then makes visible. Returns
-        false if another writer got there first. The draft is the only thing ever removed.
+        `write` fills a hidden draft folder, beside it or in `drafts`, which one rename then makes
+        visible. Returns false if `write` does, or if another writer got there first.
         """
         draft_name = f"_draft-{uuid.uuid4().hex}"
-        draft = Location(self.spark, self._hadoop_path.getParent().toString() or ".") / draft_name
+        parent = Location(self.spark, self._hadoop_path.getParent().toString() or ".")
+        draft = (drafts or parent) / draft_name
         try:
-            write(draft)
-            if self.exists():
+            if write(draft) is False or self.exists():
                 return False
+            parent.make_folder()
             if not draft.move_to(self):
                 raise OSError(f"cannot rename {draft} to {self}")
             # Renaming onto a folder that has just appeared moves the draft inside it, still hidden.
             draft = self / draft_name
-            return not draft.exists()
+            self._is_own = not draft.exists()
+            return self._is_own
         finally:
             self._fs.delete(draft._hadoop_path, True)
 
+    def withdraw(self) -> None:
+        """Remove the folder if this very object stands for its making, as scratch or published."""
+        if self._is_own:
+            self._fs.delete(self._hadoop_path, True)
+
 
 AnyPath = str | PurePath | Location

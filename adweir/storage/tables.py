@@ -21,6 +21,8 @@ from adweir.errors import ConfigError, MissingTableError, WriteConflictError
 from adweir.session import cached
 from adweir.storage.location import AnyPath, Location
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class LoadId(NamedTuple):
     """Names one write by its writer and a number that rises with each of that writer's writes."""
@@ -32,6 +34,20 @@ class LoadId(NamedTuple):
         return f"{self.writer}.n{self.number:010d}"
 
 
+def checked_load[Load: (LoadId, str)](load: Load) -> Load:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", str(load)):
+        raise ConfigError(f"load id {str(load)!r} must be letters, digits, '_', '.' and '-'")
+    return load
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Match columns by name: drop those the table lacks, fill those the rows lack with null."""
+    present = set(rows.columns)
+    if absent := [field.name for field in schema if not field.nullable and field.name not in present]:
+        raise ConfigError(f"the table requires the columns {absent}")
+    return rows.to(schema.toNullable())
+
+
 class _Table:
     """A folder with a declared schema. Opening fails unless it was created beforehand."""
 
@@ -67,14 +83,6 @@ class _Table:
     def path(self) -> str:
         return self.root.path
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Match columns by name: drop those the table lacks, fill those the rows lack with null."""
-        present = set(rows.columns)
-        absent = [f.name for f in self.schema if not f.nullable and f.name not in present]
-        if absent:
-            raise ConfigError(f"table {self.path} requires the columns {absent}")
-        return rows.to(self.schema.toNullable())
-
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         paths = [folder.path for folder in folders]
         if not paths:
@@ -97,22 +105,28 @@ class AppendTable(_Table):
         return self.root / "loads"
 
     def has_load(self, load: LoadId | str) -> bool:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", str(load)):
-            raise ConfigError(f"load id {str(load)!r} must be letters, digits, '_', '.' and '-'")
-        return (self.loads / load).exists()
+        return (self.loads / checked_load(load)).exists()
 
     def append(self, rows: DataFrame, load: LoadId | str) -> bool:
-        """Add `rows` as one atomic load. Returns false, adding nothing, if it is a retry."""
-        if self.has_load(load):
-            return False
-        return (self.loads / load).publish(lambda to: self._conform(rows).write.parquet(to.path))
+        """Add `rows` as one atomic load. Returns false, adding nothing, if none or a retry."""
+
+        def write(draft: Location) -> bool:
+            conform(rows, self.schema).write.parquet(draft.path)
+            files = draft.children()
+            return len(files) > 1 or any(file.parquet_rows() for file in files)
+
+        return not self.has_load(load) and (self.loads / load).publish(write)
 
     def read(self) -> DataFrame:
         return self._read(self._base_number(), self.loads.names())
 
     def read_loads(self, loads: Iterable[LoadId | str]) -> DataFrame:
         """The rows of single loads, as they were appended."""
-        return self._scan(self.loads / load for load in loads)
+        return self._scan(self.loads / load for load in loads if self.has_load(load))
+
+    def written_by(self, prefix: str) -> DataFrame:
+        """The rows of the loads whose ids start with `prefix`, as they were appended."""
+        return self._scan(load for load in self.loads.children() if load.name.startswith(prefix))
 
     def rewrite(
         self,
@@ -131,7 +145,7 @@ class AppendTable(_Table):
         layout = dict(partition_by or {})
 
         def write(draft: Location) -> None:
-            after = self._conform(transform(before)).withColumns(layout)
+            after = conform(transform(before), self.schema).withColumns(layout)
             after.write.parquet((draft / "rows").path, partitionBy=list(layout))
             if verify:
                 verify(before, self._scan([draft / "rows"]))
@@ -175,7 +189,8 @@ class UpsertTable(_Table):
 
     The writer splits rows into numbered partitions, such as hours or key ranges. Each change writes
     only the partitions it touches into a new folder under `versions/`, with a manifest that says
-    where every partition now lives, which loads are in, and any `marks` the writer wants kept.
+    which loads are in, any `marks` the writer wants kept, and the runs of every partition: the
+    versions that hold its rows, each with the number of rows that `add` has put into it.
     """
 
     _subfolders = ("versions",)
@@ -204,8 +219,8 @@ class UpsertTable(_Table):
     @property
     def latest_partitions(self) -> list[int]:
         """The partitions that the latest change wrote."""
-        homes = self._current()["partitions"]
-        return sorted(int(number) for number, home in homes.items() if home == self._version)
+        partitions = self._current()["partitions"]
+        return sorted(int(n) for n, runs in partitions.items() if runs[-1][0] == self._version)
 
     def has_load(self, load: LoadId) -> bool:
         return load.number <= self._current()["writers"].get(load.writer, -1)
@@ -215,12 +230,39 @@ class UpsertTable(_Table):
         first_writer = next(iter(self._current()["writers"]), "first")
         return LoadId(f"{purpose}-{first_writer}", self._version + 1)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        return self._scan(
-            self._folder(version) / f"partition_no={number}"
-            for number, version in self._current()["partitions"].items()
-            if partitions is None or int(number) in partitions
-        )
+    def read(
+        self, partitions: Collection[int] | None = None, combine: Combine | None = None
+    ) -> DataFrame:
+        """The current rows. A table that is written by `add` needs the same `combine` here."""
+        stored = self._current()["partitions"]
+        wanted = {n: runs for n, runs in stored.items() if partitions is None or int(n) in partitions}
+        if all(len(runs) == 1 for runs in wanted.values()):
+            return self._scan_runs(wanted)
+        if combine is None:
+            raise ConfigError(f"{self.path} holds partial summaries; read it through its job")
+        return combine(self._scan_runs(wanted))
+
+    def add(self, summaries: DataFrame, load: LoadId, *, partition: Column, combine: Combine) -> None:
+        """Store `summaries` beside the earlier ones, which `combine` can fold in any grouping.
+
+        They take in only those runs of their partitions that are less than twice their own size.
+        So a batch costs in proportion to itself, not to the table: over n batches, a row is
+        rewritten and a partition split at most log n times.
+        """
+        if self.has_load(load):
+            return
+        with cached(summaries):
+            counts = summaries.groupBy(_partition_no(partition).cast("string")).count()
+            weights = dict(counts.collect())
+            kept = {number: list(runs) for number, runs in self._manifest["partitions"].items()}
+            taken = {number: [] for number in weights}
+            for number in weights:
+                while kept.get(number) and kept[number][-1][1] < 2 * weights[number]:
+                    taken[number].append(kept[number].pop())
+                    weights[number] += taken[number][-1][1]
+            if any(taken.values()):
+                summaries = combine(self._scan_runs(taken).unionByName(summaries))
+            self._commit(summaries, load, partition, kept, weights=weights)
 
     def upsert(
         self,
@@ -257,24 +299,42 @@ class UpsertTable(_Table):
         """Put `rows` in place of the partitions in `only`, or of the whole table."""
         if self.has_load(load):
             return
-        before, version = self._manifest, self._version + 1
-        kept = {
-            number: home
-            for number, home in before["partitions"].items()
-            if only is not None and int(number) not in only
-        }
+        stored = self._manifest["partitions"] if only is not None else {}
+        kept = {number: runs for number, runs in stored.items() if int(number) not in only}
+        self._commit(rows, load, partition, kept, marks=marks)
+
+    def superseded(self) -> list[str]:
+        """Version folders that no new reader needs."""
+        needed = {run[0] for runs in self._current()["partitions"].values() for run in runs}
+        versions = map(int, (self.root / "versions").names())
+        return [self._folder(v).path for v in versions if v < self._version and v not in needed]
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        load: LoadId,
+        partition: Column | None,
+        kept: Mapping[str, list],
+        *,
+        weights: Mapping[str, int] | None = None,
+        marks: Mapping | None = None,
+    ) -> None:
+        """Write `rows` as the newest runs of their partitions, after the runs that are `kept`."""
+        before, version, weights = self._manifest, self._version + 1, weights or {}
 
         def write(draft: Location) -> None:
-            placed = self._conform(rows).withColumn("partition_no", _partition_no(partition))
+            placed = conform(rows, self.schema).withColumn("partition_no", _partition_no(partition))
             if partition is not None:
                 # Without this, every task would write a small file into every partition.
                 placed = placed.hint("rebalance", "partition_no")
             placed.write.parquet(draft.path, partitionBy="partition_no")
-            written = {name.removeprefix("partition_no="): version for name in draft.names()}
-            if written.keys() & kept.keys():
-                raise ValueError("rows fall into stored partitions that are not being replaced")
+            partitions = {number: runs for number, runs in kept.items() if runs}
+            for number in (name.removeprefix("partition_no=") for name in draft.names()):
+                if number in partitions and number not in weights:
+                    raise ValueError("rows fall into stored partitions that are not being replaced")
+                partitions[number] = [*kept.get(number, []), [version, weights.get(number, 0)]]
             manifest = {
-                "partitions": kept | written,
+                "partitions": partitions,
                 "writers": before["writers"] | {load.writer: load.number},
                 "marks": before["marks"] | dict(marks or {}),
             }
@@ -284,11 +344,12 @@ class UpsertTable(_Table):
             raise WriteConflictError(f"another job changed {self.path} first")
         self._has_written = True
 
-    def superseded(self) -> list[str]:
-        """Version folders that no new reader needs."""
-        needed = set(self._current()["partitions"].values())
-        versions = map(int, (self.root / "versions").names())
-        return [self._folder(v).path for v in versions if v < self._version and v not in needed]
+    def _scan_runs(self, partitions: Mapping[str, list]) -> DataFrame:
+        return self._scan(
+            self._folder(version) / f"partition_no={number}"
+            for number, runs in partitions.items()
+            for version, _ in runs
+        )
 
     def _folder(self, version: int) -> Location:
         return self.root / "versions" / f"{version:08d}"
