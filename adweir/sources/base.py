@@ -66,8 +66,12 @@ class ParquetSource:
     def _spread(self, rows: DataFrame) -> DataFrame:
         if not self.spread:
             return rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = Location(rows.sparkSession, self.path).size()
-        tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        is_small = size < cores * _SPREAD_BELOW_BYTES_PER_CORE
-        return rows.repartition(tasks) if is_small and tasks > 1 else rows
+        return spread_if_small(rows, Location(rows.sparkSession, self.path).size())
+
+
+def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal `rows` out over the cores if their files are too small to be split among them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _LEAST_BYTES_PER_TASK)
+    is_small = stored_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small and tasks > 1 else rows

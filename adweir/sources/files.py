@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import epoch_micros, from_epoch_micros
 from adweir.sources.base import file_batch_limit
-from adweir.sources.pieces import CSV_RECORDS, LINES, Boundaries, cut_pieces
+from adweir.sources.pieces import CODECS, CSV_RECORDS, LINES, Boundaries, cut_pieces
+from adweir.storage.location import Location
 
 DEFAULT_CHARSET = "ISO-8859-1"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILES = pa.schema({"path": pa.string(), "millis": pa.int64()})
 _STAMP = r"/id(-?[0-9]+)\.at(-?[0-9]+)\.[^/]*\z"
-_NAME_CHARACTERS = 160
+# What the 255 bytes that file systems allow for a name leave beside the longest stamp.
+_NAME_CHARACTERS = 210
 _PIECE_BYTES = 8 << 20
 
 
@@ -42,28 +46,63 @@ class WatchedFolder:
         return _file_rows(listing, F.col("content"))
 
 
-@dataclass(frozen=True)
-class CsvFolder(WatchedFolder):
-    """CSV files of any size. One over `piece_bytes` comes as several rows; see `cut_pieces`.
+@dataclass(frozen=True, kw_only=True)
+class _CutFolder(WatchedFolder):
+    """Files of which one over `piece_bytes` comes as several rows; see `cut_pieces`.
 
-    With `decompress`, files named .gz or .bz2 in any case are unpacked.
+    Spark reads a file with the session's settings and credentials, but whole, and so up to 2 GB.
+    With `stream_large`, the task that cuts a large file opens it through PyArrow instead and holds
+    a piece at a time. That is the default for `file:` addresses, which need no client.
     """
 
-    decompress: bool = True
     piece_bytes: int = _PIECE_BYTES
+    stream_large: bool | None = None
+
+    def _in_pieces(self, listing: DataFrame, boundaries: Boundaries, decompress: bool) -> DataFrame:
+        """Small files stay where they are read; only the pieces of large ones are dealt out."""
+        streams = self.stream_large
+        if streams is None:
+            streams = Location(listing.sparkSession, self.pattern).qualified.startswith("file:")
+        is_small, content = F.col("length") <= self.piece_bytes, F.col("content")
+        small = _file_rows(listing.where(is_small), content)
+        large = _file_rows(listing.where(~is_small), F.when(F.lit(not streams), content))
+        if decompress:
+            small = cut_pieces(small, boundaries, self.piece_bytes, decompress)
+        else:
+            small = small.withColumn("records_before", F.lit(0).cast("bigint"))
+        pieces = cut_pieces(large, boundaries, self.piece_bytes, decompress)
+        return small.union(pieces.repartition("file_id", "records_before"))
+
+
+@dataclass(frozen=True)
+class CsvFolder(_CutFolder):
+    """CSV files. With `decompress`, those named .gz or .bz2 in any case are unpacked."""
+
+    decompress: bool = True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark).union(self.empty_files(spark))
+
+    def empty_files(self, spark: SparkSession) -> DataFrame:
+        """The files of no bytes, which no stream delivers. An empty archive is a damaged one."""
+        found = list(Location(spark, self.pattern).empty_files())
+        table = pa.table(list(zip(*found)) or [[], []], schema=_EMPTY_FILES)
+        listing = spark.createDataFrame(table)
+        listing = listing.withColumn("modificationTime", F.timestamp_millis("millis"))
+        is_archive = F.regexp_extract(F.lower("path"), r"\.\w+\z", 0).isin(*CODECS)
+        files = _file_rows(listing, F.when(~(is_archive & F.lit(self.decompress)), F.lit(b"")))
+        return files.withColumn("records_before", F.lit(0).cast("bigint"))
 
     def _rows(self, listing: DataFrame) -> DataFrame:
-        return _in_pieces(listing, CSV_RECORDS, self.piece_bytes, self.decompress)
+        return self._in_pieces(listing, CSV_RECORDS, self.decompress)
 
 
 @dataclass(frozen=True)
-class LineFolder(WatchedFolder):
-    """Line files of any size, never decompressed. One over `piece_bytes` comes as several rows."""
-
-    piece_bytes: int = _PIECE_BYTES
+class LineFolder(_CutFolder):
+    """Line files, never decompressed."""
 
     def _rows(self, listing: DataFrame) -> DataFrame:
-        return _in_pieces(listing, LINES, self.piece_bytes, decompress=False)
+        return self._in_pieces(listing, LINES, decompress=False)
 
 
 def stamped_name() -> Column:
@@ -83,17 +122,3 @@ def _file_rows(listing: DataFrame, content: Column) -> DataFrame:
         from_epoch_micros(arrival).alias("arrived_at"),
         content.alias("file_bytes"),
     )
-
-
-def _in_pieces(
-    listing: DataFrame, boundaries: Boundaries, piece_bytes: int, decompress: bool
-) -> DataFrame:
-    """Small files are read by Spark and stay where they are; only large ones are dealt out."""
-    small = _file_rows(listing.where(F.col("length") <= piece_bytes), F.col("content"))
-    large = _file_rows(listing.where(F.col("length") > piece_bytes), F.lit(None).cast("binary"))
-    if decompress:
-        small = cut_pieces(small, boundaries, piece_bytes, decompress)
-    else:
-        small = small.withColumn("records_before", F.lit(0).cast("bigint"))
-    pieces = cut_pieces(large, boundaries, piece_bytes, decompress)
-    return small.union(pieces.repartition("file_id", "records_before"))

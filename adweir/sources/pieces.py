@@ -21,41 +21,82 @@ from pyspark.sql import functions as F
 
 from adweir.storage.location import task_filesystem
 
+# A quote that is still open after this many bytes is a stray one, and no longer spans line breaks.
+LONGEST_QUOTED_BYTES = 16 << 20
+
 _PIECE_SCHEMA = (
     "file_id bigint, file_name string, arrived_at timestamp_ntz, file_bytes binary, "
     "records_before bigint"
 )
-_CODECS = {".gz": gzip.open, ".bz2": bz2.open}
-_CLOSED_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_CLOSED_RECORD = re.compile(rb'[^"\n]*+\n|%b(?:,%b)*+\n' % (_CLOSED_CELL, _CLOSED_CELL))
+_QUOTED = rb'"(?:[^"]++|"")*+"'
+_CLOSED_CELL = rb'(?:%b|(?!"))[^,\n]*+' % _QUOTED
+_ANY_CELL = rb"(?:%b)?+[^,\n]*+" % _QUOTED
+_CLOSED_RECORD, _ANY_RECORD = (
+    re.compile(rb'[^"\n]*+\n|%b(?:,%b)*+\n' % (cell, cell)) for cell in (_CLOSED_CELL, _ANY_CELL)
+)
 
 
 class Boundaries(NamedTuple):
     """Where a kind of file may be cut.
 
-    `measure` gives the length of the complete records at the start of some bytes, and how many they
-    are. `lead` goes before each later piece, so that it reads like a file of its own.
+    `measure(data, size, final)` gives the length and number of the complete records that begin
+    in the first `size` bytes. With `final`, more data would not help the first of them. If the file
+    `has_header`, its first line goes before each piece, so that it reads like a file of its own.
     """
 
-    measure: Callable[[bytes], tuple[int, int]]
-    lead: bytes
+    measure: Callable[[bytes, int, bool], tuple[int, int]]
+    has_header: bool
 
 
-def _complete_lines(data: bytes) -> tuple[int, int]:
+def _complete_lines(data: bytes, size: int, final: bool) -> tuple[int, int]:
     # A CR at the very end may be half of a CRLF.
     end = max(data.rfind(b"\n"), data.rfind(b"\r", 0, -1)) + 1
     return end, len(data[:end].splitlines())
 
 
-def _complete_csv_records(data: bytes) -> tuple[int, int]:
-    end, records = data.find(b"\n") + 1, 0
-    while record := _CLOSED_RECORD.match(data, end):
+def _complete_csv_records(data: bytes, size: int, final: bool) -> tuple[int, int]:
+    end, records, pattern = 0, 0, _ANY_RECORD if final else _CLOSED_RECORD
+    while end < size and (record := pattern.match(data, end)):
         end, records = record.end(), records + (record[0] not in (b"\n", b"\r\n"))
+        pattern = _CLOSED_RECORD
     return end, records
 
 
-LINES = Boundaries(_complete_lines, lead=b"")
-CSV_RECORDS = Boundaries(_complete_csv_records, lead=b"\n")
+LINES = Boundaries(_complete_lines, has_header=False)
+CSV_RECORDS = Boundaries(_complete_csv_records, has_header=True)
+
+
+class _Bzip2Streams(io.RawIOBase):
+    """Reads bzip2 streams to the last byte. `bz2.open` would skip a damaged later one as junk."""
+
+    def __init__(self, stored: BinaryIO) -> None:
+        self._stored = stored
+        self._stream = bz2.BZ2Decompressor()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unpacked = b""
+        while not unpacked:
+            if self._stream.eof:
+                packed = self._stream.unused_data or self._stored.read(io.DEFAULT_BUFFER_SIZE)
+                if not packed:
+                    return 0
+                self._stream = bz2.BZ2Decompressor()
+            elif not self._stream.needs_input:
+                packed = b""
+            elif not (packed := self._stored.read(io.DEFAULT_BUFFER_SIZE)):
+                raise EOFError("a bzip2 stream is cut short")
+            try:
+                unpacked = self._stream.decompress(packed, len(buffer))
+            except OSError as error:
+                raise EOFError("a bzip2 stream is damaged") from error
+        buffer[: len(unpacked)] = unpacked
+        return len(unpacked)
+
+
+CODECS = {".gz": gzip.open, ".bz2": lambda stored: io.BufferedReader(_Bzip2Streams(stored))}
 
 
 def cut_pieces(
@@ -76,6 +117,28 @@ def records_before(files: DataFrame) -> Column:
     return (F.col("records_before") if "records_before" in files.columns else F.lit(0)).cast("long")
 
 
+def cut_stream(
+    stream: BinaryIO, boundaries: Boundaries, piece_bytes: int
+) -> Iterator[tuple[int, bytes]]:
+    """Each piece with the number of records before it, which is 0 for the first piece alone."""
+    header = stream.readline() if boundaries.has_header else b""
+    before, pending, wanted = 0, b"", piece_bytes
+    while True:
+        pending += stream.read(max(wanted + 1 - len(pending), 0))
+        is_all = len(pending) <= wanted
+        final = is_all or len(pending) > LONGEST_QUOTED_BYTES
+        is_small = len(pending) <= piece_bytes
+        end, records = (0, 0) if is_small else boundaries.measure(pending, piece_bytes, final)
+        if is_all and not end:
+            yield before, header + pending
+            return
+        if records:
+            yield before, header + pending[:end]
+        before, pending = before + records, pending[end:]
+        # Doubling keeps the search for the end of a long record linear.
+        wanted = piece_bytes if end else 2 * len(pending)
+
+
 def _cut_batches(
     boundaries: Boundaries, piece_bytes: int, decompress: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -92,28 +155,19 @@ def _cut_file(
     file: dict, boundaries: Boundaries, piece_bytes: int, decompress: bool
 ) -> Iterator[tuple[int, bytes | None]]:
     name = file["file_name"].lower()
-    codec = next((_CODECS[end] for end in _CODECS if decompress and name.endswith(end)), None)
+    codec = next((CODECS[end] for end in CODECS if decompress and name.endswith(end)), None)
     if codec and not _unpacks_fully(file, codec, piece_bytes):
         yield 0, None
         return
     with _open(file) as stored:
-        stream = codec(stored) if codec else stored
-        before, pending = 0, stream.read(piece_bytes)
-        while more := stream.read(piece_bytes):
-            end, records = boundaries.measure(pending)
-            if records:
-                yield before, pending[:end]
-            if end:
-                before, pending = before + records, boundaries.lead + pending[end:]
-            pending += more
-        yield before, pending
+        yield from cut_stream(codec(stored) if codec else stored, boundaries, piece_bytes)
 
 
 def _open(file: dict) -> BinaryIO:
     if file["file_bytes"] is not None:
         return io.BytesIO(file["file_bytes"])
     filesystem, path = task_filesystem(file["file_name"])
-    return filesystem.open_input_file(path)
+    return io.BufferedReader(filesystem.open_input_file(path))
 
 
 def _unpacks_fully(file: dict, codec: Callable[[BinaryIO], BinaryIO], step: int) -> bool:
@@ -123,9 +177,4 @@ def _unpacks_fully(file: dict, codec: Callable[[BinaryIO], BinaryIO], step: int)
                 pass
         except (EOFError, gzip.BadGzipFile, zlib.error):
             return False
-        except OSError as error:
-            # This is how bz2 reports damage. Any other failure to read must fail the task.
-            if str(error) != "Invalid data stream":
-                raise
-            return False
         return stored.tell() > 0

@@ -4,41 +4,69 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweir.functions.times import epoch_micros
+from adweir.functions.times import epoch_micros, run_clock
 from adweir.session import in_few_tasks, task_slots
-from adweir.sources.base import BATCH_BYTES_PER_TASK, ParquetSource
+from adweir.sources.base import BATCH_BYTES_PER_TASK, ParquetSource, spread_if_small
 from adweir.storage.location import Location
 
 
-def replay_in_order(
-    log: ParquetSource, time_column: str, scratch: Location, least_slices: int = 2
-) -> Iterator[DataFrame]:
-    """Yield the same stream again and again, each time with the next slice of time released.
+class Replay:
+    """A source that holds as much of `log` as has been released, a slice of time at a time.
 
     A file stream keeps no order between rows, so the whole log is first written out as slices of
-    about equal size, each in as many files as it takes. Equal times always share a slice.
+    about equal size, each in as many files as its bytes need. Equal times always share a slice.
     """
-    spark = scratch.spark
-    rows = log.read(spark)
-    slice_bytes = task_slots(spark) * BATCH_BYTES_PER_TASK
-    count = max(least_slices, math.ceil(Location(spark, log.path).size() / slice_bytes))
-    time = epoch_micros(F.col(time_column))
-    shares = [step / count for step in range(1, count + 1)]
-    ends = in_few_tasks(rows).agg(F.percentile_approx(time, shares, 20 * count)).first()[0] or []
-
-    waiting, released = scratch / "waiting", (scratch / "released").make_folder()
-    sliced = rows.withColumn("slice", _slice_number(time, sorted(set(ends[:-1]))))
-    sliced.write.parquet(waiting.path, partitionBy="slice")
-
-    stream = spark.readStream.schema(rows.schema).parquet(released.path, recursiveFileLookup=True)
-    for number in sorted(int(name.removeprefix("slice=")) for name in waiting.names()):
-        if not (waiting / f"slice={number}").move_to(released / number):
-            raise OSError(f"cannot release slice {number} of {waiting}")
-        yield stream
+
+    def __init__(
+        self,
+        log: ParquetSource,
+        time_column: str,
+        scratch: Location,
+        least_slices: int = 2,
+        *,
+        split_at: datetime | None = None,
+    ) -> None:
+        """With `split_at`, a UTC time, there are just two slices: before it, and from it on."""
+        spark = scratch.spark
+        rows, size = replace(log, spread=False).read(spark), Location(spark, log.path).size()
+        if split_at:
+            self._slices, number = 2, (F.col(time_column) >= run_clock(split_at)).cast("int")
+        else:
+            count = max(least_slices, math.ceil(size / (task_slots(spark) * BATCH_BYTES_PER_TASK)))
+            time = epoch_micros(F.col(time_column))
+            shares = [step / count for step in range(1, count + 1)]
+            ends = in_few_tasks(rows).agg(F.percentile_approx(time, shares, 20 * count)).first()[0]
+            cuts = sorted(set((ends or [])[:-1]))
+            self._slices, number = len(cuts) + 1, _slice_number(time, cuts)
+
+        self._schema, self._slice_bytes = rows.schema, size // self._slices
+        self._waiting, self._released = scratch / "waiting", (scratch / "released").make_folder()
+        # Without the hint, every task would write a small file into every slice.
+        sliced = rows.withColumn("slice", number).hint("rebalance", "slice")
+        sliced.write.parquet(self._waiting.path, partitionBy="slice")
+
+    def __iter__(self) -> Iterator[int]:
+        """Release the slices in order, yielding the number of each once the source holds it."""
+        for number in range(self._slices):
+            waiting = self._waiting / f"slice={number}"
+            if waiting.exists() and not waiting.move_to(self._released / number):
+                raise OSError(f"cannot release {waiting}")
+            yield number
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return ParquetSource(self._released.path, self._schema).read(spark)
+
+    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """A micro-batch takes whole slices whatever `batch_size` is, as parts have no order."""
+        reader = spark.readStream.schema(self._schema)
+        slices = reader.parquet(self._released.path, recursiveFileLookup=True)
+        return spread_if_small(slices, self._slice_bytes)
 
 
 def _slice_number(value: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -12,8 +12,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweir.errors import ConfigError
 from adweir.functions.times import from_epoch_micros
 from adweir.operators.requests import RequestCaps, pack_requests
+from adweir.session import task_slots
 from adweir.sources.base import ParquetSource, StreamSource
 from adweir.storage.tables import AppendTable, LoadId
 
@@ -23,12 +25,14 @@ MESSAGE_SCHEMA = (
     f"attrs {ATTRS_TYPE}, payload binary"
 )
 PUBLISH_CAPS = RequestCaps(max_rows=1_000, max_bytes=100_000)
+# A broker's message id is its partition, then this many bits of offset.
+OFFSET_BITS = 48
 
 _BATCH_SCHEMA = (
     "request_id string, rows array<struct<file_id: bigint, line_no: bigint, "
     f"publish_time: timestamp_ntz, attrs: {ATTRS_TYPE}, payload: binary>>"
 )
-_KAFKA_OFFSET_BITS = 48
+_OFFSETS_PER_TASK = 100_000
 
 
 class Topic(StreamSource, Protocol):
@@ -42,13 +46,19 @@ def attribute(name: str) -> Column:
     return F.get(named, 0)["attr_value"]
 
 
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream of one row a second, whose `delivered_at` is the time its micro-batch starts."""
+    ticks = spark.readStream.load(format="rate", numPartitions=1)
+    return ticks.select(_batch_time().alias("delivered_at"))
+
+
 def with_heartbeat(messages: DataFrame) -> DataFrame:
     """Add an empty message to a live stream every second, so that time passes on an idle topic.
 
     For jobs that use `delivered_at` as their clock and ignore messages without tag or producer.
+    Catch up with any backlog first, as the first beat moves that clock to the present.
     """
-    ticks = messages.sparkSession.readStream.load(format="rate", numPartitions=1)
-    beats = ticks.select(_batch_time().alias("delivered_at"), F.lit(b"").alias("payload"))
+    beats = heartbeat(messages.sparkSession).withColumn("payload", F.lit(b""))
     return messages.unionByName(beats, allowMissingColumns=True)
 
 
@@ -79,17 +89,32 @@ class FolderTopic:
         return _unpacked(requests.stream(spark, batch_size))
 
 
+class PartitionedLog:
+    """Marks a source of `from_kafka_records` rows that delivers each partition in offset order.
+
+    The main job then judges lateness by a `PartitionClock`.
+    """
+
+
 @dataclass(frozen=True)
-class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector, and publishes at least once."""
+class KafkaTopic(PartitionedLog):
+    """A Kafka topic. Needs Spark's Kafka connector, and publishes at least once.
+
+    Kafka's producer limits its batches by bytes only, so asking for `max_messages` is an error.
+    """
 
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    caps: RequestCaps = PUBLISH_CAPS
+    max_bytes: int = PUBLISH_CAPS.max_bytes
+    max_messages: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_messages is not None:
+            raise ConfigError("Kafka cannot cap the messages in a request, only its bytes")
 
     def publish(self, messages: DataFrame, load: LoadId) -> None:
-        options = self._options(topic=self.topic) | {"kafka.batch.size": self.caps.max_bytes}
+        options = self._options(topic=self.topic) | {"kafka.batch.size": self.max_bytes}
         to_kafka_records(messages).write.save(format="kafka", **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -97,30 +122,36 @@ class KafkaTopic:
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        options = self._options(subscribe=self.topic, includeHeaders=True)
-        options.setdefault("startingOffsets", "earliest")
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = batch_size
+        options = self.stream_options(spark, batch_size)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
+    def stream_options(self, spark: SparkSession, batch_size: int | None) -> dict[str, object]:
+        """A backlog is read from its start, in micro-batches that the cluster can cache."""
+        limit = batch_size or task_slots(spark) * _OFFSETS_PER_TASK
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": limit}
+        return defaults | self._options(subscribe=self.topic, includeHeaders=True)
+
     def _options(self, **more: object) -> dict[str, object]:
         return {"kafka.bootstrap.servers": self.servers, **self.options, **more}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka rows as messages, delivered at the time their micro-batch starts."""
-    partition = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS)
+    """Kafka rows as messages. They count as delivered when published, however late they are read."""
+    partition = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS)
+    published = from_epoch_micros(F.unix_micros("timestamp"))
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
-        from_epoch_micros(F.unix_micros("timestamp")).alias("publish_time"),
-        _batch_time().alias("delivered_at"),
+        published.alias("publish_time"),
+        published.alias("delivered_at"),
         F.col("headers").cast(ATTRS_TYPE).alias("attrs"),
         F.coalesce("value", F.lit(b"")).alias("payload"),
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, *kept: str) -> DataFrame:
+    """Messages as Kafka rows, along with any `kept` columns, such as a chosen partition."""
     return messages.select(
+        *kept,
         F.col("payload").alias("value"),
         F.col("attrs").cast("array<struct<key: string, value: binary>>").alias("headers"),
     )
