@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.session import default_settings
+from adweir.sources.replay import Replay
 from adweir.storage.location import AnyPath, Location
 from adweir.storage.tables import LoadId, UpsertTable
 
@@ -54,6 +55,13 @@ def run_streams(spark: SparkSession, start: Callable[[], Sequence[StreamingQuery
                 query.stop()
 
 
+def await_processed(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that its sources hold now."""
+    # The first wait may be ended by a poll that began before the latest input came.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 class StreamJob(ABC):
     """A stream transformed by `prepare` and written, a micro-batch at a time, by `process`.
 
@@ -87,10 +95,14 @@ class StreamJob(ABC):
         """Process what the stream holds now, then stop."""
         run_streams(self.spark, lambda: [self.start(stream)])
 
-    def follow(self, replay: Iterable[DataFrame]) -> None:
-        """Catch up after each release of a `replay_in_order`."""
-        for stream in replay:
-            self.catch_up(stream)
+    def follow(self, replay: Replay) -> None:
+        """Process a replay slice by slice, in one query that runs until the last is done."""
+        query = self.start(replay.stream(self.spark), poll_seconds=0)
+        try:
+            for _ in replay:
+                await_processed(query)
+        finally:
+            query.stop()
 
     def _state_table(self, schema: str) -> UpsertTable:
         return UpsertTable.open_or_create(self.spark, self.checkpoint / "state", schema)

@@ -2,146 +2,197 @@
 
 The terms are those of Akidau et al., PVLDB 8(12), 2015: a pane is one firing of a window, and holds
 only the rows since the firing before it.
+
+Each firing depends on the one before it, but only through the instants at which anything arrived.
+These are folded into a bitmap of bounded size per window, from which its few firings are found.
+The rows are then counted where they lie, so a hot tag's rows never meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweir.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, seconds
+from adweir.functions.times import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    floor_time,
+    from_epoch_micros,
+    seconds,
+)
 from adweir.operators.counts import WINDOW_SECONDS, window_end
 from adweir.operators.json_records import tag_messages
+from adweir.operators.lookup import join_lookup
 from adweir.session import cached
+from adweir.storage.catalog import Sink
 from adweir.storage.location import AnyPath
-from adweir.storage.tables import AppendTable, LoadId
+from adweir.storage.tables import LoadId
 from adweir.streaming.base import StreamJob
 
 PANE_SCHEMA = (
     "SiteTag string, window_start timestamp_ntz, pane_index bigint, pane_timing string, "
     "TagCount bigint, fired_at timestamp_ntz"
 )
-
-# Times are epoch microseconds. A pane without a timing is still open; `due` is when it fires.
-_PANE = (
-    "SiteTag string, end bigint, pane_index bigint, pane_timing string, TagCount bigint, due bigint"
-)
-_PANE_ARROW = pa.schema(
-    {
-        "SiteTag": pa.string(),
-        "end": pa.int64(),
-        "pane_index": pa.int64(),
-        "pane_timing": pa.string(),
-        "TagCount": pa.int64(),
-        "due": pa.int64(),
-    }
-)
-_ROWS_PER_ARROW_BATCH = 10_000
+# A row without a tag is not counted, but shows how far its feed has come.
+ARRIVAL_SCHEMA = "feed string, SiteTag string, event_time timestamp_ntz, delivered_at timestamp_ntz"
+
+# Times are epoch microseconds. A row with `at` is an arrival that waits for the clock. Any other is
+# the open pane of a window, which fires when it is `due`.
+_STATE = "SiteTag string, end bigint, at bigint, pane_index bigint, TagCount bigint, due bigint"
+_WINDOW = ["SiteTag", "end"]
+_SPAN_MICROS = 64
+
+# The firings of a window: a delay after the first instant that the firing before has not taken.
+_FIRINGS = """
+aggregate(spans, array_compact(array(due)), (dues, span) -> transform(
+    array(CASE WHEN size(dues) = 0 OR element_at(dues, -1) <= span.start THEN span.instants
+               WHEN element_at(dues, -1) >= span.start + 64 THEN 0L
+               ELSE span.instants & shiftleft(-1L, int(element_at(dues, -1) - span.start)) END),
+    unfired -> if(unfired = 0, dues, array_append(dues, span.start + {delay} + if(
+        shiftleft(unfired, 1) = 0, 63, bit_count(~unfired & (unfired - 1)))))
+)[0])
+"""
 
 
-class DeltaPanes(StreamJob):
-    """Appends EARLY and ON_TIME panes per tag and window, with `delivered_at` as the clock.
+class FeedPanes(StreamJob):
+    """Appends EARLY and ON_TIME panes per tag and window, from a stream of `ARRIVAL_SCHEMA`.
 
-    The earliest unfired delivery sets a firing `delay_seconds` later. Deliveries at or after their
-    window's end are dropped. The state is one open pane per open window, and the panes do not
-    depend on how an ordered stream is cut into batches. On a live topic, use `with_heartbeat`.
+    The earliest unfired arrival sets a firing `delay_seconds` later. Arrivals at or after their
+    window's end are dropped. The clock is the `delivered_at` that all of `feeds` have reached, and
+    rows that are ahead of it wait. So the panes do not depend on how the feeds interleave or are
+    cut into batches, as long as each is in order. The clock never runs backwards: a straggler
+    arrives when it is seen.
     """
 
     def __init__(
         self,
-        panes: AppendTable,
+        panes: Sink,
         checkpoint: AnyPath,
+        feeds: Sequence[str] = (),
         *,
         window_seconds: int = WINDOW_SECONDS,
         delay_seconds: float = 1,
     ) -> None:
         super().__init__(panes.spark, checkpoint)
         self.panes = panes
+        self.feeds = feeds
         self.window_seconds = window_seconds
-        self.delay = round(delay_seconds * MICROS_PER_SECOND)
-        self.open_panes = self._state_table(_PANE)
+        self.delay = max(round(delay_seconds * MICROS_PER_SECOND), _SPAN_MICROS)
+        self.state = self._state_table(_STATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tag_messages(stream).select(
+        return stream.select(
+            "feed",
             "SiteTag",
-            epoch_micros(window_end(F.col("publish_time"), self.window_seconds)).alias("end"),
-            epoch_micros(F.col("delivered_at")).alias("at"),
+            epoch_micros(window_end(F.col("event_time"), self.window_seconds)).alias("end"),
+            epoch_micros(F.coalesce("delivered_at", "event_time")).alias("at"),
         )
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
-        if self.open_panes.has_load(load):
+        if self.state.has_load(load):
             return
-        # The clock never runs backwards: a straggler arrives when it is seen.
-        before = F.lit(self.open_panes.marks.get("clock"))
-        with cached(batch.withColumn("at", F.greatest("at", before))) as deliveries:
-            clock = deliveries.agg(F.max("at")).first()[0]
-            if clock is not None:
-                self._fire(load, clock, deliveries)
+        with cached(batch):
+            reached = self.state.marks.get("reached", {})
+            for feed, latest in batch.groupBy("feed").agg(F.max("at")).collect():
+                reached = reached | {feed: max(latest, reached.get(feed, latest))}
+            times = [reached.get(feed) for feed in self.feeds or reached]
+            clock = None if None in times else min(times, default=None)
+            self._fire(load, batch.drop("feed"), clock, reached)
 
     def drain(self) -> None:
         """Let the clock run on until every open window has ended, as at the end of the input."""
-        last_end = self.open_panes.read().agg(F.max("end")).first()[0]
+        state = self.state.read()
+        last_end = state.agg(F.max("end")).first()[0]
         if last_end is not None:
-            self._fire(self.open_panes.next_load("drain"), last_end)
-
-    def _fire(self, load: LoadId, clock: int, deliveries: DataFrame | None = None) -> None:
-        steps = self.open_panes.read().withColumn("at", F.lit(None).cast("bigint"))
-        if deliveries is not None:
-            # Adding up per instant first bounds a hot tag's window by its length, not its traffic.
-            in_time = deliveries.where(F.col("SiteTag").isNotNull() & (F.col("at") < F.col("end")))
-            instants = in_time.groupBy("SiteTag", "end", "at").agg(F.count("*").alias("TagCount"))
-            steps = steps.unionByName(instants, allowMissingColumns=True)
-        ordered = (
-            steps.select("SiteTag", "end", "at", "TagCount", "pane_index", "due")
-            .repartition("SiteTag", "end")
-            .sortWithinPartitions("end", "SiteTag", F.asc_nulls_first("at"))
+            nothing = state.select(*_WINDOW, "at").limit(0)
+            self._fire(self.state.next_load("drain"), nothing, last_end, self.state.marks["reached"])
+
+    def unfired(self) -> int:
+        """How many rows have been taken in but are in no pane yet."""
+        return self.state.read().agg(F.sum(F.coalesce("TagCount", F.lit(1)))).first()[0] or 0
+
+    def _fire(self, load: LoadId, batch: DataFrame, clock: int | None, reached: dict) -> None:
+        state, before = self.state.read(), self.state.marks.get("clock")
+        clock = max((time for time in (clock, before) if time is not None), default=None)
+        arrivals = (
+            batch.withColumn("at", F.greatest("at", F.lit(before)))
+            .where("SiteTag IS NOT NULL AND at < end")
+            .union(state.select(*batch.columns).where("at IS NOT NULL"))
+        )
+        is_due = F.coalesce(F.col("at") <= F.lit(clock), F.lit(False))
+        with cached(find_firings(arrivals.where(is_due), state, self.delay)) as windows:
+            with cached(count_panes(arrivals.where(is_due), windows, clock)) as panes:
+                self.panes.append(self._described(panes.where("pane_timing IS NOT NULL")), load)
+                still_open = panes.where("pane_timing IS NULL")
+                kept = still_open.unionByName(arrivals.where(~is_due), allowMissingColumns=True)
+                self.state.replace(kept, load, marks={"clock": clock, "reached": reached})
+
+    def _described(self, fired: DataFrame) -> DataFrame:
+        end, fired_at = from_epoch_micros(F.col("end")), from_epoch_micros(F.least("due", "end"))
+        return fired.withColumns(
+            {
+                "window_start": end - seconds(self.window_seconds),
+                "window_end": end,
+                "fired_at": fired_at,
+                "LastUpdatedTimestamp": floor_time(fired_at, 1),
+            }
+        )
+
+
+class DeltaPanes(FeedPanes):
+    """The panes of one stream of messages. On a live topic, use `with_heartbeat`."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        arrivals = {"feed": F.lit("messages"), "event_time": F.col("publish_time")}
+        return super().prepare(tag_messages(stream).withColumns(arrivals))
+
+
+def find_firings(arrivals: DataFrame, state: DataFrame, delay: int) -> DataFrame:
+    """Per window: the index and count of its saved open pane, and the `dues` from that one on."""
+    offset = F.pmod("at", F.lit(_SPAN_MICROS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
+    spans = arrivals.groupBy(*_WINDOW, (F.col("at") - offset).alias("start")).agg(
+        F.bit_or(bit).alias("instants")
+    )
+    span = F.when(F.col("start").isNotNull(), F.struct("start", "instants"))
+    return (
+        spans.unionByName(state.where("at IS NULL"), allowMissingColumns=True)
+        .groupBy(*_WINDOW)
+        .agg(
+            F.sort_array(F.collect_list(span)).alias("spans"),
+            F.max("due").alias("due"),
+            F.zeroifnull(F.max("pane_index")).alias("first_index"),
+            F.zeroifnull(F.max("TagCount")).alias("unfired"),
         )
-        with cached(ordered.mapInArrow(partial(_cut_batches, clock, self.delay), _PANE)) as panes:
-            fired = panes.where(F.col("pane_timing").isNotNull()).withColumns(
-                {
-                    "window_start": from_epoch_micros(F.col("end")) - seconds(self.window_seconds),
-                    "fired_at": from_epoch_micros(F.col("due")),
-                }
-            )
-            self.panes.append(fired, load)
-            still_open = panes.where(F.col("pane_timing").isNull())
-            self.open_panes.replace(still_open, load, marks={"clock": clock})
-
-
-def _cut_batches(
-    clock: int, delay: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Walk a sorted partition once, as each firing depends on the one before it."""
-    steps = (step for batch in batches for step in zip(*batch.to_pydict().values()))
-    panes = (
-        (tag, end, *pane)
-        for (tag, end), window in groupby(steps, itemgetter(0, 1))
-        for pane in _cut_window(window, end, clock, delay)
+        .withColumn("dues", F.expr(_FIRINGS.format(delay=delay)))
+        .drop("spans", "due")
+    )
+
+
+def count_panes(arrivals: DataFrame, windows: DataFrame, clock: int | None) -> DataFrame:
+    """The panes of `windows` up to `clock`. A window's last has no timing while it stays open."""
+
+    def firings_by(time: Column) -> Column:
+        return F.size(F.filter("dues", lambda due: due <= time))
+
+    def pane(step: Column, count: Column) -> list[Column]:
+        timing = F.when(step < last_step, "EARLY").when(F.col("end") <= F.lit(clock), "ON_TIME")
+        return [
+            *_WINDOW,
+            (F.col("first_index") + step).alias("pane_index"),
+            timing.alias("pane_timing"),
+            F.get("dues", step).alias("due"),
+            count.alias("TagCount"),
+        ]
+
+    last_step = firings_by(F.least(F.lit(clock), F.col("end") - 1))
+    saved, last = pane(F.lit(0), F.col("unfired")), pane(last_step, F.lit(0))
+    return (
+        join_lookup(arrivals, windows, _WINDOW)
+        .select(pane(firings_by(F.col("at")), F.lit(1)))
+        .union(windows.select(F.inline(F.array(F.struct(saved), F.struct(last)))))
+        .groupBy(*_WINDOW, "pane_index", "pane_timing", "due")
+        .agg(F.sum("TagCount").alias("TagCount"))
     )
-    for chunk in batched(panes, _ROWS_PER_ARROW_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=_PANE_ARROW)
-
-
-def _cut_window(steps: Iterable[tuple], end: int, clock: int, delay: int) -> Iterator[tuple]:
-    """The panes of one window, from its saved open pane, if any, and its instants in order."""
-    index, unfired, due = 0, 0, None
-    for _, _, at, count, saved_index, saved_due in steps:
-        if at is None:
-            index, unfired, due = saved_index, count, saved_due
-            continue
-        if unfired and due <= at:
-            yield index, "EARLY", unfired, due
-            index, unfired = index + 1, 0
-        if not unfired:
-            due = at + delay
-        unfired += count
-    if unfired and due <= clock and due < end:
-        yield index, "EARLY", unfired, due
-        index, unfired = index + 1, 0
-    yield (index, "ON_TIME", unfired, end) if end <= clock else (index, None, unfired, due)

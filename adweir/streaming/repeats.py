@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweir.operators.json_records import tag_messages
 from adweir.operators.lookup import join_lookup
-from adweir.session import cached, default_settings
+from adweir.session import cached, default_settings, task_slots
 from adweir.storage.file_drop import drop_files
 from adweir.storage.location import AnyPath, Location
 from adweir.storage.tables import AppendTable, LoadId
@@ -61,8 +61,8 @@ class DistinctMessageCounts(WindowCounts):
             super().process(batch, load)
 
     def start(self, stream: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-        # Unless the session says how many, the first start fixes one state store per core.
-        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # Unless the session says how many, the first start fixes one state store per task slot.
+        stores = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
         with default_settings(self.spark, _STATE_ON_DISK | stores):
             return super().start(stream, poll_seconds)
 

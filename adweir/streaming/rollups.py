@@ -1,12 +1,14 @@
 """Aggregates that accept rows however late they come, kept current in a table.
 
-Each micro-batch is reduced to one row per key and merged into only those partitions of the table
-that it touches. Old windows therefore cost disk space but no memory and no work.
+Each micro-batch is reduced to one row per key and stored beside the earlier summaries, which are
+folded as they pile up and on reading. Old windows therefore cost disk space but no memory, and a
+batch costs the same whether it is in order or touches all of them.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,7 @@ from adweir.streaming.base import StreamJob
 class Rollup(StreamJob):
     """Folds a stream into `table`, which must have been created with this class's `schema`.
 
-    A touched partition is rewritten whole, so a busier stream wants a shorter `partition_seconds`.
-    It must stay the same for the life of a table.
+    `partition_seconds` must stay the same for the life of a table.
     """
 
     schema: str
@@ -49,15 +50,14 @@ class Rollup(StreamJob):
         return span_number(F.col(self.time_key), self.partition_seconds)
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
-        self._upsert(self.summarize(batch), load)
-
-    def _upsert(self, summaries: DataFrame, load: LoadId) -> None:
-        self.table.upsert(
-            summaries,
-            load,
-            partition=self.partition(),
-            merge=lambda stored, changes: self.combine(stored.unionByName(changes)),
-        )
+        self._add(self.summarize(batch), load)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current row of each key."""
+        return self.table.read(partitions, self.combine).select(*self.table.schema.names)
+
+    def _add(self, summaries: DataFrame, load: LoadId) -> None:
+        self.table.add(summaries, load, partition=self.partition(), combine=self.combine)
 
 
 class WindowCounts(Rollup):
@@ -122,7 +122,7 @@ class TopTags(WindowCounts):
     def process(self, batch: DataFrame, load: LoadId) -> None:
         super().process(batch, load)
         revised = self.table.latest_partitions
-        ranked = top_tags(self.table.read(revised), self.places)
+        ranked = top_tags(self.read(revised), self.places)
         self.leaders.replace(ranked, load, partition=self.partition(), only=revised)
 
 
@@ -152,7 +152,7 @@ class TagTotals(Rollup):
         totals = count_log.groupBy(F.col("site_tag").alias("SiteTag")).agg(
             F.sum("tag_count").alias("TagCount")
         )
-        self._upsert(totals.to(self.table.schema), LoadId("count-log"))
+        self._add(totals.to(self.table.schema), LoadId("count-log"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tagged_deliveries(stream).select("SiteTag", "publish_time")
@@ -198,7 +198,7 @@ class WindowRevenue(Rollup):
     def metrics(self) -> DataFrame:
         """The stored sums with their `revenue_per_thousand`."""
         rate = per_thousand(F.col("Revenue"), F.col("Impressions"))
-        return self.table.read().withColumn("revenue_per_thousand", rate)
+        return self.read().withColumn("revenue_per_thousand", rate)
 
 
 class CurrentVersions(Rollup):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adweir.functions.times import HOUR_SECONDS, seconds, span_number
 from adweir.operators.json_records import tagged_deliveries
-from adweir.session import cached
 from adweir.storage.location import AnyPath
 from adweir.storage.tables import LoadId, UpsertTable
 from adweir.streaming.base import StreamJob
@@ -20,8 +19,8 @@ SESSION_SCHEMA = (
 class TagSessions(StreamJob):
     """Keeps `sessions` current. A gap of more than `gap_seconds` in publish time starts a new one.
 
-    Sessions are stored by the hour in which they end. A batch can only change those that end no
-    more than one gap before its oldest message, so all earlier hours are left alone.
+    Each batch stores its own sessions by the hour in which they end. Those that belong together are
+    joined as they pile up, and by `read`.
     """
 
     def __init__(self, sessions: UpsertTable, checkpoint: AnyPath, gap_seconds: int = 30) -> None:
@@ -33,20 +32,16 @@ class TagSessions(StreamJob):
         return tagged_deliveries(stream).select("SiteTag", "publish_time")
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
-        if self.sessions.has_load(load):
-            return
-        with cached(_pieces(batch, self.gap_seconds)) as pieces:
-            reach = F.min("session_start") - seconds(self.gap_seconds)
-            first_hour = pieces.agg(span_number(reach, HOUR_SECONDS)).first()[0]
-            if first_hour is None:
-                return
-            hours = [hour for hour in self.sessions.partitions if hour >= first_hour]
-            self.sessions.replace(
-                merge_sessions(self.sessions.read(hours).unionByName(pieces), self.gap_seconds),
-                load,
-                partition=span_number(F.col("session_end"), HOUR_SECONDS),
-                only=hours,
-            )
+        hour = span_number(F.col("session_end"), HOUR_SECONDS)
+        found = self._merge(_pieces(batch, self.gap_seconds))
+        self.sessions.add(found, load, partition=hour, combine=self._merge)
+
+    def read(self) -> DataFrame:
+        """The sessions as they stand, joined across batches and hours."""
+        return self._merge(self.sessions.read(combine=lambda parts: parts))
+
+    def _merge(self, pieces: DataFrame) -> DataFrame:
+        return merge_sessions(pieces, self.gap_seconds)
 
 
 def merge_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -6,19 +6,22 @@ from functools import partial
 from operator import itemgetter
 from time import monotonic
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from adweir.errors import ConfigError
+from adweir.functions.times import run_clock, seconds
 from adweir.operators.counts import count_by_window
 from adweir.operators.json_records import tagged_deliveries
 from adweir.plans import sql
 from adweir.session import run_together
 from adweir.sources.base import ParquetSource
 from adweir.sources.files import WatchedFolder
-from adweir.sources.replay import replay_in_order
+from adweir.sources.replay import Replay
 from adweir.sources.topics import with_heartbeat
 from adweir.storage.location import Location
-from adweir.storage.tables import AppendTable, UpsertTable
+from adweir.storage.tables import AppendTable, LoadId, UpsertTable
 from adweir.streaming import alerts, panes, repeats, rollups, sessions, watermark
 from adweir.streaming.heavy_hitters import HeavyHitters
 from tests import awkward_tables
@@ -31,6 +34,7 @@ from tests.support import (
     crash_before,
     file_row,
     message,
+    physical_plan,
     values,
 )
 
@@ -74,7 +78,7 @@ def test_panes_fire_as_the_clock_advances(inbox, saved, new_table):
     assert len(step(tag("a", 5, delivered=6))) == 3
 
 
-def test_panes_of_a_hot_window_span_many_arrow_batches(inbox, saved, new_table):
+def test_panes_of_a_hot_window_are_cut_to_the_microsecond(inbox, saved, new_table):
     chance = random.Random(1)
     deliveries = [tag("hot", chance.randrange(29_000_000) / 1e6) for _ in range(25_000)]
     deliveries.sort(key=itemgetter("delivered_at"))
@@ -86,6 +90,30 @@ def test_panes_of_a_hot_window_span_many_arrow_batches(inbox, saved, new_table):
     assert_same_rows(job.panes.read(), slow.panes(deliveries))
 
 
+def test_a_hot_window_is_counted_by_every_task_that_holds_its_rows(spark):
+    arrivals = spark.range(0, 64_000, 1, 8).selectExpr("'hot' SiteTag", "64000L end", "id at")
+    state = spark.createDataFrame([], panes._STATE)
+    windows = panes.find_firings(arrivals, state, delay=10_047)
+    counted = panes.count_panes(arrivals, windows, clock=64_000)
+    assert values(counted, "pane_index", "TagCount") == list(enumerate([10_047] * 6 + [3_718]))
+    # The arrivals are joined and added up where they lie, before anything is shuffled.
+    plan = physical_plan(counted)
+    stage = plan[plan.index("partial_sum") : plan.index("Range")]
+    assert "BroadcastHashJoin" in stage and "Exchange" not in stage and "Arrow" not in plan
+
+
+def test_rows_written_follow_the_batches_and_not_the_table(spark, saved, new_table):
+    job = rollups.WindowCounts(new_table(UpsertTable, rollups.WindowCounts.schema), saved)
+    time = run_clock(at(0)) + F.col("id") % 2 * seconds(3600)
+    for number in range(20):
+        tags = spark.range(100 * number, 100 * number + 100).withColumn("publish_time", time)
+        job.process(tags.withColumn("SiteTag", F.col("id").cast("string")), LoadId("job", number))
+    written = sum(pq.read_metadata(file).num_rows for file in saved.parent.rglob("*.parquet"))
+    assert values(job.read(), "TagCount") == [1] * 2_000 and written < 3 * 2_000
+    with pytest.raises(ConfigError, match="partial"):
+        job.table.read()
+
+
 def test_a_heartbeat_fires_panes_on_an_idle_topic(inbox, saved, new_table):
     job = panes.DeltaPanes(new_table(AppendTable, panes.PANE_SCHEMA), saved)
     query = job.start(with_heartbeat(inbox.add(tag("a"))), poll_seconds=1)
@@ -108,7 +136,9 @@ def test_many_small_batches_give_what_one_pass_gives(spark, tmp_path, new_table)
     counts = new_table(AppendTable, watermark.TIMED_COUNT_SCHEMA)
     counted = watermark.WatermarkCounts(counts, tmp_path / "counts")
     source = ParquetSource(f"{log.folder}/bus_messages.parquet")
-    for stream in replay_in_order(source, "delivered_at", Location(spark, tmp_path / "replay"), 7):
+    replay = Replay(source, "delivered_at", Location(spark, tmp_path / "replay"), 7)
+    stream = replay.stream(spark)
+    for _ in replay:
         run_together(spark, (partial(job.catch_up, stream) for job in (fired, quiet, counted)))
     fired.drain()
 
@@ -165,15 +195,17 @@ def test_redeliveries_are_recognized_after_a_batch_is_repeated(inbox, saved, new
         commit.unlink()
     step(tag("again", 0, 10**6, message_id=1), tag("mended", 0, 10**6, message_id=2))
     step(tag("first", 0, 10**7, message_id=3))
-    assert values(counts.read(), "SiteTag", "TagCount") == [("first", 2)]
+    totals = repeats.DistinctMessageCounts(counts, saved).read()
+    assert values(totals, "SiteTag", "TagCount") == [("first", 2)]
 
 
 def test_a_late_message_joins_sessions_across_hours(inbox, saved, new_table):
     table = new_table(UpsertTable, sessions.SESSION_SCHEMA)
 
     def step(*times):
-        sessions.TagSessions(table, saved).catch_up(inbox.add(*(tag("a", time) for time in times)))
-        return values(table.read(), "session_start", "session_end", "TagCount")
+        job = sessions.TagSessions(table, saved)
+        job.catch_up(inbox.add(*(tag("a", time) for time in times)))
+        return values(job.read(), "session_start", "session_end", "TagCount")
 
     old = (at(-5000), at(-5000), 1)
     assert step(-5000, 3580, 3640) == [old, (at(3580), at(3580), 1), (at(3640), at(3640), 1)]
