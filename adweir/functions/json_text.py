@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adweir.functions.binding import bind
+from adweir.functions.detectors import replace_matches
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -19,6 +22,21 @@ _UNSTABLE_MEMBER = rf":\s*+(?=[-0-9])(?!{_STABLE_NUMBER})"
 # A string or bare word, with its colon if it is a key; or any other single character.
 _LENIENT_TOKEN = rf"(?s)(?:{_STRING}|{_SINGLE_QUOTED}|[A-Za-z0-9_]++)(?:[ \t\r\n]*+:)?|."
 
+# The parser refuses numerals of 1,000 digits, 1,000 levels of nesting, and keys and strings longer
+# than these.
+_SHORTEST_OVER_LIMITS = 1_000
+_LEVELS_PER_LAYER = 900
+_LONGEST_KEY = 50_000
+_LONGEST_STRING = 20_000_000
+_LONG_NUMERAL = r"[-+.0-9eE]{1000}"
+_NEXT_LONG_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_LONG_NUMERAL})[-+.0-9eE]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
+_STRING_OR_KEY = rf"(?s){_STRING}?(?:[ \t\r\n]*+:)?"
+_VALID_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING}?)*+[\[\]{{}}]?'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def utf8_text(payload: Column) -> Column:
     """Read bytes as UTF-8, with U+FFFD for those that are not."""
@@ -36,8 +54,30 @@ def keep_numbers_as_written(text: Column) -> Column:
 
 def parse_sealed(text: Column) -> Column:
     """Parse `[text, seal]`, the seal being the text's own hash; see `unseal`."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    values = F.concat(text, F.lit(","), F.xxhash64(text).cast("string"))
+    is_long = F.octet_length(text) >= _SHORTEST_OVER_LIMITS
+    values = F.when(is_long, _within_parser_limits(values)).otherwise(values)
+    return F.try_parse_json(F.concat(F.lit("["), values, F.lit("]")))
+
+
+def parse_elements(text: Column) -> Column:
+    """The elements of `text` if it is exactly one JSON array without repeated keys, else null.
+
+    Each becomes a variant of its own, so the array may be far larger than a variant can be.
+    """
+
+    def attempt(values: Column) -> Column:
+        sealed = F.concat(F.lit("["), values, F.lit("]]"))
+        return bind(F.from_json(sealed, "array<array<variant>>", _STRICT), elements_if_intact)
+
+    def elements_if_intact(parsed: Column) -> Column:
+        intact = F.get(F.get(parsed, 1), 0).try_cast("bigint") == F.xxhash64(text)
+        json_null = F.parse_json(F.lit("null"))
+        return F.when(intact, F.transform(parsed[0], lambda value: F.coalesce(value, json_null)))
+
+    values = F.concat(text, F.lit(",["), F.xxhash64(text).cast("string"))
+    is_long = F.octet_length(text) >= _SHORTEST_OVER_LIMITS
+    return F.coalesce(attempt(values), F.when(is_long, attempt(_within_parser_limits(values))))
 
 
 def unseal(sealed: Column, text: Column) -> Column:
@@ -95,6 +135,55 @@ def last_members(value: Column, names: Sequence[str]) -> Column:
     return F.when(entries.isNotNull(), members).otherwise(value)
 
 
+def _within_parser_limits(values: Column) -> Column:
+    """Rewrite JSON values that the parser would refuse for their size alone.
+
+    What is valid stays valid and what is invalid stays invalid. Very long numerals are quoted, very
+    long keys hashed, and strings of over 20 MB become `[]`, which no field accepts.
+    """
+
+    def shortened(token: Column) -> Column:
+        is_key = token.endswith(":")
+        limit = F.when(is_key, _LONGEST_KEY).otherwise(_LONGEST_STRING)
+        hashed = F.concat(F.lit('"'), F.sha2(F.rtrim(token, F.lit(": \t\r\n")), 256), F.lit('":'))
+        is_too_long = (F.octet_length(token) > limit) & token.rlike(_VALID_STRING)
+        return F.when(is_too_long, F.when(is_key, hashed).otherwise("[]")).otherwise(token)
+
+    quoted = F.regexp_replace(values, _NEXT_LONG_NUMBER, '$1"$2"')
+    shallow = bind(quoted, lambda text: replace_matches(text, _STRING_OR_KEY, shortened))
+    return bind(F.regexp_extract_all(shallow, F.lit(_UP_TO_BRACKET), 0), _lift_deep_values)
+
+
+def _lift_deep_values(stretches: Column) -> Column:
+    """Join stretches of text that each end in a bracket, with deeply nested values cut out.
+
+    `[]` takes the place of such a value, which follows at the end to be checked like any other.
+    """
+
+    def part(depth: Column, place: Column, *texts: Column) -> Column:
+        layer = F.floor(depth / _LEVELS_PER_LAYER).alias("layer")
+        return F.struct(layer, place.alias("place"), F.concat_ws("", *texts).alias("text"))
+
+    def opening(stretch: Column, opened: Column) -> Column:
+        text, at = stretch["text"], stretch["at"]
+        depth = 2 * opened - at
+        is_cut = (depth + 1) % _LEVELS_PER_LAYER == 0
+        outside = part(depth, 2 * at, F.left(text, F.length(text) - 1), F.when(is_cut, "[]"))
+        inside = part(depth + 1, 2 * at + 1, F.when(is_cut, ","), F.right(text, F.lit(1)))
+        return F.array(outside, inside)
+
+    def closing(stretch: Column, closed: Column) -> Column:
+        return part(stretch["at"] - 2 * closed, 2 * stretch["at"], stretch["text"])
+
+    def opens(stretch: Column) -> Column:
+        return F.right(stretch["text"], F.lit(1)).isin("[", "{")
+
+    numbered = F.transform(stretches, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+    openings = F.flatten(F.transform(F.filter(numbered, opens), opening))
+    closings = F.transform(F.filter(numbered, lambda stretch: ~opens(stretch)), closing)
+    return F.array_join(F.sort_array(F.concat(openings, closings))["text"], "")
+
+
 def _string_body(token: Column) -> Column:
     """What goes between double quotes to spell a bare word or a string in either kind of quotes."""
     inner = token.substr(F.lit(2), F.length(token) - 2)

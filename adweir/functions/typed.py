@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adweir.functions.times import from_epoch_micros
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _PLAIN_NUMERAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -49,6 +52,25 @@ def as_type(text: Column, type_name: str) -> Column:
     return text if type_name == "STRING" else readers[type_name](text)
 
 
+def always_fits(kind: T.DataType, type_name: str) -> bool:
+    """Whether every value of a Spark type can be cast to a field list type without loss."""
+    if type_name == "NUMERIC" and isinstance(kind, T.DecimalType):
+        return kind.scale <= 9 and kind.precision - kind.scale <= 29
+    if type_name == "TIMESTAMP":
+        return isinstance(kind, T.TimestampNTZType | T.DateType)
+    return type_name == "STRING" or isinstance(kind, T.IntegralType)
+
+
+def as_text(value: Column, kind: T.DataType) -> Column:
+    """A typed value as `as_type` would read it: whole numbers in plain digits, times in UTC."""
+    if isinstance(kind, T.TimestampType):
+        return from_epoch_micros(F.unix_micros(value)).cast("string")
+    if isinstance(kind, T.FractionalType):
+        whole = value.try_cast("bigint")
+        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+    return value.cast("string")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that look-alikes such as the Kelvin sign stay different."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adweir.errors import ConfigError
 from adweir.functions.delimited import (
     after_first_line,
     csv_cells,
@@ -24,8 +23,16 @@ from adweir.functions.delimited import (
     text_lines,
     without_byte_order_mark,
 )
-from adweir.functions.json_text import lenient_to_strict, utf8_text
+from adweir.functions.json_text import (
+    keep_numbers_as_written,
+    lenient_to_strict,
+    parse_elements,
+    parse_sealed,
+    unseal,
+    utf8_text,
+)
 from adweir.functions.times import run_clock
+from adweir.functions.typed import always_fits, as_text
 from adweir.operators.json_records import (
     conform_objects,
     conform_texts,
@@ -57,6 +64,8 @@ CSV_LAYOUT = (
     "Revenue",
     "Type",
 )
+# What some senders call a field in their headers.
+HEADER_ALIASES = {"Ad Unit": "SiteTag", "Rep": "Salesperson", "Rep No": "SalespersonId"}
 
 # `position` counts an input's records from 1, and is null where the input is judged as a whole.
 ORIGIN_COLUMNS = (
@@ -100,18 +109,20 @@ def explode_responses(
     text = utf8_text(F.col("body")) if text is None else text
     status = F.col("status_code")
     is_ok = status.between(200, 299)
-    parsed = parse_strict(
-        responses, F.when(is_ok, text), numbers_as_written=numbers_as_written
-    ).withColumn("_elements", F.col("parsed").try_cast("array<variant>"))
+    texts = responses.withColumn("_text", F.when(is_ok, text))
+    if numbers_as_written:
+        texts = texts.withColumn("_text", keep_numbers_as_written(F.col("_text")))
+    parsed = evaluate_once(texts, "_elements", parse_elements(F.col("_text")))
+    other = F.when(~F.col("_text").rlike(r"\A[ \t\r\n]*+\["), F.col("_text"))
     failure = (
         F.when(status.isNull(), "no_answer")
         .when(~is_ok, "http_error")
-        .when(F.col("parsed").isNull(), "malformed_json")
-        .when(F.col("_elements").isNull(), "not_array")
+        .when(F.col("_elements").isNotNull(), None)
+        .when(unseal(parse_sealed(other), other).isNull(), "malformed_json")
+        .otherwise("not_array")
     )
-    judged = parsed.withColumns(
-        {"failure": failure, "body": F.when(failure.isNotNull(), F.col("body").cast("string"))}
-    ).drop("parsed")
+    body = F.when(F.col("_elements").isNull(), F.col("body").cast("string"))
+    judged = parsed.withColumns({"failure": failure, "body": body}).drop("_text")
     return (
         judged.select("*", F.posexplode_outer("_elements").alias("position", "parsed"))
         .drop("_elements")
@@ -168,30 +179,10 @@ def decode_csv(
     fields: FieldList,
     layout: Sequence[str] = CSV_LAYOUT,
     charset: str = DEFAULT_CHARSET,
-    cell_of_field: Column | None = None,
 ) -> DataFrame:
-    """One record per CSV record, its cells bound to `layout` whatever the header says.
-
-    `cell_of_field` may give another order for each file, as an array of cell numbers from 0.
-    """
-    cell_numbers = range(len(layout)) if cell_of_field is None else cell_of_field
-    # Shifted cells are left unbound, or a name could land in a column that no template covers.
-    fits = F.size("cells") == len(layout)
-    texts = {name: F.when(fits, F.get("cells", cell_numbers[n])) for n, name in enumerate(layout)}
-    reason = (
-        F.when(F.col("position").isNull(), "damaged_file")
-        .when(~fits, "wrong_width")
-        .when(F.col("bad_field").isNotNull(), "bad_value")
-    )
-    return _as_records(
-        conform_texts(split_csv(files, charset), fields.without(*_SET_BY_LOADING), texts),
-        fields,
-        event_time=F.col("arrived_at"),
-        input_id=F.col("file_id"),
-        input_name=F.col("file_name"),
-        content=F.col("record").cast("binary"),
-        reason=reason,
-    )
+    """One record per CSV record, its cells bound to `layout` whatever the header says."""
+    places = {name: F.lit(place) for place, name in enumerate(layout)}
+    return _bind_cells(split_csv(files, charset), fields, places, F.lit(len(layout)))
 
 
 def decode_csv_by_header(
@@ -199,29 +190,40 @@ def decode_csv_by_header(
     fields: FieldList,
     layout: Sequence[str] = CSV_LAYOUT,
     charset: str = DEFAULT_CHARSET,
+    aliases: Mapping[str, str] = HEADER_ALIASES,
 ) -> DataFrame:
-    """Like `decode_csv`, but right about three kinds of file that it loads wrongly without error.
+    """Like `decode_csv`, but heeding each file's header and byte-order mark.
 
-    A header with the same names in another order is followed. A first line that names no field is
-    read as a record. A file that begins with a byte-order mark is read as UTF-8.
+    Columns are found by their names or `aliases`, in any order and case. The first of a name counts,
+    unknown ones are dropped and missing ones are null. If a header is as wide as `layout` and none
+    of its known names has moved, cells bind by position. So they do if the first line names no
+    field, and it is then read as a record. A file with a byte-order mark is read as UTF-8.
     """
-    if "records_before" in files.columns:
-        raise ConfigError("reading by header needs whole files, as a WatchedFolder gives them")
     content = F.col("file_bytes")
     as_utf8 = F.when(has_byte_order_mark(content), utf8_text(without_byte_order_mark(content)))
     texts = files.withColumn("_text", F.coalesce(as_utf8, F.decode(content, charset)))
 
     text, names = F.col("_text"), F.col("_names")
-    expected = F.lit([name.lower() for name in layout])
-    order = F.when(F.sort_array(names) == F.sort_array(expected), names).otherwise(expected)
-    headed = F.when(F.arrays_overlap(names, expected), text).otherwise(F.concat(F.lit("\n"), text))
-    mended = texts.withColumn("_names", header_names(text)).withColumns(
+    spellings = {name: name for name in {*layout, *fields.names}} | dict(aliases)
+    field_of = F.create_map(*(F.lit(x) for a, b in spellings.items() for x in (a.lower(), b)))
+    named = texts.withColumn("_names", F.transform(header_names(text), lambda n: field_of[n]))
+
+    usual = F.lit(list(layout))
+    has_header = F.exists(names, lambda name: name.isNotNull())
+    has_moved = F.array_contains(F.zip_with(names, usual, lambda a, b: a != b), True)
+    goes_by_name = has_header & ((F.size(names) != len(layout)) | has_moved)
+    # Every piece begins with its file's first line, which is a record in the first piece at most.
+    is_first = records_before(files) == 0
+    headed = F.when(~has_header & is_first, F.concat(F.lit("\n"), text)).otherwise(text)
+    mended = named.withColumns(
         {
             "file_bytes": headed.cast("binary"),
-            "_order": F.transform(expected, lambda name: F.array_position(order, name) - 1),
+            "records_before": records_before(files) + (~has_header & ~is_first).cast("int"),
+            "_order": F.when(goes_by_name, names).otherwise(usual),
         }
     )
-    return decode_csv(mended, fields, layout, "UTF-8", F.col("_order"))
+    places = {name: F.array_position("_order", name).cast("int") - 1 for name in fields.names}
+    return _bind_cells(split_csv(mended.drop("_text"), "UTF-8"), fields, places, F.size("_order"))
 
 
 def decode_database_rows(
@@ -232,15 +234,23 @@ def decode_database_rows(
     clock: datetime | None = None,
     column_of_field: Mapping[str, str] = COLUMN_OF_FIELD,
 ) -> DataFrame:
-    """One record per typed row, timed by the clock. Columns may go by either of their names."""
+    """One record per typed row, timed by the clock. Columns may go by either of their names.
+
+    A column whose type does not always fit its field is checked value by value, like text.
+    """
     renamed = rows.withColumnsRenamed({column: name for name, column in column_of_field.items()})
-    read = fields.without("SourceSystem", *_SET_BY_LOADING)
-    return _as_records(
-        renamed.to(read.struct.toNullable()),
-        fields,
-        SourceSystem=F.lit(label),
-        event_time=run_clock(clock),
-    )
+    kinds = {column.name.lower(): column.dataType for column in renamed.schema}
+    read = [f for f in fields.without("SourceSystem", *_SET_BY_LOADING) if f.name.lower() in kinds]
+    doubtful = FieldList(tuple(f for f in read if not always_fits(kinds[f.name.lower()], f.type)))
+    cells = renamed.select(F.struct("*").alias("_row"))
+    values = {field.name: F.col("_row")[field.name] for field in read}
+    if doubtful.names:
+        texts = {name: as_text(values.pop(name), kinds[name.lower()]) for name in doubtful.names}
+        cells = conform_texts(cells, doubtful, texts)
+        cells = cells.withColumn("reason", F.when(F.col("bad_field").isNotNull(), "bad_value"))
+    typed = {name: value.cast(fields.struct[name].dataType) for name, value in values.items()}
+    stamps = {"SourceSystem": F.lit(label), "event_time": run_clock(clock)}
+    return _as_records(cells, fields, **typed, **stamps)
 
 
 def lines_to_messages(files: DataFrame, charset: str = DEFAULT_CHARSET) -> DataFrame:
@@ -255,6 +265,28 @@ def lines_to_messages(files: DataFrame, charset: str = DEFAULT_CHARSET) -> DataF
     )
 
 
+def _bind_cells(
+    records: DataFrame, fields: FieldList, places: Mapping[str, Column], width: Column
+) -> DataFrame:
+    # Shifted cells are left unbound, or a name could land in a column that no template covers.
+    fits = F.size("cells") == width
+    texts = {name: F.when(fits, F.get("cells", place)) for name, place in places.items()}
+    reason = (
+        F.when(F.col("position").isNull(), "damaged_file")
+        .when(~fits, "wrong_width")
+        .when(F.col("bad_field").isNotNull(), "bad_value")
+    )
+    return _as_records(
+        conform_texts(records, fields.without(*_SET_BY_LOADING), texts),
+        fields,
+        event_time=F.col("arrived_at"),
+        input_id=F.col("file_id"),
+        input_name=F.col("file_name"),
+        content=F.col("record").cast("binary"),
+        reason=reason,
+    )
+
+
 def _json_reason() -> Column:
     return (
         F.when(F.col("parsed").isNull(), "malformed_json")

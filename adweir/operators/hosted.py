@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import random
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError, ServiceError
 from adweir.operators.requests import RequestCaps, transform_in_requests
@@ -15,6 +19,9 @@ from adweir.sources.http import Request, Transport, urllib_transport
 
 MAX_REQUEST_BYTES = 524_000
 
+# A timeout, too many requests, and the server errors that go away by themselves.
+_PASSING_FAILURES = (408, 429, 500, 502, 503, 504)
+
 
 @dataclass(frozen=True)
 class HostedTemplate:
@@ -31,17 +38,51 @@ class HostedTemplate:
     inspect_template: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Transport = urllib_transport
+    attempts: int = 6
+    backoff_seconds: float = 1
 
     def __post_init__(self) -> None:
         if not self.template:
             raise ConfigError("a hosted service needs the name of a stored template")
+        if self.attempts < 1:
+            raise ConfigError("a request needs at least one attempt")
         RequestCaps(self.batch_size, MAX_REQUEST_BYTES)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        caps = RequestCaps(self.batch_size, MAX_REQUEST_BYTES)
-        answered = transform_in_requests(rows, self.columns, lambda: _Client(self), caps)
+        caps = RequestCaps(self.batch_size, MAX_REQUEST_BYTES - len(self.request_body([])))
+        # A row takes its JSON array and a comma.
+        sent_bytes = F.octet_length(F.to_json(F.array(*self.columns))) + 1
+        connect = partial(_Client, self)
+        answered = transform_in_requests(rows, self.columns, connect, caps, sent_bytes)
         return answered.drop("row_bytes", "request_id")
 
+    def request_body(self, rows: Sequence[Sequence[str | None]]) -> bytes:
+        body = {
+            "template": self.template,
+            "inspect_template": self.inspect_template,
+            "headers": list(self.columns),
+            "rows": rows,
+        }
+        return json.dumps(body, ensure_ascii=False, separators=(",", ":")).encode()
+
+    def post(self, body: bytes) -> bytes:
+        """The service's answer, after as many `attempts` as its passing failures take."""
+        for attempt in range(self.attempts):
+            if attempt:
+                # The jitter keeps many tasks from coming back at the same moment.
+                time.sleep(self.backoff_seconds * 2**attempt * random.uniform(0.25, 0.75))
+            try:
+                response = self.transport(Request(self.url, self.headers, body=body))
+            except OSError:
+                response = None
+            if response and response.status not in _PASSING_FAILURES:
+                break
+        if response is None:
+            raise ServiceError("the service did not answer")
+        if not 200 <= response.status <= 299:
+            raise ServiceError(f"the service answered with status {response.status}")
+        return response.body
+
 
 @dataclass(frozen=True)
 class _Client:
@@ -49,17 +90,8 @@ class _Client:
 
     def transform(self, table: pa.Table) -> pa.Table:
         service, names = self.service, table.column_names
-        body = {
-            "template": service.template,
-            "inspect_template": service.inspect_template,
-            "headers": names,
-            "rows": list(zip(*table.to_pydict().values())),
-        }
-        content = json.dumps(body, ensure_ascii=False).encode()
-        response = service.transport(Request(service.url, service.headers, body=content))
-        if not 200 <= response.status <= 299:
-            raise ServiceError(f"the service answered with status {response.status}")
-        rows = json.loads(response.body)["rows"]
+        body = service.request_body(list(zip(*table.to_pydict().values())))
+        rows = json.loads(service.post(body))["rows"]
         if any(len(row) != len(names) for row in rows):
             raise ServiceError("the service answered with rows of another width")
         return pa.table({name: [row[index] for row in rows] for index, name in enumerate(names)})

@@ -14,21 +14,56 @@ NAME_LABEL = "[PERSON_NAME]"
 # Words that announce a name, and words that belong to a surname without being one.
 _TITLES = "Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra"
 _PARTICLES = ("bin", "da", "de", "del", "der", "di", "dos", "la", "le", "van", "von")
+# What one does to a person, greetings, and sign-offs: two capitalized words after these are a name.
+_CUES = (
+    "ask|asked|call|called|contact|email|met|phone|ping|remind|tell|told|(?:spoke|talked) (?:to|with)"
+    "|attn:?|cc:?|dear|hello|hi|regards,|sincerely,|thanks,"
+)
+# Capitalized words that are no part of a name: days, kinds of firm and team, and sentence openers.
+_NOT_NAMES = (
+    "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday|Today|Tomorrow|Yesterday"
+    "|Agency|Bank|Billing|Company|Corp|Department|Desk|Finance|GmbH|Group|Inc|Legal|Ltd|Marketing"
+    "|Media|Office|Operations|Sales|Services|Support|Team"
+    "|After|And|Ask|At|But|Call|Contact|Dear|For|From|Hello|Hi|If|In|No|On|Please|Tell|Thanks|The"
+    "|Then|To|When|With"
+)
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
 # A whole word that does not begin in lower case, and is not part of a label or a mail address.
 _PROPER_WORD = r"(?<![\p{L}\p{M}_])[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}]*+(?![_@])"
-_CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+_NOT_A_NAME = rf"(?i:{_NOT_NAMES}|{_TITLES})(?![\p{{L}}\p{{M}}])"
+_CAPITALIZED = (
+    rf"(?<![\p{{L}}\p{{M}}_])(?!{_NOT_A_NAME})"
+    r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+(?![_@\d])"
+)
 _INITIAL = r"(?:\p{Lu}\. ?|[dDO]['’])"
-_TITLED_NAME = rf"(?<!\p{{L}})((?:{_TITLES})\.? ){_INITIAL}*+{_CAPITALIZED}(?: {_CAPITALIZED})?"
+# Each of these has what announces a name as its first group, and the name as its second.
+_ANNOUNCED_NAMES = (
+    rf"(?<!\p{{L}})((?:{_TITLES})\.? )({_INITIAL}*+{_CAPITALIZED}(?: {_CAPITALIZED})?)",
+    rf"(?<!\p{{L}})((?i:{_CUES})\s++)((?:{_INITIAL}++|{_CAPITALIZED} ){_CAPITALIZED})"
+    rf"(?! {_NOT_A_NAME})",
+)
 _MENTION = r"(?<![^\s(])@\p{L}[\p{L}\p{M}\d_]*+(?:\.\p{L}[\p{L}\p{M}\d_]*+)*+"
-# Labels in a row, with the initials and particles between them, stand for one name.
+# Labels in a row, with the initials and particles between them and a capitalized word on either
+# side, stand for one name.
 _NAME_PART = rf"{_INITIAL}{{0,3}}\Q{NAME_LABEL}\E"
-_PARTICLE = f"(?:(?:{'|'.join(_PARTICLES)}) )"
-_FULL_NAME = rf"(?<!\p{{L}}){_NAME_PART}(?:[ -]{_PARTICLE}{{0,2}}{_NAME_PART})*+"
+_JOINT = f"[ -](?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}"
+_FULL_NAME = (
+    rf"(?<!\p{{L}})(?:{_CAPITALIZED}{_JOINT}(?!{_NAME_PART}{_JOINT}{_NAME_PART}))?"
+    rf"{_NAME_PART}(?:(?:{_JOINT}{_NAME_PART})++(?:-{_CAPITALIZED})?|{_JOINT}{_CAPITALIZED})?"
+)
 _NOT_PART_OF_NAME = r'<[^<>]*+>|"[^"]*+"|\([^()]*+\)|(?<!\S)[^\s@]*+@\S*+'
 
 
+def announced_names(rows: DataFrame, column: str) -> DataFrame:
+    """Each `name` that a title or cue gives away somewhere in `column`.
+
+    Added to a directory, such a name is also found in the texts where nothing announces it.
+    """
+    found = (F.regexp_extract_all(column, F.lit(pattern), 2) for pattern in _ANNOUNCED_NAMES)
+    return rows.select(F.explode(F.concat(*found)).alias("name"))
+
+
 def name_directory(people: DataFrame, column: str) -> DataFrame:
     """The distinct lower-case `word`s in people's names, without nicknames and mail addresses."""
     bare = F.regexp_replace(column, _NOT_PART_OF_NAME, " ")
@@ -39,9 +74,10 @@ def name_directory(people: DataFrame, column: str) -> DataFrame:
 def redact_names(rows: DataFrame, key: str, column: str, directory: DataFrame) -> DataFrame:
     """Replace each personal name in `column` by `NAME_LABEL`. `key` must be unique and not null.
 
-    A name is an @mention, whatever follows a title, or a run of directory words with its initials
-    and particles. A directory word in lower case is left alone, so that "Mark" goes and "mark"
-    stays. The directory is joined on, word by word, so it may be of any size.
+    A name is an @mention, whatever follows a title or a cue such as "call", or a run of directory
+    words with its initials, its particles and an adjoining capitalized word. A directory word in
+    lower case is left alone, so that "Mark" goes and "mark" stays. The directory is joined on, word
+    by word, so it may be of any size.
     """
     candidates = F.explode(F.array_distinct(_words(F.col(column), _PROPER_WORD)))
     words = rows.select(key, candidates.alias("word")).withColumn("word", F.lower("word"))
@@ -55,9 +91,9 @@ def redact_names(rows: DataFrame, key: str, column: str, directory: DataFrame) -
     def redact_listed(word: Column) -> Column:
         return F.when(F.array_contains("_listed", F.lower(word)), NAME_LABEL).otherwise(word)
 
-    by_context = F.regexp_replace(
-        F.regexp_replace(column, _MENTION, NAME_LABEL), _TITLED_NAME, f"$1{NAME_LABEL}"
-    )
+    by_context = F.regexp_replace(column, _MENTION, NAME_LABEL)
+    for pattern in _ANNOUNCED_NAMES:
+        by_context = F.regexp_replace(by_context, pattern, f"$1{NAME_LABEL}")
     text = F.col(column)
     by_directory = F.when(F.col("_listed").isNull(), text).otherwise(
         F.regexp_replace(replace_matches(text, _PROPER_WORD, redact_listed), _FULL_NAME, NAME_LABEL)

@@ -51,14 +51,16 @@ def transform_in_requests(
     columns: Sequence[str],
     connect: Callable[[], TableService],
     caps: RequestCaps,
+    row_bytes: Column | None = None,
 ) -> DataFrame:
     """Replace the text `columns` by a service's answers, adding `row_bytes` and `request_id`.
 
     Each task opens one connection and makes one call per request. The other columns never leave
-    Spark. A retried task calls again, and so does every action on the result.
+    Spark. A retried task calls again, and so does every action on the result. A row's size is
+    `row_bytes`, by default the bytes of its cells.
     """
     cell_bytes = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in columns)
-    sized = rows.withColumn("row_bytes", reduce(add, cell_bytes))
+    sized = rows.withColumn("row_bytes", reduce(add, cell_bytes) if row_bytes is None else row_bytes)
     schema = T.StructType([*sized.schema.toNullable(), T.StructField("request_id", T.StringType())])
     return sized.mapInArrow(partial(_call_service, list(columns), connect, caps), schema)
 

@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import suppress
+from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError
 from adweir.operators.components import connected_components
-from adweir.operators.decode import decode_messages
+from adweir.operators.decode import (
+    decode_database_rows,
+    decode_messages,
+    decode_responses,
+    explode_responses,
+)
 from adweir.operators.deidentify import InspectionTemplate, Template
-from adweir.operators.hosted import HostedTemplate
+from adweir.operators.hosted import MAX_REQUEST_BYTES, HostedTemplate
 from adweir.operators.json_records import tagged_deliveries
 from adweir.operators.lookup import join_lookup
-from adweir.operators.names import name_directory, redact_names
+from adweir.operators.names import announced_names, name_directory, redact_names
 from adweir.operators.requests import RequestCaps, cut_requests, transform_in_requests
 from adweir.schema import Field, FieldList
 from adweir.session import default_settings
@@ -141,6 +147,74 @@ def test_a_hosted_template_sends_names_and_listed_columns_only(spark):
         hosted("t", ["name"], None)
 
 
+def test_hosted_requests_fit_as_sent_and_outlast_passing_failures(spark):
+    failures = [429, None, 503]
+
+    def service(request):
+        if len(request.body) > MAX_REQUEST_BYTES:
+            return Response(413, b"")
+        if not failures:
+            return Response(200, request.body)
+        if status := failures.pop():
+            return Response(status, b"")
+        raise TimeoutError
+
+    rows = spark.range(12_000).coalesce(1).selectExpr("repeat('\"é\\u0001', 7) a", "string(NULL) b")
+    hosted = HostedTemplate("url", "t", ["a", "b"], 10_000, transport=service, backoff_seconds=0)
+    assert values(hosted(rows), "a", "b") == values(rows, "a", "b")
+
+
+def beyond_parser_limits():
+    """Members that the JSON parser alone would refuse, and whether each is valid all the same."""
+    deep, key = '{"a":[' * 1_300, "k" * 50_001
+    return {
+        f'"x": "{"s" * 21_000_000}"': True,
+        f'"{key}1": 1, "{key}2" : 2': True,
+        f'"{key}": 1, "{key}" : 2': False,
+        f'"{key}\\q": 1': False,
+        f'"x": [1.50, "[", {"7" * 1_001}]': True,
+        f'"x": [0{"7" * 1_001}]': False,
+        f'"x": {deep}"]}}\\"", 1{"]}" * 1_300}, "y": {"[" * 1_000}{"]" * 1_000}': True,
+        f'"x": {deep}{{"b": 1, "b": 2}}{"]}" * 1_300}': False,
+        f'"x": {deep}}}]{"]}" * 1_299}': False,
+        f'"x": {deep}{"]}" * 1_299}': False,
+    }
+
+
+def test_size_alone_makes_no_json_malformed(spark):
+    members, fields = beyond_parser_limits(), FieldList.bundled("raw")
+    texts = [f'{{{member}, "SiteTag": "t"}}' for member in members]
+    messages = frame(spark, "bus_messages", [message(n, text) for n, text in enumerate(texts)])
+    answers = [{"response_id": n, "status_code": 200, "body": f"[{t}]"} for n, t in enumerate(texts)]
+    verdicts = {True: ("t", None), False: (None, "malformed_json")}
+    expected = [(n, *verdicts[is_valid]) for n, is_valid in enumerate(members.values())]
+    for records in (
+        decode_messages(messages, fields),
+        decode_responses(frame(spark, "api_responses", answers), fields),
+    ):
+        assert values(records, "input_id", "SiteTag", "reason") == expected
+
+
+def test_a_response_may_be_larger_than_one_variant(spark):
+    element = F.concat(F.lit('{"x":"'), F.repeat(F.lit("y"), 70_000), F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(element, F.col("status_code") * 10), F.col("ending"))
+    responses = spark.createDataFrame([(200, "{}]"), (200, "{}")], "status_code int, ending string")
+    elements = explode_responses(responses.coalesce(1).withColumn("body", body))
+    tallies = elements.groupBy("ending", "failure").count()
+    assert values(tallies, *tallies.columns) == [("{}", "malformed_json", 1), ("{}]", None, 2_001)]
+
+
+def test_database_values_are_never_cut_to_fit(spark):
+    rows = [("a", Decimal("2.0"), "7", 1e-3), ("b", Decimal("1.5"), "7", 1.0), ("c", None, "x", 1.0)]
+    schema = "site_tag string, click_count decimal(5,1), impressions string, revenue double"
+    records = decode_database_rows(spark.createDataFrame(rows, schema), FieldList.bundled("raw"))
+    assert values(records, "SiteTag", "Clicks", "Impressions", "Revenue", "bad_field", "reason") == [
+        ("a", 2, 7, Decimal("0.001"), None, None),
+        ("b", None, 7, 1, "Clicks", "bad_value"),
+        ("c", None, None, 1, "Impressions", "bad_value"),
+    ]
+
+
 @pytest.mark.parametrize(
     "columns, complaint",
     [
@@ -181,6 +255,9 @@ def test_names_are_found_by_directory_and_by_context(spark):
         "Ample-Sample, Markup, Examples": "#, Markup, Examples",
         "Dr. Nobody Known and Mrs O'Hara-Test called": "Dr. # and Mrs # called",
         "ping @some.one. Mail Mark@mail.example": "ping #. Mail Mark@mail.example",
+        "Please call Jonathan Whitfield about it": "Please call # about it",
+        "On Monday Mark Whitfield met Sample Media": "On Monday # met # Media",
+        "Then Jonathan Ample rang, so ask Ad Operations": "Then # rang, so ask Ad Operations",
         "": "",
         None: None,
     }
@@ -190,6 +267,27 @@ def test_names_are_found_by_directory_and_by_context(spark):
     assert found == [note and note.replace("#", "[PERSON_NAME]") for note in redactions.values()]
 
 
+def test_names_outside_the_directory_are_found_with_95_percent_precision_and_recall(spark):
+    chance = random.Random(5)
+
+    def word():
+        return "".join(chance.choices(["ba", "ke", "lin", "mo", "rä", "su", "tho"], k=4)).title()
+
+    people = [f"{word()} {word()}" for _ in range(25)]
+    firms = [f"{word()}x {kind}" for kind in ("Media", "Foods", "Bank", "Motors")]
+    about_people = ["Please call {} about it.", "Dear {},", "On Monday {} agreed.", "It is {}'s."]
+    about_firms = ["{} wants a refund.", "The invoice for {} is held.", "Ask Finance about {}."]
+    cases = [(chance.choice(about_people), chance.choice(people), True) for _ in range(300)]
+    cases += [(chance.choice(about_firms), chance.choice(firms), False) for _ in range(300)]
+    texts = [(n, sentence.format(subject)) for n, (sentence, subject, _) in enumerate(cases)]
+    notes = spark.createDataFrame(texts, "id bigint, note string")
+    directory = name_directory(announced_names(notes, "note"), "name")
+    found = [note for _, note in values(redact_names(notes, "id", "note", directory), "id", "note")]
+    wanted = [sentence.format("[PERSON_NAME]") for sentence, _, is_name in cases if is_name]
+    right = sum(note == redacted for note, redacted in zip(found, wanted))
+    assert right >= 0.95 * 300 and right >= 0.95 * "".join(found).count("[PERSON_NAME]")
+
+
 def skewed_rows(spark):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 99 != 0, F.col("id"))
     return spark.range(4000).withColumn("key", key)
