@@ -14,15 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError
 from adweir.functions.binding import bind
 from adweir.llm.links import with_components
-from adweir.llm.staging import broadcast_if_small, stored
+from adweir.llm.staging import broadcast_if_small, keeping_only_result, stored
 from adweir.llm.texts import text_of
-from adweir.operators.lookup import join_lookup
+from adweir.operators.lookup import join_lookup, salted_join
 
 # Articles, forms of "to be", and the commonest prepositions and conjunctions, by language.
 _COMMON_WORDS = {
@@ -34,8 +34,6 @@ _COMMON_WORDS = {
 ANCHORS = frozenset(" ".join(_COMMON_WORDS.values()).split())
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# A signature in at most this many distinct fingerprints counts as rare, whatever its exact count.
-_RARE = 8
 _ROUNDING = 1e-9
 
 
@@ -89,6 +87,7 @@ def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
     return F.when(best_possible >= at_least, jaccard)
 
 
+@keeping_only_result
 def similar_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """From `doc_id` and `signatures`, per row: `doc_id` and `class_id`.
 
@@ -101,16 +100,35 @@ def similar_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     copy_key = {name: F.xxhash64(F.lit(name), "signatures") for name in ("hash", "second_hash")}
     rows = stored(prints.select(F.col("doc_id").cast("bigint"), "signatures").withColumns(copy_key))
     named = rows.where("doc_id IS NOT NULL")
-    nodes = stored(named.groupBy(*copy_key).agg(F.min("doc_id").alias("node")))
+    nodes = named.groupBy(*copy_key).agg(F.min("doc_id").alias("node"))
+    nodes = stored(nodes.withColumn("shares_id", F.count("*").over(Window.partitionBy("node")) > 1))
     firsts = broadcast_if_small(nodes.withColumnRenamed("node", "doc_id"))
-    sets = named.join(firsts, ["doc_id", *copy_key], "semi")
-    sets = sets.select(F.col("doc_id").alias("node"), "signatures")
+    sets = named.join(firsts, ["doc_id", *copy_key])
+    sets = stored(_with_possible_partners(sets.withColumnRenamed("doc_id", "node"), threshold))
 
     classes = stored(with_components(nodes, _links(sets, threshold)))
     classed = join_lookup(rows.drop("signatures"), classes, list(copy_key), "left")
     return classed.select("doc_id", F.col("component_id").alias("class_id"))
 
 
+def _with_possible_partners(sets: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the sets of which more than 1 - `threshold` is in no other set.
+
+    That is most of a corpus, and the even half of the signatures is enough to prove it of most.
+    A set that it fails to expose, or that shares its id with another, goes on to the search.
+    """
+    uses = sets.select("node", F.explode("signatures").alias("signature")).where("signature % 2 = 0")
+    holders = uses.groupBy("signature").agg(F.min("node").alias("node"), F.count("*").alias("uses"))
+    unique = stored(holders.where("uses = 1").groupBy("node").agg(F.count("*").alias("unique")))
+    may_differ_in = F.size("signatures") * (1 - threshold) + _ROUNDING
+    return (
+        sets.join(broadcast_if_small(unique), "node", "left")
+        .where((F.zeroifnull("unique") <= may_differ_in) | F.col("shares_id"))
+        .select("node", "hash", "signatures")
+        .distinct()
+    )
+
+
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough pairs of similar sets to connect all that are similar.
 
@@ -119,13 +137,12 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """
     postings = stored(_postings(sets, threshold))
     lists = postings.groupBy("list").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    members = join_lookup(postings, stored(lists.where("other < last").drop("last")), ["list"])
-    members = stored(members)
-    to_first = stored(_verified(members.where("node != other"), sets, threshold))
+    members = stored(salted_join(postings, lists.where("other < last"), ["list"], "inner"))
+    to_first = _verified(members.where("node != other"), sets, threshold)
 
-    known = stored(with_components(members.select("node").distinct(), to_first))
-    placed = join_lookup(members.drop("other"), known, ["node"])
-    return to_first.union(stored(_verified(_still_apart(stored(placed), threshold), sets, threshold)))
+    known = stored(with_components(sets.select("node").distinct(), to_first))
+    placed = stored(members.drop("other", "last").join(known, "node"))
+    return known.union(_verified(_still_apart(placed, threshold), sets, threshold))
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -134,23 +151,16 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     Two similar sets lie at most one partition apart, and cannot differ in all of the first
     1 - `threshold` of their signatures. `rest` counts the signatures from the posted one on.
     """
-    uses = sets.select("node", F.explode("signatures").alias("signature"))
-    counts = uses.groupBy("signature").agg(F.count("*").alias("uses"))
-    frequent = stored(join_lookup(uses, stored(counts.where(F.col("uses") > _RARE)), ["signature"]))
-    by_rarity = F.array_sort(F.collect_set(F.struct("uses", "signature")))["signature"]
-    tails = broadcast_if_small(frequent.groupBy("node").agg(by_rarity.alias("tail")), frequent)
-
-    size = F.size("signatures")
-    ordered = F.concat(F.array_except("signatures", "tail"), F.array_intersect("tail", "signatures"))
-    prefix_size = size - F.ceil(size * threshold - _ROUNDING).cast("int") + 1
-    prefix = F.slice(F.coalesce(ordered, "signatures"), 1, prefix_size)
-    posted = sets.join(tails, "node", "left").select(
-        "node", size.alias("size"), F.posexplode(prefix).alias("at", "signature")
-    )
+    size = F.size("signatures").alias("size")
+    uses = sets.select("node", "hash", size, F.explode("signatures").alias("signature"))
+    counted = salted_join(uses, uses.groupBy("signature").count(), ["signature"], "inner")
+    rarest_first = Window.partitionBy("node", "hash").orderBy("count", "signature")
+    ranked = counted.withColumn("rest", F.col("size") + 1 - F.row_number().over(rarest_first))
+    in_prefix = F.col("rest") >= F.col("size") * threshold - _ROUNDING
     partition = F.floor(F.ln("size") / (_ROUNDING - math.log(threshold)))
-    lists = F.array(*(F.xxhash64("signature", partition + step) for step in (0, 1)))
-    rest = F.col("size") - F.col("at")
-    return posted.select("node", "size", rest.alias("rest"), F.explode(lists).alias("list"))
+    lists = F.explode(F.array(*(F.xxhash64("signature", partition + step) for step in (0, 1))))
+    posted = ranked.where(in_prefix & (F.col("count") > 1))
+    return posted.select("node", "size", "rest", lists.alias("list"))
 
 
 def _still_apart(placed: DataFrame, threshold: float) -> DataFrame:
@@ -162,7 +172,7 @@ def _still_apart(placed: DataFrame, threshold: float) -> DataFrame:
     mixed = parts.groupBy("list").agg(
         F.max_by("component_id", "count").alias("largest"), F.count("*").alias("parts")
     )
-    members = stored(join_lookup(placed, stored(mixed.where("parts > 1")), ["list"]))
+    members = stored(salted_join(placed, mixed.where("parts > 1"), ["list"], "inner"))
     outsiders = members.where("component_id != largest")
     others = members.select("list", "node", "component_id", "size", "rest").toDF(
         "list", "other", "other_component", "other_size", "other_rest"
@@ -176,13 +186,10 @@ def _still_apart(placed: DataFrame, threshold: float) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    pairs = stored(pairs.select(*ends).distinct())
-    involved = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-    own = stored(sets.join(broadcast_if_small(involved), "node", "semi"))
-    others = own.toDF("other", "other_signatures")
-    both = join_lookup(join_lookup(pairs, own, ["node"]), others, ["other"])
-    similarity = likeness(F.col("signatures"), F.col("other_signatures"), threshold)
-    return both.where(similarity >= threshold).select("node", "other")
+    others = sets.select(F.col("node").alias("other"), F.col("signatures").alias("others"))
+    halves = salted_join(stored(pairs.select(*ends).distinct()), others, ["other"], "inner")
+    similarity = likeness(F.col("signatures"), F.col("others"), threshold)
+    return stored(halves.join(sets, "node").where(similarity >= threshold).select("node", "other"))
 
 
 def _hash_run(words: Column, start: Column, length: int, anchor: Column) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from adweir.session import default_settings, shared_folder
 from adweir.storage.location import Location
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_stored_folders: ContextVar[list[Location]] = ContextVar("stored_folders")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -18,15 +23,32 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark releases the shuffle files behind them at once, and the table when the application ends.
     """
     spark = rows.sparkSession
-    folder = Location(spark, shared_folder(spark)).make_scratch_folder("corpus") / "rows"
+    folder = Location(spark, shared_folder(spark)).make_scratch_folder("corpus")
+    _stored_folders.get([]).append(folder)
     with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def broadcast_if_small(side: DataFrame, measured: DataFrame | None = None) -> DataFrame:
-    """Prepare `side` for a join by document id, which spares the texts a shuffle if it is small.
+def keeping_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store what a function returns, and then remove the tables that it `stored` on the way."""
 
-    Its size is measured, or that of the flat table `measured` from which it was made.
-    """
-    return F.broadcast(side) if fits_broadcast(side if measured is None else measured) else side
+    @wraps(compute)
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        folders: list[Location] = []
+        outer = _stored_folders.set(folders)
+        try:
+            result = compute(*args, **options)
+        finally:
+            _stored_folders.reset(outer)
+        result = stored(result)
+        for folder in folders:
+            folder.withdraw()
+        return result
+
+    return run
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join by id, which spares the texts a shuffle if it is small."""
+    return F.broadcast(side) if fits_broadcast(side) else side
