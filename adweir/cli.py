@@ -1,5 +1,7 @@
 """The command line: `python -m adweir <command> --help`.
 
+A raw or count table is a folder if its address has a slash, and else a name in Spark's catalog.
+
 Secrets come from the environment, never from arguments: ADWEIR_API_KEY, ADWEIR_DATABASE_PASSWORD,
 ADWEIR_SERVICE_API_KEY, and ADWEIR_KEY_<NAME> for each key that a template names.
 """
@@ -16,7 +18,7 @@ from adweir.errors import AdweirError, ConfigError
 from adweir.jobs.dead_letters import recovered_schema, replay_dead_letters
 from adweir.jobs.ingest import FEEDS, IngestJob, IngestOptions
 from adweir.jobs.loader import QUARANTINE_SCHEMA
-from adweir.jobs.maintenance import compact
+from adweir.jobs.maintenance import compact, widen
 from adweir.jobs.relay import start_relay
 from adweir.jobs.repair import LateRepair
 from adweir.operators.deidentify import Deidentifier, InspectionTemplate, Template
@@ -30,6 +32,7 @@ from adweir.sources.database import DatabaseSource
 from adweir.sources.files import DEFAULT_CHARSET, CsvFolder
 from adweir.sources.http import HttpSource, json_headers
 from adweir.sources.topics import PUBLISH_CAPS, FolderTopic, KafkaTopic, Topic
+from adweir.storage.catalog import CatalogTable, open_sink
 from adweir.storage.tables import AppendTable, open_table
 from adweir.streaming.base import run_streams
 
@@ -48,15 +51,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def create(args: Namespace) -> None:
     """Create empty tables and a topic folder. Loading never creates them by itself."""
-    schemas = {
-        args.raw_table: _raw_fields(args).struct,
-        args.count_table: _fields(args.count_fields, "window_counts").struct,
-        args.quarantine_table: QUARANTINE_SCHEMA,
-    }
     spark = build_session()
-    for path, schema in schemas.items():
-        if path:
-            AppendTable.create(spark, path, schema)
+    for address, fields, time_column in (
+        (args.raw_table, _raw_fields(args), "LastUpdatedTime"),
+        (args.count_table, _fields(args.count_fields, "window_panes"), "LastUpdatedTimestamp"),
+    ):
+        if address and "/" in address:
+            AppendTable.create(spark, address, fields.struct)
+        elif address:
+            if not args.table_folder:
+                raise ConfigError("a named table needs --table-folder for its files")
+            folder = f"{args.table_folder}/{address}"
+            CatalogTable.create(spark, address, folder, fields.struct, time_column)
+    if args.quarantine_table:
+        AppendTable.create(spark, args.quarantine_table, QUARANTINE_SCHEMA)
     if args.topic:
         FolderTopic(args.topic).create(spark)
 
@@ -67,13 +75,15 @@ def ingest(args: Namespace) -> None:
     job = IngestJob(build_session(), options)
     if args.backfill:
         job.backfill(args.backfill)
+    elif args.once:
+        job.catch_up()
     else:
-        run_streams(job.spark, partial(job.start, keep_polling=not args.once))
+        run_streams(job.spark, job.start)
 
 
 def relay(args: Namespace) -> None:
     """Publish every line of every new file to a topic."""
-    topic = _topic(args.topic, RequestCaps(args.max_messages, args.max_bytes))
+    topic = _topic(args.topic, args.max_messages, args.max_bytes)
     spark = build_session()
     start = partial(start_relay, spark, args.files, topic, args.checkpoint, charset=args.charset)
     run_streams(spark, lambda: [start(poll_seconds=None if args.once else args.poll_seconds)])
@@ -82,7 +92,7 @@ def relay(args: Namespace) -> None:
 def replay(args: Namespace) -> None:
     """Load the quarantined messages that forgiving JSON rules can read."""
     spark, fields = build_session(), _raw_fields(args)
-    quarantine, raw = AppendTable(spark, args.quarantine_table), AppendTable(spark, args.raw_table)
+    quarantine, raw = AppendTable(spark, args.quarantine_table), open_sink(spark, args.raw_table)
     recovered = AppendTable.open_or_create(spark, args.recovered_table, recovered_schema(fields))
     replay_dead_letters(quarantine, recovered, raw, fields)
 
@@ -91,17 +101,24 @@ def repair(args: Namespace) -> None:
     """Add the messages that were quarantined as late to the count table."""
     spark = build_session()
     entries = ParquetSource.of_appends(AppendTable(spark, args.quarantine_table)).stream(spark)
-    LateRepair(AppendTable(spark, args.count_table), args.checkpoint).catch_up(entries)
+    LateRepair(open_sink(spark, args.count_table), args.checkpoint).catch_up(entries)
 
 
 def compact_table(args: Namespace) -> None:
     """Rewrite a table's small files into a few per day."""
-    compact(AppendTable(build_session(), args.table), args.time_column)
+    table = open_sink(build_session(), args.table)
+    compact(table, args.time_column if isinstance(table, AppendTable) else None)
+
+
+def widen_table(args: Namespace) -> None:
+    """Add the new, optional fields of a field list to a named table."""
+    widen(CatalogTable(build_session(), args.table), FieldList.load(args.fields))
 
 
 def superseded(args: Namespace) -> None:
     """List the paths in a table that new readers no longer need. Nothing is deleted."""
-    for path in open_table(build_session(), args.table).superseded():
+    table = (open_table if "/" in args.table else CatalogTable)(build_session(), args.table)
+    for path in table.superseded():
         print(path)
 
 
@@ -137,6 +154,9 @@ def ingest_options(args: Namespace) -> IngestOptions:
         raw_fields=_raw_fields(args),
         lateness_seconds=args.lateness_seconds,
         csv_poll_seconds=args.csv_poll_seconds,
+        csv_by_header=args.csv_by_header,
+        launch=args.launch,
+        panes=args.panes,
         lenient_json=args.lenient_json,
         fail_on_fault=args.fail_on_fault,
     )
@@ -150,11 +170,13 @@ def _raw_fields(args: Namespace) -> FieldList:
     return _fields(args.raw_fields, "raw")
 
 
-def _topic(address: str, caps: RequestCaps = PUBLISH_CAPS) -> Topic:
+def _topic(
+    address: str, max_messages: int | None = None, max_bytes: int = PUBLISH_CAPS.max_bytes
+) -> Topic:
     if not address.startswith("kafka://"):
-        return FolderTopic(address, caps)
+        return FolderTopic(address, RequestCaps(max_messages or PUBLISH_CAPS.max_rows, max_bytes))
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, caps=caps)
+    return KafkaTopic(servers, name, max_bytes=max_bytes, max_messages=max_messages)
 
 
 def _database(args: Namespace) -> DatabaseSource:
@@ -218,6 +240,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument(option, metavar="PATH")
     sub.add_argument("--raw-fields", help="JSON field list of the raw table")
     sub.add_argument("--count-fields", help="JSON field list of the count table")
+    sub.add_argument("--table-folder", metavar="PATH", help="where named tables keep their files")
 
     _add_ingest_options(add("ingest", ingest, "--raw-table", "--quarantine-table", "--checkpoint"))
 
@@ -225,7 +248,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
     sub.add_argument("--poll-seconds", type=float, default=30)
     sub.add_argument("--charset", default=DEFAULT_CHARSET)
-    sub.add_argument("--max-messages", type=int, default=PUBLISH_CAPS.max_rows)
+    sub.add_argument("--max-messages", type=int, help="default: 1,000; refused for Kafka")
     sub.add_argument("--max-bytes", type=int, default=PUBLISH_CAPS.max_bytes)
     sub.add_argument("--once", action="store_true", help="stop when caught up")
 
@@ -234,6 +257,7 @@ def _parser() -> ArgumentParser:
     add("repair", repair, "--quarantine-table", "--count-table", "--checkpoint")
     sub = add("compact", compact_table, "--table")
     sub.add_argument("--time-column", default="LastUpdatedTime")
+    add("widen", widen_table, "--table", "--fields")
     add("superseded", superseded, "--table")
 
     add("list", list_runs)
@@ -251,6 +275,8 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lateness-seconds", type=int, default=0)
     parser.add_argument("--lenient-json", action="store_true", help="forgive quoting and repeats")
     parser.add_argument("--fail-on-fault", action="store_true", help="stop at a faulty record")
+    parser.add_argument("--panes", action="store_true", help="count in early and closing panes")
+    parser.add_argument("--launch", default="first", help="a new name takes fresh snapshots")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--once", action="store_true", help="stop when caught up")
     mode.add_argument("--backfill", metavar="NAME", help="one bounded load, without windows")
@@ -260,6 +286,7 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     sources.add_argument("--topic", help=_TOPIC_HELP)
     sources.add_argument("--csv-files", metavar="PATTERN")
     sources.add_argument("--csv-poll-seconds", type=float, default=600)
+    sources.add_argument("--csv-by-header", action="store_true", help="find columns by name")
     sources.add_argument("--database-url", help="JDBC address")
     sources.add_argument("--database-query")
     sources.add_argument("--database-key", help="integer column to read in parallel ranges of")

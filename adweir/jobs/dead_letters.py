@@ -12,8 +12,11 @@ from adweir.functions.times import run_clock
 from adweir.jobs.loader import is_stored
 from adweir.operators.decode import MESSAGE_LABEL, decode_messages
 from adweir.schema import FieldList
+from adweir.storage.catalog import Sink
 from adweir.storage.tables import AppendTable
 
+REPLAY_WRITER = "replay"
+
 
 def recovered_schema(fields: FieldList) -> T.StructType:
     """The schema of the table in which `replay_dead_letters` records what it recovered."""
@@ -24,7 +27,7 @@ def recovered_schema(fields: FieldList) -> T.StructType:
 def replay_dead_letters(
     dead_letters: AppendTable,
     recovered: AppendTable,
-    raw: AppendTable,
+    raw: Sink,
     fields: FieldList,
     *,
     label: str = MESSAGE_LABEL,
@@ -50,7 +53,7 @@ def replay_dead_letters(
     records = decode_messages(messages, fields, label, lenient=True).where(F.col("reason").isNull())
     found = records.withColumnsRenamed({"input_id": "message_id", "input_name": "entry_id"})
     recovered.append(
-        found.withColumn("LastUpdatedTime", run_clock(clock)), f"replay-{uuid.uuid4().hex}"
+        found.withColumn("LastUpdatedTime", run_clock(clock)), f"{REPLAY_WRITER}-{uuid.uuid4().hex}"
     )
 
     for load in recovered.loads.names():

@@ -18,9 +18,11 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.errors import ConfigError
+from adweir.functions.times import seconds
 from adweir.jobs.loader import Loader, judge
 from adweir.operators import decode
 from adweir.operators.counts import WINDOW_SECONDS
@@ -28,23 +30,33 @@ from adweir.operators.deidentify import Deidentifier
 from adweir.schema import FieldList
 from adweir.session import cached, run_together
 from adweir.sources.base import Source, StreamSource
-from adweir.sources.files import DEFAULT_CHARSET
+from adweir.sources.files import DEFAULT_CHARSET, CsvFolder
+from adweir.sources.topics import PartitionedLog, heartbeat
+from adweir.storage.catalog import Sink, open_sink
 from adweir.storage.location import Location
-from adweir.storage.tables import AppendTable, LoadId
+from adweir.storage.tables import AppendTable, LoadId, checked_load
 from adweir.streaming.base import run_streams, start_batches
+from adweir.streaming.panes import ARRIVAL_SCHEMA, FeedPanes
+from adweir.streaming.partition_clock import PartitionClock
 
 SNAPSHOT_FEEDS = ("api", "database")
 FEEDS = (*SNAPSHOT_FEEDS, "messages", "csv")
 
+_LOADING_MARGIN_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class IngestOptions:
     """Everything the main job needs. Any non-empty subset of the four sources will do.
 
     Attributes:
-        raw_table, quarantine_table, count_table: Paths of existing tables. Without a count table
-            nothing is counted.
-        checkpoint: Folder for saved progress. Reusing it resumes; a new one is a new launch.
+        raw_table, quarantine_table, count_table: Folders of existing tables; the raw and count
+            tables may be names in the catalog instead. Without a count table nothing is counted.
+        checkpoint: Folder for saved progress. Reusing it resumes; a new one starts all over.
+        launch: A new name takes fresh snapshots, while messages and files go on from saved
+            progress. Running under an earlier name resumes that launch.
+        panes: Count by the firing rule of `FeedPanes`, over all feeds together, in place of one
+            delta per load. Panes wait for the slowest feed, so poll CSV files often.
         templates: A de-identifier per feed name. The `csv` feed must have one.
         batch_size: Most files or offsets per micro-batch; by default, sized to the cluster.
         raw_fields: The field list that records are conformed to.
@@ -64,6 +76,8 @@ class IngestOptions:
     messages: StreamSource | None = None
     csv: StreamSource | None = None
     templates: Mapping[str, Deidentifier] = field(default_factory=dict)
+    launch: str = "first"
+    panes: bool = False
     batch_size: int | None = None
     raw_fields: FieldList = field(default_factory=lambda: FieldList.bundled("raw"))
     clock: datetime | None = None
@@ -91,6 +105,9 @@ class IngestOptions:
             raise ConfigError(f"templates given for unknown feeds {sorted(unknown)}")
         if "SiteTag" not in self.raw_fields.names:
             raise ConfigError("the raw field list needs SiteTag, by which rows are counted")
+        if self.panes and (not self.count_table or self.lateness_seconds != 0):
+            raise ConfigError("panes need a count table, and allow no lateness")
+        checked_load(self.launch)
         if self.window_seconds < 1 or (self.batch_size is not None and self.batch_size < 1):
             raise ConfigError("window_seconds and batch_size must be positive")
 
@@ -108,9 +125,15 @@ class IngestJob:
         self.spark = spark
         self.options = options
         self.checkpoint = Location(spark, options.checkpoint)
-        self.raw = AppendTable(spark, options.raw_table)
+        self.raw = open_sink(spark, options.raw_table)
         self.quarantine = AppendTable(spark, options.quarantine_table)
-        self.counts = AppendTable(spark, options.count_table) if options.count_table else None
+        self.counts = open_sink(spark, options.count_table) if options.count_table else None
+        self.arrivals = self.panes = None
+        if options.panes:
+            arrivals, saved = self.checkpoint / "arrivals", self.checkpoint / "panes"
+            self.arrivals = AppendTable.open_or_create(spark, arrivals, ARRIVAL_SCHEMA)
+            streams = [feed for feed in options.feeds if feed not in SNAPSHOT_FEEDS]
+            self.panes = FeedPanes(self.counts, saved, streams, window_seconds=options.window_seconds)
         self._loader = Loader(
             self.raw,
             self.quarantine,
@@ -118,36 +141,30 @@ class IngestJob:
             options.clock,
             options.window_seconds,
             options.fail_on_fault,
+            self.arrivals,
         )
 
-    def start(self, *, keep_polling: bool = True) -> list[StreamingQuery]:
+    def start(self) -> list[StreamingQuery]:
         """Start the streams, load the snapshots beside them, and return the running streams."""
-        queries: list[StreamingQuery] = []
-
-        def launch(feed: str) -> None:
-            if feed in SNAPSHOT_FEEDS:
-                self._load_snapshot(feed)
-            else:
-                queries.append(self._start_stream(feed, keep_polling))
-
-        try:
-            run_together(self.spark, [partial(launch, feed) for feed in self.options.feeds])
-        except BaseException:
-            for query in queries:
-                query.stop()
-            raise
-        return queries
+        if not self.panes:
+            return self._start_feeds(keep_polling=True)
+        # A backlog goes by its own times, before the heartbeat moves the clock to the present.
+        self.catch_up()
+        arrivals = self._arrivals().unionByName(self._heartbeats(), allowMissingColumns=True)
+        return [*self._start_feeds(keep_polling=True), self.panes.start(arrivals, poll_seconds=1)]
 
     def catch_up(self) -> IngestJob:
-        """Load whatever has not been loaded yet, then stop."""
-        run_streams(self.spark, partial(self.start, keep_polling=False))
+        """Load whatever has not been loaded yet, then stop. Open panes stay open."""
+        run_streams(self.spark, partial(self._start_feeds, keep_polling=False))
+        if self.panes:
+            self.panes.catch_up(self._arrivals())
         return self
 
     def backfill(self, load_name: str) -> IngestJob:
         """Load everything the sources hold as one bounded load, and count it without windows."""
         load = LoadId(f"backfill-{load_name}")
         records, _ = self._stage(load.writer, list(self.options.feeds))
-        replace(self._loader, window_seconds=None).load(records, load)
+        replace(self._loader, window_seconds=None, arrivals=None).load(records, load)
         return self
 
     def decode(self, feed: str, inputs: DataFrame) -> DataFrame:
@@ -164,33 +181,95 @@ class IngestJob:
         decode_csv = decode.decode_csv_by_header if options.csv_by_header else decode.decode_csv
         return decode_csv(inputs, fields, charset=options.csv_charset)
 
-    def _judged(self, feed: str, inputs: DataFrame, lateness_seconds: int | None) -> DataFrame:
+    def _judged(self, feed: str, records: DataFrame, *, timed: bool) -> DataFrame:
+        options = self.options
         return judge(
-            self.decode(feed, inputs),
+            records,
             feed,
-            self.options.templates.get(feed),
-            lateness_seconds=lateness_seconds,
-            window_seconds=self.options.window_seconds,
+            options.templates.get(feed),
+            lateness_seconds=options.lateness_seconds if timed and self.counts else None,
+            window_seconds=options.window_seconds,
         )
 
+    def _start_feeds(self, keep_polling: bool) -> list[StreamingQuery]:
+        queries: list[StreamingQuery] = []
+
+        def launch(feed: str) -> None:
+            if feed in SNAPSHOT_FEEDS:
+                self._load_snapshot(feed)
+            else:
+                queries.append(self._start_stream(feed, keep_polling))
+
+        try:
+            run_together(self.spark, [partial(launch, feed) for feed in self.options.feeds])
+        except BaseException:
+            for query in queries:
+                query.stop()
+            raise
+        return queries
+
     def _start_stream(self, feed: str, keep_polling: bool) -> StreamingQuery:
-        options = self.options
-        poll_seconds = options.csv_poll_seconds if feed == "csv" else options.message_poll_seconds
-        inputs = options.feeds[feed].stream(self.spark, options.batch_size)
+        source = self.options.feeds[feed]
+        records = self.decode(feed, source.stream(self.spark, self.options.batch_size))
+        if isinstance(source, PartitionedLog):
+            clock = PartitionClock(self.checkpoint / f"{feed}-clock")
+            handle = partial(self._load_log_batch, feed, clock)
+        else:
+            records, handle = self._judged(feed, records, timed=True), partial(self._load_batch, feed)
         return start_batches(
-            self._judged(feed, inputs, options.lateness_seconds if self.counts else None),
-            self._load_batch,
+            records,
+            handle,
             name=feed,
             checkpoint=self.checkpoint / feed,
-            poll_seconds=poll_seconds if keep_polling else None,
+            poll_seconds=self._poll_seconds(feed) if keep_polling else None,
         )
 
-    def _load_batch(self, records: DataFrame, load: LoadId) -> None:
+    def _poll_seconds(self, feed: str) -> float:
+        return self.options.csv_poll_seconds if feed == "csv" else self.options.message_poll_seconds
+
+    def _load_batch(self, feed: str, records: DataFrame, load: LoadId) -> None:
         with cached(records):
             self._loader.load(records, load)
+        source = self.options.feeds[feed]
+        if isinstance(source, CsvFolder) and source.decompress:
+            self._quarantine_empty_archives(source, load)
+
+    def _load_log_batch(
+        self, feed: str, clock: PartitionClock, records: DataFrame, load: LoadId
+    ) -> None:
+        if clock.has_passed(load):
+            return
+        with cached(records):
+            self._load_batch(feed, self._judged(feed, clock.stamp(records), timed=True), load)
+            clock.advance(records, load)
+
+    def _quarantine_empty_archives(self, folder: CsvFolder, load: LoadId) -> None:
+        """An empty file sets off a batch but is not in it. Each such archive is listed once."""
+        damaged = folder.empty_files(self.spark).where("file_bytes IS NULL")
+        if damaged.isEmpty():
+            return
+        seen = AppendTable.open_or_create(self.spark, self.checkpoint / "csv-empty", damaged.schema)
+        load = LoadId(f"{load.writer}-empty", load.number)
+        seen.append(damaged.join(seen.read(), "file_id", "anti"), load)
+        records = self.decode("csv", seen.read_loads([load]))
+        self._loader.load(self._judged("csv", records, timed=False), load)
+
+    def _arrivals(self) -> DataFrame:
+        """Whole loads at a time, as the files of one load have no order."""
+        reader = self.spark.readStream.schema(self.arrivals.schema)
+        return reader.parquet(self.arrivals.loads.path, recursiveFileLookup=True)
+
+    def _heartbeats(self) -> DataFrame:
+        """A quiet feed is taken to have come up to its last poll, less a margin for loading."""
+        now = F.col("delivered_at")
+        beats = (
+            F.struct(F.lit(feed), now - seconds(self._poll_seconds(feed) + _LOADING_MARGIN_SECONDS))
+            for feed in self.options.feeds
+        )
+        return heartbeat(self.spark).select(F.inline(F.array(*beats)).alias("feed", "delivered_at"))
 
     def _load_snapshot(self, feed: str) -> None:
-        records, launch = self._stage(feed, [feed])
+        records, launch = self._stage(f"{feed}-{self.options.launch}", [feed])
         self._loader.load(records, LoadId(f"{feed}-{launch}"))
 
     def _stage(self, name: str, feeds: list[str]) -> tuple[DataFrame, str]:
@@ -202,8 +281,9 @@ class IngestJob:
         folder = self.checkpoint / name
 
         def write(draft: Location) -> None:
-            inputs = {feed: self.options.feeds[feed].read(self.spark) for feed in feeds}
-            records = (self._judged(feed, inputs[feed], lateness_seconds=None) for feed in feeds)
+            sources = self.options.feeds
+            decoded = {feed: self.decode(feed, sources[feed].read(self.spark)) for feed in feeds}
+            records = (self._judged(feed, decoded[feed], timed=False) for feed in feeds)
             reduce(DataFrame.unionByName, records).write.parquet(draft.path)
             (draft / "_launch.json").write_json(uuid.uuid4().hex)
 
@@ -212,6 +292,6 @@ class IngestJob:
         return self.spark.read.parquet(folder.path), (folder / "_launch.json").read_json()
 
 
-def written_by(feed: str, table: AppendTable) -> DataFrame:
+def written_by(feed: str, table: Sink) -> DataFrame:
     """The rows that one feed appended. They go by load, as a CSV record may claim any source."""
-    return table.read_loads(name for name in table.loads.names() if name.startswith(f"{feed}-"))
+    return table.written_by(f"{feed}-")

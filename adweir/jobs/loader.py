@@ -20,6 +20,7 @@ from adweir.operators.counts import (
 from adweir.operators.decode import ORIGIN_COLUMNS
 from adweir.operators.deidentify import Deidentifier
 from adweir.session import run_together
+from adweir.storage.catalog import Sink
 from adweir.storage.tables import AppendTable, LoadId
 
 QUARANTINE_SCHEMA = (
@@ -67,15 +68,17 @@ class Loader:
 
     Counts are per window, or over the whole load if `window_seconds` is None. They cover this load
     alone, so the count table holds deltas. With `fail_on_fault`, a faulty record stops the load
-    before anything of it is written.
+    before anything of it is written. With `arrivals`, counting is left to the job that follows
+    that table, which gets the times of every record and the tags of those that count.
     """
 
-    raw: AppendTable
+    raw: Sink
     quarantine: AppendTable
-    counts: AppendTable | None = None
+    counts: Sink | None = None
     clock: datetime | None = None
     window_seconds: int | None = WINDOW_SECONDS
     fail_on_fault: bool = False
+    arrivals: AppendTable | None = None
 
     def load(self, records: DataFrame, load: LoadId) -> None:
         """Write `records`, which are read up to four times and so should be cached or stored."""
@@ -93,7 +96,10 @@ class Loader:
         self.quarantine.append(faulty.withColumn("entry_id", F.uuid()), load)
 
     def _count(self, records: DataFrame, load: LoadId) -> None:
-        if self.counts is None:
+        if self.arrivals:
+            counted_tag = F.when(F.col("reason").isNull(), F.col("SiteTag"))
+            self.arrivals.append(records.withColumn("SiteTag", counted_tag), load)
+        if self.arrivals or self.counts is None:
             return
         counted = records.where(F.col("reason").isNull())
         if self.window_seconds is None:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError, ImbalanceError
+from adweir.jobs.dead_letters import REPLAY_WRITER
 from adweir.jobs.ingest import IngestJob, written_by
 from adweir.jobs.loader import LATE, is_stored
+from adweir.jobs.repair import LateRepair
 from adweir.session import checkpointed
 from adweir.sources.pieces import records_before
 
@@ -25,11 +27,14 @@ _FIGURES = (
 )
 
 
-def reconcile(job: IngestJob) -> DataFrame:
+def reconcile(job: IngestJob, rows_before: int = 0, count_before: int = 0) -> DataFrame:
     """One row per feed that says what became of its records; raises unless the figures balance.
 
     Inputs and records are counted afresh from the sources, and the rest from the tables that the
     job wrote. Run it when the job has caught up and the sources still hold what it read.
+
+    The raw and count tables must hold nothing else but replayed dead letters, repairs of late
+    messages, and the `rows_before` and total `count_before` that they started with.
     """
     if job.counts is None:
         raise ConfigError("reconciling needs the job's count table")
@@ -45,9 +50,26 @@ def reconcile(job: IngestJob) -> DataFrame:
     )
     if unbalanced := figures.where(~_balances()).first():
         raise ImbalanceError(f"the figures do not balance: {unbalanced.asDict()}")
+    _refuse_stray_loads(job, figures, rows_before, count_before)
     return figures
 
 
+def _refuse_stray_loads(
+    job: IngestJob, figures: DataFrame, rows_before: int, count_before: int
+) -> None:
+    def total(counts: DataFrame) -> int:
+        return counts.agg(F.sum("TagCount")).first()[0] or 0
+
+    fed = figures.agg(*(F.sum(name).alias(name) for name in _FIGURES)).first()
+    replayed = min(written_by(REPLAY_WRITER, job.raw).count(), fed.rejected)
+    repaired = min(total(written_by(LateRepair.__name__, job.counts)), fed.late)
+    unfired = job.panes.unfired() if job.panes else 0
+    stray_rows = job.raw.read().count() - rows_before - fed.stored - replayed
+    stray_count = total(job.counts.read()) + unfired - count_before - fed.counted - repaired
+    if stray_rows or stray_count:
+        raise ImbalanceError(f"no feed explains {stray_rows} rows and a count of {stray_count}")
+
+
 def _balances() -> Column:
     return F.expr("record_count = rejected + stored AND stored = untagged + late + counted")
 
@@ -56,6 +78,10 @@ def _tallies(job: IngestJob, feed: str) -> list[DataFrame]:
     inputs = job.options.feeds[feed].read(job.spark)
     # Responses and files hold many records, and can also fail as a whole.
     is_record = F.col("position").isNotNull() if feed in ("api", "csv") else F.lit(True)
+    if job.arrivals:
+        counted = written_by(feed, job.arrivals).agg(F.count("SiteTag"))
+    else:
+        counted = written_by(feed, job.counts).agg(F.sum("TagCount"))
     return [
         inputs.agg(F.count_if(records_before(inputs) == 0).alias("inputs")),
         job.decode(feed, inputs).agg(F.count_if(is_record).alias("record_count")),
@@ -67,5 +93,5 @@ def _tallies(job: IngestJob, feed: str) -> list[DataFrame]:
         written_by(feed, job.raw).agg(
             F.count("*").alias("stored"), F.count_if(F.col("SiteTag").isNull()).alias("untagged")
         ),
-        written_by(feed, job.counts).agg(F.sum("TagCount").alias("counted")),
+        counted.toDF("counted"),
     ]

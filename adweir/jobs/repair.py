@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adweir.jobs.loader import LATE
 from adweir.operators.counts import WINDOW_SECONDS, count_by_window, stamp_counts
+from adweir.storage.catalog import Sink
 from adweir.storage.location import AnyPath
-from adweir.storage.tables import AppendTable, LoadId
+from adweir.storage.tables import LoadId
 from adweir.streaming.base import StreamJob
 
 
@@ -22,7 +23,7 @@ class LateRepair(StreamJob):
 
     def __init__(
         self,
-        counts: AppendTable,
+        counts: Sink,
         checkpoint: AnyPath,
         *,
         window_seconds: int = WINDOW_SECONDS,

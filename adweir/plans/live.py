@@ -1,7 +1,7 @@
 """Streaming counts and alerts over the delivery log.
 
-Jobs whose result depends on delivery order get an ordered replay, and restart from saved state for
-each slice of it. The others stream the log where it lies.
+Jobs whose result depends on delivery order get an ordered replay, a slice of time per micro-batch.
+The others stream the log where it lies.
 """
 
 from __future__ import annotations
@@ -63,23 +63,23 @@ def redelivery_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = run.upsert_table("counts", DistinctMessageCounts.schema)
     job = DistinctMessageCounts(counts, run.path("checkpoint"))
     job.follow(run.replay("bus_messages", "delivered_at"))
-    return counts.read().drop("window_end")
+    return job.read().drop("window_end")
 
 
 def sliding_window_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per tag in five-minute windows that start every 30 seconds."""
     run = Run(spark, data_dir)
-    counts = run.upsert_table("counts", SlidingCounts.schema)
-    SlidingCounts(counts, run.path("checkpoint")).catch_up(run.stream("bus_messages"))
-    return counts.read()
+    job = SlidingCounts(run.upsert_table("counts", SlidingCounts.schema), run.path("checkpoint"))
+    job.catch_up(run.stream("bus_messages"))
+    return job.read()
 
 
 def tag_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's bursts of messages, separated by more than 30 quiet seconds."""
     run = Run(spark, data_dir)
-    sessions = run.upsert_table("sessions", SESSION_SCHEMA)
-    TagSessions(sessions, run.path("checkpoint")).catch_up(run.stream("bus_messages"))
-    return sessions.read()
+    job = TagSessions(run.upsert_table("sessions", SESSION_SCHEMA), run.path("checkpoint"))
+    job.catch_up(run.stream("bus_messages"))
+    return job.read()
 
 
 def running_tag_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def running_tag_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job = TagTotals(run.upsert_table("totals", TagTotals.schema), run.path("checkpoint"))
     job.seed(run.read("tag_count_log"))
     job.catch_up(run.stream("bus_messages"))
-    return job.table.read()
+    return job.read()
 
 
 def top_tags_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

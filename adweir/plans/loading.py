@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import run_clock
 from adweir.jobs.ingest import IngestJob
+from adweir.jobs.maintenance import compact, widen
 from adweir.jobs.relay import start_relay
 from adweir.jobs.repair import LateRepair
 from adweir.operators.counts import sum_deltas
-from adweir.operators.decode import DATABASE_LABEL, lines_to_messages
-from adweir.plans.run import RUN_CLOCK, Run
+from adweir.operators.decode import API_LABEL, DATABASE_LABEL, lines_to_messages
+from adweir.plans.run import RUN_CLOCK, Run, by_load_day
+from adweir.schema import COLUMN_OF_FIELD, FieldList
+from adweir.session import run_together
 from adweir.sources.base import ParquetSource
 from adweir.sources.files import CsvFolder
+from adweir.sources.replay import Replay
 from adweir.sources.topics import FolderTopic
+from adweir.storage.catalog import CatalogTable
 from adweir.storage.tables import LoadId
 from adweir.streaming.base import run_streams
 from adweir.streaming.repeats import LEDGER_SCHEMA, ResentFileFilter
 
+_MIDWAY = RUN_CLOCK - timedelta(hours=1)
+
 
 def multi_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the main job has consumed all four feeds."""
@@ -37,6 +46,38 @@ def multi_source_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_deltas(job.catch_up().counts.read())
 
 
+def multi_source_delta_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's early and closing panes over all four feeds, as the streams are replayed."""
+    run = Run(spark, data_dir)
+    streams = _replayed_streams(run)
+    options = run.ingest_options("window_panes", panes=True, **run.four_sources() | streams)
+    job = IngestJob(spark, options)
+    for _ in zip_longest(*streams.values()):
+        job.catch_up()
+    job.panes.drain()
+    return job.counts.read()
+
+
+def catalog_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL finds in named tables with history, after loading, compacting and resuming."""
+    run = Run(spark, data_dir)
+    job = IngestJob(spark, run.ingest_options("window_counts", **run.four_sources()))
+    names = {column: name for name, column in COLUMN_OF_FIELD.items()}
+    names |= {"tag_count": "TagCount", "last_updated_timestamp": "LastUpdatedTimestamp"}
+    for table, history in ((job.raw, "ad_history"), (job.counts, "tag_count_log")):
+        table.append(by_load_day(run.read(history).withColumnsRenamed(names), table), "history")
+    job.catch_up()
+    run_together(spark, [partial(compact, job.raw), partial(compact, job.counts)])
+    IngestJob(spark, job.options).catch_up()
+    return spark.sql(
+        f"""SELECT 'raw' AS table_kind, load_day, SiteTag, count(*) AS total, sum(Revenue) AS revenue
+            FROM {job.raw.name} GROUP BY ALL
+            UNION ALL
+            SELECT 'counts', load_day, SiteTag, sum(TagCount), NULL
+            FROM {job.counts.name} GROUP BY load_day, SiteTag"""
+    )
+
+
 def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's message counts once those that it found late have been added after all."""
     run = Run(spark, data_dir)
@@ -91,21 +132,7 @@ def compressed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of three launches loads: one midway, one after all input, one with nothing new."""
     run = Run(spark, data_dir)
-    midway = RUN_CLOCK - timedelta(hours=1)
-    logs = {
-        "messages": (run.spread("bus_messages"), F.col("delivered_at") < run_clock(midway)),
-        "csv": (run.spread("csv_files"), F.col("arrived_at") < run_clock(midway)),
-    }
-    inboxes = {feed: run.append_table(feed, rows.schema) for feed, (rows, _) in logs.items()}
-    streams = {feed: ParquetSource.of_appends(box) for feed, box in inboxes.items()}
-    options = run.ingest_options("window_counts", **run.four_sources() | streams)
-
-    for feed, (rows, is_early) in logs.items():
-        inboxes[feed].append(rows.where(is_early), "before-stop")
-    IngestJob(spark, replace(options, clock=midway)).catch_up()
-    for feed, (rows, is_early) in logs.items():
-        inboxes[feed].append(rows.where(~is_early), "while-stopped")
-    IngestJob(spark, options).catch_up()
+    options = _two_launches(run, second_launch="first")
     job = IngestJob(spark, replace(options, clock=RUN_CLOCK + timedelta(hours=1))).catch_up()
 
     return (
@@ -119,17 +146,46 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_relaunch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, what two launches load: snapshots both times, but each message and file once."""
+    options = _two_launches(Run(spark, data_dir), "second", first_database="partner_rows_prior")
+    job = IngestJob(spark, replace(options, clock=RUN_CLOCK + timedelta(hours=1))).catch_up()
+    rows = job.raw.read().withColumn("is_row", F.lit(True))
+    deltas = job.counts.read().withColumnRenamed("LastUpdatedTimestamp", "LastUpdatedTime")
+    return (
+        rows.unionByName(deltas, allowMissingColumns=True)
+        .groupBy("SiteTag", "LastUpdatedTime")
+        .agg(
+            F.count("is_row").alias("row_count"),
+            F.count_if(F.col("SourceSystem").isin(API_LABEL, DATABASE_LABEL)).alias("snapshot_rows"),
+            F.sum("Revenue").alias("revenue"),
+            F.zeroifnull(F.sum("TagCount")).alias("TagCount"),
+        )
+    )
+
+
+def ingest_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table when it gains three fields between two runs over the subscription."""
+    run = Run(spark, data_dir)
+    messages = run.replay("bus_messages", "delivered_at", split_at=_MIDWAY)
+    options = run.ingest_options(messages=messages)
+    for fields, _ in zip(map(FieldList.bundled, ("raw", "raw_served")), messages):
+        widen(CatalogTable(spark, options.raw_table), fields)
+        job = IngestJob(spark, replace(options, raw_fields=fields)).catch_up()
+    return job.raw.read()
+
+
 def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per source and load day after one load, and its retry, onto the stored history."""
     run = Run(spark, data_dir)
-    raw = run.stored("raw", run.read("ad_history"))
+    raw = run.history()
     stamps = {"source_system": F.lit(DATABASE_LABEL), "last_updated_time": run_clock(RUN_CLOCK)}
     load = run.read("partner_rows").withColumns(stamps)
     for _attempt in range(2):
         raw.append(load, f"partner-{RUN_CLOCK:%Y%m%d}")
     return (
-        raw.read()
-        .groupBy("source_system", F.col("last_updated_time").cast("date").alias("load_day"))
+        raw.by_day()
+        .groupBy("source_system", "load_day")
         .agg(
             F.count("*").alias("row_count"),
             F.sum("impressions").alias("impressions"),
@@ -173,6 +229,26 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select("file_id", "line_no", size, "batch_id")
 
 
+def _replayed_streams(run: Run, split_at: datetime | None = None) -> dict[str, Replay]:
+    return {
+        "messages": run.replay("bus_messages", "delivered_at", split_at),
+        "csv": run.replay("csv_files", "arrived_at", split_at),
+    }
+
+
+def _two_launches(
+    run: Run, second_launch: str, first_database: str = "partner_rows"
+) -> IngestOptions:
+    """Run the main job midway through the input and at its end; return the later options."""
+    streams = _replayed_streams(run, split_at=_MIDWAY)
+    options = run.ingest_options("window_counts", **run.four_sources() | streams)
+    first = replace(options, clock=_MIDWAY, database=run.source(first_database))
+    second = replace(options, launch=second_launch)
+    for launch, *_ in zip((first, second), *streams.values()):
+        IngestJob(run.spark, launch).catch_up()
+    return second
+
+
 def _relayed(run: Run) -> FolderTopic:
     topic = FolderTopic(run.path("topic")).create(run.spark)
     spark, folder, progress = run.spark, run.unpack("relay_files"), run.path("relay")

@@ -8,7 +8,7 @@ from adweir.analytics import privacy, reports
 from adweir.jobs.ingest import FEEDS, IngestJob, written_by
 from adweir.jobs.maintenance import SELLER_COLUMNS, tokenize_history
 from adweir.operators.deidentify import InspectionTemplate, Template
-from adweir.operators.names import name_directory, redact_names
+from adweir.operators.names import announced_names, name_directory, redact_names
 from adweir.plans.run import SAMPLE_KEYS, Run, seller_tokens
 
 
@@ -26,13 +26,21 @@ def deidentify_inspected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_name_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partner remarks without the names of known sellers, titled names and @mentions."""
+    """Partner remarks without the names of known sellers, announced names and @mentions."""
     run = Run(spark, data_dir)
     directory = name_directory(run.read("partner_rows"), "salesperson")
     remarks = run.spread("partner_rows").select("row_id", "remarks")
     return redact_names(remarks, "row_id", "remarks", directory)
 
 
+def note_name_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales notes without the names of sellers, or of anyone whom some note gives away."""
+    run = Run(spark, data_dir)
+    notes = run.spread("account_notes").select("note_id", "note_text")
+    people = announced_names(notes, "note_text").union(run.read("partner_rows").select("salesperson"))
+    return redact_names(notes, "note_id", "note_text", name_directory(people, "name"))
+
+
 def deidentify_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per seller token, after loading with one template on all four feeds."""
     run = Run(spark, data_dir)
@@ -44,7 +52,7 @@ def deidentify_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_tokenize_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history's sellers after a rewrite has tokenized those still in clear."""
     run = Run(spark, data_dir)
-    raw = run.stored("raw", run.spread("ad_history"))
+    raw = run.history()
     tokenize_history(raw, SAMPLE_KEYS["token"])
     return raw.read().select("insert_id", "source_system", *SELLER_COLUMNS)
 

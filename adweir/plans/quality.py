@@ -15,6 +15,7 @@ from adweir.jobs.reconcile import reconcile
 from adweir.operators.json_records import conform_objects, parse_strict
 from adweir.plans.run import RUN_CLOCK, Run, seller_tokens
 from adweir.schema import COLUMN_OF_FIELD, FieldList
+from adweir.sources.files import CsvFolder
 
 
 def schema_file_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,12 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_rebind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table when CSV files with swapped or missing headers, or in UTF-8, are read right."""
-    run = Run(spark, data_dir)
-    options = run.ingest_options(csv=run.source("csv_files"), csv_by_header=True)
-    return IngestJob(spark, options).catch_up().raw.read()
+    return _loaded_by_header(Run(spark, data_dir), "csv_files")
+
+
+def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after loading CSV files of any size, each in its sender's own layout."""
+    return _loaded_by_header(Run(spark, data_dir), "csv_exports")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,9 @@ def lateness_tolerance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of each producer's delay from publishing to delivery."""
     return feed_quality.delay_quantiles(Run(spark, data_dir).read("bus_messages"))
+
+
+def _loaded_by_header(run: Run, table: str) -> DataFrame:
+    folder = CsvFolder(run.unpack(table), decompress=False)
+    options = run.ingest_options(csv=folder, csv_by_header=True)
+    return IngestJob(run.spark, options).catch_up().raw.read()

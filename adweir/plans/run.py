@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adweir.jobs.ingest import IngestOptions
@@ -15,7 +15,8 @@ from adweir.operators.deidentify import Template
 from adweir.schema import FieldList
 from adweir.session import shared_folder
 from adweir.sources.base import ParquetSource
-from adweir.sources.replay import replay_in_order
+from adweir.sources.replay import Replay
+from adweir.storage.catalog import LOAD_DAY, CatalogTable
 from adweir.storage.file_drop import drop_files
 from adweir.storage.location import Location
 from adweir.storage.tables import AppendTable, UpsertTable
@@ -54,8 +55,9 @@ class Run:
         """Stream a table where it lies, in no particular order."""
         return self.source(table).stream(self.spark)
 
-    def replay(self, table: str, time_column: str) -> Iterator[DataFrame]:
-        return replay_in_order(self.source(table), time_column, self.scratch / f"{table}_replay")
+    def replay(self, table: str, time_column: str, split_at: datetime | None = None) -> Replay:
+        scratch = self.scratch / f"{table}_replay"
+        return Replay(self.source(table), time_column, scratch, split_at=split_at)
 
     def unpack(self, table: str) -> str:
         """Write a table of files out as real files, and return their folder."""
@@ -74,13 +76,26 @@ class Run:
         table.append(rows, "initial")
         return table
 
+    def named_table(self, name: str, schema: T.StructType | str, time_column: str) -> CatalogTable:
+        """A table in the session's catalog, under a name that no other run has."""
+        unique = f"{self.scratch.name}_{name}".replace("-", "_")
+        return CatalogTable.create(self.spark, unique, self.path(name), schema, time_column)
+
+    def history(self) -> CatalogTable:
+        """The raw table as earlier runs left it."""
+        rows = self.read("ad_history")
+        table = self.named_table("raw", rows.schema, "last_updated_time")
+        table.append(by_load_day(rows, table), "history")
+        return table
+
     def ingest_options(self, count_fields: str | None = None, **settings) -> IngestOptions:
         """Options for the main job on new, empty tables, counting if given a count field list."""
         if count_fields:
-            count_schema = FieldList.bundled(count_fields).struct
-            settings["count_table"] = self.append_table("counts", count_schema).path
+            schema = FieldList.bundled(count_fields).struct
+            settings["count_table"] = self.named_table("counts", schema, "LastUpdatedTimestamp").name
+        raw = self.named_table("raw", FieldList.bundled("raw").struct, "LastUpdatedTime")
         return IngestOptions(
-            raw_table=self.append_table("raw", FieldList.bundled("raw").struct).path,
+            raw_table=raw.name,
             quarantine_table=self.append_table("quarantine", QUARANTINE_SCHEMA).path,
             checkpoint=self.path("ingest"),
             **{"clock": RUN_CLOCK, "templates": {"csv": seller_tokens()}, **settings},
@@ -96,5 +111,10 @@ class Run:
         }
 
 
+def by_load_day(rows: DataFrame, table: CatalogTable) -> DataFrame:
+    """Prepare rows of many days for one append, so that no task writes a file into every day."""
+    return rows.withColumn(LOAD_DAY, F.to_date(table.time_column)).hint("rebalance", LOAD_DAY)
+
+
 def seller_tokens() -> Template:
     return Template.load("seller_tokens", SAMPLE_KEYS)

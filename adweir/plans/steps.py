@@ -97,9 +97,9 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per tag and 30-second window from the stream, with nothing dropped as late."""
     run = Run(spark, data_dir)
-    counts = run.upsert_table("counts", WindowCounts.schema)
-    WindowCounts(counts, run.path("checkpoint")).catch_up(run.stream("bus_messages"))
-    return counts.read()
+    job = WindowCounts(run.upsert_table("counts", WindowCounts.schema), run.path("checkpoint"))
+    job.catch_up(run.stream("bus_messages"))
+    return job.read()
 
 
 def late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:

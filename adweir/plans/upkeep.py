@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adweir.jobs import maintenance, mirror
+from adweir.jobs import maintenance, mirror, retention
 from adweir.plans.run import RUN_CLOCK, Run
 from adweir.schema import FieldList
+from adweir.storage.catalog import LOAD_DAY
 from adweir.streaming.rollups import CurrentVersions
 
 
@@ -33,13 +37,27 @@ def restated_rows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each report line, kept up to date from the raw table as a stream."""
     run = Run(spark, data_dir)
     current = run.upsert_table("current", CurrentVersions.schema)
-    CurrentVersions(current, run.path("checkpoint")).catch_up(run.stream("ad_history"))
+    job = CurrentVersions(current, run.path("checkpoint"))
+    job.catch_up(run.stream("ad_history"))
     measures = ("impressions", "click_count", "revenue")
-    return current.read().select(
+    return job.read().select(
         "insert_id", "source_system", "site_tag", *measures, "last_updated_time", "first_loaded"
     )
 
 
+def raw_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals, and which table holds them, after three runs that keep 14 days of raw rows."""
+    run = Run(spark, data_dir)
+    raw = run.history()
+    summary = run.named_table("summary", retention.SUMMARY_SCHEMA, LOAD_DAY)
+    for days_later in (0, 7, 7):
+        retention.expire_days(raw, summary, RUN_CLOCK.date() + timedelta(days_later), keep_days=14)
+    kept = retention.daily_totals(raw.by_day()).withColumn("held_in", F.lit("raw"))
+    both = kept.unionByName(summary.by_day().withColumn("held_in", F.lit("summary")))
+    totals = ("row_count", "impressions", "click_count", "revenue")
+    return both.select(LOAD_DAY, "source_system", "site_tag", "held_in", *totals)
+
+
 def database_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's mirror of the partner table after pulling only the rows stamped since."""
     run = Run(spark, data_dir)

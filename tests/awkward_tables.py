@@ -122,6 +122,15 @@ CSV_FILES = [
     CSV_HEADER.replace(b",Type", b",Type,"),
     SOUND_CSV,
 ]
+EXPORTS = [
+    '\ufeff Ad Unit ,"COMMENT",rep,Clicks,SiteTag\r\n'.encode()
+    + 'météo,"two\nlines",Zoë,3,second\r\n'.encode() * 9
+    + b"short,row\r\n",
+    b"\n".join(CSV_RECORDS[:2] * 5),
+    b"Revenue\n1.5\nnone\n",
+    b"",
+]
+NOTES = ["Ms. Nobody Known rang.", "Moved from Known to Finance on Monday.", "", None]
 ARCHIVES = {
     "plain.csv": SOUND_CSV,
     "_hidden name é.csv.gz": gzip.compress(CSV_FILES[1]),
@@ -181,6 +190,8 @@ def write(folder, seed=11):
         "relay_files": [
             file_row(n, body, "lines.gz", 29.999999 * n) for n, body in enumerate(LINE_FILES)
         ],
+        "csv_exports": [file_row(n, body) for n, body in enumerate(EXPORTS)],
+        "account_notes": [{"note_id": n, "note_text": text} for n, text in enumerate(NOTES)],
         "partner_rows_prior": prior,
         "partner_rows": _edited(chance, prior),
         "ad_history": _history(chance),

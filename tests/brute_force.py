@@ -172,7 +172,8 @@ def unpacked(file):
     suffix = file["file_name"].lower().split(".")[-1]
     codec = {"gz": gzip.decompress, "bz2": bz2.decompress}.get(suffix, bytes)
     try:
-        return file | {"file_bytes": codec(file["file_bytes"]), "damaged": False}
+        is_empty_archive = codec is not bytes and not file["file_bytes"]
+        return file | {"file_bytes": codec(file["file_bytes"]), "damaged": is_empty_archive}
     except (OSError, EOFError, ValueError, zlib.error):
         return file | {"file_bytes": b"", "damaged": True}
 
@@ -260,7 +261,30 @@ def with_watermarks(deliveries):
 
 
 def panes(deliveries):
-    windows = grouped(tagged(deliveries), lambda row: (row["SiteTag"], row["window_start"]))
+    return panes_of_arrivals(tagged(deliveries))
+
+
+def arrivals(tables):
+    """The accepted rows of all feeds, each with the times and window that a delivery has."""
+    feeds = feed_records(tables)
+    delivered = [delivery["delivered_at"] for delivery in tables["bus_messages"]]
+    return [
+        row
+        | {
+            "feed": feed,
+            "publish_time": row["event_time"],
+            "delivered_at": delivered[number] if feed == "messages" else row["event_time"],
+            "window_start": floor_time(row["event_time"]),
+        }
+        for feed, rows in feeds.items()
+        for number, row in enumerate(rows)
+        if isinstance(row, dict)
+    ]
+
+
+def panes_of_arrivals(rows):
+    in_order = sorted(rows, key=lambda row: row["delivered_at"])
+    windows = grouped(in_order, lambda row: (row["SiteTag"], row["window_start"]))
     for (tag, start), rows in windows.items():
         unfired = [row["delivered_at"] for row in rows if not is_late(row)]
         firings, end = [], start + WINDOW

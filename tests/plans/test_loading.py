@@ -1,7 +1,9 @@
 from collections import Counter
+from contextlib import suppress
 from datetime import timedelta
 from operator import itemgetter
 
+from adweir.operators.decode import API_LABEL, DATABASE_LABEL
 from adweir.plans import loading
 from tests import brute_force as slow
 from tests.support import assert_same_rows, rows_of
@@ -19,6 +21,71 @@ def test_multi_source_tag_counts(spark, tables):
     assert_same_rows(loading.multi_source_tag_counts(spark, tables.folder), expected)
 
 
+def test_multi_source_delta_panes(spark, tables):
+    tagged = [row for row in slow.arrivals(tables) if row["SiteTag"] is not None]
+    expected = list(slow.panes_of_arrivals(tagged))
+    for pane in expected:
+        pane["window_end"] = pane["window_start"] + slow.WINDOW
+        pane["LastUpdatedTimestamp"] = pane.pop("fired_at").replace(microsecond=0)
+    assert_same_rows(loading.multi_source_delta_panes(spark, tables.folder), expected)
+
+
+def test_catalog_table_ingest(spark, tables):
+    entries = [
+        ("raw", row["last_updated_time"], row["site_tag"], 1, row["revenue"])
+        for row in tables["ad_history"]
+    ]
+    entries += [
+        ("counts", row["last_updated_timestamp"], row["site_tag"], row["tag_count"], None)
+        for row in tables["tag_count_log"]
+    ]
+    for row in slow.arrivals(tables):
+        entries.append(("raw", slow.CLOCK, row["SiteTag"], 1, row["Revenue"]))
+        if row["SiteTag"] is not None and not slow.is_late(row):
+            entries.append(("counts", slow.CLOCK, row["SiteTag"], 1, None))
+    groups = slow.grouped(entries, lambda entry: (entry[0], entry[1].date(), entry[2]))
+    expected = [
+        dict(zip(("table_kind", "load_day", "SiteTag"), key))
+        | {"total": slow.total(rows, 3), "revenue": slow.total(rows, 4)}
+        for key, rows in groups.items()
+    ]
+    assert_same_rows(loading.catalog_table_ingest(spark, tables.folder), expected)
+
+
+def test_ingest_relaunch_snapshots(spark, tables):
+    midway = slow.CLOCK - timedelta(hours=1)
+    prior = map(slow.database_record, tables["partner_rows_prior"])
+    rows = [row | {"LastUpdatedTime": midway, "late": False} for row in prior]
+    for row in slow.arrivals(tables):
+        own_launch = midway if row["delivered_at"] < midway else slow.CLOCK
+        for clock in (midway, slow.CLOCK) if row["feed"] == "api" else [own_launch]:
+            rows.append(row | {"LastUpdatedTime": clock, "late": slow.is_late(row)})
+    expected = [
+        {
+            "SiteTag": tag,
+            "LastUpdatedTime": clock,
+            "row_count": len(own),
+            "snapshot_rows": sum(row["SourceSystem"] in (API_LABEL, DATABASE_LABEL) for row in own),
+            "revenue": slow.total(own, "Revenue"),
+            "TagCount": sum(tag is not None and not row["late"] for row in own),
+        }
+        for (tag, clock), own in slow.grouped(rows, itemgetter("SiteTag", "LastUpdatedTime")).items()
+    ]
+    assert_same_rows(loading.ingest_relaunch_snapshots(spark, tables.folder), expected)
+
+
+def test_ingest_schema_migration(spark, tables):
+    added = {"Currency": "STRING", "Viewable": "INTEGER", "ServedAt": "TIMESTAMP"}
+    expected = []
+    for delivery in tables["bus_messages"]:
+        if isinstance(row := slow.message_record(delivery), dict):
+            is_early = delivery["delivered_at"] < slow.CLOCK - timedelta(hours=1)
+            members = {} if is_early else slow.parse_json(delivery["payload"])
+            with suppress(ValueError):
+                expected.append(row | {n: slow.typed(members.get(n), added[n]) for n in added})
+    assert_same_rows(loading.ingest_schema_migration(spark, tables.folder), expected)
+
+
 def test_late_window_repair(spark, tables):
     rows = slow.accepted(map(slow.message_record, tables["bus_messages"]))
     expected = slow.window_counts(rows, LastUpdatedTimestamp=slow.CLOCK)

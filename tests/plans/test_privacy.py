@@ -54,6 +54,16 @@ def test_person_name_redaction_changes_nothing_but_the_names(spark, tables):
         assert not re.search(r"(^|\s)@[a-z]", after or "")
 
 
+def test_note_name_redaction_leaves_no_titled_name_anywhere(spark, tables):
+    result = dict(values(privacy.note_name_redaction(spark, tables.folder), "note_id", "note_text"))
+    notes = {row["note_id"]: row["note_text"] for row in tables["account_notes"]}
+    before, after = ("\n".join(filter(None, texts.values())) for texts in (notes, result))
+    titled = set(re.findall(r"\b(?:Mr|Ms|Dr)\.? (?:[A-Z][a-z]+ )?([A-Z][a-z]+)[ .,]", before))
+    assert result.keys() == notes.keys() and titled.isdisjoint(re.findall(r"\w+", after))
+    for word in ("Monday", "Finance", "Moved"):
+        assert after.count(word) == before.count(word)
+
+
 def test_deidentify_all_sources(spark, tables):
     rows = [
         (row if feed == "csv" else slow.with_tokens(row)) | {"feed": feed}

@@ -178,23 +178,35 @@ def test_field_list_proposal(spark, tables):
     assert_same_rows(quality.field_list_proposal(spark, tables.folder), expected)
 
 
-def test_csv_header_rebind(spark, tables):
+def rows_by_header(files):
     fields = {name.lower(): name for name in slow.CSV_FIELDS}
+    fields |= {"ad unit": "SiteTag", "rep": "Salesperson", "rep no": "SalespersonId"}
     records = []
-    for file in tables["csv_files"]:
+    for file in files:
         content = file["file_bytes"]
         text = content.decode("utf-8-sig" if content.startswith(BOM_UTF8) else "latin-1", "replace")
         header, _, body = text.partition("\n")
-        names = [name.strip(' "\r').lower() for name in header.split(",")]
-        order = names if sorted(names) == sorted(fields) else list(fields)
-        for cells in csv.reader(io.StringIO(body if fields.keys() & names else text, newline="")):
+        names = [fields.get(name.strip(' "\r').lower()) for name in header.split(",")]
+        is_usual = len(names) == 10 and all(a in (b, None) for a, b in zip(names, slow.CSV_FIELDS))
+        order = names if any(names) and not is_usual else slow.CSV_FIELDS
+        for cells in csv.reader(io.StringIO(body if any(names) else text, newline="")):
             if len(cells) == len(order):
-                value = {fields[name]: cell for name, cell in zip(order, cells)}
-                records.append(slow.json_record(value, value["SourceSystem"], file["arrived_at"]))
-    expected = map(slow.with_tokens, slow.accepted(records))
+                value = dict(zip(order[::-1], cells[::-1]))
+                source = value.get("SourceSystem")
+                records.append(slow.json_record(value, source, file["arrived_at"]))
+    return map(slow.with_tokens, slow.accepted(records))
+
+
+def test_csv_header_rebind(spark, tables):
+    expected = rows_by_header(tables["csv_files"])
     assert_same_rows(quality.csv_header_rebind(spark, tables.folder), expected)
 
 
+def test_csv_export_ingest(spark, tables):
+    expected = rows_by_header(tables["csv_exports"])
+    assert_same_rows(quality.csv_export_ingest(spark, tables.folder), expected)
+
+
 def test_csv_header_audit(spark, tables):
     wanted = [name.encode().lower() for name in slow.CSV_FIELDS]
     expected = []

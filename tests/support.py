@@ -68,7 +68,9 @@ SCHEMAS = {
     },
     "csv_files": _FILES,
     "csv_archives": _FILES,
+    "csv_exports": _FILES,
     "relay_files": _FILES,
+    "account_notes": {"note_id": pa.int64(), "note_text": pa.string()},
     "partner_rows": _PARTNER,
     "partner_rows_prior": _PARTNER,
     "ad_history": {
