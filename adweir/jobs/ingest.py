@@ -150,14 +150,14 @@ class IngestJob:
             return self._start_feeds(keep_polling=True)
         # A backlog goes by its own times, before the heartbeat moves the clock to the present.
         self.catch_up()
-        arrivals = self._arrivals().unionByName(self._heartbeats(), allowMissingColumns=True)
-        return [*self._start_feeds(keep_polling=True), self.panes.start(arrivals, poll_seconds=1)]
+        feeds = self._start_feeds(keep_polling=True)
+        return [*feeds, self.panes.start(self._arrivals(live=True), poll_seconds=1)]
 
     def catch_up(self) -> IngestJob:
         """Load whatever has not been loaded yet, then stop. Open panes stay open."""
         run_streams(self.spark, partial(self._start_feeds, keep_polling=False))
         if self.panes:
-            self.panes.catch_up(self._arrivals())
+            self.panes.catch_up(self._arrivals(live=False))
         return self
 
     def backfill(self, load_name: str) -> IngestJob:
@@ -254,19 +254,21 @@ class IngestJob:
         records = self.decode("csv", seen.read_loads([load]))
         self._loader.load(self._judged("csv", records, timed=False), load)
 
-    def _arrivals(self) -> DataFrame:
-        """Whole loads at a time, as the files of one load have no order."""
-        reader = self.spark.readStream.schema(self.arrivals.schema)
-        return reader.parquet(self.arrivals.loads.path, recursiveFileLookup=True)
+    def _arrivals(self, live: bool) -> DataFrame:
+        """What the feeds have loaded, whole loads at a time, as the files of one have no order.
 
-    def _heartbeats(self) -> DataFrame:
-        """A quiet feed is taken to have come up to its last poll, less a margin for loading."""
+        While `live`, a quiet feed is taken to have come up to its last poll, less a margin.
+        """
         now = F.col("delivered_at")
-        beats = (
+        reached = (
             F.struct(F.lit(feed), now - seconds(self._poll_seconds(feed) + _LOADING_MARGIN_SECONDS))
             for feed in self.options.feeds
         )
-        return heartbeat(self.spark).select(F.inline(F.array(*beats)).alias("feed", "delivered_at"))
+        # Saved progress fixes a query's sources, so the heartbeat is muted and not left out.
+        beats = heartbeat(self.spark).where(F.lit(live)).select(F.inline(F.array(*reached)))
+        reader = self.spark.readStream.schema(self.arrivals.schema)
+        loads = reader.parquet(self.arrivals.loads.path, recursiveFileLookup=True)
+        return loads.unionByName(beats.toDF("feed", "delivered_at"), allowMissingColumns=True)
 
     def _load_snapshot(self, feed: str) -> None:
         records, launch = self._stage(f"{feed}-{self.options.launch}", [feed])

@@ -91,7 +91,7 @@ def test_panes_of_a_hot_window_are_cut_to_the_microsecond(inbox, saved, new_tabl
 
 
 def test_a_hot_window_is_counted_by_every_task_that_holds_its_rows(spark):
-    arrivals = spark.range(0, 64_000, 1, 8).selectExpr("'hot' SiteTag", "64000L end", "id at")
+    arrivals = spark.range(0, 64_000, 1, 8).selectExpr("string(id < 0) SiteTag", "64000L end", "id at")
     state = spark.createDataFrame([], panes._STATE)
     windows = panes.find_firings(arrivals, state, delay=10_047)
     counted = panes.count_panes(arrivals, windows, clock=64_000)
@@ -231,9 +231,10 @@ def test_leaders_are_revised_even_after_a_crash_between_the_tables(inbox, saved,
 def test_sliding_counts_add_up_across_batches(inbox, saved, new_table):
     counts = new_table(UpsertTable, rollups.SlidingCounts.schema)
     for time in (30, 0):
-        rollups.SlidingCounts(counts, saved, steps=2).catch_up(inbox.add(tag("a", time)))
+        job = rollups.SlidingCounts(counts, saved, steps=2)
+        job.catch_up(inbox.add(tag("a", time)))
     expected = [(at(-30), 1), (at(0), 2), (at(30), 1)]
-    assert values(counts.read(), "window_start", "TagCount") == expected
+    assert values(job.read(), "window_start", "TagCount") == expected
 
 
 def test_totals_are_seeded_once_however_often_the_job_starts(spark, inbox, saved, new_table):
@@ -243,7 +244,7 @@ def test_totals_are_seeded_once_however_often_the_job_starts(spark, inbox, saved
         job = rollups.TagTotals(totals, saved)
         job.seed(log)
         job.catch_up(inbox.add(tag("a", time)))
-    assert values(totals.read(), *totals.schema.names) == [("a", 12, at(9)), ("z", 0, None)]
+    assert values(job.read(), *totals.schema.names) == [("a", 12, at(9)), ("z", 0, None)]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, saved, new_table):
@@ -255,8 +256,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, saved, new
             "last_updated_time": at(loaded),
             "impressions": impressions,
         }
-        rollups.CurrentVersions(current, saved).catch_up(history.add(version))
-    assert values(current.read(), "insert_id", "impressions", "first_loaded") == [(3, None, at(10))]
+        job = rollups.CurrentVersions(current, saved)
+        job.catch_up(history.add(version))
+    assert values(job.read(), "insert_id", "impressions", "first_loaded") == [(3, None, at(10))]
 
 
 def test_a_new_tag_alerts_once(spark, inbox, saved, new_table):
