@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adweir.functions.binding import bind
-from adweir.functions.detectors import replace_matches
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -37,6 +36,34 @@ _VALID_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING}?)*+[\[\]{{}}]?'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The steps that bring JSON within those limits. As SQL, they cost a job no time to build.
+_QUOTE_LONG_NUMBERS = f"""json -> regexp_replace(json, r'{_NEXT_LONG_NUMBER}', '$1"$2"')"""
+_SHORTEN_STRINGS = rf"""
+json -> array_join(transform(regexp_extract_all(json, r'{_STRING_OR_KEY}|[^"]++', 0), token -> CASE
+    WHEN octet_length(token) <= if(endswith(token, ':'), {_LONGEST_KEY}, {_LONGEST_STRING})
+      OR token NOT RLIKE r'{_VALID_STRING}' THEN token
+    WHEN endswith(token, ':') THEN '"' || sha2(btrim(token, ': \t\r\n'), 256) || '":'
+    ELSE '[]' END), '')
+"""
+_NUMBER_STRETCHES = f"""
+json -> transform(regexp_extract_all(json, r'{_UP_TO_BRACKET}', 0), (text, n) ->
+    named_struct('text', text, 'n', n, 'opens', right(text, 1) IN ('[', '{{')))
+"""
+# Each stretch of text ends in a bracket, so its depth follows from how many like it came before.
+# Sorting by layer moves each deeply nested value to the end, where it is checked like any other,
+# and leaves `[]` in its place.
+_LIFT_DEEP_VALUES = """
+stretches -> array_join(sort_array(concat(
+    flatten(transform(filter(stretches, s -> s.opens), (s, opened) -> array(
+        (floor((2 * opened - s.n) / {levels}), 2 * s.n,
+         left(s.text, length(s.text) - 1) || if((2 * opened - s.n + 1) % {levels} = 0, '[]', '')),
+        (floor((2 * opened - s.n + 1) / {levels}), 2 * s.n + 1,
+         if((2 * opened - s.n + 1) % {levels} = 0, ',', '') || right(s.text, 1))))),
+    transform(filter(stretches, s -> NOT s.opens), (s, closed) ->
+        (floor((s.n - 2 * closed) / {levels}), 2 * s.n, s.text AS col3))
+)).col3, '')
+""".format(levels=_LEVELS_PER_LAYER)
+
 
 def utf8_text(payload: Column) -> Column:
     """Read bytes as UTF-8, with U+FFFD for those that are not."""
@@ -141,47 +168,10 @@ def _within_parser_limits(values: Column) -> Column:
     What is valid stays valid and what is invalid stays invalid. Very long numerals are quoted, very
     long keys hashed, and strings of over 20 MB become `[]`, which no field accepts.
     """
-
-    def shortened(token: Column) -> Column:
-        is_key = token.endswith(":")
-        limit = F.when(is_key, _LONGEST_KEY).otherwise(_LONGEST_STRING)
-        hashed = F.concat(F.lit('"'), F.sha2(F.rtrim(token, F.lit(": \t\r\n")), 256), F.lit('":'))
-        is_too_long = (F.octet_length(token) > limit) & token.rlike(_VALID_STRING)
-        return F.when(is_too_long, F.when(is_key, hashed).otherwise("[]")).otherwise(token)
-
-    quoted = F.regexp_replace(values, _NEXT_LONG_NUMBER, '$1"$2"')
-    shallow = bind(quoted, lambda text: replace_matches(text, _STRING_OR_KEY, shortened))
-    return bind(F.regexp_extract_all(shallow, F.lit(_UP_TO_BRACKET), 0), _lift_deep_values)
-
-
-def _lift_deep_values(stretches: Column) -> Column:
-    """Join stretches of text that each end in a bracket, with deeply nested values cut out.
-
-    `[]` takes the place of such a value, which follows at the end to be checked like any other.
-    """
-
-    def part(depth: Column, place: Column, *texts: Column) -> Column:
-        layer = F.floor(depth / _LEVELS_PER_LAYER).alias("layer")
-        return F.struct(layer, place.alias("place"), F.concat_ws("", *texts).alias("text"))
-
-    def opening(stretch: Column, opened: Column) -> Column:
-        text, at = stretch["text"], stretch["at"]
-        depth = 2 * opened - at
-        is_cut = (depth + 1) % _LEVELS_PER_LAYER == 0
-        outside = part(depth, 2 * at, F.left(text, F.length(text) - 1), F.when(is_cut, "[]"))
-        inside = part(depth + 1, 2 * at + 1, F.when(is_cut, ","), F.right(text, F.lit(1)))
-        return F.array(outside, inside)
-
-    def closing(stretch: Column, closed: Column) -> Column:
-        return part(stretch["at"] - 2 * closed, 2 * stretch["at"], stretch["text"])
-
-    def opens(stretch: Column) -> Column:
-        return F.right(stretch["text"], F.lit(1)).isin("[", "{")
-
-    numbered = F.transform(stretches, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-    openings = F.flatten(F.transform(F.filter(numbered, opens), opening))
-    closings = F.transform(F.filter(numbered, lambda stretch: ~opens(stretch)), closing)
-    return F.array_join(F.sort_array(F.concat(openings, closings))["text"], "")
+    result = F.array(values)
+    for step in (_QUOTE_LONG_NUMBERS, _SHORTEN_STRINGS, _NUMBER_STRETCHES, _LIFT_DEEP_VALUES):
+        result = F.call_function("transform", result, F.expr(step))
+    return result[0]
 
 
 def _string_body(token: Column) -> Column:

@@ -22,7 +22,8 @@ from adweir.storage.tables import AppendTable, LoadId, checked_load, conform
 LOAD_DAY = "load_day"
 
 _TIME_PROPERTY = "adweir.timeColumn"
-_REWRITTEN_PREFIX = "part-"
+# Appended files have this and their load id before their name; rewritten ones have neither.
+_APPENDED = "load."
 
 
 class CatalogTable:
@@ -76,7 +77,7 @@ class CatalogTable:
         return [
             day
             for day in self.days()
-            if not all(name.startswith(_REWRITTEN_PREFIX) for name in self._location(day).names())
+            if any(name.startswith(_APPENDED) for name in self._location(day).names())
         ]
 
     def by_day(self, days: Collection[date] | None = None) -> DataFrame:
@@ -91,8 +92,8 @@ class CatalogTable:
     def written_by(self, prefix: str) -> DataFrame:
         """The rows of the loads whose ids start with `prefix`, as they were appended."""
         folders = [folder.path for folder in (self.root, *self._rewrites())]
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True, pathGlobFilter=f"{prefix}*")
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders, pathGlobFilter=f"{_APPENDED}{prefix}*")
 
     def append(self, rows: DataFrame, load: LoadId | str) -> bool:
         """Add `rows`. Returns false, leaving nothing behind, if there are none or it is a retry.
@@ -175,7 +176,7 @@ class CatalogTable:
         return [folder.path for folder in folders if folder.qualified not in current]
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        own = T.StructType([*self.schema])
+        own = self.schema
         if self.time_column == LOAD_DAY:
             own.add(LOAD_DAY, "date")
         day = F.coalesce(F.col(self.time_column).cast("date"), F.lit(date(1970, 1, 1)))
@@ -189,7 +190,7 @@ class CatalogTable:
         for day, files in staged.items():
             home = self._location(day) if files else None
             for file in files:
-                if not file.move_to(home / f"{load}.{file.name}"):
+                if not file.move_to(home / f"{_APPENDED}{load}.{file.name}"):
                     raise OSError(f"cannot move {file} to {home}")
         self.spark.catalog.refreshTable(self.name)
 
