@@ -2,8 +2,8 @@
 
 A segment tree over the byte positions of a pre-token holds the rank of the pair that starts at each
 one, and its root the leftmost lowest. A merge changes three leaves, so a pre-token of n bytes takes
-O(n log n) steps where searching for each merge anew would take O(n²). Short pre-tokens come in great
-numbers, so all those of one length take their steps together, as array operations.
+O(n log n) steps where searching for each merge anew would take O(n²). Short pre-tokens come in
+great numbers, so all those of one length take their steps together, as array operations.
 """
 
 from __future__ import annotations

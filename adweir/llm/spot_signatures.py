@@ -12,7 +12,7 @@ Everything here is a DataFrame operation; no row enters Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,9 +62,9 @@ def fingerprint(
             )
 
         content = F.filter(words, lambda _, at: F.get(places, at).isNull())
-        unanchored = F.transform(words, lambda word, at: _hash_run(words, at + 1, chain_words, word))
+        all_runs = F.transform(words, lambda word, at: _hash_run(words, at + 1, chain_words, word))
         has_anchor = F.exists(places, lambda at: at.isNotNull())
-        return F.when(has_anchor, bind(content, chains)).otherwise(unanchored)
+        return F.when(has_anchor, bind(content, chains)).otherwise(all_runs)
 
     words = F.regexp_extract_all(F.lower(text_of(text)), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(bind(words, of_words)))
@@ -117,8 +117,9 @@ def _with_possible_partners(sets: DataFrame, threshold: float) -> DataFrame:
     That is most of a corpus, and the even half of the signatures is enough to prove it of most.
     A set that it fails to expose, or that shares its id with another, goes on to the search.
     """
-    uses = sets.select("node", F.explode("signatures").alias("signature")).where("signature % 2 = 0")
-    holders = uses.groupBy("signature").agg(F.min("node").alias("node"), F.count("*").alias("uses"))
+    uses = sets.select("node", F.explode("signatures").alias("signature"))
+    even = uses.where("signature % 2 = 0")
+    holders = even.groupBy("signature").agg(F.min("node").alias("node"), F.count("*").alias("uses"))
     unique = stored(holders.where("uses = 1").groupBy("node").agg(F.count("*").alias("unique")))
     may_differ_in = F.size("signatures") * (1 - threshold) + _ROUNDING
     return (

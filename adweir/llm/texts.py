@@ -133,7 +133,8 @@ class Words(NamedTuple):
         stream, offsets = coded.indices.to_numpy(), split.offsets.to_numpy()
         # White space at either end of a text leaves an empty string behind.
         empty = np.flatnonzero(stream == coded.dictionary.index(b"").as_py())
-        return cls(coded.dictionary, np.delete(stream, empty), offsets - empty.searchsorted(offsets))
+        offsets = offsets - empty.searchsorted(offsets)
+        return cls(coded.dictionary, np.delete(stream, empty), offsets)
 
     def occurrences(self) -> np.ndarray:
         return np.bincount(self.stream, minlength=len(self.distinct))

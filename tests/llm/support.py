@@ -31,7 +31,7 @@ ODD_TEXTS = [
 def odd_rows(first_id=1_000):
     """Odd texts, a very long one, a repeated row, two texts under one id, and a null id."""
     rows = list(enumerate([*ODD_TEXTS, prose(99, 40_000)], first_id))
-    return [*rows, (-1, "the same row"), (-1, "the same row"), (-2, "x"), (-2, "y z"), (None, "no id")]
+    return [*rows, (-1, "same row"), (-1, "same row"), (-2, "x"), (-2, "y z"), (None, "no id")]
 
 
 def prose(seed, size):

@@ -22,7 +22,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library_ids(ranks):
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), ID_TYPE).tobytes()
 
 

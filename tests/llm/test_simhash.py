@@ -19,7 +19,7 @@ def fingerprint_of(text):
 
 
 def components_of(prints, distance=4):
-    return least_reachable(list(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
+    return least_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
 
 
 def signed(bits):

@@ -34,7 +34,8 @@ def test_rules_and_odd_urls(spark):
     }
     rows = [(n or None, url, None) for n, url in enumerate(expected)] * 2
     rules = [*URL_RULES, Rule(ALLOW, "tie.test", "/a"), Rule(BLOCK, "tie.test", "/a")]
-    result = bag(judge_urls(pages(spark, rows), rules), "page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(pages(spark, rows), rules)
+    result = bag(judged, "page_id", "host", "path", "rule", "verdict")
     assert result == Counter((page_id, *expected[url]) for page_id, url, _ in rows)
 
 
