@@ -133,7 +133,9 @@ class IngestJob:
             arrivals, saved = self.checkpoint / "arrivals", self.checkpoint / "panes"
             self.arrivals = AppendTable.open_or_create(spark, arrivals, ARRIVAL_SCHEMA)
             streams = [feed for feed in options.feeds if feed not in SNAPSHOT_FEEDS]
-            self.panes = FeedPanes(self.counts, saved, streams, window_seconds=options.window_seconds)
+            self.panes = FeedPanes(
+                self.counts, saved, streams, window_seconds=options.window_seconds
+            )
         self._loader = Loader(
             self.raw,
             self.quarantine,
@@ -215,7 +217,8 @@ class IngestJob:
             clock = PartitionClock(self.checkpoint / f"{feed}-clock")
             handle = partial(self._load_log_batch, feed, clock)
         else:
-            records, handle = self._judged(feed, records, timed=True), partial(self._load_batch, feed)
+            records = self._judged(feed, records, timed=True)
+            handle = partial(self._load_batch, feed)
         return start_batches(
             records,
             handle,

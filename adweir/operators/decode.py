@@ -194,10 +194,10 @@ def decode_csv_by_header(
 ) -> DataFrame:
     """Like `decode_csv`, but heeding each file's header and byte-order mark.
 
-    Columns are found by their names or `aliases`, in any order and case. The first of a name counts,
-    unknown ones are dropped and missing ones are null. If a header is as wide as `layout` and none
-    of its known names has moved, cells bind by position. So they do if the first line names no
-    field, and it is then read as a record. A file with a byte-order mark is read as UTF-8.
+    Columns are found by their names or `aliases`, in any order and case. The first of a name
+    counts, unknown ones are dropped and missing ones are null. If a header is as wide as `layout`
+    and none of its known names has moved, cells bind by position. So they do if the first line
+    names no field, and it is then read as a record. A file with a byte-order mark is read as UTF-8.
     """
     content = F.col("file_bytes")
     as_utf8 = F.when(has_byte_order_mark(content), utf8_text(without_byte_order_mark(content)))

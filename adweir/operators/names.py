@@ -16,8 +16,8 @@ _TITLES = "Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra"
 _PARTICLES = ("bin", "da", "de", "del", "der", "di", "dos", "la", "le", "van", "von")
 # What one does to a person, greetings, and sign-offs: two capitalized words after these are a name.
 _CUES = (
-    "ask|asked|call|called|contact|email|met|phone|ping|remind|tell|told|(?:spoke|talked) (?:to|with)"
-    "|attn:?|cc:?|dear|hello|hi|regards,|sincerely,|thanks,"
+    "ask|asked|call|called|contact|email|met|phone|ping|remind|tell|told"
+    "|(?:spoke|talked) (?:to|with)|attn:?|cc:?|dear|hello|hi|regards,|sincerely,|thanks,"
 )
 # Capitalized words that are no part of a name: days, kinds of firm and team, and sentence openers.
 _NOT_NAMES = (

@@ -6,9 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
-from operator import add
 from typing import Protocol
 
 import numpy as np
@@ -59,8 +58,9 @@ def transform_in_requests(
     Spark. A retried task calls again, and so does every action on the result. A row's size is
     `row_bytes`, by default the bytes of its cells.
     """
-    cell_bytes = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in columns)
-    sized = rows.withColumn("row_bytes", reduce(add, cell_bytes) if row_bytes is None else row_bytes)
+    if row_bytes is None:
+        row_bytes = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in columns)
+    sized = rows.withColumn("row_bytes", row_bytes)
     schema = T.StructType([*sized.schema.toNullable(), T.StructField("request_id", T.StringType())])
     return sized.mapInArrow(partial(_call_service, list(columns), connect, caps), schema)
 

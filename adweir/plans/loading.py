@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import run_clock
-from adweir.jobs.ingest import IngestJob
+from adweir.jobs.ingest import IngestJob, IngestOptions
 from adweir.jobs.maintenance import compact, widen
 from adweir.jobs.relay import start_relay
 from adweir.jobs.repair import LateRepair
@@ -70,7 +70,8 @@ def catalog_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, [partial(compact, job.raw), partial(compact, job.counts)])
     IngestJob(spark, job.options).catch_up()
     return spark.sql(
-        f"""SELECT 'raw' AS table_kind, load_day, SiteTag, count(*) AS total, sum(Revenue) AS revenue
+        f"""SELECT 'raw' AS table_kind, load_day, SiteTag, count(*) AS total,
+                   sum(Revenue) AS revenue
             FROM {job.raw.name} GROUP BY ALL
             UNION ALL
             SELECT 'counts', load_day, SiteTag, sum(TagCount), NULL
@@ -152,12 +153,13 @@ def ingest_relaunch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestJob(spark, replace(options, clock=RUN_CLOCK + timedelta(hours=1))).catch_up()
     rows = job.raw.read().withColumn("is_row", F.lit(True))
     deltas = job.counts.read().withColumnRenamed("LastUpdatedTimestamp", "LastUpdatedTime")
+    is_snapshot = F.col("SourceSystem").isin(API_LABEL, DATABASE_LABEL)
     return (
         rows.unionByName(deltas, allowMissingColumns=True)
         .groupBy("SiteTag", "LastUpdatedTime")
         .agg(
             F.count("is_row").alias("row_count"),
-            F.count_if(F.col("SourceSystem").isin(API_LABEL, DATABASE_LABEL)).alias("snapshot_rows"),
+            F.count_if(is_snapshot).alias("snapshot_rows"),
             F.sum("Revenue").alias("revenue"),
             F.zeroifnull(F.sum("TagCount")).alias("TagCount"),
         )

@@ -37,7 +37,8 @@ def note_name_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales notes without the names of sellers, or of anyone whom some note gives away."""
     run = Run(spark, data_dir)
     notes = run.spread("account_notes").select("note_id", "note_text")
-    people = announced_names(notes, "note_text").union(run.read("partner_rows").select("salesperson"))
+    sellers = run.read("partner_rows").select("salesperson")
+    people = announced_names(notes, "note_text").union(sellers)
     return redact_names(notes, "note_id", "note_text", name_directory(people, "name"))
 
 

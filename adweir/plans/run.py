@@ -92,7 +92,8 @@ class Run:
         """Options for the main job on new, empty tables, counting if given a count field list."""
         if count_fields:
             schema = FieldList.bundled(count_fields).struct
-            settings["count_table"] = self.named_table("counts", schema, "LastUpdatedTimestamp").name
+            counts = self.named_table("counts", schema, "LastUpdatedTimestamp")
+            settings["count_table"] = counts.name
         raw = self.named_table("raw", FieldList.bundled("raw").struct, "LastUpdatedTime")
         return IngestOptions(
             raw_table=raw.name,

@@ -136,7 +136,7 @@ class KafkaTopic(PartitionedLog):
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka rows as messages. They count as delivered when published, however late they are read."""
+    """Kafka rows as messages, which count as delivered when published, not when read."""
     partition = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS)
     published = from_epoch_micros(F.unix_micros("timestamp"))
     return records.select(

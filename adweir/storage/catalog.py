@@ -120,7 +120,7 @@ class CatalogTable:
         return is_new
 
     def settle(self) -> None:
-        """Finish the loads, and the rewrite, that were committed but cut short before they showed."""
+        """Finish the loads, and the rewrite, that were committed but then cut short."""
         for rewrite in self._rewrites()[-1:]:
             self._switch_to(rewrite, strict=False)
         for receipts in (self.root / "_loads").children():
@@ -200,7 +200,8 @@ class CatalogTable:
 
     def _switch_to(self, rewrite: Location, *, strict: bool = True) -> None:
         """Point the catalog at the days of a rewrite that still hold just the files it has read."""
-        read = {_day_of(day): seen for day, seen in (rewrite / "_replaces.json").read_json().items()}
+        replaced = (rewrite / "_replaces.json").read_json()
+        read = {_day_of(day): contents for day, contents in replaced.items()}
         unchanged = [day for day in self.days() if day in read and read[day] == self._contents(day)]
         if strict and len(unchanged) < len(read):
             rewrite.withdraw()

@@ -34,6 +34,11 @@ class LoadId(NamedTuple):
         return f"{self.writer}.n{self.number:010d}"
 
 
+def as_they_are(rows: DataFrame) -> DataFrame:
+    """The `Combine` for rows that need no folding."""
+    return rows
+
+
 def checked_load[Load: (LoadId, str)](load: Load) -> Load:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", str(load)):
         raise ConfigError(f"load id {str(load)!r} must be letters, digits, '_', '.' and '-'")
@@ -43,7 +48,7 @@ def checked_load[Load: (LoadId, str)](load: Load) -> Load:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Match columns by name: drop those the table lacks, fill those the rows lack with null."""
     present = set(rows.columns)
-    if absent := [field.name for field in schema if not field.nullable and field.name not in present]:
+    if absent := [f.name for f in schema if not f.nullable and f.name not in present]:
         raise ConfigError(f"the table requires the columns {absent}")
     return rows.to(schema.toNullable())
 
@@ -234,15 +239,23 @@ class UpsertTable(_Table):
         self, partitions: Collection[int] | None = None, combine: Combine | None = None
     ) -> DataFrame:
         """The current rows. A table that is written by `add` needs the same `combine` here."""
-        stored = self._current()["partitions"]
-        wanted = {n: runs for n, runs in stored.items() if partitions is None or int(n) in partitions}
+        wanted = self._current()["partitions"]
+        if partitions is not None:
+            wanted = {number: runs for number, runs in wanted.items() if int(number) in partitions}
         if all(len(runs) == 1 for runs in wanted.values()):
             return self._scan_runs(wanted)
         if combine is None:
             raise ConfigError(f"{self.path} holds partial summaries; read it through its job")
         return combine(self._scan_runs(wanted))
 
-    def add(self, summaries: DataFrame, load: LoadId, *, partition: Column, combine: Combine) -> None:
+    def add(
+        self,
+        summaries: DataFrame,
+        load: LoadId,
+        *,
+        combine: Combine,
+        partition: Column | None = None,
+    ) -> None:
         """Store `summaries` beside the earlier ones, which `combine` can fold in any grouping.
 
         They take in only those runs of their partitions that are less than twice their own size.

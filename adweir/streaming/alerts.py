@@ -10,7 +10,7 @@ from adweir.operators.json_records import tagged_deliveries
 from adweir.session import cached
 from adweir.sources.topics import attribute
 from adweir.storage.location import AnyPath
-from adweir.storage.tables import AppendTable, LoadId
+from adweir.storage.tables import AppendTable, LoadId, as_they_are
 from adweir.streaming.base import StreamJob
 
 NEW_TAG_SCHEMA = "SiteTag string, first_delivered_at timestamp_ntz, message_id bigint"
@@ -22,7 +22,8 @@ SILENCE_SCHEMA = (
 class NewTagAlerts(StreamJob):
     """Appends one alert for the first delivery of each tag that `history` has never held.
 
-    The history's distinct tags are saved at the first launch, so no batch has to scan it.
+    The history's distinct tags are saved at the first launch and new ones added, so no batch has
+    to scan the history or the alerts.
     """
 
     def __init__(self, alerts: AppendTable, history: DataFrame, checkpoint: AnyPath) -> None:
@@ -30,7 +31,7 @@ class NewTagAlerts(StreamJob):
         self.alerts = alerts
         self.known_tags = self._state_table("SiteTag string")
         tags = history.select(F.col("site_tag").alias("SiteTag")).dropna().distinct()
-        self.known_tags.replace(tags, LoadId("history"))
+        self.known_tags.add(tags, LoadId("history"), combine=as_they_are)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tagged_deliveries(stream).withColumnRenamed("delivered_at", "first_delivered_at")
@@ -39,11 +40,13 @@ class NewTagAlerts(StreamJob):
         firsts = batch.groupBy("SiteTag").agg(
             F.min(F.struct("first_delivered_at", "message_id")).alias("first")
         )
-        known = self.known_tags.read().union(self.alerts.read().select("SiteTag"))
+        known = self.known_tags.read(combine=as_they_are)
         # Cached, or Spark would move the join below the aggregation and shuffle a hot tag whole.
         with cached(firsts):
             new = firsts.join(known, "SiteTag", "left_anti")
             self.alerts.append(new.select("SiteTag", "first.*"), load)
+        alerted = self.alerts.read_loads([load]).select("SiteTag")
+        self.known_tags.add(alerted, load, combine=as_they_are)
 
 
 class ProducerSilence(StreamJob):

@@ -42,6 +42,7 @@ ARRIVAL_SCHEMA = "feed string, SiteTag string, event_time timestamp_ntz, deliver
 # the open pane of a window, which fires when it is `due`.
 _STATE = "SiteTag string, end bigint, at bigint, pane_index bigint, TagCount bigint, due bigint"
 _WINDOW = ["SiteTag", "end"]
+# The bitmap of a window comes in spans of one bigint, a bit for each microsecond.
 _SPAN_MICROS = 64
 
 # The firings of a window: a delay after the first instant that the firing before has not taken.
@@ -106,8 +107,8 @@ class FeedPanes(StreamJob):
         state = self.state.read()
         last_end = state.agg(F.max("end")).first()[0]
         if last_end is not None:
-            nothing = state.select(*_WINDOW, "at").limit(0)
-            self._fire(self.state.next_load("drain"), nothing, last_end, self.state.marks["reached"])
+            nothing, load = state.select(*_WINDOW, "at").limit(0), self.state.next_load("drain")
+            self._fire(load, nothing, last_end, self.state.marks["reached"])
 
     def unfired(self) -> int:
         """How many rows have been taken in but are in no pane yet."""

@@ -11,7 +11,7 @@ from adweir.operators.lookup import join_lookup
 from adweir.session import cached, default_settings, task_slots
 from adweir.storage.file_drop import drop_files
 from adweir.storage.location import AnyPath, Location
-from adweir.storage.tables import AppendTable, LoadId
+from adweir.storage.tables import AppendTable, LoadId, as_they_are
 from adweir.streaming.base import StreamJob
 from adweir.streaming.rollups import WindowCounts
 
@@ -78,11 +78,14 @@ class ResentFileFilter(StreamJob):
         super().__init__(ledger.spark, checkpoint)
         self.ledger = ledger
         self.load_folder = Location(self.spark, load_folder)
+        self.passed = self._state_table(LEDGER_SCHEMA)
 
     def process(self, batch: DataFrame, load: LoadId) -> None:
         if not self.ledger.has_load(load):
             self._record(batch, load)
-        resent = self.ledger.read_loads([load]).where(~F.col("passed")).select("file_id")
+        entries = self.ledger.read_loads([load])
+        self.passed.add(entries.where("passed"), load, combine=as_they_are)
+        resent = entries.where(~F.col("passed")).select("file_id")
         drop_files(join_lookup(batch, resent, ["file_id"], "left_anti"), self.load_folder / load)
 
     def _record(self, files: DataFrame, load: LoadId) -> None:
@@ -93,7 +96,7 @@ class ResentFileFilter(StreamJob):
             F.sha2("file_bytes", 256).alias("sha256"),
             F.octet_length("file_bytes").alias("size_bytes"),
         )
-        passed = self.ledger.read().where("passed")
+        passed = self.passed.read(combine=as_they_are)
         candidates = passed.unionByName(arrivals, allowMissingColumns=True)
         # A file that has been passed on stays the original, even if an older copy turns up later.
         seniority = F.struct(F.col("passed").isNull(), "arrived_at", "file_id")

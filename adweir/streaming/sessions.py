@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweir.functions.times import HOUR_SECONDS, seconds, span_number
 from adweir.operators.json_records import tagged_deliveries
 from adweir.storage.location import AnyPath
-from adweir.storage.tables import LoadId, UpsertTable
+from adweir.storage.tables import LoadId, UpsertTable, as_they_are
 from adweir.streaming.base import StreamJob
 
 SESSION_SCHEMA = (
@@ -38,7 +38,7 @@ class TagSessions(StreamJob):
 
     def read(self) -> DataFrame:
         """The sessions as they stand, joined across batches and hours."""
-        return self._merge(self.sessions.read(combine=lambda parts: parts))
+        return self._merge(self.sessions.read(combine=as_they_are))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         return merge_sessions(pieces, self.gap_seconds)

@@ -60,6 +60,7 @@ def test_ingest_relaunch_snapshots(spark, tables):
         own_launch = midway if row["delivered_at"] < midway else slow.CLOCK
         for clock in (midway, slow.CLOCK) if row["feed"] == "api" else [own_launch]:
             rows.append(row | {"LastUpdatedTime": clock, "late": slow.is_late(row)})
+    groups = slow.grouped(rows, itemgetter("SiteTag", "LastUpdatedTime"))
     expected = [
         {
             "SiteTag": tag,
@@ -69,7 +70,7 @@ def test_ingest_relaunch_snapshots(spark, tables):
             "revenue": slow.total(own, "Revenue"),
             "TagCount": sum(tag is not None and not row["late"] for row in own),
         }
-        for (tag, clock), own in slow.grouped(rows, itemgetter("SiteTag", "LastUpdatedTime")).items()
+        for (tag, clock), own in groups.items()
     ]
     assert_same_rows(loading.ingest_relaunch_snapshots(spark, tables.folder), expected)
 

@@ -60,7 +60,8 @@ def test_compaction_spares_old_days_and_retries_stay_known(spark, raw):
     maintenance.compact(raw)
     compacted = files(raw)
     assert len(compacted) == 4 and len(set(compacted)) == 2
-    assert not any(open_sink(spark, raw.name).append(rows(spark, 0), LoadId("job", n)) for n in (0, 1))
+    reopened = open_sink(spark, raw.name)
+    assert not any(reopened.append(rows(spark, 0), LoadId("job", n)) for n in (0, 1))
 
     raw.append(rows(spark, 1), LoadId("job", 2))
     maintenance.compact(raw)
@@ -106,7 +107,8 @@ def test_retention_that_was_cut_short_doubles_nothing(spark, raw, new_table):
 def test_widening_takes_only_new_optional_fields(new_table):
     old = (Field("tag", "STRING"), Field("loaded", "TIMESTAMP"))
     table = new_table("narrow", FieldList(old).struct, "loaded")
-    for refused in (old[1:], (Field("tag", "INTEGER"), old[1]), (*old, Field("n", "INTEGER", True))):
+    retyped, required = Field("tag", "INTEGER"), Field("n", "INTEGER", required=True)
+    for refused in (old[1:], (retyped, old[1]), (*old, required)):
         with pytest.raises(ConfigError):
             maintenance.widen(table, FieldList(refused))
     for _ in range(2):

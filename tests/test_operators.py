@@ -185,7 +185,9 @@ def test_size_alone_makes_no_json_malformed(spark):
     members, fields = beyond_parser_limits(), FieldList.bundled("raw")
     texts = [f'{{{member}, "SiteTag": "t"}}' for member in members]
     messages = frame(spark, "bus_messages", [message(n, text) for n, text in enumerate(texts)])
-    answers = [{"response_id": n, "status_code": 200, "body": f"[{t}]"} for n, t in enumerate(texts)]
+    answers = [
+        {"response_id": n, "status_code": 200, "body": f"[{text}]"} for n, text in enumerate(texts)
+    ]
     verdicts = {True: ("t", None), False: (None, "malformed_json")}
     expected = [(n, *verdicts[is_valid]) for n, is_valid in enumerate(members.values())]
     for records in (
@@ -205,10 +207,11 @@ def test_a_response_may_be_larger_than_one_variant(spark):
 
 
 def test_database_values_are_never_cut_to_fit(spark):
-    rows = [("a", Decimal("2.0"), "7", 1e-3), ("b", Decimal("1.5"), "7", 1.0), ("c", None, "x", 1.0)]
+    rows = [("a", Decimal(2), "7", 1e-3), ("b", Decimal("1.5"), "7", 1.0), ("c", None, "x", 1.0)]
     schema = "site_tag string, click_count decimal(5,1), impressions string, revenue double"
     records = decode_database_rows(spark.createDataFrame(rows, schema), FieldList.bundled("raw"))
-    assert values(records, "SiteTag", "Clicks", "Impressions", "Revenue", "bad_field", "reason") == [
+    columns = ("SiteTag", "Clicks", "Impressions", "Revenue", "bad_field", "reason")
+    assert values(records, *columns) == [
         ("a", 2, 7, Decimal("0.001"), None, None),
         ("b", None, 7, 1, "Clicks", "bad_value"),
         ("c", None, None, 1, "Impressions", "bad_value"),

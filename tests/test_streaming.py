@@ -91,7 +91,8 @@ def test_panes_of_a_hot_window_are_cut_to_the_microsecond(inbox, saved, new_tabl
 
 
 def test_a_hot_window_is_counted_by_every_task_that_holds_its_rows(spark):
-    arrivals = spark.range(0, 64_000, 1, 8).selectExpr("string(id < 0) SiteTag", "64000L end", "id at")
+    instants = spark.range(64_000, numPartitions=8)
+    arrivals = instants.selectExpr("string(id < 0) SiteTag", "64000L end", "id at")
     state = spark.createDataFrame([], panes._STATE)
     windows = panes.find_firings(arrivals, state, delay=10_047)
     counted = panes.count_panes(arrivals, windows, clock=64_000)
