@@ -40,9 +40,9 @@ WINDOW_WORDS = 50
 _STEP = ("source", "target", "edges")
 _STEP_COLUMNS = "start int, edges int, source bigint, target bigint"
 # The hash of the text tells apart rows that share an id.
-_ROW = ("doc_id", "text_key")
+_ROW = ["doc_id", "text_key"]
 _DIGEST_BYTES = 16
-_WORD_AND_SPACE = re.compile(rb"\s*\S+\s*|\s+")
+_WORD_AND_SPACE = re.compile(rb"\s*\S+\s*")
 
 
 def remove_repeated_passages(
@@ -57,11 +57,11 @@ def remove_repeated_passages(
     """
     if window_words < 2:
         raise ConfigError("a window needs at least two words")
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+    texts = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("text_key", F.hash("text"))
     steps = _candidate_steps(texts, window_words)
     paths = stored(compact_paths(stored(_repeated_steps(steps))))
     occurrences = join_lookup(steps, paths, _STEP).select(
-        "doc_id", "start", (F.col("path_edges") + window_words - 1).cast("int").alias("length")
+        *_ROW, "start", (F.col("path_edges") + window_words - 1).cast("int").alias("length")
     )
     return _cut_out(docs, stored(_verified_repeats(texts, stored(occurrences))), report)
 
@@ -76,23 +76,23 @@ def compact_paths(repeated: DataFrame) -> DataFrame:
         F.col("target").alias("source"), "walks", F.col("walks_out").alias("walks_in")
     ).withColumn("continues", F.lit(True))
     glued = repeated.join(arrivals, ["source", "walks", "walks_in"], "left")
-    along = Window.partitionBy("first_doc").orderBy("first_start")
+    along = Window.partitionBy(*_ROW).orderBy("start")
     numbered = glued.withColumn("path", F.count_if(F.col("continues").isNull()).over(along))
     return (
-        numbered.groupBy("first_doc", "path")
+        numbered.groupBy(*_ROW, "path")
         .agg(
-            *(F.min_by(name, "first_start").alias(name) for name in _STEP),
+            *(F.min_by(name, "start").alias(name) for name in _STEP),
             F.sum("edges").alias("path_edges"),
         )
-        .drop("first_doc", "path")
+        .drop(*_ROW, "path")
     )
 
 
 def _candidate_steps(texts: DataFrame, window_words: int) -> DataFrame:
-    """Steps with their `doc_id` and `start`, covering every edge that two documents share."""
+    """Steps with their row and `start`, covering every edge that two documents share."""
     weights = np.random.default_rng(0).integers(2**64, size=window_words - 1, dtype=np.uint64) | 1
     columns = f"{_STEP_COLUMNS}, minimizer bigint"
-    stretches = stored(expand_texts(texts, ["doc_id"], partial(_stretches, weights), columns))
+    stretches = stored(expand_texts(texts, _ROW, partial(_stretches, weights), columns))
 
     spelling = F.xxhash64(*_STEP)
     minimizers = stretches.groupBy("minimizer").agg(
@@ -102,44 +102,37 @@ def _candidate_steps(texts: DataFrame, window_words: int) -> DataFrame:
     shared = stored(minimizers.where("shared").drop("shared"))
     candidates = stored(join_lookup(stretches, shared, ["minimizer"]).drop("minimizer"))
 
-    branching = candidates.where("branches").select("doc_id", "start", "edges")
-    singles = expand_texts(
-        texts.join(_per_document(branching, ["doc_id"]), "doc_id"),
-        ["doc_id"],
-        partial(_single_edges, weights),
-        _STEP_COLUMNS,
-    )
+    branching = texts.join(_per_row(candidates.where("branches"), "edges"), _ROW)
+    singles = expand_texts(branching, _ROW, partial(_single_edges, weights), _STEP_COLUMNS)
     return candidates.where("NOT branches").drop("branches").unionByName(stored(singles))
 
 
 def _repeated_steps(steps: DataFrame) -> DataFrame:
-    """Each step that two documents take, with checksums of the places where it begins and ends."""
-    first = F.min(F.struct("doc_id", "start"))
+    """Each step that two documents take, at its first place, with checksums of all its places."""
     summaries = steps.groupBy(*_STEP).agg(
-        first["doc_id"].alias("first_doc"),
-        first["start"].alias("first_start"),
+        F.min(F.struct(*_ROW, "start")).alias("first"),
         F.max("doc_id").alias("last_doc"),
         F.count("*").alias("walks"),
-        F.sum(F.hash("doc_id", "start")).alias("walks_in"),
-        F.sum(F.hash("doc_id", F.col("start") + F.col("edges"))).alias("walks_out"),
+        F.sum(F.hash(*_ROW, "start")).alias("walks_in"),
+        F.sum(F.hash(*_ROW, F.col("start") + F.col("edges"))).alias("walks_out"),
     )
-    return summaries.where("first_doc < last_doc").drop("last_doc")
+    repeated = summaries.where("first.doc_id < last_doc")
+    return repeated.select(*_STEP, "first.*", "walks", "walks_in", "walks_out")
 
 
 def _verified_repeats(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The spans whose very words also stand in a document with a smaller id."""
-    located = texts.join(_per_document(occurrences, ["doc_id"]), "doc_id")
-    keyed = located.withColumn("text_key", F.xxhash64("text"))
-    spans = stored(expand_texts(keyed, _ROW, _digests, "start int, length int, digest binary"))
+    located = texts.join(_per_row(occurrences, "length"), _ROW)
+    spans = stored(expand_texts(located, _ROW, _digests, "start int, length int, digest binary"))
     owners = stored(spans.groupBy("digest").agg(F.min("doc_id").alias("owner")))
     repeats = join_lookup(spans, owners, ["digest"]).where("owner < doc_id")
     return repeats.select(*_ROW, "start", "length")
 
 
-def _per_document(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather the two columns beside `keys` into one array, `spans`, in which they alternate."""
-    pair = F.array(*(name for name in spans.columns if name not in keys))
-    return spans.groupBy(*keys).agg(F.flatten(F.collect_list(pair)).alias("spans"))
+def _per_row(spans: DataFrame, length: str) -> DataFrame:
+    """Gather each row's starts and lengths into one array, `spans`, in which they alternate."""
+    pairs = F.collect_list(F.array("start", length))
+    return spans.groupBy(*_ROW).agg(F.flatten(pairs).alias("spans"))
 
 
 def _cut_out(docs: DataFrame, repeats: DataFrame, report: str) -> DataFrame:
@@ -151,8 +144,8 @@ def _cut_out(docs: DataFrame, repeats: DataFrame, report: str) -> DataFrame:
 
     name = unused_name(docs, f"{report.lower()}_spans")
     own = F.col(name)
-    side = _per_document(repeats, _ROW).select(F.struct("*").alias(name))
-    is_own = (F.col("doc_id") == own["doc_id"]) & (F.xxhash64(text_of()) == own["text_key"])
+    side = _per_row(repeats, "length").select(F.struct("*").alias(name))
+    is_own = (F.col("doc_id") == own["doc_id"]) & (F.hash(text_of()) == own["text_key"])
     rows = docs.join(side, is_own, "left").withColumn(name, cut_udf(text_of(), own["spans"]))
     results = {"text": F.coalesce(own["text"], "text"), report: own.dropFields("text")}
     return rows.withColumns(results).drop(name)
@@ -179,11 +172,8 @@ def _stretches(weights: np.ndarray, text: bytes) -> list[np.ndarray] | None:
     return [starts, ends - starts, nodes[starts], nodes[ends], minimizers[starts]]
 
 
-def _single_edges(weights: np.ndarray, text: bytes, spans: list[int]) -> list[np.ndarray] | None:
-    words = word_hashes(text.split())
-    if len(words) <= len(weights):
-        return None
-    nodes = _gram_hashes(words, weights)
+def _single_edges(weights: np.ndarray, text: bytes, spans: list[int]) -> list[np.ndarray]:
+    nodes = _gram_hashes(word_hashes(text.split()), weights)
     starts = np.flatnonzero(_covered(spans, len(nodes) - 1))
     return [starts, np.ones_like(starts), nodes[starts], nodes[starts + 1]]
 
@@ -192,8 +182,7 @@ def _digests(text: bytes, spans: list[int]) -> list[np.ndarray]:
     words = text.split()
     joined = memoryview(b" ".join(words))
     places = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-    pairs = np.reshape(spans, (-1, 2))
-    starts, lengths = pairs[pairs.sum(axis=1) <= len(words)].T
+    starts, lengths = np.reshape(spans, (-1, 2)).T
     bounds = zip(places[starts].tolist(), places[starts + lengths].tolist())
     digests = [hashlib.sha256(joined[a : b - 1]).digest()[:_DIGEST_BYTES] for a, b in bounds]
     return [starts, lengths, np.array(digests, object)]
