@@ -11,6 +11,7 @@ from adweir.llm.embeddings import near_duplicate_vectors
 from adweir.llm.language import fit_languages, identify_languages
 from adweir.llm.packing import pack_documents
 from adweir.llm.simhash import near_duplicate_groups
+from adweir.llm.spot_signatures import fingerprint, similar_classes
 from adweir.llm.staging import broadcast_if_small, stored
 from adweir.llm.substrings import remove_repeated_passages
 from adweir.llm.texts import text_of
@@ -115,6 +116,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a Jaccard similarity of 0.8 between fingerprints."""
+    prints = read_table(spark, data_dir).withColumn("signatures", fingerprint())
+    return similar_classes(prints, threshold=0.8)
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth that is `held_out`."""
     docs = read_table(spark, data_dir)
