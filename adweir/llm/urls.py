@@ -99,7 +99,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
     """From each `host`'s starting `trust` and `distrust`, the scores of all hosts they reach.
 
-    Each round moves only what is still on its way. What reaches a host without links goes no
+    Each step moves only what is still on its way. What reaches a host without links goes no
     further. The joins cope with a host that has a large share of all links.
     """
     steps = links.select(
@@ -108,16 +108,16 @@ def spread_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation)
     steps = stored(steps.toDF("kind", "host", "next"))
     fan_outs = stored(steps.groupBy("kind", "host").agg(F.count("*").alias("fan_out")))
     masses = seeds.unpivot("host", ["trust", "distrust"], "kind", "mass")
-    rounds = [stored(masses.where("mass > 0"))]
-    while not rounds[-1].where(F.col("mass") >= propagation.tolerance).isEmpty():
+    waves = [stored(masses.where("mass > 0"))]
+    while not waves[-1].where(F.col("mass") >= propagation.tolerance).isEmpty():
         share = propagation.damping * F.col("mass") / F.col("fan_out")
-        leaving = rounds[-1].join(fan_outs, ["kind", "host"]).withColumn("mass", share)
+        leaving = waves[-1].join(fan_outs, ["kind", "host"]).withColumn("mass", share)
         moved = join_lookup(steps, stored(leaving.drop("fan_out")), ["kind", "host"])
         arrived = moved.groupBy("kind", F.col("next").alias("host"))
-        rounds.append(stored(arrived.agg(F.sum("mass").alias("mass"))))
+        waves.append(stored(arrived.agg(F.sum("mass").alias("mass"))))
     kept = (1 - propagation.damping) * F.col("mass")
     totals = [F.sum(F.when(F.col("kind") == k, kept)).alias(k) for k in ("trust", "distrust")]
-    return reduce(DataFrame.unionByName, rounds).groupBy("host").agg(*totals).fillna(0.0)
+    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals).fillna(0.0)
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
