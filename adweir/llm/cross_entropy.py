@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.llm.staging import stored
-from adweir.llm.texts import SLICE_BYTES, Words, segment_sums, sliced, text_of, word_hashes
+from adweir.llm.texts import Words, segment_sums, sliced, text_of, word_hashes
 from adweir.session import task_slots
 
 _BLOCK = (
@@ -39,7 +39,7 @@ _REQUEST = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWER = "block bigint, shard bigint, totals binary, new_words bigint"
 _SCORE = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
-_BLOCK_BYTES = SLICE_BYTES // 3
+_BLOCK_BYTES = 5 << 20
 _TOKENS_PER_SHARD = 1 << 21
 _PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

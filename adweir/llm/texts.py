@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-# Work on a slice of text takes about ten times its size in memory.
-SLICE_BYTES = 16 << 20
+# Work on a slice of text takes up to thirty times its size in memory.
+SLICE_BYTES = 8 << 20
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -43,7 +43,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     total = int(ends[-1]) if len(ends) else 0
     shares = np.linspace(0, total, total // size + 2)[1:-1]
     cuts = np.unique([0, *np.searchsorted(ends, shares) + 1, len(texts)]).tolist()
-    return (slice(start, end) for start, end in pairwise(cuts))
+    yield from (slice(start, end) for start, end in pairwise(cuts))
+    # A worker outlives its task, and would otherwise hold on to its peak while others work.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -81,7 +83,7 @@ def expand_texts(
 def _expand_batches(
     keys: list[str], expand: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, SLICE_BYTES // 8):
+    for batch in sliced(batches, SLICE_BYTES // 4):
         results = (expand(**row) for row in batch.drop_columns(keys).to_pylist())
         made = {row: result for row, result in enumerate(results) if result}
         if made:
