@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adweir.llm.links import in_tiles
+from adweir.llm.staging import keeping_only_result, stored
 from adweir.llm.texts import Words, slices
+from adweir.storage.location import Location
 from tests.llm.support import words_of
 
 some_texts = st.lists(st.text("ab \n\x0b\x1c\xa0", max_size=9), max_size=8)
@@ -37,3 +39,15 @@ def test_every_pair_of_a_large_group_meets_in_a_small_tile(spark):
     met = Counter(pair for nodes in tiles.values() for pair in combinations(sorted(nodes), 2))
     assert set(met) == set(combinations(range(120), 2))
     assert max(map(len, tiles.values())) < 50
+
+
+def test_only_the_tables_that_a_function_stored_itself_are_removed(spark):
+    given, interim = stored(spark.range(3)), []
+
+    @keeping_only_result
+    def doubled(rows):
+        interim.append(stored(rows.selectExpr("2 * id AS id")))
+        return interim[0]
+
+    assert sorted(doubled(given).collect()) == [(0,), (2,), (4,)] and given.count() == 3
+    assert not any(Location(spark, file).exists() for file in interim[0].inputFiles())
