@@ -1,5 +1,7 @@
 """The commands, chained as an operator would use them. Names and keys are made up."""
 
+from importlib import resources
+
 import pytest
 
 from adweir import cli
@@ -47,6 +49,23 @@ def test_relay_ingest_replay_and_compact(spark, tmp_path, adweir, capsys):
     assert values(counts, "SiteTag") == ["7", "csv", "météo"]
 
 
+def test_a_named_table_is_created_loaded_widened_and_compacted(spark, tmp_path, adweir, capsys):
+    (tmp_path / "report").write_text('[{"SiteTag": "a", "Currency": "EUR"}]')
+    wider = resources.files("adweir") / "schemas" / "raw_served.json"
+    tables = "--raw-table cli_raw --quarantine-table ~/bad"
+    ingest = f"ingest {tables} --checkpoint ~/ingest --once --api-url file://~/report"
+
+    adweir(f"create {tables} --table-folder ~")
+    adweir(ingest)
+    adweir(f"widen --table cli_raw --fields {wider}")
+    adweir(f"{ingest} --launch second --raw-fields {wider}")
+    adweir("compact --table cli_raw")
+    adweir("superseded --table cli_raw")
+
+    assert capsys.readouterr().out.startswith(f"file:{tmp_path}/cli_raw/load_day=")
+    assert values(spark.table("cli_raw"), "SiteTag", "Currency") == [("a", None), ("a", "EUR")]
+
+
 @pytest.mark.parametrize(
     "more, complaint",
     [
