@@ -27,6 +27,7 @@ from adweir.llm.staging import stored
 from adweir.operators.lookup import join_lookup
 
 _CELLS_AT_ONCE = 1 << 21
+_LEAST_BLOCK_ROWS = 128
 # Two independent hashes stand for a vector, so that its copies are joined without it.
 _COPY_KEY = ("hash", "second_hash")
 
@@ -40,18 +41,23 @@ class PivotIndex:
         posted_to: In the lists of how many of those it stands.
         min_shared: How many of the describing pivots a candidate pair has in common.
         max_pivots: The pivots grow with the square root of the vectors, up to this many.
-        block_rows: A longer list is compared in tiles of two such blocks, by many tasks.
+        max_block_rows: A list of over twice the usual length, or of over this many rows, is cut
+            into blocks and compared by many tasks, two blocks at a time.
     """
 
     described_by: int = 16
     posted_to: int = 5
     min_shared: int = 5
     max_pivots: int = 1 << 16
-    block_rows: int = 512
+    max_block_rows: int = 2_048
 
     def pivots_for(self, vectors: int) -> int:
         return max(min(8 * math.isqrt(vectors), self.max_pivots), 8 * self.described_by)
 
+    def block_rows_for(self, vectors: int) -> int:
+        usual_list = vectors * self.posted_to // self.pivots_for(vectors)
+        return min(max(2 * usual_list, _LEAST_BLOCK_ROWS), self.max_block_rows)
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, index: PivotIndex = PivotIndex()
@@ -93,7 +99,8 @@ def near_duplicate_vectors(
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per tile and linked `node`: its `links` there, and a `root` that they connect it with."""
-    describe = partial(_describe, index.pivots_for(distinct.count()), index.described_by)
+    vectors = distinct.count()
+    describe = partial(_describe, index.pivots_for(vectors), index.described_by)
     schema = distinct.withColumn("pivots", F.lit(None).cast("array<int>")).schema
     described = stored(distinct.mapInArrow(describe, schema))
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted_to)))
@@ -103,7 +110,7 @@ def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFr
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_cosine, index)
 
-    tiles = in_tiles(lists, index.block_rows).groupBy(*TILE)
+    tiles = in_tiles(lists, index.block_rows_for(vectors)).groupBy(*TILE)
     return tiles.applyInArrow(link, "node bigint, links bigint, root bigint")
 
 
