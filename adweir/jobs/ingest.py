@@ -255,7 +255,9 @@ class IngestJob:
         load = LoadId(f"{load.writer}-empty", load.number)
         seen.append(damaged.join(seen.read(), "file_id", "anti"), load)
         records = self.decode("csv", seen.read_loads([load]))
-        self._loader.load(self._judged("csv", records, timed=False), load)
+        # The listing runs ahead of the stream, so it must not move the clock of the panes.
+        loader = replace(self._loader, counts=None, arrivals=None)
+        loader.load(self._judged("csv", records, timed=False), load)
 
     def _arrivals(self, live: bool) -> DataFrame:
         """What the feeds have loaded, whole loads at a time, as the files of one have no order.

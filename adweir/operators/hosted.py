@@ -29,6 +29,8 @@ class HostedTemplate:
 
     A request is `{"template", "inspect_template", "headers", "rows"}` in JSON, and the answer is
     `{"rows"}` in the same order. For another protocol, pass a `transport` that translates.
+    No request of several rows exceeds `MAX_REQUEST_BYTES` as sent. One that meets a passing failure
+    is sent up to `attempts` times, after pauses that start near `backoff_seconds` and double.
     """
 
     url: str
