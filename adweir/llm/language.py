@@ -68,11 +68,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have both.
 
-    A language with more than `sample_per_language` rows is thinned to about that many by a hash of
-    the text, and copies count once. Only a table of languages by pieces is ever collected.
+    A language with more than `sample_per_language` different texts is thinned to about that many by
+    their hashes. Copies count once, in the sample and in the priors, so no group of them can crowd
+    out the rest of its language. Only a table of languages by pieces is ever collected.
     """
     rows = labelled.select("lang", text_of().alias("text")).where("lang IS NOT NULL")
-    sizes = dict(rows.groupBy("lang").count().collect())
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     languages = sorted(sizes)
     matcher = PieceMatcher(pieces.spellings)
     log_probs = np.tile(_uniform(len(pieces.spellings)), (len(languages), 1))

@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pytest
 
 from adweir.llm import queries
@@ -40,6 +41,16 @@ def test_the_filter_keeps_learned_languages_only(spark, model):
     assert bag(guesses, "doc_id", "lang_pred") == {(1, "aa"): 1, (2, "bb"): 1}
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_its_language(spark, pieces):
+    rows = [(prose(n, 100), "aa") for n in range(5)]
+    rows += [(prose(n, 100).translate(OTHER_LETTERS), "bb") for n in range(5)]
+    rows += [("404", "bb")] * 5_000
+    model = fit_languages(labelled(spark, rows), pieces, sample_per_language=10, iterations=1)
+    docs = documents(spark, [(1, prose(501, 30).translate(OTHER_LETTERS))])
+    assert bag(identify_languages(keep_identified(docs, model), model), "lang_pred") == {("bb",): 1}
+    assert np.exp(model.log_priors) == pytest.approx([5 / 11, 6 / 11])
+
+
 def test_a_tie_goes_to_the_first_language(spark, pieces):
     twins = fit_languages(labelled(spark, [("la", "y"), ("la", "x")]), pieces, iterations=1)
     [guess] = identify_languages(documents(spark, [(1, "la la")]), twins).collect()
