@@ -9,6 +9,7 @@ Everything here is a DataFrame operation; no row enters Python.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -46,7 +47,7 @@ class Propagation:
 
     Attributes:
         damping: The share of what reaches a host that it passes on. It keeps the rest as its score.
-        tolerance: The spreading ends when no host has as much as this to pass on.
+        tolerance: The spreading ends when at most this share of any seed's mass is still moving.
         margin: A host is blocked if its distrust exceeds its trust by this much.
     """
 
@@ -58,6 +59,14 @@ class Propagation:
         if not 0 <= self.damping < 1 or self.tolerance <= 0:
             raise ConfigError("damping must be at least 0 and below 1, and tolerance positive")
 
+    @property
+    def hops(self) -> int:
+        """How many links that takes, whatever the size and shape of the graph.
+
+        What single hosts hold is no guide: mass that is spread thin over many may gather again.
+        """
+        return math.ceil(math.log(self.tolerance, self.damping)) if self.damping else 0
+
 
 def judge_urls(
     pages: DataFrame,
@@ -109,7 +118,7 @@ def spread_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation)
     fan_outs = stored(steps.groupBy("kind", "host").agg(F.count("*").alias("fan_out")))
     masses = seeds.unpivot("host", ["trust", "distrust"], "kind", "mass")
     waves = [stored(masses.where("mass > 0"))]
-    while not waves[-1].where(F.col("mass") >= propagation.tolerance).isEmpty():
+    while len(waves) <= propagation.hops and not waves[-1].isEmpty():
         share = propagation.damping * F.col("mass") / F.col("fan_out")
         leaving = waves[-1].join(fan_outs, ["kind", "host"]).withColumn("mass", share)
         moved = join_lookup(steps, stored(leaving.drop("fan_out")), ["kind", "host"])

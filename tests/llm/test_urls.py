@@ -55,6 +55,16 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert blocked == {"casino.test", "feeder.test", "far.test"}
 
 
+def test_distrust_that_is_spread_thin_gathers_again(spark):
+    farm = [f"farm{n}.test" for n in range(300)]
+    html_of = dict.fromkeys(farm, '<a href="//casino.test">') | {"casino.test": None}
+    html_of["hub.test"] = "".join(f'<a href="//{host}">' for host in farm)
+    rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(html_of.items())]
+    blocked = judge_urls(pages(spark, rows), [], ["casino"]).where(f"verdict = '{BLOCK}'")
+    expected = {"casino.test": 0.15, "hub.test": 0.15 * 0.85**2}
+    assert dict(blocked["host", "distrust"].collect()) == pytest.approx(expected)
+
+
 def test_scores_solve_the_pagerank_equations(spark, no_broadcasts):
     draw, size, damping = random.Random(3), 30, 0.2
     edges = {(a, draw.choice([0, draw.randrange(size)])) for a in [*range(3, size)] * 3} | {(0, 5)}
