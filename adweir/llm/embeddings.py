@@ -68,6 +68,7 @@ def near_duplicate_vectors(
     that such links reach, and that row is `kept`. Exact copies enter the index once and are never
     missed. Vectors of different lengths do not link. Nor does a row whose id is null, or whose
     vector is null, empty, zero or has a null or non-finite part. A repeated row links to its twin.
+    Different vectors under one id count their own links, but are in one component.
     """
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -80,12 +81,12 @@ def near_duplicate_vectors(
         .groupBy(*_COPY_KEY, "embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    found = stored(_search(distinct.select("node", "copies", "embedding"), min_cosine, index))
+    found = stored(_search(distinct.drop("second_hash"), min_cosine, index))
 
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    degrees = found.groupBy("node", "hash").agg(F.sum("links").alias("links"))
     nodes = with_components(distinct.drop("embedding"), found.select("node", "root"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    classes = nodes.join(degrees, "node", "left").withColumn("n_links", n_links)
+    classes = nodes.join(degrees, ["node", "hash"], "left").withColumn("n_links", n_links)
     classes = stored(classes.select(*_COPY_KEY, "n_links", "component_id"))
 
     component = F.coalesce("component_id", "vec_id")
@@ -98,7 +99,7 @@ def near_duplicate_vectors(
 
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked `node`: its `links` there, and a `root` that they connect it with."""
+    """Per tile and linked vector: its `links` there, and a `root` that they connect it with."""
     vectors = distinct.count()
     describe = partial(_describe, index.pivots_for(vectors), index.described_by)
     schema = distinct.withColumn("pivots", F.lit(None).cast("array<int>")).schema
@@ -111,7 +112,7 @@ def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFr
         return _link_tile(tile, min_cosine, index)
 
     tiles = in_tiles(lists, index.block_rows_for(vectors)).groupBy(*TILE)
-    return tiles.applyInArrow(link, "node bigint, links bigint, root bigint")
+    return tiles.applyInArrow(link, "node bigint, hash bigint, links bigint, root bigint")
 
 
 def _describe(
@@ -148,7 +149,8 @@ def _link_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
     join_classes(roots, left, right)
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
+    found = {"node": nodes, "hash": tile["hash"], "links": links, "root": nodes[roots]}
+    return pa.table(found).filter(links > 0)
 
 
 def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
