@@ -1,6 +1,6 @@
 """The command line: `python -m adweir <command> --help`.
 
-A raw or count table is a folder if its address has a slash, and else a name in Spark's catalog.
+A raw, count or quarantine table is a folder if its address has a slash, and else a catalog name.
 
 Secrets come from the environment, never from arguments: ADWEIR_API_KEY, ADWEIR_DATABASE_PASSWORD,
 ADWEIR_SERVICE_API_KEY, and ADWEIR_KEY_<NAME> for each key that a template names.
@@ -52,19 +52,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 def create(args: Namespace) -> None:
     """Create empty tables and a topic folder. Loading never creates them by itself."""
     spark = build_session()
-    for address, fields, time_column in (
-        (args.raw_table, _raw_fields(args), "LastUpdatedTime"),
-        (args.count_table, _fields(args.count_fields, "window_panes"), "LastUpdatedTimestamp"),
+    count_fields = _fields(args.count_fields, "window_panes")
+    for address, schema, time_column in (
+        (args.raw_table, _raw_fields(args).struct, "LastUpdatedTime"),
+        (args.count_table, count_fields.struct, "LastUpdatedTimestamp"),
+        (args.quarantine_table, QUARANTINE_SCHEMA, "LastUpdatedTime"),
     ):
         if address and "/" in address:
-            AppendTable.create(spark, address, fields.struct)
+            AppendTable.create(spark, address, schema)
         elif address:
             if not args.table_folder:
                 raise ConfigError("a named table needs --table-folder for its files")
             folder = f"{args.table_folder}/{address}"
-            CatalogTable.create(spark, address, folder, fields.struct, time_column)
-    if args.quarantine_table:
-        AppendTable.create(spark, args.quarantine_table, QUARANTINE_SCHEMA)
+            CatalogTable.create(spark, address, folder, schema, time_column)
     if args.topic:
         FolderTopic(args.topic).create(spark)
 
@@ -92,7 +92,7 @@ def relay(args: Namespace) -> None:
 def replay(args: Namespace) -> None:
     """Load the quarantined messages that forgiving JSON rules can read."""
     spark, fields = build_session(), _raw_fields(args)
-    quarantine, raw = AppendTable(spark, args.quarantine_table), open_sink(spark, args.raw_table)
+    quarantine, raw = open_sink(spark, args.quarantine_table), open_sink(spark, args.raw_table)
     recovered = AppendTable.open_or_create(spark, args.recovered_table, recovered_schema(fields))
     replay_dead_letters(quarantine, recovered, raw, fields)
 
@@ -100,7 +100,7 @@ def replay(args: Namespace) -> None:
 def repair(args: Namespace) -> None:
     """Add the messages that were quarantined as late to the count table."""
     spark = build_session()
-    entries = ParquetSource.of_appends(AppendTable(spark, args.quarantine_table)).stream(spark)
+    entries = ParquetSource.of_appends(open_sink(spark, args.quarantine_table)).stream(spark)
     LateRepair(open_sink(spark, args.count_table), args.checkpoint).catch_up(entries)
 
 

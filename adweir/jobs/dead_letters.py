@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +13,7 @@ from adweir.functions.times import run_clock
 from adweir.jobs.loader import is_stored
 from adweir.operators.decode import MESSAGE_LABEL, decode_messages
 from adweir.schema import FieldList
-from adweir.storage.catalog import Sink
+from adweir.storage.catalog import LOAD_DAY, CatalogTable, Sink
 from adweir.storage.tables import AppendTable
 
 REPLAY_WRITER = "replay"
@@ -25,7 +26,7 @@ def recovered_schema(fields: FieldList) -> T.StructType:
 
 
 def replay_dead_letters(
-    dead_letters: AppendTable,
+    dead_letters: Sink,
     recovered: AppendTable,
     raw: Sink,
     fields: FieldList,
@@ -58,4 +59,13 @@ def replay_dead_letters(
 
     for load in recovered.loads.names():
         raw.append(recovered.read_loads([load]), load)
-    dead_letters.rewrite(lambda entries: entries.join(recovered.read(), "entry_id", "left_anti"))
+    _strike_off(dead_letters, recovered.read().select("entry_id"))
+
+
+def _strike_off(dead_letters: Sink, done: DataFrame) -> None:
+    """Take out the entries in `done`. Of a named table, only days that have any are rewritten."""
+    scope = {}
+    if isinstance(dead_letters, CatalogTable):
+        days = dead_letters.by_day().join(done, "entry_id", "left_semi").select(LOAD_DAY).distinct()
+        scope["days"] = [day for [day] in days.collect()]
+    dead_letters.rewrite(lambda entries: entries.join(done, "entry_id", "left_anti"), **scope)

@@ -50,8 +50,8 @@ class IngestOptions:
     """Everything the main job needs. Any non-empty subset of the four sources will do.
 
     Attributes:
-        raw_table, quarantine_table, count_table: Folders of existing tables; the raw and count
-            tables may be names in the catalog instead. Without a count table nothing is counted.
+        raw_table, quarantine_table, count_table: Existing tables, each a folder or a name in the
+            catalog. Without a count table nothing is counted.
         checkpoint: Folder for saved progress. Reusing it resumes; a new one starts all over.
         launch: A new name takes fresh snapshots, while messages and files go on from saved
             progress. Running under an earlier name resumes that launch.
@@ -126,7 +126,7 @@ class IngestJob:
         self.options = options
         self.checkpoint = Location(spark, options.checkpoint)
         self.raw = open_sink(spark, options.raw_table)
-        self.quarantine = AppendTable(spark, options.quarantine_table)
+        self.quarantine = open_sink(spark, options.quarantine_table)
         self.counts = open_sink(spark, options.count_table) if options.count_table else None
         self.arrivals = self.panes = None
         if options.panes:

@@ -73,7 +73,7 @@ class Loader:
     """
 
     raw: Sink
-    quarantine: AppendTable
+    quarantine: Sink
     counts: Sink | None = None
     clock: datetime | None = None
     window_seconds: int | None = WINDOW_SECONDS

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adweir.session import task_slots
+from adweir.storage.catalog import Sink
 from adweir.storage.location import Location
-from adweir.storage.tables import AppendTable
 
 BATCH_BYTES_PER_TASK = 64 << 20
 
@@ -48,9 +48,9 @@ class ParquetSource:
     spread: bool = False
 
     @classmethod
-    def of_appends(cls, table: AppendTable) -> ParquetSource:
+    def of_appends(cls, table: Sink) -> ParquetSource:
         """The rows appended to a table. Its rewrites do not show up as new rows."""
-        return cls(table.loads.path, table.schema)
+        return cls(table.appended_files, table.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(self.schema) if self.schema else spark.read

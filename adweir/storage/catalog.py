@@ -69,6 +69,11 @@ class CatalogTable:
     def schema(self) -> T.StructType:
         return self.spark.table(self.name).drop(LOAD_DAY).schema
 
+    @property
+    def appended_files(self) -> str:
+        """What to watch in order to follow the table as a stream, wherever its days have moved."""
+        return f"{self.root}/{{{LOAD_DAY}=*,_rewrites/*/{LOAD_DAY}=*}}/{_APPENDED}*"
+
     def days(self) -> list[date]:
         return sorted(_day_of(name) for [name] in self._sql("SHOW PARTITIONS {}"))
 

@@ -106,9 +106,13 @@ class AppendTable(_Table):
 
     @property
     def loads(self) -> Location:
-        """The folder to watch in order to follow the table as a stream."""
         return self.root / "loads"
 
+    @property
+    def appended_files(self) -> str:
+        """What to watch in order to follow the table as a stream."""
+        return self.loads.path
+
     def has_load(self, load: LoadId | str) -> bool:
         return (self.loads / checked_load(load)).exists()
 

@@ -7,10 +7,15 @@ import pytest
 
 from adweir.errors import ConfigError, ImbalanceError, MissingTableError, WriteConflictError
 from adweir.jobs import maintenance, retention
+from adweir.jobs.dead_letters import recovered_schema, replay_dead_letters
+from adweir.jobs.ingest import IngestJob, IngestOptions
+from adweir.jobs.loader import QUARANTINE_SCHEMA
+from adweir.jobs.repair import LateRepair
 from adweir.schema import Field, FieldList
+from adweir.sources.base import ParquetSource
 from adweir.storage.catalog import LOAD_DAY, CatalogTable, open_sink
-from adweir.storage.tables import LoadId
-from tests.support import at, crash_before, frame, physical_plan, values
+from adweir.storage.tables import AppendTable, LoadId
+from tests.support import Inbox, at, crash_before, frame, message, physical_plan, values
 
 FIRST_DAY, SECOND_DAY = date(2024, 1, 31), date(2024, 2, 1)
 
@@ -114,3 +119,28 @@ def test_widening_takes_only_new_optional_fields(new_table):
     for _ in range(2):
         maintenance.widen(table, FieldList((*old, Field("n", "INTEGER"))))
     assert table.schema.names == ["tag", "loaded", "n"]
+
+
+def test_a_named_quarantine_is_replayed_by_day_and_followed_across_that(spark, tmp_path, new_table):
+    fields, inbox = FieldList.bundled("raw"), Inbox(spark, tmp_path / "inbox", "bus_messages")
+    raw = new_table("raw", fields.struct, "LastUpdatedTime")
+    bad = new_table("bad rows", QUARANTINE_SCHEMA, "LastUpdatedTime")
+    counts = new_table("counts", FieldList.bundled("window_counts").struct, "LastUpdatedTimestamp")
+    recovered = AppendTable.create(spark, tmp_path / "recovered", recovered_schema(fields))
+    places = raw.name, bad.name, str(tmp_path / "ingest"), counts.name
+
+    def load_and_repair(time, late_tag, *others):
+        inbox.add(message(1, {"SiteTag": late_tag}) | {"delivered_at": at(3_600)}, *others)
+        IngestJob(spark, IngestOptions(*places, messages=inbox_source, clock=at(time))).catch_up()
+        repair.catch_up(ParquetSource.of_appends(bad).stream(spark))
+
+    inbox_source, repair = ParquetSource(str(inbox.folder)), LateRepair(counts, tmp_path / "repair")
+    load_and_repair(0, "a")
+    load_and_repair(86_400, "b", message(2, '{SiteTag: "loose"}'))
+    for _ in range(2):
+        replay_dead_letters(bad, recovered, raw, fields)
+    load_and_repair(86_400, "c")
+
+    assert bad.superseded() == [f"{bad.root}/{LOAD_DAY}={SECOND_DAY}"]
+    assert values(bad.read(), "SiteTag") == values(counts.read(), "SiteTag") == ["a", "b", "c"]
+    assert values(raw.read(), "SiteTag") == ["a", "b", "c", "loose"]

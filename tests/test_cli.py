@@ -50,9 +50,9 @@ def test_relay_ingest_replay_and_compact(spark, tmp_path, adweir, capsys):
 
 
 def test_a_named_table_is_created_loaded_widened_and_compacted(spark, tmp_path, adweir, capsys):
-    (tmp_path / "report").write_text('[{"SiteTag": "a", "Currency": "EUR"}]')
+    (tmp_path / "report").write_text('[{"SiteTag": "a", "Currency": "EUR"}, 5]')
     wider = resources.files("adweir") / "schemas" / "raw_served.json"
-    tables = "--raw-table cli_raw --quarantine-table ~/bad"
+    tables = "--raw-table cli_raw --quarantine-table cli_bad"
     ingest = f"ingest {tables} --checkpoint ~/ingest --once --api-url file://~/report"
 
     adweir(f"create {tables} --table-folder ~")
@@ -64,6 +64,7 @@ def test_a_named_table_is_created_loaded_widened_and_compacted(spark, tmp_path,
 
     assert capsys.readouterr().out.startswith(f"file:{tmp_path}/cli_raw/load_day=")
     assert values(spark.table("cli_raw"), "SiteTag", "Currency") == [("a", None), ("a", "EUR")]
+    assert values(spark.table("cli_bad"), "feed", "position") == [("api", 2)] * 2
 
 
 @pytest.mark.parametrize(
