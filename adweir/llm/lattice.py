@@ -2,11 +2,15 @@
 
 A node is a prefix, and an arc joins two prefixes that differ by a piece. A forward score depends on
 the prefix alone, so words that begin alike share it, and each level of the trie is one array step.
+
+A few words may run on for megabytes, as encoded images do. An array step for each of their bytes
+would stall the task, so their tails hang from the last level as chains and are walked arc by arc.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -16,6 +20,8 @@ import pyarrow.compute as pc
 from adweir.llm.texts import bytes_and_offsets
 
 _TIE = 1e-9
+# With fewer words than this, an array step costs more than a loop over their arcs.
+_WORDS_PER_LEVEL = 32
 
 
 class PieceMatcher:
@@ -39,47 +45,54 @@ class PieceMatcher:
 class Lattice:
     """The segmentations of distinct `words`, each read with a space before it.
 
-    Nodes are numbered level by level from the empty prefix, and arcs in the order of their ends.
+    Nodes are numbered level by level from the empty prefix and then tail by tail, and arcs in the
+    order of their ends. No tail begins before byte `tails_from`, which changes no result.
     """
 
-    def __init__(self, words: pa.Array, matcher: PieceMatcher) -> None:
-        parents, labels, self._levels, self.terminals = _insert(words)
+    def __init__(self, words: pa.Array, matcher: PieceMatcher, tails_from: int = 64) -> None:
+        parents, labels, self._levels, self.terminals = _insert(words, tails_from)
         self._ends, self._starts, self._pieces = _find_arcs(parents, labels, matcher)
-        self._first_arcs = self._ends.searchsorted(np.arange(len(parents) + 1, dtype=np.int32))
+        self._first_arcs = self._ends.searchsorted(np.arange(self._levels[-1] + 1, dtype=np.int32))
         self.nodes = len(parents)
 
     def best_paths(self, log_probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's best log-probability, and the fewest pieces with which it is reached."""
-        scores, sizes = np.zeros(self.nodes), np.zeros(self.nodes, np.int64)
-        for nodes, arcs, firsts in self._steps():
-            starts = self._starts[arcs]
-            offers = scores[starts] + log_probs[self._pieces[arcs]]
-            scores[nodes] = np.maximum.reduceat(offers, firsts)
-            is_best = offers >= scores[self._ends[arcs]] - _TIE
-            offered_sizes = np.where(is_best, sizes[starts] + 1, self.nodes)
-            sizes[nodes] = np.minimum.reduceat(offered_sizes, firsts)
-        return scores[self.terminals], sizes[self.terminals]
+        weights = log_probs[self._pieces]
+        scores = self._forward(weights, np.maximum, max)
+        is_best = scores[self._starts] + weights >= scores[self._ends] - _TIE
+        sizes = self._forward(np.where(is_best, 1, np.inf), np.minimum, min)
+        return scores[self.terminals], sizes[self.terminals].astype(np.int64)
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log-probability, summed over all its segmentations."""
-        return self._forward(log_probs)[self.terminals]
+        return self._forward(log_probs[self._pieces], np.logaddexp, _log_add)[self.terminals]
 
     def expected_counts(self, log_probs: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, weighing every segmentation by its probability."""
-        forward = self._forward(log_probs)
-        uses = np.exp(forward[self._starts] + log_probs[self._pieces] - forward[self._ends])
-        visits = np.bincount(self.terminals, occurrences, self.nodes)
+        weights = log_probs[self._pieces]
+        forward = self._forward(weights, np.logaddexp, _log_add)
+        shares = np.exp(forward[self._starts] + weights - forward[self._ends])
+        visits = np.bincount(self.terminals, occurrences, self.nodes).astype(float)
+        cells = memoryview(visits)
+        for start, end, share in self._tail_arcs(shares, backwards=True):
+            cells[start] += share * cells[end]
         for _, arcs, _ in self._steps(backwards=True):
-            uses[arcs] *= visits[self._ends[arcs]]
-            np.add.at(visits, self._starts[arcs], uses[arcs])
-        return np.bincount(self._pieces, uses, len(log_probs))
-
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        forward = np.zeros(self.nodes)
+            np.add.at(visits, self._starts[arcs], shares[arcs] * visits[self._ends[arcs]])
+        return np.bincount(self._pieces, shares * visits[self._ends], len(log_probs))
+
+    def _forward(
+        self, weights: np.ndarray, merge: np.ufunc, merge_two: Callable[[float, float], float]
+    ) -> np.ndarray:
+        """Per node, the merged offers of its arcs: each one's weight plus its start's value."""
+        values = np.zeros(self.nodes)
         for nodes, arcs, firsts in self._steps():
-            offers = forward[self._starts[arcs]] + log_probs[self._pieces[arcs]]
-            forward[nodes] = np.logaddexp.reduceat(offers, firsts)
-        return forward
+            values[nodes] = merge.reduceat(values[self._starts[arcs]] + weights[arcs], firsts)
+        cells, reached = memoryview(values), 0
+        for start, end, weight in self._tail_arcs(weights):
+            offer = cells[start] + weight
+            cells[end] = merge_two(cells[end], offer) if end == reached else offer
+            reached = end
+        return values
 
     def _steps(self, backwards: bool = False) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """Per level: its nodes, the arcs that end there, and each node's first arc among those."""
@@ -88,8 +101,21 @@ class Lattice:
             firsts = self._first_arcs[low : high + 1]
             yield slice(low, high), slice(firsts[0], firsts[-1]), firsts[:-1] - firsts[0]
 
+    def _tail_arcs(
+        self, of_arc: np.ndarray, backwards: bool = False
+    ) -> Iterator[tuple[int, int, float]]:
+        """Per arc that ends below the last level: its start, its end, and its entry in `of_arc`."""
+        tails = (column[self._first_arcs[-1] :] for column in (self._starts, self._ends, of_arc))
+        return zip(*(memoryview(tail[::-1] if backwards else tail) for tail in tails))
+
+
+def _log_add(a: float, b: float) -> float:
+    return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
+
 
-def _insert(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
+def _insert(
+    words: pa.Array, tails_from: int
+) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
     """The trie: each node's parent and last byte, the bounds of its levels, each word's node."""
     data, offsets = bytes_and_offsets(words)
     lengths = np.diff(offsets)
@@ -98,7 +124,7 @@ def _insert(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int], np.ndar
     unfinished = pc.sort_indices(words).to_numpy().astype(np.int64)
     for depth in count():
         unfinished = unfinished[lengths[unfinished] > depth]
-        if not len(unfinished):
+        if len(unfinished) < (_WORDS_PER_LEVEL if depth >= tails_from else 1):
             break
         steps = terminals[unfinished] << 8 | data[offsets[unfinished] + depth]
         is_new = np.concatenate(([True], steps[1:] != steps[:-1]))
@@ -107,6 +133,13 @@ def _insert(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int], np.ndar
         parents.append(steps >> 8)
         labels.append(steps & 255)
         levels.append(levels[-1] + len(steps))
+    nodes = levels[-1]
+    for word in unfinished:
+        tail = data[offsets[word] + depth : offsets[word + 1]]
+        parents.append(np.append(terminals[word], nodes + np.arange(len(tail) - 1)))
+        labels.append(tail)
+        nodes += len(tail)
+        terminals[word] = nodes - 1
     return np.concatenate(parents).astype(np.int32), np.concatenate(labels), levels, terminals
 
 

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,10 +19,11 @@ MATCHER = PieceMatcher(PIECES.spellings)
 LOG_PROB = dict(zip(*PIECES))
 
 
+@pytest.mark.parametrize("tails_from", [0, 3, 64])
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text("aabé", max_size=8).map(str.encode), unique=True, max_size=12))
-def test_all_three_passes_match_enumeration(words):
-    lattice = Lattice(pa.array(words, pa.binary()), MATCHER)
+def test_all_three_passes_match_enumeration(tails_from, words):
+    lattice = Lattice(pa.array(words, pa.binary()), MATCHER, tails_from)
     scores, sizes = lattice.best_paths(PIECES.log_probs)
     likelihoods = lattice.log_likelihoods(PIECES.log_probs)
     uses = Counter()
@@ -41,3 +43,27 @@ def test_all_three_passes_match_enumeration(words):
 def test_a_shared_prefix_is_one_node():
     lattice = Lattice(pa.array([b"abba", b"abb", b"abab", b"b"]), MATCHER)
     assert lattice.nodes == len({"", " ", " a", " ab", " abb", " abba", " aba", " abab", " b"})
+
+
+def test_tails_give_the_same_results_as_levels():
+    words = pa.array([b"ab" * 900, b"ab" * 700 + b"b", b"a" * 999, *(b"b" * n for n in range(99))])
+
+    def results(lattice):
+        counts = lattice.expected_counts(PIECES.log_probs, np.ones(len(words)))
+        likelihoods = lattice.log_likelihoods(PIECES.log_probs)
+        return np.concatenate([*lattice.best_paths(PIECES.log_probs), likelihoods, counts])
+
+    in_levels = Lattice(words, MATCHER, tails_from=2_000)
+    assert results(Lattice(words, MATCHER)) == pytest.approx(results(in_levels))
+
+
+def test_a_very_long_word_takes_little_memory_per_byte():
+    words = pa.array([b"ab" * 25_000])
+    tracemalloc.start()
+    try:
+        _, sizes = Lattice(words, MATCHER).best_paths(PIECES.log_probs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # The best way is " a", "bab", and then "ab" throughout.
+    assert sizes.tolist() == [25_000] and peak < 200 * 50_000
