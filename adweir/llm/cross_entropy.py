@@ -10,6 +10,10 @@ smoothing, and background counts are scaled to the size of the target. For V wor
 The models grow with the corpus, so they are never collected or broadcast. Each block of documents
 counts its own n-grams and sends them to shards chosen by hash. A shard adds up what it gets and
 answers each block with the totals. However frequent an n-gram is, a block asks for it once.
+
+In a large corpus the shard of a common word would still hear from every block, and requests would
+shrink to single n-grams. So blocks form regions, which pool their requests and ask on as if they
+were blocks, in as many tiers as it takes. The totals come back the same way.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweir.errors import ConfigError
 from adweir.llm.staging import stored
 from adweir.llm.texts import Words, segment_sums, sliced, text_of, word_hashes
 from adweir.session import task_slots
@@ -35,8 +40,9 @@ _BLOCK = (
     "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, "
     "words binary, stream binary, target_tokens bigint, tokens bigint"
 )
-_REQUEST = "block bigint, shard bigint, keys binary, counts binary"
-_ANSWER = "block bigint, shard bigint, totals binary, new_words bigint"
+# An asker is a block or a region. Over all answers of a tier, `new_words` adds up to the vocabulary.
+_REQUEST = "asker bigint, shard bigint, keys binary, counts binary"
+_ANSWER = "asker bigint, shard bigint, totals binary, new_words bigint"
 _SCORE = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 _BLOCK_BYTES = 5 << 20
@@ -61,8 +67,38 @@ class _Grams(NamedTuple):
     pair: np.ndarray
 
 
+class _Pool:
+    """Requests to one shard, with their distinct n-grams as rising `keys`."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        asked = [_unpack(keys.as_py()) for keys in requests["keys"]]
+        self._requests, self._offsets = requests, np.cumsum([0, *map(len, asked)])
+        self.keys, self._places = _distinct(np.concatenate(asked).view(np.uint64))
+
+    def counts(self) -> np.ndarray:
+        own_counts = _count_pairs(self._requests["counts"])
+        return np.array([np.bincount(self._places, own) for own in own_counts], int)
+
+    def answers(self, totals: np.ndarray, new_words: int) -> pa.Table:
+        """Give each request its part of the `totals` of all keys."""
+        places = [self._places[start:end] for start, end in pairwise(self._offsets)]
+        return pa.table(
+            {
+                "asker": self._requests["asker"],
+                "shard": self._requests["shard"],
+                "totals": [_pack(totals[:, own]) for own in places],
+                "new_words": [new_words] + [0] * (len(places) - 1),
+            }
+        )
+
+
 def score_documents(
-    docs: DataFrame, in_target: Column, *, unigram_prior: float = 0.5, bigram_prior: float = 200.0
+    docs: DataFrame,
+    in_target: Column,
+    *,
+    unigram_prior: float = 0.5,
+    bigram_prior: float = 200.0,
+    fan_in: int = 4_096,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `target_loss`, `background_loss`, and `score`, the difference.
 
@@ -72,7 +108,11 @@ def score_documents(
 
     Tokens are lower-cased words and one end mark, which is all that a null or empty text has. Rows
     with null or repeated ids count like any other. Without target rows, every score is 0.
+
+    At most about `fan_in` requests meet in one group. It shapes the plan and changes no score.
     """
+    if fan_in < 2:
+        raise ConfigError("fan_in must be at least 2")
     spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -81,21 +121,43 @@ def score_documents(
     )
     blocks = texts.mapInArrow(_encode_blocks, _BLOCK)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens = [total or 0 for total in blocks.agg(F.sum("target_tokens"), F.sum("tokens")).first()]
-    shards = max(task_slots(spark), math.ceil(tokens[1] / _TOKENS_PER_SHARD))
-
-    requests = blocks.mapInArrow(partial(_requests, shards), _REQUEST)
-    answers = stored(requests.groupBy("shard").applyInArrow(_answers, _ANSWER))
+    sizes = blocks.agg(F.count("*"), F.sum("target_tokens"), F.sum("tokens")).first()
+    block_count, *tokens = (size or 0 for size in sizes)
+    tiers = math.ceil(math.log(max(block_count, 2), fan_in))
+    split = math.ceil(max(task_slots(spark), tokens[1] / _TOKENS_PER_SHARD) ** (1 / tiers))
+    regions = [math.ceil(block_count ** (1 - tier / tiers)) for tier in range(1, tiers)]
+
+    requests = blocks.mapInArrow(partial(_block_requests, split), _REQUEST)
+    answers = _answered(requests, regions, split, split)
     vocabulary_size = answers.agg(F.sum("new_words")).first()[0]
     models = _Models(np.array(tokens), vocabulary_size, unigram_prior, bigram_prior)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         return _score_block(models, block.to_pylist()[0], answered)
 
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE)
+    losses = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORE)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _answered(requests: DataFrame, regions: list[int], shards: int, split: int) -> DataFrame:
+    """Answer requests to `shards` shards through tiers of so many `regions`.
+
+    Each tier cuts a shard into `split` finer ones, so its groups are no larger than those below.
+    """
+    if not regions:
+        return stored(requests.groupBy("shard").applyInArrow(_answer_from_counts, _ANSWER))
+
+    def ask_on(group: pa.Table) -> pa.Table:
+        pool, region = _Pool(group), group["region"][0].as_py()
+        return pa.table(_requests(region, pool.keys, pool.counts(), shards * split))
+
+    placed = requests.withColumn("region", F.pmod(F.xxhash64("asker"), F.lit(regions[0])))
+    groups = stored(placed).groupBy("region", "shard")
+    above = _answered(groups.applyInArrow(ask_on, _REQUEST), regions[1:], shards * split, split)
+    returned = above.withColumn("whole", F.expr(f"shard div {split}")).groupBy("asker", "whole")
+    return stored(groups.cogroup(returned).applyInArrow(_answer_from_above, _ANSWER))
+
+
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _BLOCK_BYTES):
         words = Words.of(pc.utf8_lower(batch["text"]))
@@ -119,15 +181,21 @@ def _grams(block: dict) -> _Grams:
     hashes = _unpack(block["words"]).view(np.uint64)[_unpack(block["stream"])]
     # The end mark of one document is also the context of the next one's first word.
     pairs = (np.roll(hashes, 1) * _PAIR_FACTOR + hashes) >> 1 << 1
-    coded = pa.array(np.concatenate([hashes | 1, pairs])).dictionary_encode()
-    keys = coded.dictionary.to_numpy()
-    order = keys.argsort()
-    places = np.empty(len(keys), np.int32)
-    places[order] = np.arange(len(keys))
-    return _Grams(keys[order], *places[coded.indices.to_numpy()].reshape(2, -1))
+    keys, places = _distinct(np.concatenate([hashes | 1, pairs]))
+    return _Grams(keys, *places.reshape(2, -1))
+
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and each value's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = distinct.argsort()
+    places = np.empty(len(distinct), np.int32)
+    places[order] = np.arange(len(distinct))
+    return distinct[order], places[coded.indices.to_numpy()]
 
-def _requests(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _block_requests(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             [block] = batch.slice(row, 1).to_pylist()
@@ -137,41 +205,39 @@ def _requests(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             for place in places:
                 counts[0] += np.bincount(place[in_target], minlength=len(keys))
                 counts[1] += np.bincount(place, minlength=len(keys))
-            asked, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-            parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(asked), block["block"]),
-                    "shard": asked.astype(np.int64),
-                    "keys": [_pack(keys[part]) for part in parts],
-                    "counts": [_pack(counts[:, part]) for part in parts],
-                }
-            )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """Answer each request with its n-grams' totals, and the words that it is the first to name."""
-    asked = [_unpack(keys.as_py()) for keys in requests["keys"]]
-    offsets = np.cumsum([0, *map(len, asked)])
-    coded = pa.array(np.concatenate(asked)).dictionary_encode()
-    places = coded.indices.to_numpy()
-    totals = np.array([np.bincount(places, own) for own in _count_pairs(requests["counts"])], int)
-    # Keys are numbered as they first appear.
-    known = np.maximum.accumulate(places)[offsets[1:] - 1]
-    words_known = np.cumsum(coded.dictionary.to_numpy() & 1)[known]
-    return pa.table(
+            yield _requests(block["block"], keys, counts, shards)
+
+
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Cut rising `keys` and their `counts` into one request for each shard that they fall into."""
+    asked, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
+    parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
+    return pa.record_batch(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": [_pack(totals[:, places[start:end]]) for start, end in pairwise(offsets)],
-            "new_words": np.diff(words_known, prepend=0),
+            "asker": np.full(len(asked), asker),
+            "shard": asked.astype(np.int64),
+            "keys": [_pack(keys[part]) for part in parts],
+            "counts": [_pack(counts[:, part]) for part in parts],
         }
     )
 
 
+def _answer_from_counts(requests: pa.Table) -> pa.Table:
+    pool = _Pool(requests)
+    return pool.answers(pool.counts(), int(np.count_nonzero(pool.keys & 1)))
+
+
+def _answer_from_above(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Pool(requests).answers(_totals(answers), pc.sum(answers["new_words"]).as_py())
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals that one asker got, in the order of its keys."""
+    return _count_pairs(answers.sort_by("shard")["totals"])
+
+
 def _score_block(models: _Models, block: dict, answers: pa.Table) -> pa.Table:
-    grams = _grams(block)
-    totals = _count_pairs(answers.sort_by("shard")["totals"])
+    grams, totals = _grams(block), _totals(answers)
     lengths = np.array(block["lengths"])
     offsets = np.concatenate([[0], lengths.cumsum()])
     own_word, own_pair = (_repeats_within(place, offsets) for place in (grams.word, grams.pair))

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adweir.llm import queries
+from adweir.errors import ConfigError
+from adweir.llm import cross_entropy, queries
 from adweir.llm.cross_entropy import score_documents
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import data_folder
@@ -37,16 +38,38 @@ def brute_force(rows, in_target, unigram_prior=0.5, bigram_prior=200.0):
         yield doc_id, own[None], *losses, losses[0] - losses[1]
 
 
-def test_losses_match_brute_force(spark):
-    def in_order(rows):
-        return sorted(rows, key=lambda row: (str(row[0]), row[1]))
+def in_order(rows):
+    return sorted(rows, key=lambda row: (str(row[0]), row[1]))
+
 
+def test_losses_match_brute_force(spark):
     rows = [(n, prose(n % 25, 5 + 9 * n)) for n in range(30)] + odd_rows()
     result = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0).collect()
     expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0)
     assert in_order(map(tuple, result)) == [pytest.approx(row) for row in in_order(expected)]
 
 
+def test_tiers_of_regions_bound_the_groups_and_change_no_loss(spark, monkeypatch):
+    answered, largest_groups = cross_entropy._answered, []
+
+    def measuring(*tier):
+        answers = answered(*tier)
+        largest_groups.append(answers.groupBy("shard").count().agg(F.max("count")).first()[0])
+        return answers
+
+    monkeypatch.setattr(cross_entropy, "_answered", measuring)
+    rows = [(n, prose(n % 25, 5 + 9 * n)) for n in range(30)] + odd_rows()
+    docs = documents(spark, rows).repartition(7)
+    result = score_documents(docs, F.col("doc_id") % 3 == 0, fan_in=2).collect()
+    expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0)
+    assert in_order(map(tuple, result)) == [pytest.approx(row) for row in in_order(expected)]
+    # All seven blocks ask for the end mark, but its topmost shard hears from two regions at most.
+    top, _, bottom = largest_groups
+    assert top <= 2 and bottom == 7
+    with pytest.raises(ConfigError):
+        score_documents(docs, F.lit(True), fan_in=1)
+
+
 def test_without_a_target_all_scores_are_zero(spark):
     result = score_documents(documents(spark, [(1, "a b"), (2, "a"), (3, None)]), F.lit(False))
     assert [row.score for row in result.collect()] == [0, 0, 0]
