@@ -57,13 +57,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A frequent-items summary names every key with more than one partition's share of the rows, and
     at most as many keys as there are partitions. Only their lookup rows are copied. The salt is a
-    hash of the row, not a random number, so that a recomputed task sends each row the same way.
+    hash of the row and of its partition's number: even identical rows are spread, and a recomputed
+    task sends each row the same way, as it would not with a random number.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(max(partitions, 2), _MOST_SALTS)
     key_hash = F.xxhash64(*keys)
     hot = in_few_tasks(rows).select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
     copies = F.when(key_hash.isin(hot), salts).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
