@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.errors import ConfigError, ImbalanceError
@@ -28,28 +28,29 @@ SELLER_COLUMNS = ("salesperson", "salesperson_id")
 def compact(table: Sink, time_column: str | None = None, rows_per_file: int = 2_000_000) -> None:
     """Rewrite the many small files of streaming appends into as few as each day needs.
 
-    Of a catalog table, which knows its `time_column`, only the days with new loads are read. A big
-    day is dealt out over as many tasks as it gets files. The new files take over only after their
-    row count and checksum are found equal to those of the old ones.
+    Of a catalog table, only the days with new loads are read, and no row is shuffled. A folder
+    table's rows are dealt out by the date of `time_column`, each new file to a task of its own. The
+    new files take over only after their row count and checksum are found equal to the old ones'.
     """
-    load_day = F.col(time_column or table.time_column).cast("date")
     if isinstance(table, CatalogTable):
-        days = table.days_with_new_loads()
-        stale, scope = table.read(days), {"days": days}
-    else:
-        stale, scope = table.read(), {"partition_by": {LOAD_DAY: load_day}}
+        table.merge_files(table.days_with_new_loads(), rows_per_file, verify=require_same_rows)
+        return
+    load_day = F.col(time_column).cast("date")
     day_key = F.xxhash64(load_day).alias("_day")
-    files_per_day = stale.groupBy(day_key).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    needed = table.read().groupBy(day_key).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    files_per_day = needed.withColumn("_last", F.sum("_files").over(Window.orderBy("_day")) - 1)
 
     def deal_out(rows: DataFrame) -> DataFrame:
         # Where a row is stored differs between copies, and stays the same if a task is repeated.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
         sized = join_lookup(rows.select("*", day_key, place), files_per_day, ["_day"], "left")
-        return sized.repartition(files, "_day", F.pmod("_place", "_files"))
+        # Files are numbered, since hashing them would give some tasks several and others none.
+        file_number = F.col("_last") - F.pmod("_place", "_files")
+        return sized.repartitionById(files, file_number.cast("int"))
 
     with cached(files_per_day):
         if files := files_per_day.agg(F.sum("_files")).first()[0]:
-            table.rewrite(deal_out, verify=require_same_rows, **scope)
+            table.rewrite(deal_out, partition_by={LOAD_DAY: load_day}, verify=require_same_rows)
 
 
 def widen(table: CatalogTable, fields: FieldList) -> None:

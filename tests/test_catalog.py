@@ -1,6 +1,7 @@
 """Named tables as a plain SQL reader sees them, through retries, crashes and upkeep."""
 
 import uuid
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -75,6 +76,31 @@ def test_compaction_spares_old_days_and_retries_stay_known(spark, raw):
     assert raw.written_by("job").count() == 5 and len(raw.superseded()) == 3
 
 
+@pytest.mark.parametrize("is_named", [True, False])
+def test_compaction_gives_no_task_two_days(spark, tmp_path, new_table, is_named):
+    loaded = rows(spark, *range(12), *range(12))
+    if is_named:
+        table = new_table("raw", loaded.schema, "last_updated_time")
+    else:
+        table = AppendTable.create(spark, tmp_path / "raw", loaded.schema)
+    table.append(loaded, "history")
+    maintenance.compact(table, "last_updated_time")
+    # A file is named after the job and the task that wrote it.
+    written = values(table.read(), "insert_id", "_metadata.file_name")
+    assert [day for day, _ in written] == sorted([*range(12)] * 2)
+    assert len(set(written)) == len({name for _, name in written}) == 12
+
+
+def test_compaction_shares_out_a_big_day_and_bounds_its_files(spark, new_table):
+    table = new_table("raw", rows(spark).schema, "last_updated_time")
+    table.append(rows(spark, *[0] * 70).coalesce(1), "large")
+    table.append(rows(spark, *[0] * 50).repartition(10), "small")
+    maintenance.compact(table, rows_per_file=40)
+    sizes = Counter(values(table.read(), "_metadata.file_name"))
+    assert sizes.total() == 120 and max(sizes.values()) <= 40 and len(sizes) < 6
+    assert len({name.split("-")[1] for name in sizes}) == 3
+
+
 def test_a_load_or_rewrite_that_was_cut_short_is_finished(spark, raw):
     with crash_before(raw, "_move_in"):
         raw.append(rows(spark, 1, 2), "cut")
