@@ -3,10 +3,13 @@ from contextlib import suppress
 from datetime import timedelta
 from operator import itemgetter
 
+from pyspark.sql import DataFrameWriter
+
 from adweir.operators.decode import API_LABEL, DATABASE_LABEL
 from adweir.plans import loading
+from tests import awkward_tables
 from tests import brute_force as slow
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def test_multi_source_ingest(spark, tables):
@@ -52,6 +55,21 @@ def test_catalog_table_ingest(spark, tables):
     assert_same_rows(loading.catalog_table_ingest(spark, tables.folder), expected)
 
 
+def test_catalog_table_ingest_compacts_without_shuffle_or_sort(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    awkward_tables.write(tmp_path)
+    loading.catalog_table_ingest(spark, str(tmp_path))
+    for table in ("raw", "counts"):
+        rewrites = [plan for plan in plans if f"_{table}[" in plan]
+        assert rewrites and not any("Exchange" in plan or "Sort" in plan for plan in rewrites)
+
+
 def test_ingest_relaunch_snapshots(spark, tables):
     midway = slow.CLOCK - timedelta(hours=1)
     prior = map(slow.database_record, tables["partner_rows_prior"])
