@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from adweir.functions.rates import per_impression, per_thousand, rounded_per_thousand
 from adweir.functions.times import HOUR_SECONDS, floor_time
 from adweir.functions.typed import as_report_day
+from adweir.session import task_slots
 
 _MEASURES = ("impressions", "click_count", "revenue")
+_CUBE_ROWS_PER_TASK = 250_000
 
 
 def site_performance(history: DataFrame) -> DataFrame:
@@ -32,21 +34,24 @@ def site_performance(history: DataFrame) -> DataFrame:
 def delivery_cube(history: DataFrame) -> DataFrame:
     """Totals for every subset of source, ad type and day.
 
-    `rolled_up` adds 4, 2 and 1 for those left out, which tells a subtotal from a null value. Rows
-    are added up per tag first, so the cube multiplies those sums and not the table.
+    `rolled_up` adds 4, 2 and 1 for those left out, which tells a subtotal from a null value. Sums
+    roll up from the finest cells, without tags. Tags are dealt out over tasks that grow in number
+    with the table, and each task counts its own in every cell, so the counts just add up.
     """
     dimensions = ("source_system", "ad_type", "event_day")
-    per_tag = (
-        history.withColumn("event_day", F.col("event_time").cast("date"))
-        .groupBy(*dimensions, "site_tag")
-        .agg(F.count("*").alias("row_count"), *_sums(*_MEASURES))
-    )
-    cube = per_tag.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("site_tag").alias("distinct_tags"),
-        *_sums("row_count", *_MEASURES),
-    )
-    return cube.select("rolled_up", *dimensions, "row_count", "distinct_tags", *_MEASURES)
+    cell = ("rolled_up", *dimensions)
+    rows = history.withColumn("event_day", F.col("event_time").cast("date"))
+    finest = rows.groupBy(*dimensions).agg(F.count("*").alias("row_count"), *_sums(*_MEASURES))
+
+    tasks = max(task_slots(history.sparkSession), history.count() // _CUBE_ROWS_PER_TASK)
+    # Repeats go first, so a hot tag brings its task no more than one row per cell.
+    tags = rows.where("site_tag IS NOT NULL").select(*dimensions, "site_tag").distinct()
+    tag_cells = _in_every_subtotal(tags.repartition(tasks, "site_tag"), dimensions).distinct()
+    tag_counts = tag_cells.groupBy(*cell).agg(F.count("*").alias("tags"))
+
+    distinct_tags = F.zeroifnull(F.sum("tags")).alias("distinct_tags")
+    both = _in_every_subtotal(finest, dimensions).unionByName(tag_counts, allowMissingColumns=True)
+    return both.groupBy(*cell).agg(*_sums("row_count"), distinct_tags, *_sums(*_MEASURES))
 
 
 def yield_ranking(history: DataFrame) -> DataFrame:
@@ -113,5 +118,15 @@ def hourly_totals(count_log: DataFrame) -> DataFrame:
     )
 
 
+def _in_every_subtotal(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of `dimensions`. Unlike `cube`, this keeps their partitioning."""
+    subsets = F.explode(F.lit(list(range(1 << len(dimensions)))))
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(1 << bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return rows.withColumn("rolled_up", subsets).withColumns(kept)
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

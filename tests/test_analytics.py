@@ -1,11 +1,12 @@
 """Properties of the analytics that the sample tables are too small or too tame to show."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from adweir.analytics import models, sketches
+from adweir.analytics import models, reports, sketches
 from adweir.plans import catalog, sql
 from adweir.streaming.rollups import top_tags
 from tests import awkward_tables
@@ -83,3 +84,18 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, tmp_path, no_
     awkward_tables.write(tmp_path)
     expected = Tables(tmp_path).sql(sql.statements()[name])
     assert_same_rows(catalog.runs()[name](spark, str(tmp_path)), expected)
+
+
+def test_the_cube_counts_tags_in_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(reports, "_CUBE_ROWS_PER_TASK", 10, raising=False)
+    rows = [
+        {"site_tag": f"tag-{n % 30}", "source_system": ("a", None)[n % 2], "event_time": at(0)}
+        for n in range(119)
+    ]
+    cube = reports.delivery_cube(frame(spark, "ad_history", [*rows, {"source_system": "b"}]))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", physical_plan(cube))
+    by_tag = [re.sub(r"#\d+", "", keys) for keys in shuffles if "site_tag" in keys]
+    assert by_tag == ["site_tag, 12", "source_system, ad_type, event_day, site_tag, 4"]
+    columns = ("rolled_up", "source_system", "row_count", "distinct_tags")
+    found = set(values(cube.where("rolled_up IN (3, 7)"), *columns))
+    assert found == {(3, "a", 60, 15), (3, None, 59, 15), (3, "b", 1, 0), (7, None, 120, 30)}
