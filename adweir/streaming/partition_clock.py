@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adweir.operators.lookup import join_lookup
 from adweir.sources.topics import OFFSET_BITS
 from adweir.storage.location import Location
 from adweir.storage.tables import LoadId, UpsertTable
 
 # A partition is read in runs of 2^16 offsets, so that a busy one is shared among many tasks.
 _RUN_BITS = 16
+_LEAST_MESSAGES_PER_TASK = 2_000
 
 
 class PartitionClock:
@@ -27,26 +32,49 @@ class PartitionClock:
     def has_passed(self, load: LoadId) -> bool:
         return self._state.has_load(load)
 
-    def stamp(self, records: DataFrame) -> DataFrame:
-        """Set `delivered_at` in a cached batch of records, whose `input_id` is a message id."""
-        placed = records.withColumn("_run", F.shiftright("input_id", _RUN_BITS))
-        runs = placed.groupBy(_partition(), "_run").agg(F.max("event_time").alias("newest"))
-        earlier = Window.partitionBy("partition").orderBy("_run")
-        before = F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        starts = runs.unionByName(self._state.read(), allowMissingColumns=True)
-        so_far = F.max("event_time").over(Window.partitionBy("_run").orderBy("input_id"))
+    def stamp(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
+        """Set `delivered_at` in a batch of messages, given their cached `offset_runs`.
+
+        The runs are laid end to end, and a task takes those that start in its share of the line.
+        So it gets fewer messages than two full runs hold, however large or lopsided the batch is.
+        """
+        sizes = dict(runs.groupBy("partition").agg(F.sum("size")).collect())
+        if not sizes:
+            return messages
+        *firsts, total = accumulate(sizes.values(), initial=0)
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        share = min(max(total // cores, _LEAST_MESSAGES_PER_TASK), 1 << _RUN_BITS)
+
+        in_order = Window.partitionBy("partition").orderBy("_run")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        first_of = F.map_from_arrays(F.lit(list(sizes)).cast("array<bigint>"), F.lit(firsts))
+        place = first_of[F.col("partition")] + F.zeroifnull(F.sum("size").over(earlier))
+        starts = runs.unionByName(self._state.read(), allowMissingColumns=True).select(
+            "_run",
+            F.max("newest").over(earlier).alias("_before"),
+            F.floor(place / share).cast("int").alias("_task"),
+        )
+        placed = join_lookup(_with_run(messages), starts, ["_run"])
+        so_far = Window.partitionBy("_task", "_run").orderBy("message_id")
         return (
-            placed.join(starts.select("_run", before.alias("_before")), "_run")
-            .withColumn("delivered_at", F.greatest(so_far, "_before"))
-            .drop("_run", "_before")
+            placed.repartitionById(math.ceil(total / share), "_task")
+            .withColumn("delivered_at", F.greatest(F.max("publish_time").over(so_far), "_before"))
+            .drop("_run", "_before", "_task")
         )
 
-    def advance(self, records: DataFrame, load: LoadId) -> None:
-        """Remember how far each partition has come, once the batch is stored."""
-        times = records.select(_partition(), F.col("event_time").alias("newest"))
+    def advance(self, runs: DataFrame, load: LoadId) -> None:
+        """Remember how far each partition has come, once the batch of these runs is stored."""
+        times = runs.select("partition", "newest")
         partitions = times.unionByName(self._state.read()).groupBy("partition")
         self._state.replace(partitions.agg(F.max("newest").alias("newest")), load)
 
 
-def _partition() -> Column:
-    return F.shiftright("input_id", OFFSET_BITS).alias("partition")
+def offset_runs(messages: DataFrame) -> DataFrame:
+    """One row per run of offsets in a batch, with its `size` and its `newest` publish time."""
+    partition = F.shiftright("message_id", OFFSET_BITS).alias("partition")
+    runs = _with_run(messages).groupBy(partition, "_run")
+    return runs.agg(F.count("*").alias("size"), F.max("publish_time").alias("newest"))
+
+
+def _with_run(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_run", F.shiftright("message_id", _RUN_BITS))
