@@ -17,7 +17,7 @@ from adweir.jobs.relay import start_relay
 from adweir.jobs.repair import LateRepair
 from adweir.operators.counts import sum_deltas
 from adweir.operators.decode import API_LABEL, DATABASE_LABEL, lines_to_messages
-from adweir.plans.run import RUN_CLOCK, Run, by_load_day
+from adweir.plans.run import RUN_CLOCK, Run
 from adweir.schema import COLUMN_OF_FIELD, FieldList
 from adweir.session import run_together
 from adweir.sources.base import ParquetSource
@@ -65,7 +65,7 @@ def catalog_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {column: name for name, column in COLUMN_OF_FIELD.items()}
     names |= {"tag_count": "TagCount", "last_updated_timestamp": "LastUpdatedTimestamp"}
     for table, history in ((job.raw, "ad_history"), (job.counts, "tag_count_log")):
-        table.append(by_load_day(run.read(history).withColumnsRenamed(names), table), "history")
+        table.append_history(run.read(history).withColumnsRenamed(names), "history")
     job.catch_up()
     run_together(spark, [partial(compact, job.raw), partial(compact, job.counts)])
     IngestJob(spark, job.options).catch_up()

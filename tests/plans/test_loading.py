@@ -70,6 +70,23 @@ def test_catalog_table_ingest_compacts_without_shuffle_or_sort(spark, tmp_path,
         assert rewrites and not any("Exchange" in plan or "Sort" in plan for plan in rewrites)
 
 
+def test_catalog_table_ingest_loads_history_without_shuffle_or_sort(spark, tmp_path, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_write(writer, path, **options):
+        # With fewer open files than days, Spark sorts a task's rows before writing them.
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((" ".join(writer._df.inputFiles()), physical_plan(writer._df), open_files))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    awkward_tables.write(tmp_path)
+    loading.catalog_table_ingest(spark, str(tmp_path))
+    for table in ("ad_history", "tag_count_log"):
+        [(_, plan, open_files)] = [noted for noted in writes if f"/{table}.parquet" in noted[0]]
+        assert "Exchange" not in plan and "Sort" not in plan and open_files > 31
+
+
 def test_ingest_relaunch_snapshots(spark, tables):
     midway = slow.CLOCK - timedelta(hours=1)
     prior = map(slow.database_record, tables["partner_rows_prior"])

@@ -62,6 +62,16 @@ def test_a_day_filter_prunes_and_empty_loads_leave_nothing(spark, tmp_path, raw)
     assert set(tmp_path.rglob("*")) == before and len(list(tmp_path.glob("*/_loads/job/*"))) == 1
 
 
+def test_a_history_of_very_many_days_is_not_cut_into_tiny_files(spark, tmp_path, new_table):
+    table = new_table("raw", rows(spark).schema, "last_updated_time")
+    for _ in range(2):
+        rows(spark, *range(45)).coalesce(1).write.parquet(str(tmp_path / "history"), mode="append")
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert table.append_history(history, "history") and not table.append_history(history, "history")
+    assert not table.append_history(rows(spark), "nothing")
+    assert len(files(table)) == 90 and len(set(files(table))) == 45
+
+
 def test_compaction_spares_old_days_and_retries_stay_known(spark, raw):
     maintenance.compact(raw)
     compacted = files(raw)
